@@ -23,7 +23,7 @@ def clean_id(text: Column) -> Column:
 
     Case and leading zeros are kept. Most ids begin and end with a digit and skip the regular expression.
     """
-    already_clean = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9") & ~text.endswith(".0")
+    already_clean = _starts_with_digit(text) & _starts_with_digit(F.substring(text, -1, 1)) & ~text.endswith(".0")
     noise = rf"^({'|'.join(MISSING_ID_WORDS)})(\.0)?\z|\.0\z"
     repaired = F.regexp_replace(strip_white_space(text), noise, "")
     return F.when(already_clean, text).otherwise(F.nullif(repaired, F.lit("")))
@@ -39,10 +39,21 @@ def number_id(number: Column) -> Column:
 
 def with_clean_ids(rows: DataFrame, *names: str) -> DataFrame:
     """Replace the named id columns, of whatever type, by clean text."""
+    return rows.withColumns({name: _cleaned(rows, name) for name in names})
 
-    def cleaned(name: str) -> Column:
-        if isinstance(rows.schema[name].dataType, FractionalType):
-            return number_id(F.col(name))
-        return clean_id(F.col(name).cast("string"))
 
-    return rows.withColumns({name: cleaned(name) for name in names})
+def with_known_id(rows: DataFrame, name: str) -> DataFrame:
+    """Clean an id column and drop the rows that have no id."""
+    cleaned = _cleaned(rows, name)
+    # Spark evaluates the filter apart from the column, so the shortcut spares most rows a second cleaning.
+    return rows.where(_starts_with_digit(F.col(name).cast("string")) | cleaned.isNotNull()).withColumn(name, cleaned)
+
+
+def _cleaned(rows: DataFrame, name: str) -> Column:
+    if isinstance(rows.schema[name].dataType, FractionalType):
+        return number_id(F.col(name))
+    return clean_id(F.col(name).cast("string"))
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")

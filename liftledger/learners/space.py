@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant, flag
-from liftledger.sources.small import collect_small
+from liftledger.sources.small import collect_small, local_table
 
 MAX_CATEGORY_VALUES = 4_096
 
@@ -108,6 +108,13 @@ class FeatureSpace:
         stacked = F.stack(F.lit(len(entries)), *[part for entry in entries for part in entry]).alias("feature", "value")
         return rows.select(*keep, stacked).where(F.col("feature").isNotNull())
 
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Each ``feature`` with its ``position`` from 0, its ``source_column`` and the rows in which it is not 0."""
+        features = zip(range(len(self.names)), self.names, self.origins, strict=True)
+        listed = local_table(rows.sparkSession, features, "position int, feature string, source_column string")
+        used = self.long_table(rows, []).groupBy("feature").agg(F.count_if(F.col("value") != 0).alias("nonzero_rows"))
+        return listed.join(used, "feature", "left").fillna(0).select(*listed.columns, "nonzero_rows").orderBy("position")
+
     def wide_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One column per feature, with booleans as 0 or 1.
 

@@ -57,10 +57,15 @@ def cross_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     A column is multiplied only over the rows where it is not 0, so indicators cost little when they come last.
     """
     triangle = []
-    for last in range(matrix.shape[1]):
-        present = np.flatnonzero(matrix[:, last])
-        rows = present if 2 * present.size < len(matrix) else slice(None)
-        triangle.append(weights[rows].T @ (matrix[rows, : last + 1] * matrix[rows, last, None]))
+    for last, is_present in enumerate(np.ascontiguousarray((matrix != 0).T)):
+        rows = np.flatnonzero(is_present)
+        if 2 * rows.size > len(matrix):
+            rows = slice(None)
+        columns = matrix[rows, : last + 1]
+        if weights.shape[1] <= last:
+            triangle.append((weights[rows] * columns[:, -1:]).T @ columns)
+        else:
+            triangle.append(weights[rows].T @ (columns * columns[:, -1:]))
     return np.hstack(triangle)
 
 

@@ -17,7 +17,7 @@ from liftledger.functions.columns import flag, money, named
 from liftledger.functions.times import Period, midnight
 from liftledger.operators.history import TALLIES, history_features, order_tallies, redeems, sum_with_home_city, summed
 from liftledger.operators.joins import join_date_ranges
-from liftledger.operators.orders import with_restored_types
+from liftledger.operators.orders import with_known_customers, with_restored_types
 from liftledger.operators.profiles import TRAITS, UNKNOWN
 from liftledger.sources.small import collect_small
 
@@ -142,8 +142,7 @@ def fill_defaults(customers: DataFrame) -> DataFrame:
 
 
 def _usable(orders: DataFrame) -> DataFrame:
-    typed = with_restored_types(_with_absent_as_null(orders, _OPTIONAL_ORDER_COLUMNS))
-    return typed.where(F.col("customer_rk").isNotNull())
+    return with_restored_types(with_known_customers(_with_absent_as_null(orders, _OPTIONAL_ORDER_COLUMNS)))
 
 
 def _with_absent_as_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

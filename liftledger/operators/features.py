@@ -45,12 +45,9 @@ def with_model_features(customers: DataFrame) -> DataFrame:
 
 
 def numeric_features(customers: DataFrame) -> list[str]:
-    """The numeric and boolean columns that a model may see."""
-    return [
-        field.name
-        for field in customers.schema
-        if isinstance(field.dataType, NumericType | BooleanType) and field.name not in NEVER_FEATURES
-    ]
+    """The numeric and boolean columns that a model may see: the revenue features, then the rest in table order."""
+    numeric = [field.name for field in customers.schema if isinstance(field.dataType, NumericType | BooleanType)]
+    return sorted((name for name in numeric if name not in NEVER_FEATURES), key=lambda name: name not in WINSORISED)
 
 
 def categorical_features(customers: DataFrame) -> list[str]:

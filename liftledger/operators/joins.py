@@ -73,7 +73,7 @@ def join_unique(left: DataFrame, right: DataFrame | None, on: Sequence[str], how
     """
     if right is None:
         return left
-    return join_skewed(left, first_per_key(right.dropna(subset=list(on)), on), on, how)
+    return join_small(left, first_per_key(right.dropna(subset=list(on)), on), on, how)
 
 
 def join_date_ranges(

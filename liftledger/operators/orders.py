@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from liftledger.campaigns import TargetedCampaign
 from liftledger.functions.columns import nan_to_null
-from liftledger.functions.ids import with_clean_ids
+from liftledger.functions.ids import with_clean_ids, with_known_id
 from liftledger.functions.times import ALL_TIME, Period, parse_time
 from liftledger.operators.joins import join_small
 from liftledger.operators.ranking import first_per_key
@@ -48,11 +48,11 @@ def with_city(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
 def with_known_customers(orders: DataFrame) -> DataFrame:
     """Clean ``customer_rk`` and drop the orders that have none."""
-    return with_clean_ids(orders, "customer_rk").where(F.col("customer_rk").isNotNull())
+    return with_known_id(orders, "customer_rk")
 
 
 def with_restored_types(orders: DataFrame) -> DataFrame:
-    """Clean the customer key, parse times held as text and read NaN amounts as null. Unusable values become null."""
+    """Parse times held as text and read NaN amounts as null. An unusable time becomes null."""
     types = {field.name: field.dataType for field in orders.schema}
     placed = F.col("created_dttm")
     restored = {
@@ -62,12 +62,13 @@ def with_restored_types(orders: DataFrame) -> DataFrame:
     }
     is_text = isinstance(types["created_dttm"], StringType)
     restored["created_dttm"] = parse_time(placed) if is_text else placed.cast("timestamp_ntz")
-    return with_clean_ids(orders, "customer_rk").withColumns(restored)
+    return orders.withColumns(restored)
 
 
 def split_unusable(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split orders with lost types into typed rows and, as they came and with a ``reason``, the unusable rest."""
     typed = with_restored_types(extracts.withColumn("_original", F.struct(*extracts.columns)))
+    typed = with_clean_ids(typed, "customer_rk")
     no_customer, no_time = F.isnull("customer_rk"), F.isnull("created_dttm")
     reason = F.concat_ws("; ", F.when(no_customer, "unusable customer_rk"), F.when(no_time, "unusable created_dttm"))
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.functions.ids import with_clean_ids
+from liftledger.functions.ids import with_clean_ids, with_known_id
 from liftledger.functions.times import Moment, as_datetime
 from liftledger.operators.joins import join_skewed
 from liftledger.operators.ranking import first_per_key
@@ -26,7 +26,7 @@ def bridge_of_buyers(bridge: DataFrame, orders: DataFrame) -> DataFrame:
 
 def business_ids(bridge: DataFrame) -> DataFrame:
     """One row per customer key, with the smallest of its business ids, or null if it has none."""
-    known = clean_bridge(bridge).where(F.col("customer_rk").isNotNull())
+    known = with_clean_ids(with_known_id(bridge, "customer_rk"), "customer_id")
     return known.groupBy("customer_rk").agg(F.min("customer_id").alias("customer_id"))
 
 
@@ -37,8 +37,8 @@ def with_business_id(orders: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def usable_snapshots(snapshots: DataFrame, cutoff: Moment | None = None) -> DataFrame:
     """The snapshots that have a clean id and a date, on or before ``cutoff`` if one is given."""
-    cleaned = with_clean_ids(snapshots.select("customer_id", *TRAITS, "report_date"), "customer_id")
-    usable = cleaned.where(F.col("customer_id").isNotNull() & F.col("report_date").isNotNull())
+    dated = snapshots.select("customer_id", *TRAITS, "report_date").where(F.col("report_date").isNotNull())
+    usable = with_known_id(dated, "customer_id")
     if cutoff is None:
         return usable
     return usable.where(F.col("report_date") <= F.lit(as_datetime(cutoff).date().isoformat()).cast("date"))

@@ -7,27 +7,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.columns import constant
-from liftledger.functions.times import wall_clock
 from liftledger.sources.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], newest: str | None = None) -> DataFrame:
     """Keep one whole row per key.
 
-    The latest value of the date or time column ``newest`` wins, if one is named. Ties go to the smallest of the
-    other columns, in the table's column order, nulls last. This is an aggregate, so a hot key is reduced before
-    the shuffle, and neither repeated rows nor their order change the result.
+    The latest value of the column ``newest`` wins, if one is named. Ties go to the smallest of the other columns,
+    in the table's column order, nulls last, so neither repeated rows nor their order change the result. Spark
+    applies the limit of one row per key before the shuffle too, so a hot key sends a single row from each task.
     """
-    values = [name for name in rows.columns if name not in keys]
-    if not values:
-        return rows.distinct()
-    order = []
+    order = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, newest)]
     if newest:
-        order += [F.isnull(newest), wall_clock("1970-01-01") - F.col(newest).cast("timestamp_ntz")]
-    for name in values:
-        order += [F.isnull(name), F.col(name)]
-    winners = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_winner"))
-    return winners.select([name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns])
+        order.insert(0, F.desc_nulls_last(newest))
+    if not order:
+        return rows.distinct()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def with_preceding_total(rows: DataFrame, order: Sequence[Column], count: Column, into: str) -> tuple[DataFrame, int]:

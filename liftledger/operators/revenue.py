@@ -1,7 +1,5 @@
 """Revenue series and panels. Their size depends on days, cities and stores, not on the number of orders."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,25 +29,25 @@ def on_gapless_calendar(series: DataFrame) -> DataFrame:
     return calendar.join(days.withColumn("has_orders", F.lit(True)), "date", "left").fillna({"has_orders": False})
 
 
-def with_city_arms(panel: DataFrame, treated_cities: Sequence[str], control_cities: Sequence[str]) -> DataFrame:
-    """Keep the listed cities and add ``is_treated``. A city in both lists is treated."""
-    city = F.col("city")
-    listed = panel.where(city.isin([*treated_cities, *control_cities]))
-    return listed.withColumn("is_treated", flag(city.isin(list(treated_cities))))
+def with_city_arms(panel: DataFrame, campaigns: DataFrame, *carried: str) -> DataFrame:
+    """A panel's rows for each regional campaign's cities, with ``is_treated`` and the ``carried`` campaign columns.
+
+    A city in both of a campaign's lists is treated. A null list is empty, and repeated names count once.
+    """
+    listed = F.array_distinct(F.flatten(F.array_compact(F.array("treated_cities", "control_cities"))))
+    roster = campaigns_of(campaigns, Mechanic.GEO).withColumn("city", F.explode(listed))
+    is_treated = flag(F.array_contains("treated_cities", F.col("city"))).alias("is_treated")
+    arms = roster.select("campaign_id", "city", is_treated, *carried)
+    return panel.join(arms, "city").select("campaign_id", *panel.columns, "is_treated", *carried)
 
 
 def regional_design(panel: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """A panel's rows for each regional campaign's cities and dates, marked ``is_treated``, ``is_post`` and ``did``."""
-    listed = F.array_distinct(F.flatten(F.array_compact(F.array("treated_cities", "control_cities"))))
-    roster = (
-        campaigns_of(campaigns, Mechanic.GEO)
-        .withColumn("city", F.explode(listed))
-        .withColumn("is_treated", flag(F.array_contains("treated_cities", F.col("city"))))
-    )
+    """``with_city_arms`` from each campaign's pre period to its end, with ``is_post`` and the product ``did``."""
+    dates = ("pre_period_start", "promo_start", "promo_end")
     is_post = flag(F.col("date") >= F.col("promo_start"))
     return (
-        panel.join(roster, "city")
+        with_city_arms(panel, campaigns, *dates)
         .where(F.col("date").between(F.col("pre_period_start"), F.col("promo_end")))
         .withColumns({"is_post": is_post, "did": F.col("is_treated") * is_post})
-        .select("campaign_id", *panel.columns, "is_treated", "is_post", "did")
+        .drop(*dates)
     )

@@ -71,7 +71,7 @@ class DailyRevenue:
         """Add the rows loaded in the given span, which ``orders`` must hold completely, to the days they belong to.
 
         Rows of spans applied before are skipped, so repeating a refresh changes nothing. Without ``loaded_before``
-        the span ends with the newest row.
+        the span ends with the newest row that is added.
         """
         span = Period.half_open(loaded_from, loaded_before)
         is_new = reduce(and_, (~done.holds("loaded_dttm") for done in self.applied_loads), span.holds("loaded_dttm"))

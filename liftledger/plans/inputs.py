@@ -15,6 +15,7 @@ from liftledger.operators.revenue import regional_design, revenue_series
 from liftledger.operators.sampling import limit_rows, sample_rows
 from liftledger.session import concurrently
 from liftledger.sources.warehouse import Warehouse
+from liftledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,9 @@ def load_orders(
 ) -> DataFrame:
     """An extract of a period's orders with their city, optionally of one code, sampled or limited. Warns if empty."""
     orders = located_orders(warehouse, period, only_code).select(*ORDER_COLUMNS, "city")
-    extract = limit_rows(sample_rows(orders, sample_fraction, seed), limit, seed)
+    extract = sample_rows(orders, sample_fraction, seed)
+    if limit:
+        extract = materialize(limit_rows(materialize(extract) if sample_fraction else extract, limit, seed))
     if extract.isEmpty():
         log.warning("No orders were loaded for %s to %s", period.start, period.end)
     return extract

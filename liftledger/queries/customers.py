@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.diagnostics.audits import order_funnel, profile_coverage
+from liftledger.diagnostics.balance import arm_summary
 from liftledger.diagnostics.drift import trait_drift
 from liftledger.operators.analysis import Arms, active_customers
 from liftledger.operators.features import numeric_features, with_model_features
@@ -23,6 +24,11 @@ from liftledger.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 
+def customer_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bridge row with both ids cleaned."""
+    return clean_bridge(Warehouse.in_folder(spark, data_dir).bridge)
+
+
 def active_customer_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bridge rows of the customers who ordered in the study period. Logs how many there are."""
     warehouse = Warehouse.in_folder(spark, data_dir)
@@ -69,6 +75,11 @@ def promo_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers
 
 
+def treatment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the campaign's customers redeemed its code and how many did not."""
+    return arm_summary(_active_customers(spark, data_dir))
+
+
 def population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the loaded orders narrow to the campaign's population, and how that splits into the two arms."""
     return order_funnel(located_orders(Warehouse.in_folder(spark, data_dir), STUDY_PERIOD), CAMPAIGN)
@@ -94,6 +105,18 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.space.long_table(inputs.customers, ["customer_rk"])
 
 
+def prepare_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' input with one column per feature, next to treatment and outcome, for use in other tools."""
+    inputs = ModelInputs.prepare(study_customers(spark, data_dir))
+    return inputs.space.wide_table(inputs.customers, ["customer_rk", "treated", "y"])
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' features in order, each with its source column and the customers for whom it is not 0."""
+    inputs = ModelInputs.prepare(study_customers(spark, data_dir))
+    return inputs.space.describe(inputs.customers)
+
+
 def approx_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate winsorising bounds and medians of the customers' revenue columns and of order amounts."""
     per_customer = approximate_bounds(_active_customers(spark, data_dir), ["revenue_pre", "revenue_sum", "y"])

@@ -20,6 +20,10 @@ from liftledger.queries.shared_sql import (
     known_customers,
 )
 
+CUSTOMER_BRIDGE = f"""
+SELECT {clean('customer_rk')} AS customer_rk, {clean('customer_id')} AS customer_id FROM customer_bridge
+"""
+
 ACTIVE_CUSTOMER_BRIDGE = f"""
 SELECT customer_rk, {clean('customer_id')} AS customer_id FROM ({known_customers('customer_bridge')})
 WHERE customer_rk IN (SELECT {clean('customer_rk')} FROM ({STUDY_ORDERS}))
@@ -83,6 +87,8 @@ SELECT * FROM
      FROM ({ANALYSIS_TABLE}))
 """
 
+TREATMENT_SUMMARY = f"SELECT n_total, n_treated, n_control, treated_share FROM ({POPULATION_FUNNEL})"
+
 JOIN_COVERAGE = f"""
 SELECT arm, count(a.customer_rk) AS customers,
     count(p.customer_id) / nullif(customers, 0) AS id_coverage,
@@ -119,3 +125,14 @@ SELECT customer_rk, category || '_' || label, 1
 FROM customers UNPIVOT (label FOR category IN (home_city, customer_segment, age, gender))
 QUALIFY label > min(label) OVER (PARTITION BY category)
 """
+
+SELECT_FEATURES = f"""
+WITH sources AS (
+    SELECT * FROM unnest(string_split('{_NUMERIC_FEATURES}, home_city, customer_segment, age, gender', ', '))
+        WITH ORDINALITY listed (source_column, place)
+)
+SELECT (row_number() OVER (ORDER BY place, feature) - 1)::INT AS position, feature, source_column,
+    count(*) FILTER (value <> 0) AS nonzero_rows
+FROM ({MODEL_MATRIX}) JOIN sources ON starts_with(feature || '_', source_column || '_')
+GROUP BY feature, source_column, place
+"""

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from liftledger.diagnostics.audits import city_lookup_audit, code_usage
 from liftledger.functions.times import cyclical_time
 from liftledger.operators.features import winsorise
+from liftledger.operators.joins import join_unique
 from liftledger.operators.orders import REVENUE, select_orders, split_unusable, with_campaign_periods
 from liftledger.operators.profiles import with_business_id
 from liftledger.operators.reach import daily_sketches, reach_by_period
 from liftledger.operators.revenue import on_gapless_calendar, revenue_series
 from liftledger.operators.sampling import sample_customers
 from liftledger.plans.incremental import CurrentOrders, DailyRevenue, revenue_changes
-from liftledger.plans.inputs import load_orders, located_orders
+from liftledger.plans.inputs import load_orders, load_stores, located_orders
 from liftledger.plans.targeted import trial_extract
 from liftledger.queries.defaults import CAMPAIGN, PANEL_PERIOD, STUDY_PERIOD
 from liftledger.sources.exports import export, read_export
@@ -31,6 +32,22 @@ def orders_with_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_orders(Warehouse.in_folder(spark, data_dir), STUDY_PERIOD)
 
 
+def filter_promo_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, with their city, that used the campaign's code while it ran."""
+    return load_orders(Warehouse.in_folder(spark, data_dir), CAMPAIGN.promo_period, only_code=CAMPAIGN.promo_code)
+
+
+def sample_orders(spark: SparkSession, data_dir: str, fraction: float = 0.05, limit: int = 10_000) -> DataFrame:
+    """A repeatable random sample of the study period's orders, small enough to look at in a spreadsheet."""
+    return load_orders(Warehouse.in_folder(spark, data_dir), STUDY_PERIOD, sample_fraction=fraction, limit=limit)
+
+
+def safe_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order exactly once, with its store's first city name or null, so that city revenue adds up to the total."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return join_unique(warehouse.orders, load_stores(warehouse), ["store_rk"]).select(*ORDERS.names, "city")
+
+
 def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, exactly once, with its customer's business id."""
     warehouse = Warehouse.in_folder(spark, data_dir)

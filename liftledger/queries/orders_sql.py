@@ -8,6 +8,7 @@ from liftledger.queries.shared_sql import (
     IN_POST,
     IN_PRE,
     IN_PROMO,
+    REDEEMS,
     STUDY_ORDERS,
     clean,
 )
@@ -16,6 +17,15 @@ ORDERS_WITH_GEO = f"""
 SELECT order_id, customer_rk, created_dttm, {AMOUNT}, discount_amt, promo_code, city FROM ({STUDY_ORDERS})
 """
 
+FILTER_PROMO_ORDERS = f"SELECT * FROM ({ORDERS_WITH_GEO}) WHERE {REDEEMS}"
+
+SAFE_MERGE = """
+SELECT * EXCLUDE (loaded_dttm),
+    (SELECT min(city) FROM store_versions v JOIN cities USING (city_dk)
+     WHERE v.store_rk = o.store_rk AND valid_to_dt = DATE '5999-01-01') AS city
+FROM store_orders o
+"""
+
 ORDERS_WITH_CUSTOMER = f"""
 SELECT order_id, customer_rk, customer_id, created_dttm, {AMOUNT}
 FROM (SELECT * REPLACE ({clean('customer_rk')} AS customer_rk) FROM store_orders)
@@ -29,7 +39,8 @@ WITH typed AS (
         try_cast(regexp_extract(
             created_dttm, '^[\s\pZ]*(\d\d\d\d-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)[\s\pZ]*$', 1
         ) AS TIMESTAMP) AS created_dttm,
-        nullif({AMOUNT}, 'NaN') AS {AMOUNT}, nullif(discount_amt, 'NaN') AS discount_amt, promo_code, city
+        CASE WHEN NOT isnan({AMOUNT}) THEN {AMOUNT} END AS {AMOUNT},
+        CASE WHEN NOT isnan(discount_amt) THEN discount_amt END AS discount_amt, promo_code, city
     FROM order_extracts
 )
 SELECT *, {IN_PRE} AS in_pre, {IN_PROMO} AS in_promo, {IN_POST} AS in_post

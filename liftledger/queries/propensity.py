@@ -51,6 +51,11 @@ def propensity_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir).select("customer_rk", "treated", "stratum_size", "treated_rate", "propensity_score")
 
 
+def propensity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, smallest and largest strata score, and whether any is extreme."""
+    return score_summary(_scored(spark, data_dir))
+
+
 def propensity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the arms' strata scores overlap, and how well those scores tell the arms apart."""
     scored = _scored(spark, data_dir)

@@ -15,6 +15,12 @@ FROM (
 
 PROPENSITY_STRATA = f"SELECT customer_rk, treated, stratum_size, treated_rate, propensity_score FROM ({SCORED_TABLE})"
 
+PROPENSITY_SUMMARY = f"""
+SELECT avg(propensity_score) AS score_mean, min(propensity_score) AS score_min, max(propensity_score) AS score_max,
+    score_min < 0.01 OR score_max > 0.99 AS extreme_scores
+FROM ({SCORED_TABLE})
+"""
+
 PROPENSITY_OVERLAP = f"""
 WITH scores AS MATERIALIZED (SELECT treated, propensity_score AS score, count(*) AS n FROM ({SCORED_TABLE}) GROUP BY ALL),
 ranges AS (

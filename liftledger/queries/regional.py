@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.estimators.regional import placebo_cities, pre_trend_gaps, store_level_effects
 from liftledger.estimators.synthetic import control_weights, similar_cities, synthetic_effects
-from liftledger.plans.inputs import load_regional_design, load_regional_panel
+from liftledger.operators.revenue import revenue_series, with_city_arms
+from liftledger.plans.inputs import load_regional_design, load_regional_panel, located_orders
 from liftledger.plans.report import evaluate_regional
 from liftledger.queries.defaults import PANEL_PERIOD
 from liftledger.sources.exports import export, read_export
@@ -12,6 +13,12 @@ from liftledger.sources.warehouse import Warehouse
 from liftledger.sources.workspace import fresh_folder, materialize
 
 
+def geo_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole revenue history of each regional campaign's cities, marked treated or control."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return with_city_arms(revenue_series(located_orders(warehouse, PANEL_PERIOD), "city"), warehouse.campaigns)
+
+
 def did_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city panel cut to each regional campaign's cities and dates, with treated and post rows marked."""
     return _design(Warehouse.in_folder(spark, data_dir))

@@ -2,11 +2,15 @@
 
 from liftledger.queries.shared_sql import CITY_PANEL
 
+GEO_DATASET = f"""
+SELECT campaign_id, date, city, revenue, coalesce(list_contains(treated_cities, city), false)::INT AS is_treated
+FROM ({CITY_PANEL}) JOIN campaigns ON list_contains(treated_cities, city) OR list_contains(control_cities, city)
+WHERE mechanic_type = 'GEO' AND city NOTNULL
+"""
+
 DID_DESIGN = f"""
-SELECT campaign_id, date, city, revenue, coalesce(list_contains(treated_cities, city), false)::INT AS is_treated,
-    (date >= promo_start)::INT AS is_post, is_treated * is_post AS did
-FROM ({CITY_PANEL}) JOIN campaigns ON mechanic_type = 'GEO' AND date BETWEEN pre_period_start AND promo_end
-WHERE city NOTNULL AND (list_contains(treated_cities, city) OR list_contains(control_cities, city))
+SELECT g.*, (date >= promo_start)::INT AS is_post, is_treated * is_post AS did
+FROM ({GEO_DATASET}) g JOIN campaigns USING (campaign_id) WHERE date BETWEEN pre_period_start AND promo_end
 """
 
 CONTROL_CITY_RANKING = f"""
