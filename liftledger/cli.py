@@ -104,8 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     targeted.add_argument("--code", required=True, help="the campaign's promo code")
     targeted.add_argument("--start", required=True, type=as_datetime, help="first day of the campaign")
     targeted.add_argument("--end", required=True, type=as_datetime, help="last day of the campaign")
-    targeted.add_argument("--pre-days", type=int, default=DEFAULT_PRE_DAYS, help="days before it that define who is active")
-    targeted.add_argument("--post-days", type=int, default=DEFAULT_POST_DAYS, help="days after it that give the outcome")
+    targeted.add_argument("--pre-days", type=int, default=DEFAULT_PRE_DAYS, help="days in which to be active")
+    targeted.add_argument("--post-days", type=int, default=DEFAULT_POST_DAYS, help="days that give the outcome")
     targeted.add_argument("--load-from", type=as_datetime, help="ignore orders before this time")
     targeted.add_argument("--load-to", type=as_datetime, help="ignore orders after this time")
     targeted.add_argument("--output", required=True, help="folder for the results")
@@ -114,14 +114,15 @@ def _parser() -> argparse.ArgumentParser:
     saving.add_argument("--output", help="folder to export the whole result to")
     saving.add_argument("--format", choices=_FORMATS, default="parquet")
 
-    parser = argparse.ArgumentParser(prog="liftledger", description="Estimate the extra revenue of marketing campaigns.")
+    parser = argparse.ArgumentParser(prog="liftledger", description="Estimate the extra revenue of campaigns.")
     add = parser.add_subparsers(dest="command", required=True).add_parser
     evaluate = add("evaluate", parents=[source, targeted, models], help="one targeted campaign, with CSV predictions")
     evaluate.set_defaults(run=_evaluate)
     study = add("study", parents=[source, targeted, models], help="one targeted campaign, trimmed and with diagnostics")
     study.add_argument("--full", action="store_true", help="add the bootstrap interval and the cross-check")
     study.set_defaults(run=_study)
-    add("report", parents=[source, models, saving], help="every campaign in the campaigns table").set_defaults(run=_report)
+    report = add("report", parents=[source, models, saving], help="every campaign in the campaigns table")
+    report.set_defaults(run=_report)
     query = add("query", parents=[source, saving], help="a ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.set_defaults(run=_query)

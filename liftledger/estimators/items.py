@@ -9,7 +9,7 @@ from liftledger.operators.joins import join_date_ranges, join_skewed
 
 
 def product_revenue(receipt_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact ``revenue`` per ``date`` and ``sku``. A line takes its order's earliest time, so resent orders add nothing."""
+    """Exact ``revenue`` per ``date`` and ``sku``. A line takes its order's earliest date and counts once."""
     dated = orders.select("order_id", F.col("created_dttm").cast("date").alias("date")).dropna()
     order_dates = dated.groupBy("order_id").agg(F.min("date").alias("date"))
     lines = join_skewed(receipt_lines.select("order_id", "sku", "price").dropna(), order_dates, ["order_id"])

@@ -24,13 +24,16 @@ def nearest_controls(customers: DataFrame, exact: Sequence[str] = ("customer_seg
     and ``y_difference`` are null.
     """
     placed = customers.withColumn("cents", (F.col("revenue_pre").cast("decimal(30,2)") * 100).cast("bigint"))
+    control = of_arm(0, F.struct("cents", "customer_rk", "y"))
     amounts = materialize(
         placed.groupBy(*exact, "cents")
-        .agg(F.min(of_arm(0, F.struct("cents", "customer_rk", "y"))).alias("control"), F.max("treated").alias("treated"))
+        .agg(F.min(control).alias("control"), F.max("treated").alias("treated"))
         .withColumn("stretch", F.floor(F.col("cents") / CENTS_PER_STRETCH))
     )
 
-    stretches = amounts.groupBy(*exact, "stretch").agg(F.min("control").alias("lowest"), F.max("control").alias("highest"))
+    stretches = amounts.groupBy(*exact, "stretch").agg(
+        F.min("control").alias("lowest"), F.max("control").alias("highest")
+    )
     other_stretches = Window.partitionBy(*exact).rowsBetween(Window.unboundedPreceding, -1)
     beyond = stretches.select(
         *exact,

@@ -26,7 +26,7 @@ def with_stratum(customers: DataFrame) -> DataFrame:
 
 
 def with_stratum_totals(customers: DataFrame, **totals: Column) -> DataFrame:
-    """Give each customer the named aggregates of their stratum. Unlike a window, this gathers no stratum in one task."""
+    """Give each customer the named aggregates of their stratum. Unlike a window, this puts no stratum in one task."""
     placed = with_stratum(customers)
     return join_small(placed, placed.groupBy(*STRATUM).agg(*named(totals)), STRATUM).select(*customers.columns, *totals)
 

@@ -1,63 +1,85 @@
 """Choosing controls for a regional campaign: similar cities, and synthetic control (Abadie and Gardeazabal 2003).
 
-Both work on the city panel, whose size is set by the list of cities and the calendar, not by the orders.
+Both need the products of cities' revenues summed over the pre period. Each date is one row holding its cities,
+tasks multiply their dates as matrices, and Spark adds the results; no row is ever made for a pair of cities.
 """
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.campaigns import Mechanic, campaigns_of
+from liftledger.errors import DataCheckError
 from liftledger.functions.columns import flag
+from liftledger.learners.sums import keyed_vectors, split_by, sum_vectors
 from liftledger.operators.joins import join_date_ranges
-from liftledger.sources.workspace import materialize, ship_package
+from liftledger.sources.small import collect_small, local_table
+from liftledger.sources.workspace import materialize
 
 # The squared weights are penalised by 1 plus this share of the target's summed squares.
 WEIGHT_PENALTY_SHARE = 0.001
 
+# Tasks hold matrices of cities by cities for each campaign. This bounds their total size.
+MAX_CITY_PAIRS = 2**24
+
+_RANKING = {
+    "campaign_id": "bigint",
+    "treated_city": "string",
+    "candidate_rank": "int",
+    "candidate_city": "string",
+    "shared_days": "bigint",
+    "correlation": "double",
+}
+
 
 def similar_cities(panel: DataFrame, campaigns: DataFrame, top: int = 5, min_shared_days: int = 14) -> DataFrame:
-    """For each treated city, the ``top`` untreated cities whose daily revenue correlated best with it in the pre period."""
-    regional = campaigns_of(campaigns, Mechanic.GEO).where(F.col("treated_cities").isNotNull())
+    """For each treated city, the ``top`` untreated cities whose revenue correlated best with it in the pre period.
+
+    A correlation covers the days on which both cities have revenue, and needs both to vary on those days.
+    """
+    regional = campaigns_of(campaigns, Mechanic.GEO)
     periods = regional.select("campaign_id", "pre_period_start", "pre_period_end", "treated_cities")
     days = join_date_ranges(panel.dropna(), periods, F.col("pre_period_start"), F.col("pre_period_end"))
+    # Centring changes no correlation and keeps the sums of squares precise.
+    centred = F.col("revenue") - F.avg("revenue").over(Window.partitionBy("campaign_id", "city"))
     is_treated = flag(F.array_contains("treated_cities", F.col("city"))).alias("is_treated")
-    days = materialize(days.select("campaign_id", "date", "city", "revenue", is_treated))
-
-    def side(arm: int, role: str) -> DataFrame:
-        names = {"city": f"{role}_city", "revenue": role}
-        return days.where(F.col("is_treated") == arm).drop("is_treated").withColumnsRenamed(names)
-
-    spread = F.stddev_pop("treated") * F.stddev_pop("candidate")
-    compared = (
-        side(1, "treated")
-        .join(side(0, "candidate"), ["campaign_id", "date"])
-        .groupBy("campaign_id", "treated_city", "candidate_city")
-        .agg(
-            F.count("*").alias("shared_days"),
-            F.try_divide(F.covar_pop("treated", "candidate"), spread).alias("correlation"),
-        )
-        .where((F.col("shared_days") >= min_shared_days) & F.col("correlation").isNotNull())
-    )
-    best_first = Window.partitionBy("campaign_id", "treated_city").orderBy(-F.round("correlation", 9), "candidate_city")
-    ranked = compared.withColumn("candidate_rank", F.row_number().over(best_first)).where(F.col("candidate_rank") <= top)
-    return ranked.select("campaign_id", "treated_city", "candidate_rank", "candidate_city", "shared_days", "correlation")
+    days = materialize(days.select("campaign_id", "date", "city", centred.alias("revenue"), is_treated))
+
+    rosters, ranking = _Roster.of_each_campaign(days), []
+    for campaign_id, sums in _sum_over_dates(days, rosters, _shared_day_sums).items():
+        roster = rosters[campaign_id]
+        shared_days, correlation = _correlations(sums.reshape(6, len(roster.treated), -1))
+        for i, treated_city in enumerate(roster.treated):
+            usable = np.flatnonzero((shared_days[i] >= min_shared_days) & ~np.isnan(correlation[i]))
+            best = usable[np.argsort(-correlation[i, usable].round(9), kind="stable")[:top]]
+            ranking += [
+                (campaign_id, treated_city, rank, roster.others[j], round(shared_days[i, j]), correlation[i, j])
+                for rank, j in enumerate(best, 1)
+            ]
+    return local_table(panel.sparkSession, ranking, _RANKING)
 
 
 def control_weights(design: DataFrame) -> DataFrame:
     """The ``weight`` of each control city in the blend that best tracks the treated cities' mean before the campaign.
 
     Weights are not negative and add up to 1. An absent or null city-day counts as 0. A campaign has no weights
-    unless it has both kinds of city and both kinds of date. Each campaign is solved in a task of its own.
+    unless it has both kinds of city and a date before it starts.
     """
-    ship_package(design.sparkSession)
-    columns = design.select("campaign_id", "date", "city", "revenue", "is_treated", "is_post")
-    return columns.groupBy("campaign_id").applyInPandas(_blend, "campaign_id bigint, city string, weight double")
+    rosters, weights = _Roster.of_each_campaign(design), []
+    for campaign_id, sums in _sum_over_dates(design.where(F.col("is_post") == 0), rosters, _gap_sums).items():
+        controls, penalty = rosters[campaign_id].others, 1 + WEIGHT_PENALTY_SHARE * sums[0]
+        blend = minimise_on_simplex(sums[1:].reshape(len(controls), -1) / penalty + np.eye(len(controls)))
+        weights += [(campaign_id, city, weight) for city, weight in zip(controls, blend, strict=True)]
+    return local_table(design.sparkSession, weights, "campaign_id bigint, city string, weight double")
 
 
 def synthetic_effects(design: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per campaign: how well the blend fits before it, and the treated cities' revenue above the blend during it."""
+    """Per started campaign with weights: how well the blend fit, and the treated cities' revenue above it."""
     is_treated, is_post, revenue = F.col("is_treated") == 1, F.col("is_post") == 1, F.coalesce("revenue", F.lit(0.0))
     cities = design.select("campaign_id", "city", "is_treated").distinct()
     sizes = cities.groupBy("campaign_id").agg(
@@ -71,7 +93,7 @@ def synthetic_effects(design: DataFrame, weights: DataFrame) -> DataFrame:
             F.sum(revenue * F.coalesce("weight", F.lit(0.0))).alias("blend"),
         )
     )
-    gap = F.col("actual") / F.col("n_treated") - F.col("blend")
+    gap = F.try_divide("actual", "n_treated") - F.col("blend")
     effects = (
         days.join(sizes.join(weights, "campaign_id", "left_semi"), "campaign_id")
         .groupBy("campaign_id", "n_controls")
@@ -81,21 +103,7 @@ def synthetic_effects(design: DataFrame, weights: DataFrame) -> DataFrame:
             F.sum(F.when(is_post, F.col("blend") * F.col("n_treated"))).alias("synthetic_post"),
         )
     )
-    return effects.withColumn("extra_revenue", F.col("actual_post") - F.col("synthetic_post"))
-
-
-def _blend(rows: pd.DataFrame) -> pd.DataFrame:
-    if rows.is_treated.nunique() < 2 or rows.is_post.nunique() < 2:
-        return pd.DataFrame()
-    controls, treated = (sorted(rows.city[rows.is_treated == arm].unique()) for arm in (0, 1))
-    before = rows[rows.is_post == 0].pivot(index="date", columns="city", values="revenue")
-    before = before.reindex(columns=controls + treated).fillna(0.0)
-    target = before[treated].to_numpy().mean(axis=1)
-    # Weights add up to 1, so the blend's gap to the target is the same blend of each city's gap to it.
-    gaps = before[controls].to_numpy() - target[:, None]
-    penalty = 1 + WEIGHT_PENALTY_SHARE * target @ target
-    weights = minimise_on_simplex(gaps.T @ gaps / penalty + np.eye(len(controls)))
-    return pd.DataFrame({"campaign_id": rows.campaign_id.iat[0], "city": controls, "weight": weights})
+    return effects.dropna().withColumn("extra_revenue", F.col("actual_post") - F.col("synthetic_post"))
 
 
 def minimise_on_simplex(matrix: np.ndarray) -> np.ndarray:
@@ -122,3 +130,61 @@ def minimise_on_simplex(matrix: np.ndarray) -> np.ndarray:
             free[blocking[reach.argmin()]] = False
         weights = proposal
     raise ArithmeticError("The search for control weights did not settle")
+
+
+@dataclass(frozen=True)
+class _Roster:
+    """A campaign's treated and other cities, each in order of name."""
+
+    treated: list[str]
+    others: list[str]
+
+    @classmethod
+    def of_each_campaign(cls, days: DataFrame) -> dict[int, "_Roster"]:
+        """The rosters of the campaigns that have cities of both kinds."""
+        arms = [F.sort_array(F.collect_set(F.when(F.col("is_treated") == arm, F.col("city")))) for arm in (1, 0)]
+        listed = collect_small(days.groupBy("campaign_id").agg(*arms), "campaigns")
+        if sum((len(treated) + len(others)) ** 2 for _, treated, others in listed) > MAX_CITY_PAIRS:
+            raise DataCheckError("The campaigns have too many cities to be compared together; evaluate fewer at a time")
+        return {campaign_id: cls(treated, others) for campaign_id, treated, others in listed if treated and others}
+
+
+def _sum_over_dates(
+    days: DataFrame, rosters: dict[int, _Roster], summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Per campaign, the sum of ``summarise(treated, others)`` over matrices of dates by cities; NaN where absent."""
+
+    def per_campaign(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for campaign_id, rows in split_by(batch, "campaign_id"):
+            roster = rosters[campaign_id]
+            cities, (city, revenue) = pa.array(roster.treated + roster.others), rows["cities"].flatten().flatten()
+            cells = pc.list_parent_indices(rows["cities"]).to_numpy(), pc.index_in(city, cities).to_numpy()
+            grid = np.full((rows.num_rows, len(cities)), np.nan)
+            grid[cells] = revenue.to_numpy(zero_copy_only=False)
+            yield campaign_id, summarise(*np.hsplit(grid, [len(roster.treated)]))
+
+    per_date = days.where(F.col("campaign_id").isin(list(rosters))).groupBy("campaign_id", "date")
+    cities = F.collect_list(F.struct("city", F.col("revenue").cast("double"))).alias("cities")
+    return keyed_vectors(sum_vectors(per_date.agg(cities), per_campaign).toArrow())
+
+
+def _gap_sums(treated: np.ndarray, controls: np.ndarray) -> np.ndarray:
+    """The target's squares and the cross-products of the controls' gaps to it. A blend's gap is their blend."""
+    target = np.nan_to_num(treated).mean(axis=1)
+    gaps = np.nan_to_num(controls) - target[:, None]
+    return np.append(target @ target, gaps.T @ gaps)
+
+
+def _shared_day_sums(treated: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Over two cities' shared days: their number, each city's sum and sum of squares, and the sum of products."""
+    (has_x, x), (has_y, y) = ((np.isfinite(side).astype(float), np.nan_to_num(side)) for side in (treated.T, others))
+    return np.ravel([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
+
+
+def _correlations(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shared days and the correlations from ``_shared_day_sums``; NaN where a side is constant."""
+    shared_days, x, y, xx, yy, xy = sums
+    count = np.maximum(shared_days, 1)
+    spread_x, spread_y = xx - x * x / count, yy - y * y / count
+    varies = (spread_x > 1e-13 * xx) & (spread_y > 1e-13 * yy)
+    return shared_days, (xy - x * y / count) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan))

@@ -8,6 +8,7 @@
 Without a ``propensity_score`` column the weights are 1 and the blend is even.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -139,7 +140,7 @@ class RidgeXLearner:
         return arms, UpliftModel(model_0, model_1), float(blended @ tau_0 + (plain_1[1, 1:] - blended) @ tau_1)
 
     def fit(self, customers: DataFrame) -> UpliftModel:
-        def everyone_once(batch: pa.RecordBatch) -> enumerate:
+        def everyone_once(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             return enumerate(self.sums(batch, np.ones((batch.num_rows, 1))))
 
         totals = keyed_vectors(sum_vectors(self.inputs(customers), everyone_once).toArrow())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant
 from liftledger.learners.space import FeatureSpace
-from liftledger.learners.sums import cross_products, doubles, keyed_vectors, sum_vectors, symmetric
+from liftledger.learners.sums import cross_products, doubles, keyed_vectors, split_by, sum_vectors, symmetric
 from liftledger.sources.files import Location
 
 MAX_NEWTON_PASSES = 100
@@ -128,10 +128,9 @@ class Ridge(_Penalised):
 
     def _fit(self, training: DataFrame, space: FeatureSpace, models: int) -> LinearModel:
         def per_fold(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            matrix = space.matrix(batch, [doubles(batch, "_label"), 1.0])
-            weight, fold = doubles(batch, "_weight"), doubles(batch, "_fold")
-            for key in np.unique(fold):
-                yield key, cross_products(matrix[fold == key], weight[fold == key, None])[0]
+            for fold, rows in split_by(batch, "_fold"):
+                matrix = space.matrix(rows, [doubles(rows, "_label"), 1.0])
+                yield fold, cross_products(matrix, doubles(rows, "_weight")[:, None])[0]
 
         totals = keyed_vectors(sum_vectors(training, per_fold).toArrow())
         coefficients = []

@@ -57,10 +57,11 @@ class TreeExplainer:
         return parts.T
 
 
+_Nodes = dict[tuple[int, int], Row]
 _Conditions = dict[int, tuple[float, float, float]]
 
 
-def _paths(nodes: dict[tuple[int, int], Row], node: Row, conditions: _Conditions) -> Iterator[tuple[float, _Conditions]]:
+def _paths(nodes: _Nodes, node: Row, conditions: _Conditions) -> Iterator[tuple[float, _Conditions]]:
     """Each leaf's value, and per feature on its path the bounds and the share of training rows that kept to them."""
     if node.feature < 0:
         yield node.value, conditions
@@ -69,7 +70,8 @@ def _paths(nodes: dict[tuple[int, int], Row], node: Row, conditions: _Conditions
     branches = ((node.left, lower, min(upper, node.threshold)), (node.right, max(lower, node.threshold), upper))
     for branch, *bounds in branches:
         child = nodes[node.tree, branch]
-        yield from _paths(nodes, child, {**conditions, node.feature: (*bounds, share * child.customers / node.customers)})
+        narrowed = (*bounds, share * child.customers / node.customers)
+        yield from _paths(nodes, child, {**conditions, node.feature: narrowed})
 
 
 def _shapley_table(shares: np.ndarray) -> np.ndarray:

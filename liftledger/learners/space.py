@@ -35,8 +35,9 @@ class FeatureSpace:
         """Give every category value found in ``rows`` an indicator, except by default each column's first value."""
         levels = {column: [] for column in categorical}
         if categorical:
-            found = rows.select([F.col(name).cast("string") for name in categorical]).unpivot([], None, "name", "value")
-            for column, value in sorted(collect_small(found.dropna().distinct(), "category values", MAX_CATEGORY_VALUES)):
+            as_text = rows.select([F.col(name).cast("string") for name in categorical])
+            found = as_text.unpivot([], None, "name", "value").dropna().distinct()
+            for column, value in sorted(collect_small(found, "category values", MAX_CATEGORY_VALUES)):
                 levels[column].append(value)
         space = cls(list(numeric), {column: values[drop_first:] for column, values in levels.items()})
         if not space.names:
@@ -113,7 +114,8 @@ class FeatureSpace:
         features = zip(range(len(self.names)), self.names, self.origins, strict=True)
         listed = local_table(rows.sparkSession, features, "position int, feature string, source_column string")
         used = self.long_table(rows, []).groupBy("feature").agg(F.count_if(F.col("value") != 0).alias("nonzero_rows"))
-        return listed.join(used, "feature", "left").fillna(0).select(*listed.columns, "nonzero_rows").orderBy("position")
+        counted = listed.join(used, "feature", "left").fillna(0)
+        return counted.select(*listed.columns, "nonzero_rows").orderBy("position")
 
     def wide_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One column per feature, with booleans as 0 or 1.

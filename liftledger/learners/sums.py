@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -46,6 +47,11 @@ def keyed_vectors(totals: pa.RecordBatch | pa.Table) -> dict[int, np.ndarray]:
     return {key.as_py(): total.values.to_numpy() for key, total in zip(totals["key"], totals["total"], strict=True)}
 
 
+def split_by(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each value of a key column with the rows of the batch that have it."""
+    return ((key, batch.filter(pc.equal(batch[name], key))) for key in batch[name].unique().to_pylist())
+
+
 def doubles(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A numeric column of a batch."""
     return batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False)

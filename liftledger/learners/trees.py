@@ -18,8 +18,9 @@ from liftledger.session import concurrently
 from liftledger.sources.files import Location
 from liftledger.sources.workspace import fresh_folder, materialize
 
-# Boosting runs a job per tree level. Tasks are kept large enough to be worth starting and small enough to cache.
-MIN_ROWS_PER_TASK = 5_000
+# Boosting runs a job per tree level, so tasks must be worth starting. From the first size on, the number of tasks
+# and their size grow alike, until they reach the second, which still fits in an executor's cache.
+MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -98,7 +99,7 @@ class _Boosted:
     def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> TreeModel:
         weight = F.lit(1.0) if weight is None else weight
         labelled = rows.select("customer_rk", *space.columns, label.alias("_label"), weight.alias("_weight"))
-        training = _in_fixed_layout(labelled.dropna(subset=["_label", "_weight"]))
+        training = _in_fixed_layout(labelled).dropna(subset=["_label", "_weight"])
         booster = self.estimator(
             featuresCol="_features",
             labelCol="_label",
@@ -133,10 +134,12 @@ class BoostedClassifier(_Boosted):
 
 
 def _in_fixed_layout(rows: DataFrame) -> DataFrame:
-    """Partition and order rows by customer. MLlib samples split candidates by position, so this makes reruns agree."""
+    """Partition and order rows by customer, in a way that depends on their number alone.
+
+    MLlib samples split candidates by position, so this is what makes reruns agree, on any cluster.
+    """
     count = rows.count()
     if not count:
         raise DataCheckError("A model cannot be fitted on no rows")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), math.ceil(count / MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, "customer_rk").sortWithinPartitions("customer_rk"))

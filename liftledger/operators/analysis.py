@@ -92,7 +92,8 @@ def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame
         F.date_add("promo_end", F.col("post_period_days")).alias("post_end"),
     )
     last_day = F.greatest("promo_start", "promo_end", "post_end")
-    listed = collect_small(targeted.select("campaign_code", F.unix_date("pre_start"), F.unix_date(last_day)), "campaigns")
+    extents = targeted.select("campaign_code", F.unix_date("pre_start"), F.unix_date(last_day))
+    listed = collect_small(extents, "campaigns")
     codes, first_days, last_days = zip(*listed, strict=True) if listed else ((), (0,), (0,))
 
     # All days before the earliest pre period are plain history to every campaign, so they collapse into one.

@@ -69,7 +69,8 @@ def order_history(orders: DataFrame) -> DataFrame:
 
 def home_cities(orders: DataFrame) -> DataFrame:
     """One row per customer with the ``city`` they ordered in most, and how often."""
-    return sum_with_home_city(with_known_customers(orders), ["customer_rk"], {"order_rows": F.lit(1)}).drop("order_rows")
+    counted = sum_with_home_city(with_known_customers(orders), ["customer_rk"], {"order_rows": F.lit(1)})
+    return counted.drop("order_rows")
 
 
 def revenue_by_period(orders: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
@@ -79,7 +80,7 @@ def revenue_by_period(orders: DataFrame, periods: Mapping[str, Period]) -> DataF
 
 
 def campaign_activity(orders: DataFrame, campaign: TargetedCampaign) -> DataFrame:
-    """Everyone who ordered around a campaign: revenue before and after, redemption, and whether they count as active."""
+    """Everyone who ordered around a campaign: revenue before and after, redemption, and whether they are active."""
     revenue = _revenue_in({"revenue_pre": campaign.pre_period, "revenue_post": campaign.post_period})
     return (
         with_known_customers(orders.where(campaign.window.holds()))

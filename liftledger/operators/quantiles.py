@@ -55,7 +55,7 @@ def exact_quantiles(
     }
     values = {}
     while open_ranks:
-        narrowed = {(column, rank): _narrow(span, histograms[span], rank) for (column, rank), span in open_ranks.items()}
+        narrowed = {(name, rank): _narrow(span, histograms[span], rank) for (name, rank), span in open_ranks.items()}
         values |= {target: span.low for target, span in narrowed.items() if span.low == span.high}
         open_ranks = {target: span for target, span in narrowed.items() if target not in values}
         histograms = _count_cells(rows, list(dict.fromkeys(open_ranks.values())))

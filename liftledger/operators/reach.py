@@ -27,7 +27,8 @@ def reach_by_period(sketches: DataFrame, labels: Column | None = None) -> DataFr
         day = F.col("date").cast("string")
         labels = F.array(day, F.substring_index(day, "-", 2), F.lit("all"))
     merged = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in ("customers", "code_users")
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+        for name in ("customers", "code_users")
     ]
     periods = sketches.withColumn("period_label", F.explode(labels))
     return periods.groupBy("period_label").agg(F.sum("order_rows").alias("order_rows"), *merged)

@@ -15,34 +15,40 @@ from liftledger.session import concurrently
 from liftledger.sources.exports import export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from liftledger.sources.versioned import MIN_BUCKETS, BucketedTable, VersionedTable
+from liftledger.sources.versioned import MIN_BUCKETS, Buckets, MergedTable
 from liftledger.sources.workspace import fresh_folder, materialize
 
-# Neighbouring order ids share a bucket. Ids rise with time, so a load rewrites few buckets of a large table.
-ORDER_IDS_PER_RANGE = 2**24
+ORDER_IDS_PER_RUN = 2**24
 
 
 class CurrentOrders:
     """A table in ``<folder>/orders`` with one row per order: its copy from the latest load.
 
     The winning copy does not depend on the order of loads, so a load may be repeated, or run again after a stop.
+    Runs of neighbouring ids share a bucket. Ids rise with time, so a load rewrites few buckets of a large table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS, run: int = ORDER_IDS_PER_RUN):
         self.folder = folder
-        self.table = BucketedTable(spark, f"{folder}/orders", F.expr(f"order_id DIV {ORDER_IDS_PER_RANGE}"), buckets)
+        self.table = MergedTable(spark, f"{folder}/orders", Buckets(["order_id"], buckets, run), latest_copies)
+
+    @classmethod
+    def sized_for(cls, orders: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> "CurrentOrders":
+        """A table whose runs, if it is new, divide the ids of ``orders`` evenly among its buckets."""
+        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).fillna(0).first()
+        return cls(orders.sparkSession, folder, buckets, int(highest - lowest) // buckets + 1)
 
     def apply(self, load: DataFrame, name: str) -> None:
-        """Insert a load's new orders and replace older copies. Rows without an id go to ``<folder>/quarantine/<name>``."""
+        """Insert a load's new orders and replace older copies. Rows without an id go to ``quarantine/<name>``."""
         rows, has_id = load.select(LOADED_ORDERS.names), F.col("order_id").isNotNull()
         concurrently(
             load.sparkSession,
-            lambda: self.table.merge(rows.where(has_id), latest_copies, last_load=name),
+            lambda: self.table.upsert(rows.where(has_id), last_load=name),
             lambda: export(rows.where(~has_id), f"{self.folder}/quarantine/{name}"),
         )
 
     def apply_by_month(self, orders: DataFrame) -> None:
-        """Apply a backlog as one load per calendar month of ``loaded_dttm``. It is split first, so it is scanned once."""
+        """Apply a backlog as one load per calendar month of ``loaded_dttm``, after splitting it in a single scan."""
         spark = orders.sparkSession
         backlog = Location(spark, fresh_folder(spark, "monthly-loads"))
         orders.withColumn("month", F.trunc("loaded_dttm", "month")).write.parquet(backlog.path, partitionBy="month")
@@ -50,7 +56,7 @@ class CurrentOrders:
         for month in months:
             self.apply(spark.read.schema(orders.schema).parquet((backlog / month).path), month.removeprefix("month="))
         if not self.table.exists:
-            self.table.replace(latest_copies(orders))
+            self.table.upsert(orders)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,14 +66,16 @@ class DailyRevenue:
     """A table of ``daily_totals`` that records, with each update, which load times it has taken in."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, F.trunc("date", "month"))
+        self.table = MergedTable(spark, folder, F.trunc("date", "month"), _added_up)
 
     @property
     def applied_loads(self) -> list[Period]:
         """The spans of ``loaded_dttm`` whose rows are in the table."""
         return [Period.half_open(*span) for span in self.table.version.notes.get("applied_loads", [])]
 
-    def refresh(self, orders: DataFrame, loaded_from: Moment | None = None, loaded_before: Moment | None = None) -> None:
+    def refresh(
+        self, orders: DataFrame, loaded_from: Moment | None = None, loaded_before: Moment | None = None
+    ) -> None:
         """Add the rows loaded in the given span, which ``orders`` must hold completely, to the days they belong to.
 
         Rows of spans applied before are skipped, so repeating a refresh changes nothing. Without ``loaded_before``
@@ -83,7 +91,7 @@ class DailyRevenue:
         if newest is not None:
             end = span.end or as_datetime(newest) + timedelta(microseconds=1)
             applied.append(Period.half_open(span.start or datetime.min, end))
-        self.table.merge(changes.drop("newest_load"), _added_up, applied_loads=_joined_spans(applied))
+        self.table.upsert(changes.drop("newest_load"), applied_loads=_joined_spans(applied))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was after the given update, counted from 1."""

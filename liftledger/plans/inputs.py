@@ -64,7 +64,9 @@ def load_profiles(warehouse: Warehouse, cutoff: Moment | None, bridge: DataFrame
 def load_analysis_table(warehouse: Warehouse, campaign: TargetedCampaign, period: Period = ALL_TIME) -> DataFrame:
     """One targeted campaign's analysis table, from the orders of ``period`` and the profiles at its start."""
     orders, profiles = concurrently(
-        warehouse.spark, lambda: located_orders(warehouse, period), lambda: load_profiles(warehouse, campaign.promo_start)
+        warehouse.spark,
+        lambda: located_orders(warehouse, period),
+        lambda: load_profiles(warehouse, campaign.promo_start),
     )
     return analysis_table(orders, campaign, profiles)
 
@@ -73,9 +75,10 @@ def load_analysis_tables(warehouse: Warehouse, campaigns: DataFrame) -> DataFram
     """The analysis tables of all targeted campaigns among ``campaigns``."""
 
     def history() -> DataFrame | None:
-        if warehouse.has("customer_bridge") and warehouse.has("segment_snapshots"):
-            return profile_history(warehouse.bridge, warehouse.snapshots)
-        return None
+        if not (warehouse.has("customer_bridge") and warehouse.has("segment_snapshots")):
+            return None
+        (last_start,) = campaigns_of(campaigns, Mechanic.CRM).agg(F.max("promo_start")).first()
+        return profile_history(warehouse.bridge, warehouse.snapshots, last_start)
 
     orders, traits = concurrently(warehouse.spark, lambda: located_orders(warehouse), history)
     return analysis_tables(orders, campaigns, traits)

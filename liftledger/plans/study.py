@@ -22,7 +22,12 @@ from liftledger.learners.linear import Logistic, Ridge
 from liftledger.learners.space import FeatureSpace
 from liftledger.learners.trees import BoostedClassifier, BoostedRegressor
 from liftledger.operators.analysis import Arms
-from liftledger.operators.features import categorical_features, numeric_features, with_derived_features, with_model_features
+from liftledger.operators.features import (
+    categorical_features,
+    numeric_features,
+    with_derived_features,
+    with_model_features,
+)
 from liftledger.session import concurrently
 from liftledger.sources.small import local_table
 from liftledger.sources.workspace import materialize
@@ -102,7 +107,7 @@ class ModelInputs:
 
     @classmethod
     def prepare(cls, customers: DataFrame) -> "ModelInputs":
-        """``customers`` is read several times, so materialize it first. Rows without ``treated`` or ``y`` are dropped."""
+        """Prepare a materialized analysis table. Rows without ``treated`` or ``y`` are dropped."""
         usable = customers.dropna(subset=["treated", "y"])
         numeric, categorical = numeric_features(with_derived_features(usable)), categorical_features(usable)
         steps = (
@@ -129,7 +134,7 @@ class TargetedStudy:
         self.scored = materialize(scored.withColumn("kept", is_comparable(settings.trim or (0.0, 1.0))))
         self.kept = self.scored.where("kept").drop("kept")
         self.kept_arms = Arms.count(self.kept).require_both("after trimming") if settings.trim else self.arms
-        log.info("Kept %d of %d customers, with %d features", self.kept_arms.total, self.arms.total, len(self.space.names))
+        log.info("Kept %d of %d customers; %d features", self.kept_arms.total, self.arms.total, len(self.space.names))
 
     @cached_property
     def treatment_summary(self) -> DataFrame:
@@ -164,8 +169,8 @@ class TargetedStudy:
     @cached_property
     def all_customers(self) -> DataFrame:
         """Everyone, with ``kept``. Trimmed customers have a score but no uplift."""
-        predicted = ("tau_0_pred", "tau_1_pred", "uplift")
-        return self.model.predict(self.scored).withColumns({name: F.when(F.col("kept"), F.col(name)) for name in predicted})
+        if_kept = {name: F.when(F.col("kept"), F.col(name)) for name in ("tau_0_pred", "tau_1_pred", "uplift")}
+        return self.model.predict(self.scored).withColumns(if_kept)
 
     @cached_property
     def resamples(self) -> DataFrame:
@@ -177,7 +182,8 @@ class TargetedStudy:
     def cross_check(self) -> DataFrame:
         """The kept customers' average effect by double machine learning."""
         learners, folds, seed = self.settings.learners, self.settings.folds, self.settings.seed
-        return average_effect(cross_fitted_residuals(self.kept, self.space, learners.outcome, learners.treatment, folds, seed))
+        residuals = cross_fitted_residuals(self.kept, self.space, learners.outcome, learners.treatment, folds, seed)
+        return average_effect(residuals)
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -112,7 +112,8 @@ FROM ({ANALYSIS_TABLE})
 """
 
 _NUMERIC_FEATURES = (
-    "revenue_pre, revenue_sum, orders_cnt, avg_check, discount_share, log_revenue_pre, is_new_customer, revenue_per_order"
+    "revenue_pre, revenue_sum, orders_cnt, avg_check, discount_share, "
+    "log_revenue_pre, is_new_customer, revenue_per_order"
 )
 
 MODEL_FEATURES = f"SELECT customer_rk, treated, y, {_NUMERIC_FEATURES} FROM ({WINSORISED_TABLE})"

@@ -20,7 +20,9 @@ WITH residuals AS (
     SELECT customer_segment, treated, y - avg(y) OVER peers AS y_res,
         treated - least(greatest(avg(treated) OVER peers, 0.05), 0.95) AS t_res
     FROM ({ANALYSIS_TABLE})
-    WINDOW peers AS (PARTITION BY {STRATUM} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+    WINDOW peers AS (
+        PARTITION BY {STRATUM} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    )
     QUALIFY y_res NOTNULL
 ),
 slopes AS (

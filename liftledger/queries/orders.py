@@ -51,8 +51,9 @@ def safe_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, exactly once, with its customer's business id."""
     warehouse = Warehouse.in_folder(spark, data_dir)
-    orders = with_business_id(warehouse.orders.select("order_id", "customer_rk", "created_dttm", REVENUE), warehouse.bridge)
-    return orders.select("order_id", "customer_rk", "customer_id", "created_dttm", REVENUE)
+    orders = warehouse.orders.select("order_id", "customer_rk", "created_dttm", REVENUE)
+    identified = with_business_id(orders, warehouse.bridge)
+    return identified.select("order_id", "customer_rk", "customer_id", "created_dttm", REVENUE)
 
 
 def clean_order_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def geo_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Roughly how many customers and code users there were per day, month and in all, from sketches kept in ``output``."""
+    """Approximate customers and code users per day, per month and in all, from daily sketches kept in ``output``."""
     output = output or fresh_folder(spark, "customer-sketches")
     export(daily_sketches(Warehouse.in_folder(spark, data_dir).orders), output)
     return reach_by_period(read_export(spark, output))
@@ -122,8 +123,9 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str |
 def orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per order, from merging the orders month of loading by month into a table in ``output``."""
     buckets = buckets_for(Location(spark, table_path(data_dir, "store_orders")))
-    table = CurrentOrders(spark, output or fresh_folder(spark, "current-orders"), buckets)
-    table.apply_by_month(Warehouse.in_folder(spark, data_dir).loaded_orders)
+    orders = Warehouse.in_folder(spark, data_dir).loaded_orders
+    table = CurrentOrders.sized_for(orders, output or fresh_folder(spark, "current-orders"), buckets)
+    table.apply_by_month(orders)
     return table.read()
 
 

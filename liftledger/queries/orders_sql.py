@@ -59,7 +59,8 @@ FROM store_orders
 
 CLIP_ORDER_AMOUNTS = f"""
 WITH bounds AS (
-    SELECT quantile_cont({AMOUNT}::DOUBLE, [0.01, 0.99]) AS paid, quantile_cont(discount_amt::DOUBLE, [0.01, 0.99]) AS off
+    SELECT quantile_cont({AMOUNT}::DOUBLE, [0.01, 0.99]) AS paid,
+        quantile_cont(discount_amt::DOUBLE, [0.01, 0.99]) AS off
     FROM store_orders
 )
 SELECT order_id, {AMOUNT}, discount_amt,

@@ -36,10 +36,14 @@ WITH design AS MATERIALIZED ({DID_DESIGN}),
 days AS (SELECT DISTINCT created_dttm::DATE AS date FROM store_orders),
 found (campaign_id, check_name) AS (
     SELECT campaign_id, if(treated = 1, 'treated_customers', 'control_customers') FROM ({MULTI_CAMPAIGN_DATASET})
-    UNION ALL SELECT campaign_id, 'pre_days' FROM campaigns JOIN days ON date BETWEEN pre_period_start AND pre_period_end
-    UNION ALL SELECT campaign_id, 'post_days' FROM campaigns JOIN days ON date BETWEEN promo_start AND promo_end
-    UNION ALL SELECT campaign_id, if(is_treated = 1, 'treated_rows', 'control_rows') FROM design
-    UNION ALL SELECT campaign_id, 'post_rows' FROM design WHERE is_post = 1
+    UNION ALL
+    SELECT campaign_id, 'pre_days' FROM campaigns JOIN days ON date BETWEEN pre_period_start AND pre_period_end
+    UNION ALL
+    SELECT campaign_id, 'post_days' FROM campaigns JOIN days ON date BETWEEN promo_start AND promo_end
+    UNION ALL
+    SELECT campaign_id, if(is_treated = 1, 'treated_rows', 'control_rows') FROM design
+    UNION ALL
+    SELECT campaign_id, 'post_rows' FROM design WHERE is_post = 1
 ),
 checks (mechanic_type, check_name) AS (
     VALUES ('CRM', 'treated_customers'), ('CRM', 'control_customers'), ('GLOBAL', 'pre_days'), ('GLOBAL', 'post_days'),
@@ -71,7 +75,8 @@ sold AS (
 ),
 products AS (
     SELECT campaign_id, sku, sum(price) FILTER (date < promo_start) AS earlier,
-        sum(price) FILTER (date BETWEEN promo_start AND promo_end) AS during, sum(price) FILTER (date > promo_end) AS later
+        sum(price) FILTER (date BETWEEN promo_start AND promo_end) AS during,
+        sum(price) FILTER (date > promo_end) AS later
     FROM listed JOIN sold
         ON date BETWEEN promo_start - coalesce(pre_period_days, 30) AND promo_end + coalesce(post_period_days, 14)
     GROUP BY ALL

@@ -25,11 +25,13 @@ from liftledger.sources.workspace import materialize
 
 SCORE_BINS = 30
 
+_SCORED = ("customer_rk", "treated", "propensity_score")
+
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's propensity score from boosted trees. Logs their range and warns of extreme ones."""
     customers, model = _fitted(spark, data_dir, Learners.boosted().propensity)
-    scored = materialize(model.score(customers, "propensity_score").select("customer_rk", "treated", "propensity_score"))
+    scored = materialize(model.score(customers, "propensity_score").select(*_SCORED))
     score_summary(scored)
     return scored
 
@@ -43,7 +45,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def propensity_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's propensity score from a penalised logistic regression on standardised features."""
     customers, model = _fitted(spark, data_dir, Logistic(penalty=1.0, standardise="all"))
-    return model.score(customers, "propensity_score").select("customer_rk", "treated", "propensity_score")
+    return model.score(customers, "propensity_score").select(*_SCORED)
 
 
 def propensity_strata(spark: SparkSession, data_dir: str) -> DataFrame:

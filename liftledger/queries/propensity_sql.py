@@ -22,7 +22,9 @@ FROM ({SCORED_TABLE})
 """
 
 PROPENSITY_OVERLAP = f"""
-WITH scores AS MATERIALIZED (SELECT treated, propensity_score AS score, count(*) AS n FROM ({SCORED_TABLE}) GROUP BY ALL),
+WITH scores AS MATERIALIZED (
+    SELECT treated, propensity_score AS score, count(*) AS n FROM ({SCORED_TABLE}) GROUP BY ALL
+),
 ranges AS (
     SELECT sum(score * n) / sum(n) AS score_mean,
         min(score) FILTER (treated = 1) AS treated_min, max(score) FILTER (treated = 1) AS treated_max,
@@ -51,7 +53,8 @@ bins AS (
     SELECT *, low + (bin - 1) * width AS bin_lower, CASE WHEN bin = 30 THEN high ELSE low + bin * width END AS bin_upper
     FROM ranges, range(1, 31) numbers (bin)
 )
-SELECT b.treated, bin::INT AS bin, bin_lower, bin_upper, count(score) AS customers, customers / (size * width) AS density
+SELECT b.treated, bin::INT AS bin, bin_lower, bin_upper, count(score) AS customers,
+    customers / (size * width) AS density
 FROM bins b LEFT JOIN scores s ON s.treated = b.treated AND score >= bin_lower AND (score < bin_upper OR bin = 30)
 GROUP BY b.treated, bin, bin_lower, bin_upper, size, width
 """
@@ -96,7 +99,8 @@ FROM arms GROUP BY feature
 
 MATCHED_CONTROLS = f"""
 WITH customers AS MATERIALIZED (SELECT *, round(revenue_pre * 100)::BIGINT AS cents FROM ({ANALYSIS_TABLE}))
-SELECT t.customer_rk, c.customer_rk AS control_rk, abs(t.cents - c.cents) / 100 AS revenue_gap, t.y - c.y AS y_difference
+SELECT t.customer_rk, c.customer_rk AS control_rk, abs(t.cents - c.cents) / 100 AS revenue_gap,
+    t.y - c.y AS y_difference
 FROM customers t
 LEFT JOIN customers c ON c.treated = 0 AND c.customer_segment = t.customer_segment AND c.home_city = t.home_city
 WHERE t.treated = 1

@@ -8,7 +8,7 @@ from liftledger.operators.revenue import revenue_series, with_city_arms
 from liftledger.plans.inputs import load_regional_design, load_regional_panel, located_orders
 from liftledger.plans.report import evaluate_regional
 from liftledger.queries.defaults import PANEL_PERIOD
-from liftledger.sources.exports import export, read_export
+from liftledger.sources.exports import export
 from liftledger.sources.warehouse import Warehouse
 from liftledger.sources.workspace import fresh_folder, materialize
 
@@ -54,9 +54,10 @@ def control_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_control(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each regional campaign's extra revenue over a blend of its controls. The weights are saved in ``output``."""
-    design, output = materialize(did_design(spark, data_dir)), output or fresh_folder(spark, "control-weights")
-    export(control_weights(design), output)
-    return synthetic_effects(design, read_export(spark, output))
+    design = materialize(did_design(spark, data_dir))
+    weights = control_weights(design)
+    export(weights, output or fresh_folder(spark, "control-weights"))
+    return synthetic_effects(design, weights)
 
 
 def _design(warehouse: Warehouse, *by: str) -> DataFrame:

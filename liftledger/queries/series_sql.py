@@ -6,9 +6,11 @@ from liftledger.queries.shared_sql import AMOUNT, CITY_PANEL
 def _campaign_days(revenue: str) -> str:
     return f"""
     WITH series AS ({revenue}), listed AS (SELECT * FROM campaigns WHERE mechanic_type = 'GLOBAL')
-    SELECT campaign_id, false AS post, series.* FROM series JOIN listed ON date BETWEEN pre_period_start AND pre_period_end
+    SELECT campaign_id, false AS post, series.*
+    FROM series JOIN listed ON date BETWEEN pre_period_start AND pre_period_end
     UNION ALL
-    SELECT campaign_id, true, series.* FROM series JOIN listed ON date BETWEEN promo_start AND promo_end
+    SELECT campaign_id, true, series.*
+    FROM series JOIN listed ON date BETWEEN promo_start AND promo_end
     """
 
 
@@ -27,8 +29,8 @@ def _forecasts(days: str, keys: str) -> str:
         FROM numbered WHERE NOT post GROUP BY {keys}
     )
     SELECT {keys}, date, trend, weekday, pre_days, revenue,
-        mean_y + ((tt * wy - wt * ty) * (weekday - mean_w) + (ww * ty - wt * wy) * (trend - mean_t)) / (ww * tt - wt * wt)
-            AS baseline
+        mean_y + ((tt * wy - wt * ty) * (weekday - mean_w) + (ww * ty - wt * wy) * (trend - mean_t))
+            / (ww * tt - wt * wt) AS baseline
     FROM numbered JOIN moments USING ({keys}) WHERE post
     """
 

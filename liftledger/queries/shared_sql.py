@@ -17,7 +17,8 @@ def verdict(lower: str, upper: str) -> str:
 
 def known_customers(orders: str) -> str:
     """The given orders that have a clean customer key."""
-    return f"SELECT * FROM (SELECT * REPLACE ({clean('customer_rk')} AS customer_rk) FROM {orders}) WHERE customer_rk NOTNULL"
+    cleaned = f"SELECT * REPLACE ({clean('customer_rk')} AS customer_rk) FROM {orders}"
+    return f"SELECT * FROM ({cleaned}) WHERE customer_rk NOTNULL"
 
 
 LOCATED_ORDERS = """
@@ -101,7 +102,8 @@ def analysis_tables(orders: str, campaigns: str) -> str:
         coalesce(s.age, 'Unknown') AS age, coalesce(s.gender, 'Unknown') AS gender, report_date,
         home_city, orders_cnt, revenue_sum, avg_check, discount_share
     FROM active
-    JOIN (SELECT campaign_id, customer_rk, {HISTORY_FEATURES} FROM earlier GROUP BY ALL) USING (campaign_id, customer_rk)
+    JOIN (SELECT campaign_id, customer_rk, {HISTORY_FEATURES} FROM earlier GROUP BY ALL)
+        USING (campaign_id, customer_rk)
     JOIN ({home_cities('earlier', 'campaign_id, customer_rk')}) USING (campaign_id, customer_rk)
     LEFT JOIN ({BUSINESS_IDS}) b USING (customer_rk)
     LEFT JOIN ({DATED_SNAPSHOTS}) s ON s.customer_id = b.customer_id AND report_date <= promo_start

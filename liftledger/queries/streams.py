@@ -30,7 +30,8 @@ def stream_campaign_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's order-history features and home city, kept current as orders arrive."""
     stores, buckets = load_stores(Warehouse.in_folder(spark, data_dir)), _buckets(spark, data_dir, "store_orders")
-    return LiveCustomerHistory(fresh_folder(spark, "live-history"), stores, buckets).catch_up(_order_feed(spark, data_dir))
+    history = LiveCustomerHistory(fresh_folder(spark, "live-history"), stores, buckets)
+    return history.catch_up(_order_feed(spark, data_dir))
 
 
 def stream_promo_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:

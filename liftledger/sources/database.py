@@ -28,6 +28,7 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     fetch_rows: int = MAX_FETCH_ROWS
+    order_slices: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -48,16 +49,18 @@ class Database:
 
     def table(self, spark: SparkSession, name: str, slices: list[str] | None = None) -> DataFrame:
         """A whole table. For a large one give ``slices``: disjoint SQL conditions, each read by its own task."""
-        return spark.read.jdbc(self.url, _table_name(name), predicates=slices, properties=self.properties())
+        rows = spark.read.jdbc(self.url, _table_name(name), predicates=slices, properties=self.properties())
+        return rows.select([F.col(column).alias(column.lower(), metadata={}) for column in rows.columns])
 
-    def orders(self, spark: SparkSession, period: Period, table: str = "store_orders", slices: int = 8) -> DataFrame:
-        """The orders of a period, filtered inside the database and read as ``slices`` time ranges in parallel.
+    def orders(self, spark: SparkSession, period: Period, table: str = "store_orders") -> DataFrame:
+        """The orders of a period, filtered inside the database and read as ``order_slices`` time ranges in parallel.
 
         Times travel as text, because JDBC timestamps pass through the time zone of the reading machine.
         """
         columns = ", ".join(ORDERS.names)
         source = f"(SELECT {columns}, CAST(created_dttm AS VARCHAR(32)) AS created_text FROM {_table_name(table)}) o"
-        rows = spark.read.jdbc(self.url, source, predicates=time_slices(period, slices), properties=self.properties())
+        slices = time_slices(period, self.order_slices)
+        rows = spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties())
         typed = rows.withColumn("created_dttm", F.col("created_text").cast("timestamp_ntz"))
         return checked(typed.select([F.col(name).alias(name, metadata={}) for name in ORDERS.names]), ORDERS, table)
 

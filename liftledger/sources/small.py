@@ -20,7 +20,9 @@ def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS
     return fetched
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | Mapping[str, str] | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | Mapping[str, str] | str
+) -> DataFrame:
     """A table of a few Python rows. Sent through Arrow, it needs no Python worker and Spark knows its size."""
     if isinstance(schema, Mapping):
         schema = ", ".join(f"{name} {data_type}" for name, data_type in schema.items())

@@ -14,7 +14,7 @@ Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A
 from collections.abc import Callable, Iterable, Mapping
 from copy import copy
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +24,16 @@ from pyspark.sql.types import StructType
 from liftledger.sources.files import Location
 from liftledger.sources.small import collect_small, local_table
 
-MIN_BUCKETS = 4
+MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 BYTES_PER_BUCKET = 512 * 2**20
 
+# Deferred changes are merged in once there are this many sets of them, or once they are large enough both in
+# bytes and as a share of the table. The share bounds how often a stored row is rewritten as the table grows.
+MAX_DEFERRED_SETS = 64
+MAX_DEFERRED_BYTES = 128 * 2**20
+MAX_DEFERRED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -41,12 +47,31 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """``count`` partitions by a hash of the ``key`` columns or, for one whole-number key, by ``run``s of its values."""
+
+    key: list[str]
+    count: int = MIN_BUCKETS
+    run: int | None = None
+
+    def partition(self) -> Column:
+        spread = F.call_function("div", F.col(*self.key), F.lit(self.run)) if self.run else F.xxhash64(*self.key)
+        return F.pmod(spread, self.count)
+
+
+def buckets_for(source: Location) -> int:
+    """A number of buckets that suits a table derived from the given files."""
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, source.size() // BYTES_PER_BUCKET))
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, the schema and the writer's notes."""
+    """One state of a table: each partition's folder, the folders of deferred changes, the schema and any notes."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    deferred: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -54,75 +79,82 @@ class Version:
 class VersionedTable:
     """A table whose partitions are replaced atomically.
 
-    ``partition`` gives each row's partition as a non-null whole number or date. Without it the table is one
-    partition, and every write replaces all of it.
+    ``partition`` gives each row's partition as a non-null whole number or date. ``Buckets`` apply to a new table;
+    an existing one keeps its own. Without either the table is one partition, and every write replaces all of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: Column | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | Buckets | None = None,
+        file_format: FileFormat = PARQUET,
     ):
-        self.spark = spark
-        self.root = Location(spark, path)
-        self._partition = partition
-        self._format = file_format
-        numbers = [int(name[:-5]) for name in (self.root / "_versions").names() if name.endswith(".json")]
+        self.spark, self.root, self._format = spark, Location(spark, path), file_format
+        files = (self.root / "_versions").names()
+        numbers = [int(name.removesuffix(".json")) for name in files if name.endswith(".json")]
         self.version = self._load(max(numbers)) if numbers else Version()
+        if isinstance(partition, Buckets):
+            partition = Buckets(**self.version.notes.setdefault("buckets", asdict(partition))).partition()
+        self._partition = partition
 
     @property
     def exists(self) -> bool:
         return self.version.number > 0
 
-    def as_of(self, number: int) -> "VersionedTable":
+    def as_of(self, number: int) -> Self:
         """The table as an earlier update, counted from 1, left it."""
         earlier = copy(self)
         earlier.version = self._load(number)
         return earlier
 
     def paths(self, partitions: Iterable[Any] | None = None) -> list[str]:
-        """The folders that hold the current rows of the given partitions, or of all."""
+        """The folders that hold the given partitions, or all."""
         folders = self.version.folders
         wanted = folders if partitions is None else sorted(set(map(str, partitions)) & set(folders))
         return [f"{self.root.path}/{folders[name]}" for name in wanted]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The current rows. The result keeps showing this version after later updates."""
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been written to {self.root.path}")
-        schema = StructType.fromJson(self.version.schema)
-        paths = self.paths(partitions)
-        if not paths:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.load(paths, self._format.name, schema, **self._format.read_options)
+        """The rows of the given partitions, or all. The result keeps showing this version after later updates."""
+        return self._rows_in(self.paths(partitions))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any] = (), **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does."""
-        number = self.version.number + 1
-        written = self._write(rows, f"v{number:06d}-{uuid4().hex[:8]}")
         emptied = set(map(str, partitions))
         kept = {name: folder for name, folder in self.version.folders.items() if name not in emptied}
-        version = Version(number, kept | written, rows.schema.jsonValue(), self.version.notes | notes)
-        self._version_file(number).create_json(asdict(version))
-        self.version = version
-
-    def merge(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite only the partitions that ``changes`` touch, as ``reduce`` of their stored rows and the changes.
-
-        ``changes`` is read twice.
-        """
-        if self.version.folders:
-            changes = self.read(self._partitions_of(changes)).select(changes.columns).unionByName(changes)
-        self.replace(reduce(changes), **notes)
+        self._publish(kept | self._write_partitions(rows), [], rows.schema, notes)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer uses, and that a retention job may therefore remove."""
-        in_use = {folder.split("/")[0] for folder in self.version.folders.values()}
+        in_use = {folder.split("/")[0] for folder in (*self.version.folders.values(), *self.version.deferred)}
         return [f"{self.root.path}/{name}" for name in self.root.names() if name[0] == "v" and name not in in_use]
 
-    def _partitions_of(self, rows: DataFrame) -> list[str] | None:
+    def _rows_in(self, paths: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been written to {self.root.path}")
+        schema = StructType.fromJson(self.version.schema)
+        if not paths:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.load(paths, self._format.name, schema, **self._format.read_options)
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
+        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        writer.save((self.root / folder).path, partitionBy=partition_by)
+        return folder
+
+    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
         if self._partition is None:
-            return None
-        names = rows.select(self._partition.cast("string")).distinct()
-        return [name for (name,) in collect_small(names, "partitions")]
+            return {"all": self._write(rows)}
+        # Rebalancing gives few files to small partitions and several tasks to large ones.
+        folder = self._write(rows.withColumn("part", self._partition).hint("rebalance", "part"), "part")
+        written = [name for name in (self.root / folder).names() if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+
+    def _publish(self, folders: dict[str, str], deferred: list[str], schema: StructType, notes: dict[str, Any]) -> None:
+        version = Version(self.version.number + 1, folders, deferred, schema.jsonValue(), self.version.notes | notes)
+        self._version_file(version.number).create_json(asdict(version))
+        self.version = version
 
     def _load(self, number: int) -> Version:
         return Version(**self._version_file(number).read_json())
@@ -130,25 +162,61 @@ class VersionedTable:
     def _version_file(self, number: int) -> Location:
         return self.root / f"_versions/{number:06d}.json"
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        target = self.root / folder
-        if self._partition is None:
-            rows.write.save(target.path, self._format.name, **self._format.write_options)
-            return {"all": folder}
-        # Rebalancing gives few files to small partitions and several tasks to large ones.
-        laid_out = rows.withColumn("part", self._partition.cast("string")).hint("rebalance", "part")
-        laid_out.write.save(target.path, self._format.name, partitionBy="part", **self._format.write_options)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names() if name.startswith("part=")}
 
+class MergedTable(VersionedTable):
+    """A table that is updated by upserts.
 
-class BucketedTable(VersionedTable):
-    """A table divided by a hash of ``key``. ``buckets`` applies to a new table; an existing one keeps its own."""
+    ``reduce`` turns rows that may share a key into one row per key, in the same columns. It must not care in what
+    order or grouping rows reach it, as with a sum or "the newest wins".
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Column, buckets: int):
-        super().__init__(spark, path)
-        self._partition = F.pmod(F.xxhash64(key), self.version.notes.setdefault("buckets", buckets))
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column | Buckets, reduce: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, partition)
+        self._reduce = reduce
 
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """One row per key, with deferred changes applied."""
+        if not self.version.deferred:
+            return super().read(partitions)
+        names = None if partitions is None else list(map(str, partitions))
+        rows = self._rows_in(self.paths(names) + self._deferred_paths())
+        return self._reduce(rows if names is None else rows.where(self._partition.cast("string").isin(names)))
+
+    def upsert(self, changes: DataFrame, **notes: Any) -> None:
+        """Merge ``changes``, which are read twice, by rewriting just the partitions that they touch."""
+        if self.version.deferred:
+            changes = self._rows_in(self._deferred_paths()).unionByName(changes)
+        self._merge(changes, notes)
+
+    def upsert_deferred(self, changes: DataFrame, **notes: Any) -> None:
+        """An upsert that writes only the changed rows. Readers see it at once; partitions are rewritten later.
+
+        This suits frequent small changes that touch every partition of a large table.
+        """
+        reduced = self._reduce(changes)
+        self._publish(self.version.folders, [*self.version.deferred, self._write(reduced)], reduced.schema, notes)
+        if len(self.version.deferred) >= MAX_DEFERRED_SETS or self._has_large_backlog():
+            self.settle()
 
-def buckets_for(source: Location) -> int:
-    """A number of buckets that suits a table derived from the given files."""
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, source.size() // BYTES_PER_BUCKET))
+    def settle(self) -> None:
+        """Merge the deferred changes into their partitions."""
+        if self.version.deferred:
+            self._merge(self._rows_in(self._deferred_paths()), {})
+
+    def _merge(self, changes: DataFrame, notes: dict[str, Any]) -> None:
+        if self.version.folders:
+            touched = collect_small(changes.select(self._partition.cast("string")).distinct(), "partitions")
+            changes = super().read(name for (name,) in touched).unionByName(changes)
+        self.replace(self._reduce(changes), **notes)
+
+    def _deferred_paths(self) -> list[str]:
+        return [f"{self.root.path}/{folder}" for folder in self.version.deferred]
+
+    def _has_large_backlog(self) -> bool:
+        def size(paths: list[str]) -> int:
+            return sum(Location(self.spark, path).size() for path in paths)
+
+        backlog = size(self._deferred_paths())
+        return backlog > MAX_DEFERRED_BYTES and backlog > MAX_DEFERRED_SHARE * size(self.paths())

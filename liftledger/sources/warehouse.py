@@ -1,14 +1,18 @@
 """The input tables, wherever they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftledger.errors import SchemaError
+from liftledger.functions.times import Period
 from liftledger.sources import schemas
+from liftledger.sources.database import Database
 from liftledger.sources.files import Location
+from liftledger.sources.workspace import materialize
 
 
 class Warehouse:
@@ -22,6 +26,7 @@ class Warehouse:
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame | None] = {}
+        self._opening: dict[str, Lock] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
@@ -43,6 +48,30 @@ class Warehouse:
 
         return cls(spark, open_table)
 
+    @classmethod
+    def in_database(
+        cls,
+        spark: SparkSession,
+        database: Database,
+        period: Period,
+        tables: Mapping[str, str],
+        slices: Mapping[str, list[str]] | None = None,
+    ) -> "Warehouse":
+        """Tables of a relational database, with the orders cut to ``period``. Each is extracted once, on first use.
+
+        ``tables`` gives the database's name for each table that it has, and ``slices`` the conditions by which
+        large ones other than the orders are read in parallel.
+        """
+
+        def open_table(name: str) -> DataFrame | None:
+            if name not in tables:
+                return None
+            if name == "store_orders":
+                return materialize(database.orders(spark, period, tables[name]))
+            return materialize(database.table(spark, tables[name], (slices or {}).get(name)))
+
+        return cls(spark, open_table)
+
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":
         """Tables that the caller already holds, by name."""
@@ -50,8 +79,9 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the named table exists."""
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+        with self._opening.setdefault(name, Lock()):
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
         return self._opened[name] is not None
 
     def _read(self, name: str, schema: StructType) -> DataFrame:

@@ -3,7 +3,7 @@
 These grow with the customers, so the stored table is their only state: nothing accumulates in executor memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.columns import named
@@ -11,7 +11,7 @@ from liftledger.operators.history import TALLIES, busiest_city, history_features
 from liftledger.operators.orders import select_orders, with_city, with_known_customers
 from liftledger.operators.profiles import newest_per_customer, usable_snapshots
 from liftledger.operators.redemptions import redeeming_orders
-from liftledger.sources.versioned import MIN_BUCKETS, BucketedTable
+from liftledger.sources.versioned import MIN_BUCKETS, Buckets
 from liftledger.streaming.live import LiveTable
 
 
@@ -19,7 +19,7 @@ class LiveSegments(LiveTable):
     """Each customer's newest segment snapshot. An older snapshot that arrives later changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
-        super().__init__(BucketedTable(spark, folder, F.col("customer_id"), buckets))
+        super().__init__(spark, folder, Buckets(["customer_id"], buckets))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_snapshots(stream)
@@ -35,35 +35,24 @@ class LiveCustomerHistory(LiveTable):
     """
 
     def __init__(self, folder: str, stores: DataFrame, buckets: int = MIN_BUCKETS):
-        super().__init__(BucketedTable(stores.sparkSession, folder, F.col("customer_rk"), buckets))
+        super().__init__(stores.sparkSession, folder, Buckets(["customer_rk"], buckets))
         self._stores = stores
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         orders = with_known_customers(with_city(select_orders(stream), self._stores))
-        return orders.select("customer_rk", "city", *named(order_tallies()), F.col("created_dttm").alias("last_order"))
-
-    def changes(self, batch: DataFrame) -> DataFrame:
-        return self._per_city(batch).select("customer_rk", F.array("tallies").alias("cities"))
+        tallies = F.struct("city", *named(order_tallies()), F.col("created_dttm").alias("last_order"))
+        return orders.select("customer_rk", F.array(tallies).alias("cities"))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        customers = (
-            self._per_city(rows.select("customer_rk", F.inline("cities")))
-            .groupBy("customer_rk")
-            .agg(*self._totals(), *named(busiest_city()), F.collect_list("tallies").alias("cities"))
-        )
+        totals = [*summed(TALLIES), F.max("last_order").alias("last_order")]
+        per_city = rows.select("customer_rk", F.inline("cities")).groupBy("customer_rk", "city").agg(*totals)
+        cities = F.collect_list(F.struct("city", *TALLIES, "last_order")).alias("cities")
+        customers = per_city.groupBy("customer_rk").agg(*totals, *named(busiest_city()), cities)
         return customers.select("customer_rk", *named(history_features()), "last_order", "home_city", "cities")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("cities")
 
-    @staticmethod
-    def _totals() -> list:
-        return [*summed(TALLIES), F.max("last_order").alias("last_order")]
-
-    def _per_city(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("customer_rk", "city").agg(*self._totals())
-        return totals.withColumn("tallies", F.struct("city", *TALLIES, "last_order"))
-
 
 class LiveRedemptions(LiveTable):
     """Who has redeemed each targeted campaign's code, when first and last, and in how many distinct orders.
@@ -72,7 +61,7 @@ class LiveRedemptions(LiveTable):
     """
 
     def __init__(self, folder: str, campaigns: DataFrame, buckets: int = MIN_BUCKETS):
-        super().__init__(BucketedTable(campaigns.sparkSession, folder, F.struct("customer_rk", "order_id"), buckets))
+        super().__init__(campaigns.sparkSession, folder, Buckets(["customer_rk", "order_id"], buckets))
         self._campaigns = campaigns
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,5 +77,5 @@ class LiveRedemptions(LiveTable):
         return per_customer.agg(*self._times(), F.count("order_id").alias("redemptions"))
 
     @staticmethod
-    def _times() -> list:
+    def _times() -> list[Column]:
         return [F.min("first_redeemed").alias("first_redeemed"), F.max("last_redeemed").alias("last_redeemed")]

@@ -2,15 +2,14 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.sources.versioned import VersionedTable
-from liftledger.sources.workspace import materialize
+from liftledger.sources.versioned import Buckets, MergedTable
 
 
 class LiveTable(ABC):
-    """Merges each batch of a stream into a stored table, exactly once.
+    """Upserts each batch of a stream into a stored table, exactly once and at a cost that follows the batch's size.
 
     There is no watermark: a row counts however late it comes. The batch's number is stored in the same atomic
     update as its rows, so a batch that Spark replays after a stop is recognised and not merged again. The stream's
@@ -19,30 +18,27 @@ class LiveTable(ABC):
 
     output_mode = "append"
 
-    def __init__(self, table: VersionedTable):
-        self.table = table
+    def __init__(self, spark: SparkSession, folder: str, partition: Column | Buckets):
+        self.table = MergedTable(spark, folder, partition, self.reduce)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself."""
-
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """A prepared batch, made as small as possible, in the columns that ``reduce`` reads."""
-        return self.reduce(batch)
+        """Turn the stream into the rows that ``reduce`` reads."""
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """Turn stored rows and changes, in any order, into the new stored rows."""
+        """Make one stored row per key of prepared rows, stored rows or both."""
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
         return self.table.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is still computed, because that is what makes Spark commit the stream's own state.
-        changes = materialize(self.changes(batch))
         if batch_id > self.table.version.notes.get("batch_id", -1):
-            self.table.merge(changes, self.reduce, batch_id=batch_id)
+            self.table.upsert_deferred(batch, batch_id=batch_id)
+        else:
+            # A replayed batch must still be computed, because that is what commits the stream's own state.
+            batch.write.format("noop").mode("append").save()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream: at an interval such as ``"1 minute"``, or until it is drained."""

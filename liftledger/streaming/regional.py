@@ -20,15 +20,12 @@ class LiveCityPanel(LiveTable):
     output_mode = "update"
 
     def __init__(self, folder: str, stores: DataFrame, period: Period = ALL_TIME):
-        super().__init__(VersionedTable(stores.sparkSession, folder, F.trunc("date", "month")))
+        super().__init__(stores.sparkSession, folder, F.trunc("date", "month"))
         self._stores, self._period = stores.where(F.col("city").isNotNull()), period
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily_totals(with_city(select_orders(stream, self._period), self._stores), "city")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        return batch
-
     def reduce(self, rows: DataFrame) -> DataFrame:
         # Rows are only ever added, so a city-day's newest totals are those that count the most.
         newest = (F.max("order_rows").alias("order_rows"), F.max_by("revenue", "order_rows").alias("revenue"))

@@ -13,8 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import TABLES
 
-NO_BREAK_SPACE, COMBINING_ACUTE = chr(0xA0), chr(0x301)
-CITY_NAMES = ["Arden", "arden", "Arden ", 'Bel, "Old"', "Élan", f"E{COMBINING_ACUTE}lan", "Ясень", "St. Ives", "Unknown"]
+NO_BREAK_SPACE = chr(0xA0)
+DECOMPOSED_ELAN = f"E{chr(0x301)}lan"
+CITY_NAMES = ["Arden", "arden", "Arden ", 'Bel, "Old"', "Élan", DECOMPOSED_ELAN, "Ясень", "St. Ives", "Unknown"]
 SEGMENTS = ["Loyal", "loyal", "Deal, seeker", "Unknown", "", None]
 CURRENT = date(5999, 1, 1)
 
@@ -69,7 +70,8 @@ def _sometimes_null(rng: random.Random, value):
 def _spelling(rng: random.Random, number: int) -> str | None:
     if rng.random() < 0.04:
         return rng.choice([None, "", " ", "nan", "None", " nan.0"])
-    return rng.choice([*["{}"] * 12, "{}.0", " {} ", "\t{}.0\r\n", "{}" + NO_BREAK_SPACE, "00{}", "{}.0.0"]).format(number)
+    misspelt = ["{}.0", " {} ", "\t{}.0\r\n", "{}" + NO_BREAK_SPACE, "00{}", "{}.0.0"]
+    return rng.choice(["{}"] * 12 + misspelt).format(number)
 
 
 def _orders(rng: random.Random) -> list[tuple]:
@@ -93,8 +95,9 @@ def _orders(rng: random.Random) -> list[tuple]:
 def _store_versions() -> list[tuple]:
     current = [(store, store % 10, CURRENT) for store in range(21)]
     earlier = [(store, (store + 1) % 10, date(2025, 6, 30)) for store in range(24)]
-    broken = [(3, 3, CURRENT), (4, 5, CURRENT), (21, 77, CURRENT), (22, None, CURRENT), (None, 2, CURRENT), (23, 2, None)]
-    return current + earlier + broken
+    doubled = [(3, 3, CURRENT), (4, 5, CURRENT)]
+    broken = [(21, 77, CURRENT), (22, None, CURRENT), (None, 2, CURRENT), (23, 2, None)]
+    return current + earlier + doubled + broken
 
 
 def _bridge(rng: random.Random) -> list[tuple]:
@@ -107,7 +110,7 @@ def _bridge(rng: random.Random) -> list[tuple]:
 
 
 def _snapshots(rng: random.Random) -> list[tuple]:
-    days = [date(2025, 11, 1), date(2026, 1, 1), date(2026, 2, 1), date(2026, 2, 26), date(2026, 2, 27), date(2026, 3, 1)]
+    days = [date(2025, 11, 1), date(2026, 1, 1), *(date(2026, 2, day) for day in (1, 26, 27)), date(2026, 3, 1)]
     rows = []
     for business_id in [*[500] * 80, *range(1_000, 1_020 + _CUSTOMERS)]:
         for day in rng.choices(days, k=rng.randrange(6)):
@@ -149,7 +152,8 @@ def _campaigns() -> list[tuple]:
     for campaign_id, (mechanic, start, end, more) in enumerate(listed, 1):
         values = {"campaign_id": campaign_id, "mechanic_type": mechanic, "promo_name": f"Offer {campaign_id % 7}"}
         values |= {"promo_start": start, "promo_end": end, **more}
-        values |= {name: date.fromisoformat(day) for name, day in values.items() if day and name.endswith(("start", "end"))}
+        dates = [name for name in values if name.endswith(("start", "end")) and values[name]]
+        values |= {name: date.fromisoformat(values[name]) for name in dates}
         rows.append(tuple(values.get(name) for name in TABLES["campaigns"].names))
     return rows
 
@@ -168,8 +172,5 @@ def _extracts(rng: random.Random) -> list[tuple]:
     unusable = [None, "", "2026-02-30 10:00:00", "2026-03-05 24:00:00", "0000-01-01", "2026-03", "46079", "05.03.2026"]
     keys = [12345678.0, 7.0, 0.0, 9e15, 120.0, None, float("nan"), float("inf")]
     amounts = [12.5, -1.0, None, float("nan")]
-    return [
-        (row_id, rng.choice([1, 2, None]), rng.choice(keys), rng.choice(usable * 3 + unusable), *rng.choices(amounts, k=2))
-        + (rng.choice(["THAW26", "", None]), rng.choice([*CITY_NAMES, None]))
-        for row_id in range(400)
-    ]
+    columns = ([1, 2, None], keys, usable * 3 + unusable, amounts, amounts, ["THAW26", "", None], [*CITY_NAMES, None])
+    return [(row_id, *map(rng.choice, columns)) for row_id in range(400)]

@@ -9,6 +9,7 @@ from liftledger.operators.features import numeric_features, with_derived_feature
 from liftledger.operators.profiles import profiles_as_of
 from liftledger.plans.inputs import load_analysis_table, load_analysis_tables, located_orders
 from liftledger.queries.defaults import CAMPAIGN, STUDY_PERIOD
+from liftledger.sources.schemas import BRIDGE
 from tests.support import assert_same_rows, plan_of, settings, table, tuples
 
 RAW_ORDERS = (
@@ -58,14 +59,18 @@ def test_orders_need_no_city_or_discount(spark):
 
 
 def test_profiles_are_taken_as_of_the_start(spark):
-    bridge = table(spark, "customer_rk string, customer_id string", [("1.0", "90"), ("1", "100"), ("2", None), ("6", "7")])
+    bridge = table(spark, BRIDGE, [("1.0", "90"), ("1", "100"), ("2", None), ("6", "7")])
     snapshots = table(
         spark,
         "customer_id bigint, customer_segment string, age string, gender string, report_date date",
-        [(100, "Old", "55+", "F", "2026-01-01"), (100, "Now", None, "", "2026-02-26"), (100, "Next", "55+", "F", "2026-02-27")],
+        [
+            (100, "Old", "55+", "F", "2026-01-01"),
+            (100, "Now", None, "", "2026-02-26"),
+            (100, "Next", "55+", "F", "2026-02-27"),
+        ],
     )
     customers = analysis_table(hand_orders(spark), CAMPAIGN, profiles_as_of(bridge, snapshots, CAMPAIGN.promo_start))
-    assert tuples(customers.select("customer_rk", "customer_id", "customer_segment", "age", "gender", "report_date")) == [
+    assert tuples(customers.select("customer_rk", *snapshots.columns)) == [
         ("1", "100", "Now", "Unknown", "", date(2026, 2, 26)),
         ("2", None, "Unknown", "Unknown", "Unknown", None),
         ("6", "7", "Unknown", "Unknown", "Unknown", None),
@@ -75,8 +80,8 @@ def test_profiles_are_taken_as_of_the_start(spark):
 @pytest.mark.parametrize("absent", ["customer_bridge", "segment_snapshots"])
 def test_a_warehouse_may_lack_the_bridge_or_the_snapshots(spark, odd_dir, odd_warehouse, absent):
     partial = Warehouse(spark, lambda name: None if name == absent else spark.read.parquet(f"{odd_dir}/{name}.parquet"))
-    customers = load_analysis_table(partial, CAMPAIGN, STUDY_PERIOD)
-    assert_same_rows(customers.select(*SHOWN), load_analysis_table(odd_warehouse, CAMPAIGN, STUDY_PERIOD).select(*SHOWN))
+    customers, complete = (load_analysis_table(source, CAMPAIGN, STUDY_PERIOD) for source in (partial, odd_warehouse))
+    assert_same_rows(customers.select(*SHOWN), complete.select(*SHOWN))
     assert tuples(customers.select("customer_segment").distinct()) == [("Unknown",)]
     assert customers.where("customer_id IS NOT NULL").isEmpty() == (absent == "customer_bridge")
 

@@ -23,8 +23,8 @@ SCORES = "treated int, propensity_score double"
 def test_arms_that_do_not_meet_are_reported(spark, caplog):
     scored = table(spark, SCORES, [(0, 0.005), (0, 0.3), (1, 0.6), (1, 0.9)])
     overlap = score_overlap(scored).first()
-    assert (overlap.overlap_lower, overlap.overlap_upper, overlap.overlap_exists, overlap.overlap_share) == (0.6, 0.3, False, 0)
-    assert overlap.low_overlap and overlap.extreme_scores
+    assert (overlap.overlap_lower, overlap.overlap_upper, overlap.overlap_share) == (0.6, 0.3, 0)
+    assert overlap.low_overlap and overlap.extreme_scores and not overlap.overlap_exists
     assert "Only 0.0% of customers" in caplog.text and "below 0.01" in caplog.text
     assert tuple(score_summary(scored).first()) == pytest.approx((0.45125, 0.005, 0.9, True))
     with pytest.raises(DataCheckError, match="0 controls"):
@@ -33,7 +33,8 @@ def test_arms_that_do_not_meet_are_reported(spark, caplog):
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     frame = confounded_customers(1_500, 0).round({"propensity_score": 2})
-    assert area_under_curve(from_pandas(spark, frame)) == pytest.approx(dense.area_under_curve(frame.treated, frame.propensity_score))
+    expected = dense.area_under_curve(frame.treated, frame.propensity_score)
+    assert area_under_curve(from_pandas(spark, frame)) == pytest.approx(expected)
 
 
 def test_trimming_includes_its_bounds_and_says_what_it_removed(spark, caplog):
@@ -44,12 +45,13 @@ def test_trimming_includes_its_bounds_and_says_what_it_removed(spark, caplog):
 
 
 def test_balance_with_an_empty_arm_or_a_constant_feature(spark):
-    rows = table(spark, "treated int, x double, same double", [(0, 1.0, 0.1), (0, 3.0, 0.1), (1, 6.0, 0.7), (1, 8.0, 0.7)])
+    rows = table(spark, "treated int, x double, same double", [(0, 1, 0.1), (0, 3, 0.1), (1, 6, 0.7), (1, 8, 0.7)])
     assert tuples(mean_balance(rows.drop("same"))) == [("x", 2, 7, 5)]
     assert tuples(mean_balance(rows.where("treated = 0"), ["x"])) == [("x", 2, None, None)]
     assert tuples(arm_summary(rows.limit(0))) == [(0, 0, 0, None)]
     weighted = rows.withColumn("weight", F.when(F.col("x") == 3, 3.0).otherwise(1.0))
-    assert tuples(standardised_balance(weighted, FeatureSpace(["x", "same"], {}))) == [("same", None, None), ("x", 5, 4.5)]
+    balance = standardised_balance(weighted, FeatureSpace(["x", "same"], {}))
+    assert tuples(balance) == [("same", None, None), ("x", 5, 4.5)]
 
 
 def test_strata_scores_hold_for_arms_too_large_for_exact_products(spark):

@@ -72,7 +72,7 @@ def test_approximate_bounds_are_values_near_the_exact_position(spark, data_dir):
     assert len(rows) == 4
     for name, count, *quantiles in rows:
         source = "store_orders" if name == "paid_wo_bonuses_amt" else f"({ANALYSIS_TABLE})"
-        values = connection.sql(f"SELECT {name}::DOUBLE AS x FROM {source} WHERE x NOTNULL ORDER BY x").df().x.to_numpy()
+        values = np.sort(connection.sql(f"SELECT {name}::DOUBLE AS x FROM {source} WHERE x NOTNULL").df().x)
         assert count == len(values)
         for probability, value in zip((0.01, 0.5, 0.99), quantiles, strict=True):
             assert np.abs(np.flatnonzero(values == value) - probability * count).min() <= 0.001 * count + 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger import Period
 from liftledger.plans import multi_campaign
-from liftledger.plans.incremental import ORDER_IDS_PER_RANGE, CurrentOrders, DailyRevenue
+from liftledger.plans.incremental import ORDER_IDS_PER_RUN, CurrentOrders, DailyRevenue
 from liftledger.plans.multi_campaign import store_analysis_tables, update_campaign_effects
 from liftledger.queries.portfolio_sql import MULTI_CAMPAIGN_EFFECTS
 from liftledger.sources.exports import read_export
@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, duckdb_over, table, tuples
 
 def orders_of(spark, *rows):
     """Orders from their id, time, amount and load time."""
-    return table(spark, LOADED_ORDERS, [(key, "1", placed, paid, 0, None, 1, loaded) for key, placed, paid, loaded in rows])
+    complete = [(key, "1", placed, paid, 0, None, 1, loaded) for key, placed, paid, loaded in rows]
+    return table(spark, LOADED_ORDERS, complete)
 
 
 def stop(*_):
@@ -41,7 +42,7 @@ def test_loads_may_come_in_any_order_twice_or_stop_halfway(spark, tmp_path, monk
 
 def test_a_load_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
     stored = CurrentOrders(spark, str(tmp_path), buckets=64)
-    stored.apply(orders_of(spark, *[(i * ORDER_IDS_PER_RANGE, None, 1, "2026-01-01") for i in range(6)]), "first")
+    stored.apply(orders_of(spark, *[(i * ORDER_IDS_PER_RUN, None, 1, "2026-01-01") for i in range(6)]), "first")
     before = set(stored.table.paths())
     stored.apply(orders_of(spark, (0, None, 2, "2026-02-01"), (1, None, 2, "2026-02-01")), "second")
     assert len(before) > 3 and len(set(stored.table.paths()) - before) == 1
@@ -74,7 +75,7 @@ def test_refreshes_apply_each_load_once(spark, tmp_path):
 def test_rebuilding_one_campaign_leaves_the_others_alone(odd_warehouse, tmp_path):
     campaigns = odd_warehouse.campaigns
     before = store_analysis_tables(odd_warehouse, campaigns, str(tmp_path))
-    changed = campaigns.where("campaign_id IN (1, 2)").withColumn("pre_period_days", (F.col("campaign_id") - 1).cast("int"))
+    changed = campaigns.where("campaign_id IN (1, 2)").withColumn("pre_period_days", F.expr("int(campaign_id - 1)"))
     after = store_analysis_tables(odd_warehouse, changed, str(tmp_path))
     assert after.read([1]).isEmpty() and 0 < after.read([2]).count() < before.read([2]).count()
     assert after.paths([3, 4]) == before.paths([3, 4]) != []
@@ -92,5 +93,6 @@ def test_a_stopped_run_resumes_with_the_missing_campaigns(odd_warehouse, odd_dir
     with pytest.raises(InterruptedError):
         update_campaign_effects(*arguments, per_step=2)
     update_campaign_effects(*arguments, recompute=[1])
-    assert_same_rows(update_campaign_effects(*arguments), duckdb_over(odd_dir).sql(MULTI_CAMPAIGN_EFFECTS).to_arrow_table())
+    expected = duckdb_over(odd_dir).sql(MULTI_CAMPAIGN_EFFECTS).to_arrow_table()
+    assert_same_rows(update_campaign_effects(*arguments), expected)
     assert evaluated == [[1, 2], [3, 4], [1, 3, 4, 5]]

@@ -75,8 +75,8 @@ def test_a_unique_join_neither_loses_nor_multiplies_rows(spark):
 
 def test_date_ranges_match_like_a_plain_range_join(spark):
     days = spark.range(120).select(F.expr("date_add(DATE '2025-12-15', int(id))").alias("date"))
-    bounds = [("2025-12-31", "2026-03-01"), ("2026-01-31", "2026-01-31"), ("2026-02-02", "2026-01-01"), (None, "2026-02-01")]
-    ranges = table(spark, "first date, last date", bounds)
+    bounds = [("2025-12-31", "2026-03-01"), ("2026-01-31", "2026-01-31"), ("2026-02-02", "2026-01-01")]
+    ranges = table(spark, "first date, last date", [*bounds, (None, "2026-02-01")])
     matched = join_date_ranges(days, ranges, F.col("first"), F.col("last"))
     assert "NestedLoop" not in plan_of(matched)
     assert_same_rows(matched, days.join(ranges, F.col("date").between(F.col("first"), F.col("last"))))

@@ -31,8 +31,8 @@ def features_of(frame: pd.DataFrame) -> np.ndarray:
 
 
 def test_all_encodings_of_a_space_agree(spark):
-    values = [(0, 1.5, True, "M"), (1, None, False, "F"), (2, 3.0, None, "m"), (3, 4.0, True, "a.`b"), (4, 5.0, True, None)]
-    rows = table(spark, "id int, x double, on boolean, g string", values)
+    values = [(0, 1.5, True, "M"), (1, None, False, "F"), (2, 3.0, None, "m"), (3, 4.0, True, "a.`b")]
+    rows = table(spark, "id int, x double, on boolean, g string", [*values, (4, 5.0, True, None)])
     space = FeatureSpace.learn(rows, ["x", "on"], ["g"])
     expected = [[1.5, 1, 1, 0, 0], [0, 0, 0, 0, 0], [3, 0, 0, 0, 1], [4, 1, 0, 1, 0], [5, 1, 0, 0, 0]]
 

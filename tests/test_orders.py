@@ -38,7 +38,8 @@ def test_an_empty_extract_warns_and_keeps_its_columns(odd_warehouse, caplog):
 def test_unusable_extracts_are_quarantined_with_a_reason(spark, odd_dir, odd_warehouse, tmp_path):
     usable = queries.clean_order_extracts(spark, odd_dir, str(tmp_path))
     set_aside = read_export(spark, str(tmp_path))
-    assert_same_rows(usable.select("row_id").union(set_aside.select("row_id")), odd_warehouse.order_extracts.select("row_id"))
+    accounted_for = usable.select("row_id").union(set_aside.select("row_id"))
+    assert_same_rows(accounted_for, odd_warehouse.order_extracts.select("row_id"))
     reasons = {"unusable customer_rk", "unusable created_dttm", "unusable customer_rk; unusable created_dttm"}
     assert {row.reason for row in set_aside.collect()} == reasons
     assert set_aside.where(F.col("created_dttm") == "46079").count() > 0
@@ -87,5 +88,6 @@ def test_a_trial_extract_has_every_promo_order_and_a_sample_of_all(spark, data_d
 
 def test_the_limit_applies_to_the_sample_only(spark):
     orders = spark.range(100).withColumn("promo_code", F.when(F.col("id") < 40, "X"))
-    assert tuples(promo_and_sampled_orders(orders, "X", None, 7).groupBy("origin").count()) == [("promo", 40), ("sample", 7)]
+    limited = promo_and_sampled_orders(orders, "X", None, 7)
+    assert tuples(limited.groupBy("origin").count()) == [("promo", 40), ("sample", 7)]
     assert promo_and_sampled_orders(orders, "X", 0, 0).count() == 140

@@ -112,7 +112,8 @@ def test_city_effects(spark, folder, design):
     assert_close(found.did_coefficient, wanted.slope)
     assert_close(found.did_std_error, wanted.hc3_se)
     assert_close(found.model_r_squared, wanted.r_squared)
-    assert_close(found.ci_lower, ((wanted.slope - 1.96 * wanted.hc3_se) * design.groupby("campaign_id").did.sum()).dropna())
+    treated_days = design.groupby("campaign_id").did.sum()[wanted.index]
+    assert_close(found.ci_lower, (wanted.slope - 1.96 * wanted.hc3_se) * treated_days)
 
 
 def test_store_effects(spark, folder, design):
@@ -172,7 +173,7 @@ def test_simplex_weights_match_a_search_of_every_subset(seed):
 def test_the_synthetic_control_is_the_best_blend(spark, folder, design, tmp_path):
     found = to_pandas(queries.synthetic_control(spark, folder, str(tmp_path)), "campaign_id")
     saved = to_pandas(read_export(spark, str(tmp_path)), "campaign_id", "city").weight
-    complete = design.groupby("campaign_id").filter(lambda rows: rows.is_treated.nunique() == rows.is_post.nunique() == 2)
+    complete = design.groupby("campaign_id").filter(lambda rows: rows[["is_treated", "is_post"]].nunique().min() == 2)
     assert set(found.index) == set(complete.campaign_id)
     for campaign_id, rows in complete.groupby("campaign_id"):
         grid = rows.pivot(index=["is_post", "date"], columns=["is_treated", "city"], values="revenue").fillna(0)

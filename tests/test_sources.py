@@ -2,6 +2,7 @@
 
 import csv
 from contextlib import closing
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftledger import Database, DataCheckError, Period, SchemaError, Warehouse
+from liftledger.operators.history import summed
+from liftledger.sources import versioned
 from liftledger.sources.database import time_slices
 from liftledger.sources.exports import CSV, PARQUET, export, read_export
 from liftledger.sources.schemas import ORDERS
 from liftledger.sources.small import collect_small
-from liftledger.sources.versioned import BucketedTable, VersionedTable
+from liftledger.sources.versioned import Buckets, MergedTable, VersionedTable
 from liftledger.sources.workspace import fresh_folder, materialize, shared_folder
 from tests.support import assert_same_rows, table, tuples
 
@@ -111,11 +114,47 @@ def test_a_failed_or_rival_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 3
 
 
+def counters(spark, folder, buckets: int = 2) -> MergedTable:
+    layout = Buckets(["id"], buckets)
+    return MergedTable(spark, str(folder), layout, lambda rows: rows.groupBy("id").agg(*summed(["n"])))
+
+
+def ones(spark, count: int):
+    return spark.range(count).withColumn("n", F.lit(1))
+
+
 def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
     for buckets in (2, 7):
-        BucketedTable(spark, str(tmp_path), F.col("id"), buckets).merge(spark.range(50), lambda rows: rows.distinct())
-    stored = VersionedTable(spark, str(tmp_path))
-    assert (len(stored.paths()), stored.read().count()) == (2, 50)
+        counters(spark, tmp_path, buckets).upsert(ones(spark, 50))
+    stored = counters(spark, tmp_path)
+    assert len(stored.paths()) == 2 and tuples(stored.read()) == [(key, 2) for key in range(50)]
+
+
+def test_deferred_changes_show_at_once_and_are_merged_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_DEFERRED_SETS", 3)
+    stored = counters(spark, tmp_path)
+    stored.upsert(ones(spark, 3))
+    original = stored.paths()
+    for _ in range(2):
+        stored.upsert_deferred(ones(spark, 2))
+    assert stored.paths() == original and stored.superseded() == []
+    assert tuples(counters(spark, tmp_path).read()) == [(0, 3), (1, 3), (2, 1)]
+    assert_same_rows(stored.read([0]).union(stored.read([1])), stored.read())
+    stored.upsert_deferred(ones(spark, 1))
+    assert not stored.version.deferred
+    stored.upsert_deferred(ones(spark, 4))
+    stored.upsert(ones(spark, 1))
+    assert not stored.version.deferred and tuples(stored.read()) == [(0, 6), (1, 4), (2, 2), (3, 1)]
+
+
+def test_only_a_backlog_that_is_large_next_to_the_table_is_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_DEFERRED_BYTES", 0)
+    stored = counters(spark, tmp_path)
+    stored.upsert(ones(spark, 100_000))
+    stored.upsert_deferred(ones(spark, 100))
+    assert stored.version.deferred
+    stored.upsert_deferred(ones(spark, 60_000))
+    assert not stored.version.deferred and stored.read().agg(F.sum("n")).first()[0] == 160_100
 
 
 def test_orders_are_extracted_from_a_database_in_slices(spark, tmp_path):
@@ -123,20 +162,28 @@ def test_orders_are_extracted_from_a_database_in_slices(spark, tmp_path):
     times += ["2026-01-24 00:00:00", "2026-01-24 00:00:00.000001"]
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = Database(f"jdbc:derby:memory:{tmp_path.name}", fetch_rows=2)
-    spark.range(1).write.jdbc(f"{database.url};create=true", "marker")
+    cities = table(spark, "city_dk bigint, city string", [(1, "Arden"), (2, "Ясень")])
+    cities.toDF("CITY_DK", "CITY").write.jdbc(f"{database.url};create=true", "towns")
     with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
         execute = connection.createStatement().execute
         execute("""CREATE TABLE store_orders (order_id BIGINT, customer_rk VARCHAR(9), created_dttm TIMESTAMP,
-                   paid_wo_bonuses_amt DECIMAL(18,2), discount_amt DECIMAL(18,2), promo_code VARCHAR(9), store_rk BIGINT)""")
+                   paid_wo_bonuses_amt DECIMAL(18,2), discount_amt DECIMAL(18,2), promo_code VARCHAR(9),
+                   store_rk BIGINT)""")
         for placed in [*map(repr, times * 2), "NULL"]:
             execute(f"INSERT INTO store_orders VALUES (NULL, ' 7я ', {placed}, 0.07, NULL, '', 3)")
 
     expected = table(spark, ORDERS, [(None, " 7я ", placed, "0.07", None, "", 3) for placed in times[1:5] * 2])
+    period = Period("2026-01-20", "2026-01-24")
     for slices in (1, 4, 7):
-        assert_same_rows(database.orders(spark, Period("2026-01-20", "2026-01-24"), slices=slices), expected)
+        assert_same_rows(replace(database, order_slices=slices).orders(spark, period), expected)
     assert database.orders(spark, Period.half_open("2026-01-20", "2026-01-24")).count() == 6
     assert database.orders(spark, Period("2026-01-21", "2026-01-21")).count() == 2
-    assert database.table(spark, "store_orders").count() == 13
+
+    names, slices = {"store_orders": "store_orders", "cities": "towns"}, {"cities": ["city_dk < 2", "city_dk >= 2"]}
+    warehouse = Warehouse.in_database(spark, database, period, names, slices)
+    assert_same_rows(warehouse.orders, expected)
+    assert_same_rows(warehouse.cities, cities)
+    assert not warehouse.has("customer_bridge")
 
 
 def test_database_settings_are_checked(spark):

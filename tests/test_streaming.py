@@ -21,7 +21,9 @@ LIVE_TABLES = {
     ),
     "monitor": (
         "store_orders",
-        lambda folder, warehouse: LiveCampaignMonitor(folder, load_stores(warehouse), warehouse.campaigns, PANEL_PERIOD),
+        lambda folder, warehouse: LiveCampaignMonitor(
+            folder, load_stores(warehouse), warehouse.campaigns, PANEL_PERIOD
+        ),
         streams_sql.STREAM_CAMPAIGN_MONITOR,
     ),
     "history": (
@@ -50,15 +52,15 @@ def test_stops_before_and_after_storing_a_batch_lose_and_double_nothing(spark, o
 
     def run(stop_at: str | None = None):
         live = make(str(tmp_path / "table"), odd_warehouse)
-        merge = live.table.merge
+        upsert = live.table.upsert_deferred
 
-        def stopping_merge(*arguments, **notes):
+        def stopping_upsert(*arguments, **notes):
             if stop_at == "after storing":
-                merge(*arguments, **notes)
+                upsert(*arguments, **notes)
             raise InterruptedError
 
         if stop_at:
-            live.table.merge = stopping_merge
+            live.table.upsert_deferred = stopping_upsert
         return live.catch_up(file_feed(spark, str(landing), TABLES[source], files_per_batch=1))
 
     pq.write_table(rows[rows.num_rows // 3 :], landing / "first.parquet")

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -88,7 +89,7 @@ def test_shapley_values_match_their_definition(spark, customers, model):
 
 
 def test_explanations_add_up_and_point_to_the_planted_cause(customers, model):
-    parts = to_pandas(explain_uplift(customers, model)).pivot(index="customer_rk", columns="feature", values="contribution")
+    parts = to_pandas(explain_uplift(customers, model), "customer_rk", "feature").contribution.unstack()
     predicted = to_pandas(model.predict(customers), "customer_rk").uplift
     assert parts.sum(axis=1).to_numpy() == pytest.approx(predicted.to_numpy())
     assert parts.drop(columns=BASELINE_FEATURE).abs().mean().idxmax() == "customer_segment"
@@ -105,7 +106,7 @@ def test_a_whole_study_runs_on_trees(customers):
 
 def test_the_full_size_models_on_the_sample_warehouse(spark, data_dir):
     queries = (propensity.propensity_scores, propensity.feature_importance, uplift.xlearner_uplift)
-    scores, ranking, predictions = concurrently(spark, *[lambda query=query: query(spark, data_dir) for query in queries])
+    scores, ranking, predictions = concurrently(spark, *[partial(query, spark, data_dir) for query in queries])
     scores, predictions = to_pandas(scores, "customer_rk"), to_pandas(predictions, "customer_rk")
     connection = duckdb_over(data_dir)
     strata_auc = connection.sql(propensity_sql.PROPENSITY_OVERLAP).df().auc[0]

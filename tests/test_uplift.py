@@ -41,15 +41,14 @@ def expected(odd_dir) -> pd.DataFrame:
 
 
 def assert_frames_agree(found: pd.DataFrame, wanted: pd.DataFrame) -> None:
-    pd.testing.assert_frame_equal(found, wanted[found.columns], check_dtype=False, check_index_type=False, atol=1e-7, rtol=1e-8)
+    pd.testing.assert_frame_equal(found, wanted[found.columns], check_dtype=False, atol=1e-7, rtol=1e-8)
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.xlearner_imputed, queries.xlearner_linear, queries.predictions_csv_export, queries.predictions_parquet_export],
+    "name", ["xlearner_imputed", "xlearner_linear", "predictions_csv_export", "predictions_parquet_export"]
 )
-def test_per_customer_results(spark, odd_dir, expected, query):
-    assert_frames_agree(to_pandas(query(spark, odd_dir), "customer_rk"), expected)
+def test_per_customer_results(spark, odd_dir, expected, name):
+    assert_frames_agree(to_pandas(getattr(queries, name)(spark, odd_dir), "customer_rk"), expected)
 
 
 def test_total_and_breakdowns(spark, odd_dir, expected):
@@ -61,7 +60,10 @@ def test_total_and_breakdowns(spark, odd_dir, expected):
     for column, found in breakdowns:
         assert found.extra_revenue.is_monotonic_decreasing
         wanted = gained.groupby(gained[column].rename("segment_value")).agg(
-            avg_uplift=("uplift", "mean"), treated_cnt=("treated", "sum"), total_cnt=("y", "size"), extra_revenue=("gain", "sum")
+            avg_uplift=("uplift", "mean"),
+            treated_cnt=("treated", "sum"),
+            total_cnt=("y", "size"),
+            extra_revenue=("gain", "sum"),
         )
         assert_frames_agree(found.drop(columns="segment_col").set_index("segment_value").sort_index(), wanted)
 
@@ -79,12 +81,13 @@ def test_top_customers_and_gain_curve(spark, odd_dir, expected):
     assert list(curve.index) == list(range(1, 11))
     for decile, found in curve.iterrows():
         own, so_far = ranked[deciles == decile], ranked[deciles <= decile]
-        wanted = [own.treated.sum(), (1 - own.treated).sum(), own.uplift.mean(), gap(own), so_far.treated.sum() * gap(so_far)]
+        gain = so_far.treated.sum() * gap(so_far)
+        wanted = [own.treated.sum(), (1 - own.treated).sum(), own.uplift.mean(), gap(own), gain]
         assert found.tolist() == pytest.approx(wanted, nan_ok=True)
 
 
 def test_summaries_of_very_few_customers(spark):
-    rows = table(spark, "customer_rk string, treated int, y double, uplift double", [("a", 0, 4.0, 2.0), ("b", 1, 9.0, 1.0)])
+    rows = table(spark, "customer_rk string, treated int, y double, uplift double", [("a", 0, 4, 2), ("b", 1, 9, 1)])
     assert tuples(gain_curve(rows)) == [(1, 0, 1, 2.0, None, None), (6, 1, 0, 1.0, None, 5.0)]
     assert gain_curve(rows.limit(0)).isEmpty()
     assert tuples(treated_total(rows.where("treated = 0"))) == [(0, 0.0, 0.0)]
@@ -96,7 +99,8 @@ def test_histogram(spark, odd_dir, expected):
 
 
 def test_doubly_robust_estimates(spark, odd_dir, expected):
-    t, y, mu_0, mu_1, rate = expected.treated, expected.y, expected.mu_0, expected.mu_1, expected.treated_rate.clip(0.05, 0.95)
+    t, y, mu_0, mu_1 = expected.treated, expected.y, expected.mu_0, expected.mu_1
+    rate = expected.treated_rate.clip(0.05, 0.95)
     robust = mu_1 - mu_0 + t * (y - mu_1) / rate - (1 - t) * (y - mu_0) / (1 - rate)
     terms = {"outcome_models": mu_1 - mu_0, "ipw": t * y / rate - (1 - t) * y / (1 - rate), "doubly_robust": robust}
     found = to_pandas(queries.doubly_robust_effect(spark, odd_dir), "estimator")
@@ -120,7 +124,8 @@ def test_one_pass_equals_fitting_stage_by_stage(spark, dropped):
     frame = confounded_customers(600, 50).drop(columns=dropped)
     rows = from_pandas(spark, frame)
     predicted = UpliftModel.fit(rows, SPACE, Ridge()).predict(rows)
-    assert_same_rows(predicted, UpliftModel.from_outcomes(rows, OutcomeModels.fit(rows, SPACE, Ridge()), Ridge()).predict(rows))
+    staged = UpliftModel.from_outcomes(rows, OutcomeModels.fit(rows, SPACE, Ridge()), Ridge())
+    assert_same_rows(predicted, staged.predict(rows))
     features = np.column_stack([frame.revenue_pre, frame.orders_cnt, pd.get_dummies(frame.customer_segment)])
     wanted = dense.xlearner(features, frame.treated, frame.y, frame.get("propensity_score"))["uplift"]
     assert to_pandas(predicted).uplift.to_numpy() == pytest.approx(wanted)
@@ -141,8 +146,8 @@ def test_the_one_pass_bootstrap_equals_refitting_each_resample(spark, monkeypatc
 
 
 def test_a_resample_that_loses_an_arm_is_null_and_skipped(spark):
-    frame = confounded_customers(30, 50)
-    totals = bootstrap_extra_revenue(from_pandas(spark, frame.assign(treated=(frame.index == 0) * 1)), SPACE, Ridge(), 60)
+    one_treated = confounded_customers(30, 50).assign(treated=[1] + [0] * 29)
+    totals = bootstrap_extra_revenue(from_pandas(spark, one_treated), SPACE, Ridge(), 60)
     assert 5 < totals.where(F.isnull("extra_revenue")).count() < 40
     assert bootstrap_interval(totals).first().ci_lower is not None
     assert bootstrap_interval(totals.where(F.isnull("extra_revenue"))).first().significance == "unavailable"
