@@ -1,6 +1,7 @@
 """Wall-clock times and periods. No expression here depends on a time zone."""
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -27,6 +28,11 @@ def wall_clock(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(moment: Moment) -> Column:
+    """A literal date."""
+    return F.lit(as_datetime(moment).date().isoformat()).cast("date")
+
+
 def midnight(day: Column) -> Column:
     """The first instant of a date."""
     return day.cast("timestamp_ntz")
@@ -56,10 +62,16 @@ class Period:
         return cls.half_open(start, as_datetime(start) + timedelta(days))
 
     @classmethod
-    def whole_days(cls, first: date, last: date) -> "Period":
+    def whole_days(cls, first: date | None, last: date) -> "Period":
         """From the first instant of one day to the last instant of another."""
         return cls(first, datetime.combine(last, time.max))
 
+    @classmethod
+    def covering(cls, periods: Collection["Period"]) -> "Period":
+        """From the first start to the last end."""
+        starts, ends = [period.start for period in periods], [period.end for period in periods]
+        return cls(None if None in starts else min(starts), None if None in ends else max(ends))
+
     @classmethod
     def empty(cls) -> "Period":
         """A period that holds no time at all."""
@@ -80,6 +92,10 @@ class Period:
             inside &= moment <= wall_clock(self.end) if self.includes_end else moment < wall_clock(self.end)
         return inside
 
+    def touches(self, name: str) -> Column:
+        """Whether the named date lies from the day of the period's start to the day of its end."""
+        return F.col(name).between(calendar_day(self.start or date.min), calendar_day(self.end or date.max))
+
 
 ALL_TIME = Period()
 

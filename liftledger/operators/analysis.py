@@ -6,6 +6,7 @@ known before the campaign starts, so a model that uses them cannot see its own o
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,11 @@ from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of
 from liftledger.errors import DataCheckError
 from liftledger.functions.arms import in_arm
 from liftledger.functions.columns import flag, money, named
-from liftledger.functions.times import Period, midnight
+from liftledger.functions.times import Period, calendar_day, midnight
 from liftledger.operators.history import TALLIES, history_features, order_tallies, redeems, sum_with_home_city, summed
 from liftledger.operators.joins import join_date_ranges
-from liftledger.operators.orders import with_known_customers, with_restored_types
+from liftledger.operators.orders import select_orders, with_known_customers, with_restored_types
 from liftledger.operators.profiles import TRAITS, UNKNOWN
-from liftledger.sources.small import collect_small
 
 HISTORY_COLUMNS = ("home_city", "orders_cnt", "revenue_sum", "avg_check", "discount_share")
 
@@ -56,7 +56,7 @@ def active_customers(orders: DataFrame, campaign: TargetedCampaign) -> DataFrame
 
     History covers all given orders before the campaign, however old. ``city`` and ``discount_amt`` are optional.
     """
-    relevant = _usable(orders).where(Period(None, campaign.window.end).holds())
+    relevant = select_orders(_usable(orders), Period(None, campaign.window.end))
     return _summarise(
         relevant,
         ["customer_rk"],
@@ -69,8 +69,12 @@ def active_customers(orders: DataFrame, campaign: TargetedCampaign) -> DataFrame
 
 
 def analysis_table(orders: DataFrame, campaign: TargetedCampaign, profiles: DataFrame | None = None) -> DataFrame:
-    """The analysis table of one campaign. Traits that ``profiles`` does not give are ``Unknown``."""
-    customers = active_customers(orders, campaign)
+    """The analysis table of one campaign."""
+    return with_profiles(active_customers(orders, campaign), profiles)
+
+
+def with_profiles(customers: DataFrame, profiles: DataFrame | None) -> DataFrame:
+    """Complete ``active_customers`` to the analysis table. Traits that ``profiles`` does not give are ``Unknown``."""
     if profiles is not None:
         customers = customers.join(profiles, "customer_rk", "left")
     complete = fill_defaults(_with_absent_as_null(customers, _PROFILE_COLUMNS))
@@ -92,21 +96,21 @@ def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame
         F.date_add("promo_end", F.col("post_period_days")).alias("post_end"),
     )
     last_day = F.greatest("promo_start", "promo_end", "post_end")
-    extents = targeted.select("campaign_code", F.unix_date("pre_start"), F.unix_date(last_day))
-    listed = collect_small(extents, "campaigns")
-    codes, first_days, last_days = zip(*listed, strict=True) if listed else ((), (0,), (0,))
+    first, last, codes = targeted.agg(
+        F.min("pre_start"), F.least(F.max(last_day), calendar_day(date.max)), F.collect_set("campaign_code")
+    ).first()
+    needed = Period.whole_days(None, last) if first else Period.empty()
 
     # All days before the earliest pre period are plain history to every campaign, so they collapse into one.
-    distant_past = F.date_from_unix_date(F.lit(min(first_days) - 1))
+    distant_past = F.date_sub(calendar_day(first or last), 1)
     placed = F.col("created_dttm")
     daily = (
-        _usable(orders)
-        .where(placed < midnight(F.date_from_unix_date(F.lit(max(last_days) + 1))))
+        select_orders(_usable(orders), needed)
         .groupBy(
             "customer_rk",
             "city",
             F.greatest(placed.cast("date"), distant_past).alias("date"),
-            F.when(F.col("promo_code").isin(list(set(codes) - {None})), F.col("promo_code")).alias("promo_code"),
+            F.when(F.col("promo_code").isin(codes), F.col("promo_code")).alias("promo_code"),
         )
         .agg(*summed(order_tallies()), F.min(placed).alias("first_placed"))
         .repartition("customer_rk")

@@ -5,8 +5,6 @@ reduces a hot customer before the shuffle, and batches of a stream merge into th
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from liftledger.campaigns import TargetedCampaign
 from liftledger.functions.columns import flag, money, named
 from liftledger.functions.times import Period
-from liftledger.operators.orders import REVENUE, has_code, with_known_customers
+from liftledger.operators.orders import REVENUE, has_code, select_orders, with_known_customers
 from liftledger.operators.profiles import UNKNOWN
 
 TALLIES = ("order_rows", "orders_cnt", "priced_rows", "discounted_rows", "revenue_sum")
@@ -74,8 +72,8 @@ def home_cities(orders: DataFrame) -> DataFrame:
 
 
 def revenue_by_period(orders: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """One row per customer who ordered in any of the periods, with a revenue column for each."""
-    relevant = orders.where(reduce(or_, (period.holds() for period in periods.values())))
+    """One row per customer who ordered in or between the periods, with a revenue column for each."""
+    relevant = select_orders(orders, Period.covering(periods.values()))
     return with_known_customers(relevant).groupBy("customer_rk").agg(*named(_revenue_in(periods)))
 
 
@@ -83,7 +81,7 @@ def campaign_activity(orders: DataFrame, campaign: TargetedCampaign) -> DataFram
     """Everyone who ordered around a campaign: revenue before and after, redemption, and whether they are active."""
     revenue = _revenue_in({"revenue_pre": campaign.pre_period, "revenue_post": campaign.post_period})
     return (
-        with_known_customers(orders.where(campaign.window.holds()))
+        with_known_customers(select_orders(orders, campaign.window))
         .groupBy("customer_rk")
         .agg(*named(revenue), F.max(flag(redeems(campaign))).alias("treated"))
         .withColumn("active", F.col("revenue_pre") > 0)

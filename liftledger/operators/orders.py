@@ -9,13 +9,17 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from liftledger.campaigns import TargetedCampaign
 from liftledger.functions.columns import nan_to_null
 from liftledger.functions.ids import with_clean_ids, with_known_id
-from liftledger.functions.times import ALL_TIME, Period, parse_time
+from liftledger.functions.times import ALL_TIME, Period, calendar_day, parse_time
 from liftledger.operators.joins import join_small
 from liftledger.operators.ranking import first_per_key
 
 REVENUE = "paid_wo_bonuses_amt"
 ORDER_COLUMNS = ("order_id", "customer_rk", "created_dttm", REVENUE, "discount_amt", "promo_code")
 
+# An optional column with the date of ``created_dttm``. Partition a large table by it: Spark's Parquet reader does
+# not skip row groups by times without a zone, so this is what keeps a study from reading the whole history.
+ORDER_DAY = "created_date"
+
 # The end date that marks the current version of a store.
 CURRENT_VERSION_END = date(5999, 1, 1)
 
@@ -28,12 +32,14 @@ def has_code(promo_code: str | None) -> Column:
 def select_orders(orders: DataFrame, period: Period = ALL_TIME, only_code: str | None = None) -> DataFrame:
     """The orders placed in a period; with ``only_code``, just those that carry it."""
     selected = orders.where(period.holds())
+    if ORDER_DAY in orders.columns:
+        selected = selected.where(period.touches(ORDER_DAY))
     return selected if only_code is None else selected.where(has_code(only_code))
 
 
 def current_stores(store_versions: DataFrame, current_end: date = CURRENT_VERSION_END) -> DataFrame:
     """The current versions of stores. A closed store has none, and a badly kept one has several."""
-    return store_versions.where(F.col("valid_to_dt") == F.lit(current_end.isoformat()).cast("date"))
+    return store_versions.where(F.col("valid_to_dt") == calendar_day(current_end))
 
 
 def store_cities(store_versions: DataFrame, cities: DataFrame, current_end: date = CURRENT_VERSION_END) -> DataFrame:

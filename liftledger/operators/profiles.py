@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.ids import with_clean_ids, with_known_id
-from liftledger.functions.times import Moment, as_datetime
+from liftledger.functions.times import Moment, calendar_day
 from liftledger.operators.joins import join_skewed
 from liftledger.operators.ranking import first_per_key
 
@@ -39,9 +39,7 @@ def usable_snapshots(snapshots: DataFrame, cutoff: Moment | None = None) -> Data
     """The snapshots that have a clean id and a date, on or before ``cutoff`` if one is given."""
     dated = snapshots.select("customer_id", *TRAITS, "report_date").where(F.col("report_date").isNotNull())
     usable = with_known_id(dated, "customer_id")
-    if cutoff is None:
-        return usable
-    return usable.where(F.col("report_date") <= F.lit(as_datetime(cutoff).date().isoformat()).cast("date"))
+    return usable if cutoff is None else usable.where(F.col("report_date") <= calendar_day(cutoff))
 
 
 def newest_per_customer(usable: DataFrame, *per: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.campaigns import Mechanic, campaigns_of
+from liftledger.campaigns import Mechanic, campaigns_of, days_spanned
 from liftledger.functions.columns import money
 from liftledger.operators.analysis import during_campaign
 from liftledger.operators.joins import join_small
+from liftledger.operators.orders import select_orders
 
 
 def redeeming_orders(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each order that carries a running targeted campaign's code, once per such campaign, with ``campaign_id``."""
     codes = campaigns_of(campaigns, Mechanic.CRM).select("campaign_id", "promo_code", "promo_start", "promo_end")
-    matched = join_small(orders, codes, ["promo_code"]).where(during_campaign(F.col("created_dttm")))
+    running = select_orders(orders, days_spanned(codes, F.col("promo_start"), F.col("promo_end")))
+    matched = join_small(running, codes, ["promo_code"]).where(during_campaign(F.col("created_dttm")))
     return matched.select("campaign_id", *orders.columns)
 
 

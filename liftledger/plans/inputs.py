@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of, days_spanned
 from liftledger.functions.draws import DEFAULT_SEED
 from liftledger.functions.times import ALL_TIME, Moment, Period
-from liftledger.operators.analysis import analysis_table, analysis_tables
+from liftledger.operators.analysis import active_customers, analysis_tables, with_profiles
 from liftledger.operators.orders import ORDER_COLUMNS, select_orders, store_cities, with_city
 from liftledger.operators.profiles import profile_history, profiles_as_of
 from liftledger.operators.revenue import regional_design, revenue_series
@@ -63,12 +63,12 @@ def load_profiles(warehouse: Warehouse, cutoff: Moment | None, bridge: DataFrame
 
 def load_analysis_table(warehouse: Warehouse, campaign: TargetedCampaign, period: Period = ALL_TIME) -> DataFrame:
     """One targeted campaign's analysis table, from the orders of ``period`` and the profiles at its start."""
-    orders, profiles = concurrently(
+    customers, profiles = concurrently(
         warehouse.spark,
-        lambda: located_orders(warehouse, period),
+        lambda: active_customers(located_orders(warehouse, period), campaign),
         lambda: load_profiles(warehouse, campaign.promo_start),
     )
-    return analysis_table(orders, campaign, profiles)
+    return with_profiles(customers, profiles)
 
 
 def load_analysis_tables(warehouse: Warehouse, campaigns: DataFrame) -> DataFrame:

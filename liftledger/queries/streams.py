@@ -1,4 +1,8 @@
-"""Live tables, backfilled by streaming the warehouse's history through them in several batches."""
+"""Live tables, backfilled by streaming the warehouse's history through them in several batches.
+
+Each keeps its table and its stream's checkpoint in ``output``. Run again with the same ``output``, it goes on
+where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,41 +18,42 @@ from liftledger.streaming.feeds import backfill_feed
 from liftledger.streaming.regional import LiveCampaignMonitor, LiveCityPanel
 
 
-def stream_city_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The city revenue panel, kept current as orders arrive."""
-    panel = LiveCityPanel(fresh_folder(spark, "live-panel"), load_stores(Warehouse.in_folder(spark, data_dir)))
-    return panel.catch_up(_order_feed(spark, data_dir))
+    warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-panel")
+    return LiveCityPanel(output, load_stores(warehouse)).catch_up(_order_feed(spark, data_dir, output))
 
 
-def stream_campaign_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each regional campaign's daily lift over its control cities, revised as late orders arrive."""
-    warehouse, folder = Warehouse.in_folder(spark, data_dir), fresh_folder(spark, "live-monitor")
-    monitor = LiveCampaignMonitor(folder, load_stores(warehouse), warehouse.campaigns, PANEL_PERIOD)
-    return monitor.catch_up(_order_feed(spark, data_dir))
+    warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-monitor")
+    monitor = LiveCampaignMonitor(output, load_stores(warehouse), warehouse.campaigns, PANEL_PERIOD)
+    return monitor.catch_up(_order_feed(spark, data_dir, output))
 
 
-def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's order-history features and home city, kept current as orders arrive."""
-    stores, buckets = load_stores(Warehouse.in_folder(spark, data_dir)), _buckets(spark, data_dir, "store_orders")
-    history = LiveCustomerHistory(fresh_folder(spark, "live-history"), stores, buckets)
-    return history.catch_up(_order_feed(spark, data_dir))
+    warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-history")
+    history = LiveCustomerHistory(output, load_stores(warehouse), _buckets(spark, data_dir, "store_orders"))
+    return history.catch_up(_order_feed(spark, data_dir, output))
 
 
-def stream_promo_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_promo_redemptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Who has redeemed each targeted campaign's code so far, counting a resent order once."""
-    campaigns, buckets = Warehouse.in_folder(spark, data_dir).campaigns, _buckets(spark, data_dir, "store_orders")
-    redemptions = LiveRedemptions(fresh_folder(spark, "live-redemptions"), campaigns, buckets)
-    return redemptions.catch_up(_order_feed(spark, data_dir))
+    warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-redemptions")
+    redemptions = LiveRedemptions(output, warehouse.campaigns, _buckets(spark, data_dir, "store_orders"))
+    return redemptions.catch_up(_order_feed(spark, data_dir, output))
 
 
-def stream_latest_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's newest segment snapshot, whatever order the snapshots arrive in."""
-    segments = LiveSegments(spark, fresh_folder(spark, "live-segments"), _buckets(spark, data_dir, "segment_snapshots"))
-    return segments.catch_up(backfill_feed(spark, table_path(data_dir, "segment_snapshots"), SNAPSHOTS))
+    source, output = table_path(data_dir, "segment_snapshots"), output or fresh_folder(spark, "live-segments")
+    segments = LiveSegments(spark, output, _buckets(spark, data_dir, "segment_snapshots"))
+    return segments.catch_up(backfill_feed(spark, source, SNAPSHOTS, f"{output}/backfill"))
 
 
-def _order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill_feed(spark, table_path(data_dir, "store_orders"), ORDERS)
+def _order_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    return backfill_feed(spark, table_path(data_dir, "store_orders"), ORDERS, f"{output}/backfill")
 
 
 def _buckets(spark: SparkSession, data_dir: str, table: str) -> int:

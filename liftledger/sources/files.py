@@ -1,4 +1,4 @@
-"""Listings and small files on any file system that Spark can reach."""
+"""Listings and small JSON files on any file system that Spark can reach."""
 
 import json
 from typing import Any
@@ -19,10 +19,6 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The path in full, with its file system."""
-        return self._file_system.makeQualified(self._target).toUri().toString()
-
     def exists(self) -> bool:
         return self._file_system.exists(self._target)
 
@@ -44,14 +40,11 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
-        self.create(json.dumps(value, indent=1).encode())
-
-    def create(self, content: bytes) -> None:
         """Create the file whole or not at all. An existing file is never replaced."""
         draft = self._target.suffix(f".{uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(content)
+            stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._target):

@@ -1,17 +1,15 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from io import BytesIO
 from pathlib import Path
-from threading import RLock
+from threading import Lock
 from uuid import uuid4
 from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from liftledger.sources.files import Location
-
-_setting_up = RLock()
+_setting_up = Lock()
 _shipped_to: set[str] = set()
 
 
@@ -48,11 +46,10 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is not a folder came from an archive given with --py-files, which executors have already.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        content = BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
+        target = Path(SparkFiles.getRootDirectory(), uuid4().hex, f"{package.name}-modules.zip")
+        target.parent.mkdir(parents=True)
+        with ZipFile(target, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        target = Location(spark, f"{fresh_folder(spark, package.name)}.zip")
-        target.create(content.getvalue())
-        context.addPyFile(target.uri())
+        context.addPyFile(str(target))
         _shipped_to.add(context.applicationId)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftledger.sources.schemas import checked
-from liftledger.sources.workspace import fresh_folder
+from liftledger.sources.versioned import FileFormat, VersionedTable
 
 
 def file_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -14,15 +14,18 @@ def file_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def backfill_feed(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+def backfill_feed(spark: SparkSession, path: str, schema: StructType, staging: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to give a live table its history.
 
-    A table of enough files is streamed where it lies. Only one of too few files is first copied into more.
+    A table of enough files with the declared types is streamed where it lies. Any other is first copied to
+    ``staging``, once, so that a restarted stream sees the same files again.
     """
     stored = spark.read.parquet(path)
     rows = checked(stored, schema, path).to(schema)
     if len(stored.inputFiles()) < batches or stored.select(schema.names).dtypes != rows.dtypes:
-        path = fresh_folder(spark, "backfill")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        stored = spark.read.schema(schema).parquet(path)
+        in_pieces = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))})
+        copy = VersionedTable(spark, staging, file_format=in_pieces)
+        if not copy.exists:
+            copy.replace(rows)
+        (path,), stored = copy.paths(), copy.read()
     return file_feed(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))

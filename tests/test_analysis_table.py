@@ -1,5 +1,6 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,18 @@ def test_orders_are_scanned_once_with_the_period_pushed_down(spark, odd_warehous
         (scan,) = [line for line in plan.splitlines() if "store_orders.parquet" in line]
         assert "(created_dttm,2026-" in scan.split("PushedFilters")[1]
         assert "loaded_dttm" not in scan
+
+
+def test_only_the_needed_days_of_a_partitioned_table_are_read(spark, odd_dir, odd_warehouse, tmp_path):
+    by_day = odd_warehouse.orders.withColumn("created_date", F.to_date("created_dttm")).toArrow()
+    pq.write_to_dataset(by_day, tmp_path, partition_cols=["created_date"])
+    orders = spark.read.parquet(str(tmp_path))
+    for unneeded in ("2026-01-19", "2026-04-10"):
+        for part in (tmp_path / f"created_date={unneeded}").iterdir():
+            part.write_text("Corrupted on purpose for this test, so that reading it would fail.")
+
+    def open_table(name: str):
+        return orders if name == "store_orders" else spark.read.parquet(f"{odd_dir}/{name}.parquet")
+
+    partitioned = load_analysis_table(Warehouse(spark, open_table), CAMPAIGN, STUDY_PERIOD)
+    assert_same_rows(partitioned, load_analysis_table(odd_warehouse, CAMPAIGN, STUDY_PERIOD))

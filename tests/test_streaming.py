@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from liftledger.plans.inputs import load_stores
 from liftledger.queries import streams_sql
 from liftledger.queries.defaults import PANEL_PERIOD
+from liftledger.queries.streams import stream_customer_history
 from liftledger.sources.schemas import SNAPSHOTS
 from liftledger.streaming.customers import LiveCustomerHistory, LiveRedemptions, LiveSegments
 from liftledger.streaming.feeds import backfill_feed, file_feed
@@ -73,11 +74,29 @@ def test_stops_before_and_after_storing_a_batch_lose_and_double_nothing(spark, o
     assert_same_rows(run(), duckdb_over(odd_dir).sql(statement).to_arrow_table())
 
 
+def test_a_stopped_backfill_goes_on_where_it_stopped(spark, odd_dir, tmp_path, monkeypatch):
+    apply_batch, attempts = LiveCustomerHistory.apply_batch, []
+
+    def stopping_once(live, batch, batch_id):
+        attempts.append(batch_id)
+        if len(attempts) == 2:
+            raise InterruptedError
+        apply_batch(live, batch, batch_id)
+
+    monkeypatch.setattr(LiveCustomerHistory, "apply_batch", stopping_once)
+    with pytest.raises(StreamingQueryException):
+        stream_customer_history(spark, odd_dir, str(tmp_path))
+    resumed = stream_customer_history(spark, odd_dir, str(tmp_path))
+    assert_same_rows(resumed, duckdb_over(odd_dir).sql(streams_sql.STREAM_CUSTOMER_HISTORY).to_arrow_table())
+    assert attempts == [0, 1, 1, 2]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_is_backfilled_in_several_batches(spark, odd_warehouse, tmp_path, files):
     odd_warehouse.snapshots.repartition(files).write.parquet(str(tmp_path / "stored"))
     live = LiveSegments(spark, str(tmp_path / "table"))
-    query = live.follow(backfill_feed(spark, str(tmp_path / "stored"), SNAPSHOTS), every="0 seconds")
+    feed = backfill_feed(spark, str(tmp_path / "stored"), SNAPSHOTS, staging=str(tmp_path / "copy"))
+    query = live.follow(feed, every="0 seconds")
     query.processAllAvailable()
     source = query.lastProgress.sources[0].description
     query.stop()
