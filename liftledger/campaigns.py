@@ -41,6 +41,12 @@ class TargetedCampaign:
     post_period_days: int = DEFAULT_POST_DAYS
     promo_name: str = ""
 
+    def __post_init__(self) -> None:
+        if as_datetime(self.promo_end) < as_datetime(self.promo_start):
+            raise ValueError("A campaign cannot end before it starts")
+        if min(self.pre_period_days, self.post_period_days) < 0:
+            raise ValueError("A period cannot have a negative number of days")
+
     @property
     def history(self) -> Period:
         """Everything before the campaign. Features may look at nothing later."""

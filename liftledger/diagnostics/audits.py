@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of
 from liftledger.diagnostics.balance import arm_counts
 from liftledger.functions.arms import in_arm
-from liftledger.functions.columns import flag, money, named
+from liftledger.functions.columns import flag, money, named, summed
 from liftledger.functions.ids import with_clean_ids
-from liftledger.operators.history import redeems, summed
+from liftledger.operators.history import redeems
 from liftledger.operators.orders import REVENUE, current_stores, has_code, with_known_customers
 from liftledger.operators.redemptions import redeeming_orders
 

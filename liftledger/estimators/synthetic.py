@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.campaigns import Mechanic, campaigns_of
-from liftledger.errors import DataCheckError
 from liftledger.functions.columns import flag
-from liftledger.learners.sums import keyed_vectors, split_by, sum_vectors
+from liftledger.learners.sums import in_passes, keyed_vectors, split_by, sum_vectors
 from liftledger.operators.joins import join_date_ranges
 from liftledger.sources.small import collect_small, local_table
 from liftledger.sources.workspace import materialize
@@ -24,9 +23,6 @@ from liftledger.sources.workspace import materialize
 # The squared weights are penalised by 1 plus this share of the target's summed squares.
 WEIGHT_PENALTY_SHARE = 0.001
 
-# Tasks hold matrices of cities by cities for each campaign. This bounds their total size.
-MAX_CITY_PAIRS = 2**24
-
 _RANKING = {
     "campaign_id": "bigint",
     "treated_city": "string",
@@ -51,7 +47,7 @@ def similar_cities(panel: DataFrame, campaigns: DataFrame, top: int = 5, min_sha
     days = materialize(days.select("campaign_id", "date", "city", centred.alias("revenue"), is_treated))
 
     rosters, ranking = _Roster.of_each_campaign(days), []
-    for campaign_id, sums in _sum_over_dates(days, rosters, _shared_day_sums).items():
+    for campaign_id, sums in _sum_over_dates(days, rosters, _shared_day_sums):
         roster = rosters[campaign_id]
         shared_days, correlation = _correlations(sums.reshape(6, len(roster.treated), -1))
         for i, treated_city in enumerate(roster.treated):
@@ -71,7 +67,7 @@ def control_weights(design: DataFrame) -> DataFrame:
     unless it has both kinds of city and a date before it starts.
     """
     rosters, weights = _Roster.of_each_campaign(design), []
-    for campaign_id, sums in _sum_over_dates(design.where(F.col("is_post") == 0), rosters, _gap_sums).items():
+    for campaign_id, sums in _sum_over_dates(design.where(F.col("is_post") == 0), rosters, _gap_sums):
         controls, penalty = rosters[campaign_id].others, 1 + WEIGHT_PENALTY_SHARE * sums[0]
         blend = minimise_on_simplex(sums[1:].reshape(len(controls), -1) / penalty + np.eye(len(controls)))
         weights += [(campaign_id, city, weight) for city, weight in zip(controls, blend, strict=True)]
@@ -144,14 +140,12 @@ class _Roster:
         """The rosters of the campaigns that have cities of both kinds."""
         arms = [F.sort_array(F.collect_set(F.when(F.col("is_treated") == arm, F.col("city")))) for arm in (1, 0)]
         listed = collect_small(days.groupBy("campaign_id").agg(*arms), "campaigns")
-        if sum((len(treated) + len(others)) ** 2 for _, treated, others in listed) > MAX_CITY_PAIRS:
-            raise DataCheckError("The campaigns have too many cities to be compared together; evaluate fewer at a time")
         return {campaign_id: cls(treated, others) for campaign_id, treated, others in listed if treated and others}
 
 
 def _sum_over_dates(
     days: DataFrame, rosters: dict[int, _Roster], summarise: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> dict[int, np.ndarray]:
+) -> Iterator[tuple[int, np.ndarray]]:
     """Per campaign, the sum of ``summarise(treated, others)`` over matrices of dates by cities; NaN where absent."""
 
     def per_campaign(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -163,9 +157,11 @@ def _sum_over_dates(
             grid[cells] = revenue.to_numpy(zero_copy_only=False)
             yield campaign_id, summarise(*np.hsplit(grid, [len(roster.treated)]))
 
-    per_date = days.where(F.col("campaign_id").isin(list(rosters))).groupBy("campaign_id", "date")
-    cities = F.collect_list(F.struct("city", F.col("revenue").cast("double"))).alias("cities")
-    return keyed_vectors(sum_vectors(per_date.agg(cities), per_campaign).toArrow())
+    cells = F.collect_list(F.struct("city", F.col("revenue").cast("double")))
+    per_date = days.groupBy("campaign_id", "date").agg(cells.alias("cities"))
+    for ids in in_passes({key: len(roster.treated + roster.others) ** 2 for key, roster in rosters.items()}):
+        totals = sum_vectors(per_date.where(F.col("campaign_id").isin(ids)), per_campaign)
+        yield from keyed_vectors(totals.toArrow()).items()
 
 
 def _gap_sums(treated: np.ndarray, controls: np.ndarray) -> np.ndarray:

@@ -106,6 +106,12 @@ class RidgeXLearner:
     space: FeatureSpace
     learner: Ridge
 
+    @property
+    def sums_length(self) -> int:
+        """The length of a row of ``sums``: the blended features, and four triangles."""
+        columns = 2 + len(self.space.names)
+        return columns - 1 + 2 * columns * (columns + 1)
+
     def inputs(self, customers: DataFrame, *extra: Column) -> DataFrame:
         """The columns that ``sums`` reads."""
         weight, share = _effect_weight(customers).alias("_weight"), blend_share(customers).alias("_share")

@@ -1,7 +1,7 @@
 """Small building blocks for column expressions."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,6 +18,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def summed(values: Mapping[str, Column] | Sequence[str]) -> list[Column]:
+    """The sum of each value, or of each named column, under its own name."""
+    columns = values if isinstance(values, Mapping) else {name: F.col(name) for name in values}
+    return [F.sum(column).alias(name) for name, column in columns.items()]
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

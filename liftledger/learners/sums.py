@@ -5,7 +5,7 @@ those up. Folds, resamples and campaigns are keys of the same pass rather than p
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,20 @@ from liftledger.sources.workspace import ship_package
 # Beyond this many partitions, partial sums are added in two steps so that no task has to read all of them.
 MERGE_LANES = 256
 
+# The most numbers that a task is asked to sum at a time: 128 MB.
+MAX_SUMS_PER_PASS = 2**24
+
+
+def in_passes(lengths: Mapping[int, int]) -> list[list[int]]:
+    """Divide keys, given the length of each one's vector, among passes that fit in a task. There is at least one."""
+    passes, used = [[]], 0
+    for key, length in lengths.items():
+        if passes[-1] and used + length > MAX_SUMS_PER_PASS:
+            passes, used = [*passes, []], 0
+        passes[-1].append(key)
+        used += length
+    return passes
+
 
 def sum_vectors(rows: DataFrame, summarise: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]) -> DataFrame:
     """Add up the keyed vectors that ``summarise`` makes of each batch, giving one ``total`` per ``key``."""

@@ -84,7 +84,7 @@ def with_profiles(customers: DataFrame, profiles: DataFrame | None) -> DataFrame
 def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The analysis tables of all targeted campaigns, with traits from ``profile_history`` as of each start.
 
-    Orders are scanned and shuffled once however many campaigns there are: they are first reduced to one row per
+    More campaigns add nothing to the scan or the shuffles of the orders: these are first reduced to one row per
     customer, city and day, and only then, already beside the customer's other rows, repeated for each campaign.
     """
     targeted = campaigns_of(campaigns, Mechanic.CRM).select(

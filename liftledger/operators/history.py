@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.campaigns import TargetedCampaign
-from liftledger.functions.columns import flag, money, named
+from liftledger.functions.columns import flag, money, named, summed
 from liftledger.functions.times import Period
 from liftledger.operators.orders import REVENUE, has_code, select_orders, with_known_customers
 from liftledger.operators.profiles import UNKNOWN
@@ -29,12 +29,6 @@ def order_tallies() -> dict[str, Column]:
     }
 
 
-def summed(values: Mapping[str, Column] | Sequence[str]) -> list[Column]:
-    """The sum of each value under its own name."""
-    columns = values if isinstance(values, Mapping) else {name: F.col(name) for name in values}
-    return [F.sum(column).alias(name) for name, column in columns.items()]
-
-
 def history_features() -> dict[str, Column]:
     """Frequency, spend, average check and use of discounts, from summed tallies. All are 0 without orders."""
     revenue = money(F.col("revenue_sum"))

@@ -4,22 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.campaigns import Mechanic, campaigns_of
-from liftledger.functions.columns import flag, named
-from liftledger.operators.orders import REVENUE
+from liftledger.functions.columns import flag, named, summed
+from liftledger.operators.orders import REVENUE, select_orders
 from liftledger.sources.workspace import materialize
 
 
-def daily_totals(orders: DataFrame, *by: str, **more: Column) -> DataFrame:
-    """Per ``date`` and group: ``order_rows``, exact ``revenue``, null if all amounts are, and ``more`` aggregates."""
-    dated = orders.where(F.col("created_dttm").isNotNull())
-    return dated.groupBy(F.col("created_dttm").cast("date").alias("date"), *by).agg(
-        F.count("*").alias("order_rows"), F.sum(REVENUE).alias("revenue"), *named(more)
-    )
+def dated_tallies(orders: DataFrame) -> DataFrame:
+    """The orders that have a time, each with its ``date`` and what it adds to ``order_rows`` and ``revenue``."""
+    tallies = {"date": F.col("created_dttm").cast("date"), "order_rows": F.lit(1), "revenue": F.col(REVENUE)}
+    return select_orders(orders).withColumns(tallies)
+
+
+def sum_by_day(tallies: DataFrame, *by: str, **more: Column) -> DataFrame:
+    """Add up ``dated_tallies``, or earlier sums of them, per date and group. Revenue is null if all amounts are."""
+    return tallies.groupBy("date", *by).agg(*summed(["order_rows", "revenue"]), *named(more))
 
 
 def revenue_series(orders: DataFrame, *by: str) -> DataFrame:
     """``revenue`` per ``date`` and group, as a double. A day without orders has no row."""
-    return daily_totals(orders, *by).select("date", *by, F.col("revenue").cast("double"))
+    return sum_by_day(dated_tallies(orders), *by).select("date", *by, F.col("revenue").cast("double"))
 
 
 def on_gapless_calendar(series: DataFrame) -> DataFrame:

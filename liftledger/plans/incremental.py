@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.times import Moment, Period, as_datetime
-from liftledger.operators.history import summed
 from liftledger.operators.orders import latest_copies
-from liftledger.operators.revenue import daily_totals
+from liftledger.operators.revenue import dated_tallies, sum_by_day
 from liftledger.session import concurrently
 from liftledger.sources.exports import export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from liftledger.sources.versioned import MIN_BUCKETS, Buckets, MergedTable
+from liftledger.sources.versioned import MIN_BUCKETS, PARQUET, Buckets, MergedTable
 from liftledger.sources.workspace import fresh_folder, materialize
 
 ORDER_IDS_PER_RUN = 2**24
@@ -51,7 +50,8 @@ class CurrentOrders:
         """Apply a backlog as one load per calendar month of ``loaded_dttm``, after splitting it in a single scan."""
         spark = orders.sparkSession
         backlog = Location(spark, fresh_folder(spark, "monthly-loads"))
-        orders.withColumn("month", F.trunc("loaded_dttm", "month")).write.parquet(backlog.path, partitionBy="month")
+        by_month = orders.withColumn("month", F.trunc("loaded_dttm", "month"))
+        by_month.write.options(**PARQUET.write_options).parquet(backlog.path, partitionBy="month")
         months = [name for name in backlog.names() if name.startswith("month=")]
         for month in months:
             self.apply(spark.read.schema(orders.schema).parquet((backlog / month).path), month.removeprefix("month="))
@@ -63,10 +63,10 @@ class CurrentOrders:
 
 
 class DailyRevenue:
-    """A table of ``daily_totals`` that records, with each update, which load times it has taken in."""
+    """A table of order rows and revenue per day that records, with each update, which load times it has taken in."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergedTable(spark, folder, F.trunc("date", "month"), _added_up)
+        self.table = MergedTable(spark, folder, F.trunc("date", "month"), sum_by_day)
 
     @property
     def applied_loads(self) -> list[Period]:
@@ -78,12 +78,12 @@ class DailyRevenue:
     ) -> None:
         """Add the rows loaded in the given span, which ``orders`` must hold completely, to the days they belong to.
 
-        Rows of spans applied before are skipped, so repeating a refresh changes nothing. Without ``loaded_before``
-        the span ends with the newest row that is added.
+        Only those days are written. Rows of spans applied before are skipped, so repeating a refresh changes
+        nothing. Without ``loaded_before`` the span ends with the newest row that is added.
         """
         span = Period.half_open(loaded_from, loaded_before)
         is_new = reduce(and_, (~done.holds("loaded_dttm") for done in self.applied_loads), span.holds("loaded_dttm"))
-        changes = materialize(daily_totals(orders.where(is_new), newest_load=F.max("loaded_dttm")))
+        changes = materialize(sum_by_day(dated_tallies(orders.where(is_new)), newest_load=F.max("loaded_dttm")))
         (newest,) = changes.agg(F.max("newest_load").cast("string")).first()
         if newest is None and self.table.exists:
             return
@@ -91,7 +91,8 @@ class DailyRevenue:
         if newest is not None:
             end = span.end or as_datetime(newest) + timedelta(microseconds=1)
             applied.append(Period.half_open(span.start or datetime.min, end))
-        self.table.upsert(changes.drop("newest_load"), applied_loads=_joined_spans(applied))
+        upsert = self.table.upsert_deferred if self.table.exists else self.table.upsert
+        upsert(changes.drop("newest_load"), applied_loads=_joined_spans(applied))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was after the given update, counted from 1."""
@@ -110,10 +111,6 @@ def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "date", "left").select("date", "order_rows", *amounts, change_kind.alias("change_kind"))
 
 
-def _added_up(days: DataFrame) -> DataFrame:
-    return days.groupBy("date").agg(*summed(["order_rows", "revenue"]))
-
-
 def _joined_spans(spans: list[Period]) -> list[list[str]]:
     """The spans as pairs of ISO times, with those that touch or overlap made one."""
     joined = []

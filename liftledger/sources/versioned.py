@@ -40,11 +40,12 @@ class FileFormat:
     """A Spark data source with the options to write and to read it."""
 
     name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str | int] = field(default_factory=dict)
+    read_options: Mapping[str, str | int] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+# Small row groups let many tasks share a partition, or a stream's batch, that is only a file or two.
+PARQUET = FileFormat("parquet", {"parquet.block.size": 4 * 2**20})
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,10 @@
-"""Per-customer tables kept current from streams.
-
-These grow with the customers, so the stored table is their only state: nothing accumulates in executor memory.
-"""
+"""Per-customer tables kept current from streams."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.functions.columns import named
-from liftledger.operators.history import TALLIES, busiest_city, history_features, order_tallies, summed
+from liftledger.functions.columns import named, summed
+from liftledger.operators.history import TALLIES, busiest_city, history_features, order_tallies
 from liftledger.operators.orders import select_orders, with_city, with_known_customers
 from liftledger.operators.profiles import newest_per_customer, usable_snapshots
 from liftledger.operators.redemptions import redeeming_orders

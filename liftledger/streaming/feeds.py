@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from liftledger.sources.schemas import checked
-from liftledger.sources.versioned import FileFormat, VersionedTable
+from liftledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 
 
 def file_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -23,8 +23,8 @@ def backfill_feed(spark: SparkSession, path: str, schema: StructType, staging: s
     stored = spark.read.parquet(path)
     rows = checked(stored, schema, path).to(schema)
     if len(stored.inputFiles()) < batches or stored.select(schema.names).dtypes != rows.dtypes:
-        in_pieces = FileFormat("parquet", {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))})
-        copy = VersionedTable(spark, staging, file_format=in_pieces)
+        sizes = {**PARQUET.write_options, "maxRecordsPerFile": math.ceil(rows.count() / batches)}
+        copy = VersionedTable(spark, staging, file_format=FileFormat("parquet", sizes))
         if not copy.exists:
             copy.replace(rows)
         (path,), stored = copy.paths(), copy.read()

@@ -11,13 +11,12 @@ from liftledger.sources.versioned import Buckets, MergedTable
 class LiveTable(ABC):
     """Upserts each batch of a stream into a stored table, exactly once and at a cost that follows the batch's size.
 
-    There is no watermark: a row counts however late it comes. The batch's number is stored in the same atomic
-    update as its rows, so a batch that Spark replays after a stop is recognised and not merged again. The stream's
-    checkpoint lies inside the table's folder, since neither makes sense without the other.
+    A row counts however late it comes, so no watermark could ever empty a state store. The stored table is
+    therefore the only state. The batch's number is stored in the same atomic update as its rows, so a batch that
+    Spark replays after a stop is recognised and not merged again. The stream's checkpoint lies inside the table's
+    folder, since neither makes sense without the other.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, partition: Column | Buckets):
         self.table = MergedTable(spark, folder, partition, self.reduce)
 
@@ -36,13 +35,10 @@ class LiveTable(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.version.notes.get("batch_id", -1):
             self.table.upsert_deferred(batch, batch_id=batch_id)
-        else:
-            # A replayed batch must still be computed, because that is what commits the stream's own state.
-            batch.write.format("noop").mode("append").save()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream: at an interval such as ``"1 minute"``, or until it is drained."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self.table.root / "_checkpoint").path).start()
 

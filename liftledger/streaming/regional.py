@@ -6,30 +6,23 @@ from pyspark.sql import functions as F
 from liftledger.estimators.regional import daily_lift
 from liftledger.functions.times import ALL_TIME, Period
 from liftledger.operators.orders import select_orders, with_city
-from liftledger.operators.revenue import daily_totals, regional_design
+from liftledger.operators.revenue import dated_tallies, regional_design, sum_by_day
 from liftledger.sources.versioned import VersionedTable
 from liftledger.streaming.live import LiveTable
 
 
 class LiveCityPanel(LiveTable):
-    """Order rows and revenue per date and named city.
-
-    Spark's state store holds the running totals, one per city-day, and emits those that a batch changed.
-    """
-
-    output_mode = "update"
+    """Order rows and revenue per date and named city."""
 
     def __init__(self, folder: str, stores: DataFrame, period: Period = ALL_TIME):
         super().__init__(stores.sparkSession, folder, F.trunc("date", "month"))
         self._stores, self._period = stores.where(F.col("city").isNotNull()), period
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_totals(with_city(select_orders(stream, self._period), self._stores), "city")
+        return dated_tallies(with_city(select_orders(stream, self._period), self._stores))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        # Rows are only ever added, so a city-day's newest totals are those that count the most.
-        newest = (F.max("order_rows").alias("order_rows"), F.max_by("revenue", "order_rows").alias("revenue"))
-        return rows.groupBy("date", "city").agg(*newest)
+        return sum_by_day(rows, "city")
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("revenue", F.col("revenue").cast("double"))

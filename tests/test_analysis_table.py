@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -54,6 +55,12 @@ def test_period_bounds_null_rules_and_ties(spark, code):
         ]
 
 
+@pytest.mark.parametrize("mistake", [{"promo_end": "2026-02-25"}, {"pre_period_days": -1}, {"promo_start": "soon"}])
+def test_impossible_campaigns_are_refused(mistake):
+    with pytest.raises(ValueError):
+        replace(CAMPAIGN, **mistake)
+
+
 def test_orders_need_no_city_or_discount(spark):
     customers = analysis_table(hand_orders(spark).drop("city", "discount_amt"), CAMPAIGN)
     assert tuples(customers.select("home_city", "discount_share").distinct()) == [("Unknown", 0)]

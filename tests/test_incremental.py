@@ -69,6 +69,8 @@ def test_refreshes_apply_each_load_once(spark, tmp_path):
     assert [row[1:] for row in tuples(stored.read())] == [(1, 1), (2, 110), (1, None)]
     assert stored.applied_loads == [Period.half_open("0001-01-01", "2026-03-08 02:30:00.000001")]
     assert stored.table.paths(["2026-01-01"]) == january
+    last_written = spark.read.parquet(f"{tmp_path}/{stored.table.version.deferred[-1]}")
+    assert [str(row.date) for row in last_written.collect()] == ["2026-02-05"]
     assert refreshed().table.version == stored.table.version
 
 

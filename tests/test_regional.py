@@ -12,13 +12,14 @@ from liftledger import GeoCampaign, campaign_table
 from liftledger.estimators.fixed_effects import two_way_fit
 from liftledger.estimators.regional import regional_effects
 from liftledger.estimators.synthetic import minimise_on_simplex
+from liftledger.learners import sums
 from liftledger.operators.revenue import regional_design, with_city_arms
 from liftledger.queries import regional as queries
 from liftledger.queries.regional_sql import DID_DESIGN
 from liftledger.queries.shared_sql import IN_PANEL_PERIOD, LOCATED_ORDERS
 from liftledger.sources.exports import read_export
 from tests import dense
-from tests.support import duckdb_over, from_pandas, settings, table, to_pandas, tuples
+from tests.support import assert_same_rows, duckdb_over, from_pandas, settings, table, to_pandas, tuples
 
 LAST_TWO_DAYS = GeoCampaign(["A"], ["A", "B", "C"], "2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04")
 ABSENT = object()
@@ -156,6 +157,13 @@ def test_placebo_cities_equal_one_regression_each(spark, folder, design):
     assert found.as_extreme.to_dict() == {key: abs(slope) >= abs(real[key[0]]) for key, slope in wanted.items()}
 
 
+@pytest.mark.parametrize("query", [queries.geo_solver, queries.synthetic_control])
+def test_campaigns_too_large_for_one_pass_give_the_same_results(spark, odd_dir, monkeypatch, query):
+    together = query(spark, odd_dir).toArrow()
+    monkeypatch.setattr(sums, "MAX_SUMS_PER_PASS", 1)
+    assert_same_rows(query(spark, odd_dir), together)
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_simplex_weights_match_a_search_of_every_subset(seed):
     rng = np.random.default_rng(seed)

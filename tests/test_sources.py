@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftledger import Database, DataCheckError, Period, SchemaError, Warehouse
-from liftledger.operators.history import summed
+from liftledger.functions.columns import summed
 from liftledger.sources import versioned
 from liftledger.sources.database import time_slices
 from liftledger.sources.exports import CSV, PARQUET, export, read_export

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from liftledger import DataCheckError, Warehouse
 from liftledger.diagnostics.uplift import gain_curve, treated_total
-from liftledger.estimators import bootstrap
 from liftledger.estimators.bootstrap import bootstrap_by_refitting, bootstrap_extra_revenue, bootstrap_interval
 from liftledger.estimators.xlearner import OutcomeModels, UpliftModel
+from liftledger.learners import sums
 from liftledger.learners.linear import Ridge
 from liftledger.learners.space import FeatureSpace
 from liftledger.plans.inputs import load_analysis_table
@@ -140,7 +140,7 @@ def test_the_one_pass_bootstrap_equals_refitting_each_resample(spark, monkeypatc
     rows = from_pandas(spark, confounded_customers(400, 50))
     refitted = bootstrap_by_refitting(rows, lambda drawn: UpliftModel.fit(drawn, SPACE, Ridge()).predict(drawn), 3)
     assert_same_rows(bootstrap_extra_revenue(rows, SPACE, Ridge(), 3), refitted)
-    monkeypatch.setattr(bootstrap, "MAX_BYTES_PER_PASS", 1)
+    monkeypatch.setattr(sums, "MAX_SUMS_PER_PASS", 1)
     assert_same_rows(bootstrap_extra_revenue(rows.repartition(5, "y"), SPACE, Ridge(), 3), refitted)
     assert tuples(bootstrap_extra_revenue(rows, SPACE, Ridge(), 3, seed=7))[0] != pytest.approx(tuples(refitted)[0])
 
