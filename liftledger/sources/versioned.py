@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from liftledger.errors import SchemaError
 from liftledger.sources.files import Location
 from liftledger.sources.small import collect_small, local_table
 
@@ -123,6 +124,8 @@ class VersionedTable:
         """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does."""
         emptied = set(map(str, partitions))
         kept = {name: folder for name, folder in self.version.folders.items() if name not in emptied}
+        if kept:
+            rows = self._in_stored_types(rows)
         self._publish(kept | self._write_partitions(rows), [], rows.schema, notes)
 
     def superseded(self) -> list[str]:
@@ -138,6 +141,15 @@ class VersionedTable:
             return local_table(self.spark, [], schema)
         return self.spark.read.load(paths, self._format.name, schema, **self._format.read_options)
 
+    def _in_stored_types(self, rows: DataFrame) -> DataFrame:
+        """Old and new files are read with one schema, but every further sum would widen a decimal."""
+        if not self.exists:
+            return rows
+        stored = StructType.fromJson(self.version.schema)
+        if sorted(rows.columns) != sorted(stored.names):
+            raise SchemaError(f"{self.root.path} has the columns {stored.names}, not {rows.columns}")
+        return rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in stored])
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
@@ -196,13 +208,22 @@ class MergedTable(VersionedTable):
 
         This suits frequent small changes that touch every partition of a large table.
         """
-        reduced = self._reduce(changes)
+        reduced = self._in_stored_types(self._reduce(changes))
         self._publish(self.version.folders, [*self.version.deferred, self._write(reduced)], reduced.schema, notes)
-        if len(self.version.deferred) >= MAX_DEFERRED_SETS or self._has_large_backlog():
+        if len(self.version.deferred) >= MAX_DEFERRED_SETS or self.has_large_backlog(MAX_DEFERRED_BYTES):
             self.settle()
 
+    def has_large_backlog(self, min_bytes: int = 0) -> bool:
+        """Whether the deferred changes exceed both ``min_bytes`` and their allowed share of the table."""
+
+        def size(paths: list[str]) -> int:
+            return sum(Location(self.spark, path).size() for path in paths)
+
+        backlog = size(self._deferred_paths())
+        return backlog > min_bytes and backlog > MAX_DEFERRED_SHARE * size(self.paths())
+
     def settle(self) -> None:
-        """Merge the deferred changes into their partitions."""
+        """Merge the deferred changes into their partitions, after which reading needs no shuffle."""
         if self.version.deferred:
             self._merge(self._rows_in(self._deferred_paths()), {})
 
@@ -214,10 +235,3 @@ class MergedTable(VersionedTable):
 
     def _deferred_paths(self) -> list[str]:
         return [f"{self.root.path}/{folder}" for folder in self.version.deferred]
-
-    def _has_large_backlog(self) -> bool:
-        def size(paths: list[str]) -> int:
-            return sum(Location(self.spark, path).size() for path in paths)
-
-        backlog = size(self._deferred_paths())
-        return backlog > MAX_DEFERRED_BYTES and backlog > MAX_DEFERRED_SHARE * size(self.paths())

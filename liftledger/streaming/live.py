@@ -49,4 +49,6 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if self.table.has_large_backlog():
+            self.table.settle()
         return self.read()

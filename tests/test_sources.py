@@ -96,6 +96,8 @@ def test_only_touched_partitions_are_replaced(spark, tmp_path):
     assert tuples(reopened().read()) == [(1, 1), (2, 2)] and reopened().paths([1]) == untouched
     assert tuples(reopened().as_of(1).read([2, 3])) == [(2, 1), (3, 1)]
     assert reopened().version.notes == {"note": "first"} and reopened().superseded() == []
+    with pytest.raises(SchemaError, match="has the columns"):
+        reopened().replace(table(spark, "key int, other int", [(2, 2)]))
     reopened().replace(table(spark, "key int, n int", []), partitions=[1, 2])
     assert reopened().read().columns == ["key", "n"] and reopened().read().isEmpty()
     assert str(Path(untouched[0]).parent) in reopened().superseded()
@@ -120,7 +122,8 @@ def counters(spark, folder, buckets: int = 2) -> MergedTable:
 
 
 def ones(spark, count: int):
-    return spark.range(count).withColumn("n", F.lit(1))
+    """Decimals, because their type widens with every sum and a table must still read all its files."""
+    return spark.range(count).withColumn("n", F.lit(1).cast("decimal(18,2)"))
 
 
 def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):

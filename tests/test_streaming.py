@@ -12,7 +12,7 @@ from liftledger.sources.schemas import SNAPSHOTS
 from liftledger.streaming.customers import LiveCustomerHistory, LiveRedemptions, LiveSegments
 from liftledger.streaming.feeds import backfill_feed, file_feed
 from liftledger.streaming.regional import LiveCampaignMonitor, LiveCityPanel
-from tests.support import TABLES, assert_same_rows, duckdb_over
+from tests.support import TABLES, assert_same_rows, duckdb_over, plan_of
 
 LIVE_TABLES = {
     "panel": (
@@ -89,6 +89,7 @@ def test_a_stopped_backfill_goes_on_where_it_stopped(spark, odd_dir, tmp_path, m
     resumed = stream_customer_history(spark, odd_dir, str(tmp_path))
     assert_same_rows(resumed, duckdb_over(odd_dir).sql(streams_sql.STREAM_CUSTOMER_HISTORY).to_arrow_table())
     assert attempts == [0, 1, 1, 2]
+    assert "Exchange" not in plan_of(resumed)
 
 
 @pytest.mark.parametrize("files", [1, 6])
