@@ -47,6 +47,11 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def as_strings(values: pa.Array) -> pa.Array:
+    """Binary values as strings, unchecked and starting at offset 0, which some of Arrow's ASCII functions rely on."""
+    return cut_bytes(*flat_bytes(values)).view(pa.large_string())
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -89,21 +94,20 @@ def sum_arrays(
     """Sum an array of a fixed shape over a table. Each task adds its batches to one array, and Spark adds those up."""
     ship_package(rows.sparkSession)
     size, names = math.prod(shape), [f"sum_{column}" for column in range(_SUMS_PER_ROW)]
-    grid = (_SUMS_PER_ROW, math.ceil(size / _SUMS_PER_ROW))
+    grid = (math.ceil(size / _SUMS_PER_ROW), _SUMS_PER_ROW)
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(grid)
         for batch in _sliced(batches):
             add_batch(batch, sums.reshape(-1)[:size].reshape(shape))
-        used = np.flatnonzero(sums.any(axis=0))
-        for places in np.array_split(used, len(used) * _SUMS_PER_ROW * sums.itemsize // SLICE_BYTES + 1):
-            yield pa.record_batch([places, *sums[:, places]], ["place", *names])
+        used = np.flatnonzero(sums.any(axis=1))
+        for places in np.array_split(used, len(used) * sums[0].nbytes // SLICE_BYTES + 1):
+            yield pa.record_batch([places, *np.ascontiguousarray(sums[places].T)], ["place", *names])
 
     by_task = rows.mapInArrow(task_sums, ", ".join(["place long", *(f"{name} double" for name in names)]))
     places, *columns = by_task.groupBy("place").sum(*names).toArrow().columns
     total = np.zeros(grid)
-    for row, column in zip(total, columns, strict=True):
-        row[places.to_numpy()] = column.to_numpy()
+    total[places.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
     return total.reshape(-1)[:size].reshape(shape)
 
 

@@ -153,6 +153,6 @@ def _gradient_counts(symbols: DataFrame, maxent: MaxEnt) -> np.ndarray:
         shared.value.add_counts(data.view(_SYMBOL_TYPE), np.diff(bounds) // _SYMBOL_TYPE.itemsize, *counts)
 
     try:
-        return sum_arrays(symbols, add_batch, (2, *maxent.weights.T.shape))
+        return sum_arrays(symbols, add_batch, (2, *maxent.weights.shape))
     finally:
         shared.destroy()

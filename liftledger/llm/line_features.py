@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from liftledger.llm.batches import bounds_of, flat_bytes
+from liftledger.llm.batches import as_strings, bounds_of, flat_bytes
 from liftledger.llm.text import WHITE_SPACE
 
 # Kinds of ASCII characters. Control characters and all other bytes are one more kind each.
@@ -48,7 +48,7 @@ class Lines(NamedTuple):
 
 def describe_lines(texts: pa.Array) -> tuple[Lines, np.ndarray]:
     """Split UTF-8 texts into lines and measure those with a word. Also give each one's number in its text."""
-    split = pc.split_pattern(texts.cast(pa.large_binary()).view(pa.large_string()), "\n")
+    split = pc.split_pattern(as_strings(texts), "\n")
     trimmed = pc.ascii_trim_whitespace(split.flatten())
     kept = np.flatnonzero(pc.binary_length(trimmed).to_numpy())
     lines, text_of_line = trimmed.take(kept), split.value_parent_indices().to_numpy()[kept]

@@ -18,14 +18,20 @@ from liftledger.llm.batches import members_of
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _REACH = max(map(max, FEATURES))
-_SYMBOLS_PER_BATCH = 4_096
+
+# Features are hashed a batch at a time. Softmaxes are computed in smaller blocks, which fit a processor's cache.
+_SYMBOLS_PER_BATCH = 2**13
+_SYMBOLS_PER_BLOCK = 2**10
+
+# Each softmax adds this many evenly spaced draws to the expected counts, in place of one share per outcome.
+_DRAWS = 2
 
 # An odd multiplier with well-mixed bits.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Softmax(NamedTuple):
-    """One step of the prediction for a batch: each feature's rows, all probabilities, and the true outcomes."""
+    """One step of the prediction for a batch: each feature's rows, each outcome's probabilities, the true ones."""
 
     places: slice
     rows: list[np.ndarray]
@@ -49,21 +55,24 @@ class MaxEnt:
         """The log probability of each symbol after those before it, in consecutive texts of these lengths."""
         result = np.zeros(len(symbols))
         for step in self._softmaxes(symbols, lengths):
-            chosen = step.probabilities[np.arange(len(step.outcomes)), step.outcomes]
+            chosen = step.probabilities[step.outcomes, np.arange(len(step.outcomes))]
             result[step.places] += np.log10(chosen, dtype=np.float64)
         return result
 
     def add_counts(self, symbols: np.ndarray, lengths: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add how often each weight's outcome (rows) came with its feature (columns), and how often it was expected.
+        """Add how often each weight's outcome came with its feature, and how often the model draws it there.
 
-        Their difference is the gradient of the log-likelihood.
+        Their difference is an unbiased and sparse estimate of the gradient of the log-likelihood. Draws are seeded by
+        each text's own symbols, so the counts are the same however texts are batched.
         """
+        text, place = members_of(lengths)
+        seeds = _hashed(np.bincount(text, symbols).astype(np.uint64)[text], place.astype(np.uint64), _MIX, _MIX)
+        offsets = (seeds >> np.uint64(40)).astype(np.float32) / 2**24
         for step in self._softmaxes(symbols, lengths):
+            drawn = _drawn(step.probabilities, offsets[step.places])
             for rows in step.rows:
-                np.add.at(observed.reshape(-1), step.outcomes * len(self.weights) + rows, 1.0)
-            for sums, probabilities in zip(expected, step.probabilities.T.astype(np.float64, order="C"), strict=True):
-                for rows in step.rows:
-                    np.add.at(sums, rows, probabilities)
+                np.add.at(observed.reshape(-1), rows * len(self.masses) + step.outcomes, 1.0)
+                np.add.at(expected.reshape(-1), (rows * len(self.masses) + drawn).ravel(), 1 / _DRAWS)
 
     def updated(self, observed: np.ndarray, expected: np.ndarray, penalty: float) -> "MaxEnt":
         """Take one step up the gradient of the log-likelihood, less ``penalty`` times half the squared weights.
@@ -71,8 +80,8 @@ class MaxEnt:
         Each weight's step is scaled by its own curvature, times the number of features, since all of them move at
         once. No step can then move a logit by more than 2, and there is no learning rate to tune.
         """
-        gradient = (observed - expected).T - penalty * self.weights
-        curvature = len(FEATURES) * (observed + expected).T / 2 + penalty
+        gradient = observed - expected - penalty * self.weights
+        curvature = len(FEATURES) * (observed + expected) / 2 + penalty
         return replace(self, weights=(self.weights + gradient / curvature).astype(np.float32))
 
     def _softmaxes(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Softmax]:
@@ -93,18 +102,32 @@ class MaxEnt:
                 for feature, distances in enumerate(FEATURES, 1)
             ]
             in_class = [_hashed(context, classes.astype(np.uint64)) for context in contexts]
-            yield self._softmax(places, contexts, class_shares, classes)
-            yield self._softmax(places, in_class, member_shares.take(classes, axis=0), members)
+            yield _Softmax(places, *self._softmax(contexts, class_shares[None], np.zeros_like(classes)), classes)
+            yield _Softmax(places, *self._softmax(in_class, member_shares, classes), members)
 
-    def _softmax(self, places: slice, hashes: list[np.ndarray], shares: np.ndarray, outcomes: np.ndarray) -> _Softmax:
+    def _softmax(self, hashes: list[np.ndarray], shares: np.ndarray, share_rows: np.ndarray) -> tuple[list, np.ndarray]:
+        """The rows of these features, and the probabilities that their weights make of the given rows of ``shares``."""
         rows = [(one >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64) for one in hashes]
-        scores = self.weights.take(rows[0], axis=0)
-        for more in rows[1:]:
-            scores += self.weights.take(more, axis=0)
-        np.exp(scores, out=scores)
-        scores *= shares
-        scores /= np.einsum("ij->i", scores)[:, None]
-        return _Softmax(places, rows, scores, outcomes)
+        probabilities = np.empty((len(self.masses), len(share_rows)), np.float32)
+        for first in range(0, len(share_rows), _SYMBOLS_PER_BLOCK):
+            block = slice(first, first + _SYMBOLS_PER_BLOCK)
+            scores = self.weights.take(rows[0][block], axis=0)
+            for more in rows[1:]:
+                scores += self.weights.take(more[block], axis=0)
+            np.exp(scores, out=scores)
+            scores *= shares.take(share_rows[block], axis=0)
+            np.divide(scores.T, np.einsum("ij->i", scores), out=probabilities[:, block])
+        return rows, probabilities
+
+
+def _drawn(probabilities: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each column of probabilities, the outcomes at ``_DRAWS`` evenly spaced quantiles."""
+    remaining = (np.arange(_DRAWS, dtype=np.float32)[:, None] + offsets) / _DRAWS
+    outcomes = np.zeros(remaining.shape, np.uint8)
+    for probability in probabilities[:-1]:
+        remaining -= probability
+        outcomes += remaining >= 0
+    return outcomes
 
 
 def _hashed(state: np.ndarray, *values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import flat_bytes, map_batches
+from liftledger.llm.batches import as_strings, flat_bytes, map_batches
 from liftledger.llm.tables import settle
 
 ENDING_BYTES = 3
@@ -33,7 +33,7 @@ class Tokens(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """The words of UTF-8 texts with A to Z in lower case. The empty token marks the end of each text."""
-    lower = pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
+    lower = pc.ascii_lower(as_strings(texts))
     with_end = pc.binary_join_element_wise(lower, pa.scalar("", lower.type), pa.scalar(" ", lower.type))
     split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(with_end))
     coded = split.flatten().dictionary_encode()
