@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from liftledger.llm.batches import bounds_of, cut_bytes, map_batches, members_of, text_bytes
 from liftledger.llm.bin_slack import minimum_slack_patterns
 from liftledger.llm.tables import join_lookup, settle
-from liftledger.llm.tokens import encoder_for
+from liftledger.llm.tokens import TOKEN_TYPE, encoder_for
 from liftledger.session import shuffle_partitions
 from liftledger.sources.small import local_table
 
@@ -64,8 +64,10 @@ class SequencePacker:
         definition = docs.sparkSession.sparkContext.broadcast(Path(self.tokenizer_file).read_text(encoding="utf-8"))
 
         def cut_into_pieces(batch: pa.RecordBatch) -> Iterator[dict]:
-            ids, bounds = encoder_for(definition.value).encode(batch["text"])
-            ids, sizes = np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
+            encode, end = encoder_for(definition.value), np.array([self.end_id], TOKEN_TYPE)
+            encoded = [encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
+            ids = np.concatenate([part for one in encoded for part in (one, end)], dtype=TOKEN_TYPE)
+            sizes = np.array([len(one) + 1 for one in encoded])
             document, piece = members_of((sizes - 1) // self.capacity + 1)
             ends = (sizes[document] - 1) % self.capacity + 1 + piece * self.capacity
             lengths = np.minimum(ends, self.capacity)

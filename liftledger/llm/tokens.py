@@ -1,83 +1,80 @@
-"""Token ids from a Hugging Face tokenizer file, with each distinct word tokenized once."""
+"""Token ids from a Hugging Face tokenizer file, without special tokens added, truncation or padding.
+
+A plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster because it tracks no
+offsets. Any other kind of tokenizer is run by ``tokenizers``.
+"""
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from liftledger.llm.batches import cut_bytes, flat_bytes
-
 TOKEN_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_WORD_BYTES = 32
+# How a byte-level tokenizer splits text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# The bytes that such a vocabulary writes as themselves. The others become the characters from U+0100 on, in order.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# tiktoken can take quadratic time, or run out of stack, on a word or a run of white space much longer than this.
+_LONG_RUN = 2_048
 
-class TextEncoder:
-    """Gives exactly the tokenizer's ids, without special tokens added, truncation or padding.
 
-    A byte-level tokenizer never merges across a space that is followed by anything but white space or an added token.
-    Texts are cut there, and only the words not seen before go to the tokenizer. Any other kind gets whole texts.
-    """
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> Callable[[str], np.ndarray]:
+    """The function from a text to its ids, given the contents of a tokenizer file. A Python worker builds it once."""
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    faster = _as_ranked_bytes(tokenizer, json.loads(definition))
 
-    def __init__(self, definition: str) -> None:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._starts_word = _bytes_that_start_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 texts in a row, and the offsets at which each text's ids start or the last end."""
-        data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self._starts_word.take(data[1:])
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_bytes(data, cuts).dictionary_encode()
-        ids_by_word = pa.array(self._encode_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(ids_by_word.take(words.indices))
-        return ids.view(TOKEN_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_TYPE.itemsize
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(new) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        texts = [words[place].decode(errors="replace") for place in new]
-        for place, found in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            encoded[place] = np.array(found.ids, TOKEN_TYPE).tobytes()
-            if len(words[place]) <= MAX_REMEMBERED_WORD_BYTES:
-                self._known[words[place]] = encoded[place]
-        return encoded
+    def encode(text: str) -> np.ndarray:
+        if faster and not _has_long_run(text):
+            return faster(text)
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
 
+    return encode
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
-    """One encoder per Python worker, so that later tasks profit from the words that earlier ones have seen."""
-    return TextEncoder(definition)
-
-
-def _bytes_that_start_words(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    splits_at_spaces = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+
+def _has_long_run(text: str) -> bool:
+    blocks = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+    return any(len(block.split(maxsplit=1)) < 2 for block in blocks)
+
+
+def _as_ranked_bytes(tokenizer: Tokenizer, definition: dict) -> Callable[[str], np.ndarray] | None:
+    """An equivalent ``tiktoken`` encoder, if there is one.
+
+    Merging by token id equals merging by the list of pairs if ids rise along that list and each token is what its own
+    bytes merge to.
+    """
+    model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    specials = {token["content"]: token["id"] for token in added}
+    is_plain = (
+        (model["type"], splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(one in other for one in specials for other in specials if one != other)
     )
-    starts_word = (np.arange(256) > ord(" ")) & splits_at_spaces
-    starts_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return starts_word
+    if not is_plain:
+        return None
+
+    ids = {token: number for token, number in model["vocab"].items() if token not in specials}
+    merged = [ids["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if len(ids) != 256 + len(merged) or merged != sorted(merged):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) != 1 for token in ids):
+        return None
+
+    to_byte = dict(zip(count(0x100), sorted(set(range(256)) - set(_VISIBLE_BYTES))))
+    ranks = {token.translate(to_byte).encode("latin-1"): number for token, number in ids.items()}
+    encoding = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
+    return partial(encoding.encode_to_numpy, allowed_special="all")
