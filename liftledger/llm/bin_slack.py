@@ -7,10 +7,14 @@ for as long as its items last, so it is applied that many times at once. The wor
 and not on the number of items.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
+_TOLERATED_SHARES = (0, 1 / 1024, 1 / 512, 1 / 256, 1 / 128, 1 / 64, 1 / 32)
+
 
 class Pattern(NamedTuple):
     """A number of ``bins`` that each hold the same ``items``: so many of each length."""
@@ -19,14 +23,29 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+def fewest_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The plan of minimum slack, unless one that tolerates a little slack in each bin needs fewer bins.
+
+    Filling the first bins to the brim can use up the short items that the last ones need.
+    """
+    least_possible, best = -(-sum(map(math.prod, histogram.items())) // capacity), (math.inf, [])
+    for tolerance in sorted({int(share * capacity) for share in _TOLERATED_SHARES}):
+        plan = list(minimum_slack_patterns(histogram, capacity, tolerance))
+        best = min(best, (sum(bins for _, bins in plan), plan), key=itemgetter(0))
+        if best[0] == least_possible:
+            break
+    return best[1]
+
+
+def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int, tolerance: int = 0) -> Iterator[Pattern]:
     """Pack so many items of each length into bins of this capacity."""
     available = {length: histogram[length] for length in sorted(histogram, reverse=True) if histogram[length]}
     if not all(0 < length <= capacity for length in available):
         raise ValueError(f"Every length must be from 1 to {capacity}")
     while available:
         longest = next(iter(available))
-        items = Counter([longest]) + fullest_subset(available | {longest: available[longest] - 1}, capacity - longest)
+        others = available | {longest: available[longest] - 1}
+        items = Counter([longest]) + fullest_subset(others, capacity - longest, tolerance)
         bins = min(available[length] // count for length, count in items.items())
         for length, count in items.items():
             available[length] -= bins * count
@@ -35,12 +54,15 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
         yield Pattern(items, bins)
 
 
-def fullest_subset(available: Mapping[int, int], room: int) -> Counter[int]:
-    """The items with the largest total of at most ``room``. It avoids the lengths that are listed last if it can."""
+def fullest_subset(available: Mapping[int, int], room: int, tolerance: int = 0) -> Counter[int]:
+    """The items with the largest total of at most ``room``.
+
+    Lengths enter the table in the order given, until a total is within ``tolerance`` of the room.
+    """
     within_room, reachable, steps = (1 << room + 1) - 1, 1, []
     for length, count in available.items():
-        if reachable >> room:
-            break
+        if length > room:
+            continue
         # Bundles of 1, 2, 4, ... items add up to any number of them.
         left, bundle = min(count, room // length), 1
         while left:
@@ -48,6 +70,8 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter[int]:
             reachable |= reachable << length * bundle & within_room
             left -= bundle
             bundle = min(2 * bundle, left)
+        if reachable.bit_length() > room - tolerance:
+            break
 
     total, chosen = reachable.bit_length() - 1, Counter()
     for reachable_before, length, bundle in reversed(steps):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import bounds_of, cut_bytes, map_batches, members_of, text_bytes
-from liftledger.llm.bin_slack import minimum_slack_patterns
+from liftledger.llm.bin_slack import fewest_bins
 from liftledger.llm.tables import join_lookup, settle
 from liftledger.llm.tokens import TOKEN_TYPE, encoder_for
 from liftledger.session import shuffle_partitions
@@ -107,7 +107,7 @@ class SequencePacker:
     def _slots(self, histogram: dict[int, int]) -> tuple[list[tuple], int]:
         """For each length of each pattern, the ranks that fill it and where they go. Also the number of sequences."""
         slots, used, n_sequences = [], Counter(), 0
-        for items, bins in minimum_slack_patterns(histogram, self.capacity):
+        for items, bins in fewest_bins(histogram, self.capacity):
             offset = 0
             for length, count in items.items():
                 slots.append((length, used[length], used[length] + bins * count - 1, n_sequences, offset, count))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from liftledger.llm.bin_slack import fullest_subset, minimum_slack_patterns
+from liftledger.llm.bin_slack import fewest_bins, fullest_subset, minimum_slack_patterns
 from liftledger.llm.packing import assemble_sequences
 from liftledger.llm.queries import sequence_packer
 from liftledger.llm.tokens import encoder_for
@@ -59,6 +59,18 @@ def test_patterns_beat_best_fit_decreasing_and_do_not_grow_with_the_items():
         list(minimum_slack_patterns({11: 1}, 10))
 
 
+def test_tolerating_slack_is_chosen_only_where_it_saves_bins():
+    saved = []
+    for seed in range(6):
+        rng = random.Random(seed)
+        histogram = Counter(int(rng.lognormvariate(6.5, 0.9)) % 1024 + 1 for _ in range(400))
+        strict, chosen = list(minimum_slack_patterns(histogram, 1024)), fewest_bins(histogram, 1024)
+        saved.append(sum(bins for _, bins in strict) - sum(bins for _, bins in chosen))
+        assert saved[-1] > 0 or chosen == strict
+        assert sum((Counter(list(items.elements()) * bins) for items, bins in chosen), Counter()) == histogram
+    assert any(saved)
+
+
 def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, tokenizer):
     rows = odd_rows() + [(20 + size, " a" * size, "a") for size in (1022, 1023, 1024, 2047)]
     expected = []
