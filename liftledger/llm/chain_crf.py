@@ -11,8 +11,10 @@ import numpy as np
 
 from liftledger.llm.batches import bounds_of
 
-MAX_STEPS = 200
-TOLERANCE = 1e-7
+STEPS_PER_RESTART = 4
+
+# The fit stops once a step gains less than this share of the objective.
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,19 @@ class ChainCrf:
             loss, gradient = unpacked(parameters).loss(features, labels, lengths)
             return loss + penalty * parameters @ parameters / 2, gradient + penalty * parameters
 
-        # The curvature at the start, where all labels are independent and equally likely.
-        curvature = np.diag(np.r_[np.zeros(features.shape[1]), np.full(4, len(labels) / 4)] + penalty)
-        curvature[:-4, :-4] += features.T @ features / 4
-        return unpacked(_minimize(objective, np.linalg.inv(curvature)))
+        def curvature(parameters: np.ndarray) -> np.ndarray:
+            """What the curvature would be if all labels were independent."""
+            good = unpacked(parameters).marginals(features, lengths)
+            variances = good * (1 - good)
+            guess = np.diag(np.r_[np.zeros(features.shape[1]), np.full(4, variances.sum())] + penalty)
+            guess[:-4, :-4] += features.T * variances @ features
+            return guess
+
+        # The curvature changes by orders of magnitude as lines become certain, so the search restarts often.
+        point, converged = np.zeros(features.shape[1] + 4), False
+        while not converged:
+            point, converged = _descend(objective, point, np.linalg.inv(curvature(point)))
+        return unpacked(point)
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability that each element is good, given all of its chain."""
@@ -90,20 +101,17 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], inverse: np.ndarray) -> np.ndarray:
-    """BFGS with backtracking on a strictly convex objective, from zero and a first guess of the inverse curvature."""
-    point = np.zeros(len(inverse))
+def _descend(objective: Callable, point: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Take a few BFGS steps on a strictly convex objective, given a guess of its inverse curvature at the point."""
     value, gradient = objective(point)
-    for _ in range(MAX_STEPS):
+    for _ in range(STEPS_PER_RESTART):
         move = -inverse @ gradient
-        if -gradient @ move <= TOLERANCE * (1 + abs(value)):
-            break
         while (trial := objective(point + move))[0] > value + 1e-4 * gradient @ move:
             move /= 2
+        if not value - trial[0] > TOLERANCE * (1 + value):
+            return point + move, True
         change = trial[1] - gradient
-        if move @ change <= 0:
-            break
         projection = np.eye(len(point)) - np.outer(move, change) / (move @ change)
         inverse = projection @ inverse @ projection.T + np.outer(move, move) / (move @ change)
         point, (value, gradient) = point + move, trial
-    return point
+    return point, False
