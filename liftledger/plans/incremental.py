@@ -14,7 +14,7 @@ from liftledger.session import concurrently
 from liftledger.sources.exports import export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from liftledger.sources.versioned import MIN_BUCKETS, PARQUET, Buckets, MergedTable
+from liftledger.sources.versioned import MIN_BUCKETS, Buckets, MergedTable
 from liftledger.sources.workspace import fresh_folder, materialize
 
 ORDER_IDS_PER_RUN = 2**24
@@ -33,9 +33,12 @@ class CurrentOrders:
 
     @classmethod
     def sized_for(cls, orders: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> "CurrentOrders":
-        """A table whose runs, if it is new, divide the ids of ``orders`` evenly among its buckets."""
-        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).fillna(0).first()
-        return cls(orders.sparkSession, folder, buckets, int(highest - lowest) // buckets + 1)
+        """A table whose runs, if it is new, divide the ids of ``orders`` evenly among its buckets.
+
+        The middle half of the ids sets the length of a run, so stray ids cannot stretch it.
+        """
+        lower, upper = orders.agg(F.percentile_approx("order_id", [0.25, 0.75])).first()[0] or (0, 0)
+        return cls(orders.sparkSession, folder, buckets, min(2 * int(upper - lower) // buckets + 1, ORDER_IDS_PER_RUN))
 
     def apply(self, load: DataFrame, name: str) -> None:
         """Insert a load's new orders and replace older copies. Rows without an id go to ``quarantine/<name>``."""
@@ -51,7 +54,7 @@ class CurrentOrders:
         spark = orders.sparkSession
         backlog = Location(spark, fresh_folder(spark, "monthly-loads"))
         by_month = orders.withColumn("month", F.trunc("loaded_dttm", "month"))
-        by_month.write.options(**PARQUET.write_options).parquet(backlog.path, partitionBy="month")
+        by_month.write.parquet(backlog.path, partitionBy="month")
         months = [name for name in backlog.names() if name.startswith("month=")]
         for month in months:
             self.apply(spark.read.schema(orders.schema).parquet((backlog / month).path), month.removeprefix("month="))

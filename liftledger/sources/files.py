@@ -22,6 +22,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._target)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._target).isFile()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():
@@ -49,3 +52,10 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._target):
             raise FileExistsError(f"{self.path} exists already")
+
+
+def total_size(spark: SparkSession, folders: list[str]) -> int:
+    """The bytes of the data files in any number of folders, which Spark lists in parallel."""
+    if not folders:
+        return 0
+    return spark.read.format("binaryFile").load(folders).groupBy().sum("length").first()[0] or 0

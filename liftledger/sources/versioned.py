@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftledger.errors import SchemaError
-from liftledger.sources.files import Location
+from liftledger.sources.files import Location, total_size
 from liftledger.sources.small import collect_small, local_table
 
 MIN_BUCKETS = 8
@@ -45,8 +45,7 @@ class FileFormat:
     read_options: Mapping[str, str | int] = field(default_factory=dict)
 
 
-# Small row groups let many tasks share a partition, or a stream's batch, that is only a file or two.
-PARQUET = FileFormat("parquet", {"parquet.block.size": 4 * 2**20})
+PARQUET = FileFormat("parquet")
 
 
 @dataclass(frozen=True)
@@ -215,12 +214,8 @@ class MergedTable(VersionedTable):
 
     def has_large_backlog(self, min_bytes: int = 0) -> bool:
         """Whether the deferred changes exceed both ``min_bytes`` and their allowed share of the table."""
-
-        def size(paths: list[str]) -> int:
-            return sum(Location(self.spark, path).size() for path in paths)
-
-        backlog = size(self._deferred_paths())
-        return backlog > min_bytes and backlog > MAX_DEFERRED_SHARE * size(self.paths())
+        backlog = sum(Location(self.spark, path).size() for path in self._deferred_paths())
+        return backlog > min_bytes and backlog > MAX_DEFERRED_SHARE * total_size(self.spark, self.paths())
 
     def settle(self) -> None:
         """Merge the deferred changes into their partitions, after which reading needs no shuffle."""

@@ -1,31 +1,40 @@
-"""Folders of Parquet files as streams."""
+"""Parquet files as streams. A file must not change once it has landed."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from liftledger.sources.files import Location
 from liftledger.sources.schemas import checked
-from liftledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 
+# The most that one batch reads, and so the most that a stop can cost.
+MAX_BATCH_BYTES = 64 * 2**30
 
-def file_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def file_feed(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The files that land in a folder, or a single file, as a stream. A batch has at least one whole file."""
+    # Spark streams a single file only if a pattern names it.
+    source = re.sub(r"(.)$", r"[\1]", path) if Location(spark, path).is_file() else path
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def backfill_feed(spark: SparkSession, path: str, schema: StructType, staging: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to give a live table its history.
+    """A stored table, however it is laid out or typed, as a stream of the declared schema in several batches.
 
-    A table of enough files with the declared types is streamed where it lies. Any other is first copied to
-    ``staging``, once, so that a restarted stream sees the same files again.
+    Each call first copies the files that have arrived since the last call to ``staging``, exactly once, with the
+    declared types and cut small enough for ``batches`` batches. A folder of small files that already have those types
+    needs no copy: follow it with ``file_feed``.
     """
-    stored = spark.read.parquet(path)
-    rows = checked(stored, schema, path).to(schema)
-    if len(stored.inputFiles()) < batches or stored.select(schema.names).dtypes != rows.dtypes:
-        sizes = {**PARQUET.write_options, "maxRecordsPerFile": math.ceil(rows.count() / batches)}
-        copy = VersionedTable(spark, staging, file_format=FileFormat("parquet", sizes))
-        if not copy.exists:
-            copy.replace(rows)
-        (path,), stored = copy.paths(), copy.read()
-    return file_feed(spark, path, schema, math.ceil(len(stored.inputFiles()) / batches))
+    stored, files = spark.read.parquet(path), Location(spark, f"{staging}/files")
+    arrivals = checked(file_feed(spark, path, stored.schema), schema, path).to(schema)
+    writer = arrivals.writeStream.trigger(availableNow=True).options(
+        checkpointLocation=f"{staging}/checkpoint", maxRecordsPerFile=math.ceil(stored.count() / batches)
+    )
+    copying = writer.start(files.path, "parquet")
+    try:
+        copying.awaitTermination()
+    finally:
+        copying.stop()
+    return file_feed(spark, files.path, schema, min(MAX_BATCH_BYTES, files.size() // batches + 1))

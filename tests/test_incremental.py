@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,14 @@ def test_loads_may_come_in_any_order_twice_or_stop_halfway(spark, tmp_path, monk
     assert read_export(spark, f"{tmp_path}/quarantine/january").count() == 1
 
 
+def test_stray_ids_leave_the_buckets_balanced(spark, tmp_path):
+    ids = (-(10**15), *range(2**32, 2**32 + 800), 10**15)
+    orders = orders_of(spark, *[(key, None, 1, "2026-01-01") for key in ids])
+    stored = CurrentOrders.sized_for(orders, str(tmp_path))
+    stored.apply(orders, "first")
+    assert [pq.read_table(path).num_rows for path in stored.table.paths()] == pytest.approx([100] * 8, abs=10)
+
+
 def test_a_load_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
     stored = CurrentOrders(spark, str(tmp_path), buckets=64)
     stored.apply(orders_of(spark, *[(i * ORDER_IDS_PER_RUN, None, 1, "2026-01-01") for i in range(6)]), "first")

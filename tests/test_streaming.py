@@ -1,11 +1,14 @@
 """Live tables across restarts and failures."""
 
+import shutil
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftledger.plans.inputs import load_stores
-from liftledger.queries import streams_sql
+from liftledger.queries import streams, streams_sql
 from liftledger.queries.defaults import PANEL_PERIOD
 from liftledger.queries.streams import stream_customer_history
 from liftledger.sources.schemas import SNAPSHOTS
@@ -62,7 +65,7 @@ def test_stops_before_and_after_storing_a_batch_lose_and_double_nothing(spark, o
 
         if stop_at:
             live.table.upsert_deferred = stopping_upsert
-        return live.catch_up(file_feed(spark, str(landing), TABLES[source], files_per_batch=1))
+        return live.catch_up(file_feed(spark, str(landing), TABLES[source], batch_bytes=1))
 
     pq.write_table(rows[rows.num_rows // 3 :], landing / "first.parquet")
     run()
@@ -99,7 +102,22 @@ def test_a_stored_table_is_backfilled_in_several_batches(spark, odd_warehouse, t
     feed = backfill_feed(spark, str(tmp_path / "stored"), SNAPSHOTS, staging=str(tmp_path / "copy"))
     query = live.follow(feed, every="0 seconds")
     query.processAllAvailable()
-    source = query.lastProgress.sources[0].description
     query.stop()
     assert live.table.version.notes["batch_id"] == 2
-    assert (str(tmp_path / "stored") in source) == (files == 6)
+
+
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_a_resumed_query_takes_in_every_new_file_of_other_column_types(spark, odd_dir, tmp_path, name):
+    source = "segment_snapshots" if name == "stream_latest_segments" else "store_orders"
+    shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{source}.parquet"))
+    rows, landing = pq.read_table(f"{odd_dir}/{source}.parquet"), tmp_path / "data" / f"{source}.parquet"
+    other_types = {"store_rk": pa.int32(), "paid_wo_bonuses_amt": pa.decimal128(12, 2)}
+    rows = rows.cast(pa.schema([field.with_type(other_types.get(field.name, field.type)) for field in rows.schema]))
+    landing.mkdir()
+
+    for arriving in ([0], [1], [2, 3]):
+        for number in arriving:
+            pq.write_table(rows[number::4], landing / f"{number}.parquet")
+        resumed = getattr(streams, name)(spark, str(tmp_path / "data"), str(tmp_path / "live"))
+        expected = duckdb_over(tmp_path / "data").sql(getattr(streams_sql, name.upper()))
+        assert_same_rows(resumed, expected.to_arrow_table())
