@@ -1,19 +1,21 @@
 """Liftledger estimates how much extra revenue marketing campaigns caused, from order data alone, on Spark."""
 
 from liftledger.campaigns import GeoCampaign, GlobalCampaign, ItemCampaign, Mechanic, TargetedCampaign, campaign_table
-from liftledger.errors import DataCheckError, SchemaError
+from liftledger.errors import DataCheckError, SchemaError, SizeLimitError
 from liftledger.functions.times import Period
+from liftledger.plans.assumption_report import report_assumptions
 from liftledger.plans.report import evaluate_campaigns, evaluate_open, evaluate_regional, input_checks
 from liftledger.plans.study import FULL, QUICK, UNTRIMMED, Learners, StudySettings, TargetedStudy
 from liftledger.plans.targeted import evaluate_campaign, study_campaign
 from liftledger.session import build_session
 from liftledger.sources.database import Database
-from liftledger.sources.warehouse import Warehouse
+from liftledger.sources.warehouse import ColumnNames, Warehouse
 
 __all__ = [
     "FULL",
     "QUICK",
     "UNTRIMMED",
+    "ColumnNames",
     "DataCheckError",
     "Database",
     "GeoCampaign",
@@ -23,6 +25,7 @@ __all__ = [
     "Mechanic",
     "Period",
     "SchemaError",
+    "SizeLimitError",
     "StudySettings",
     "TargetedCampaign",
     "TargetedStudy",
@@ -34,5 +37,6 @@ __all__ = [
     "evaluate_open",
     "evaluate_regional",
     "input_checks",
+    "report_assumptions",
     "study_campaign",
 ]

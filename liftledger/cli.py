@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from liftledger.plans.targeted import evaluate_campaign, study_campaign
 from liftledger.queries import customers, effects, orders, portfolio, propensity, regional, series, streams, uplift
 from liftledger.session import build_session
 from liftledger.sources.exports import CSV, PARQUET, export, read_export
-from liftledger.sources.warehouse import Warehouse
+from liftledger.sources.warehouse import ColumnNames, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse.in_folder(spark, args.data)
+    warehouse = _warehouse(spark, args)
     return _saved(evaluate_campaigns(warehouse, warehouse.campaigns, settings=_settings(UNTRIMMED, args)), args)
 
 
@@ -72,9 +72,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _saved(ready_made_queries()[args.name](spark, args.data), args)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    names = ColumnNames(*(getattr(args, f"{field.name}_column") for field in fields(ColumnNames)))
+    return Warehouse.in_folder(spark, args.data).with_names(names)
+
+
 def _targeted_job(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, TargetedCampaign, Period, str]:
     campaign = TargetedCampaign(args.code, args.start, args.end, args.pre_days, args.post_days)
-    return Warehouse.in_folder(spark, args.data), campaign, Period(args.load_from, args.load_to), args.output
+    return _warehouse(spark, args), campaign, Period(args.load_from, args.load_to), args.output
 
 
 def _settings(preset: StudySettings, args: argparse.Namespace) -> StudySettings:
@@ -99,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--learners", choices=("linear", "boosted"), default="linear")
     models.add_argument("--replicates", type=int, help="bootstrap resamples; 0 skips the interval")
     models.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for field in fields(ColumnNames):
+        option = f"--{field.name.replace('_', '-')}-column"
+        models.add_argument(option, default=field.default, metavar="NAME", help="default: %(default)s")
 
     targeted = argparse.ArgumentParser(add_help=False)
     targeted.add_argument("--code", required=True, help="the campaign's promo code")

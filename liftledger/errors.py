@@ -10,3 +10,7 @@ class DataCheckError(ValueError):
 
     Jobs that cover several campaigns turn this error, and only this one, into a ``FAILED`` row.
     """
+
+
+class SizeLimitError(RuntimeError):
+    """A table that has to fit in one process is too large. This says nothing about a campaign, so no job hides it."""

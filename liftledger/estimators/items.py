@@ -1,17 +1,32 @@
 """Product campaigns: promoted products against the growth of all other products."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftledger.campaigns import Mechanic, campaigns_of
+from liftledger.campaigns import Mechanic, campaigns_of, days_spanned
 from liftledger.functions.columns import money
+from liftledger.functions.times import ALL_TIME, Period
 from liftledger.operators.joins import join_date_ranges, join_skewed
+from liftledger.operators.orders import select_orders
+
+_BOUNDS = ("pre_start", "promo_start", "promo_end", "post_end")
+
 
+def item_period(campaigns: DataFrame) -> Period:
+    """The days that the product campaigns look at."""
+    return days_spanned(_promotions(campaigns), F.least(*_BOUNDS), F.greatest(*_BOUNDS))
 
-def product_revenue(receipt_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact ``revenue`` per ``date`` and ``sku``. A line takes its order's earliest date and counts once."""
-    dated = orders.select("order_id", F.col("created_dttm").cast("date").alias("date")).dropna()
-    order_dates = dated.groupBy("order_id").agg(F.min("date").alias("date"))
+
+def product_revenue(receipt_lines: DataFrame, orders: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """Exact ``revenue`` per ``date`` of a period and ``sku``. A line takes its order's earliest date and counts once.
+
+    Earlier orders are still read, since one that was first placed then may have been sent again inside the period.
+    """
+    placed = select_orders(orders, replace(period, start=None)).where(F.col("order_id").isNotNull())
+    first_copies = placed.groupBy("order_id").agg(F.min("created_dttm").alias("created_dttm")).where(period.holds())
+    order_dates = first_copies.select("order_id", F.col("created_dttm").cast("date").alias("date"))
     lines = join_skewed(receipt_lines.select("order_id", "sku", "price").dropna(), order_dates, ["order_id"])
     return lines.groupBy("date", "sku").agg(F.sum("price").alias("revenue"))
 
@@ -22,23 +37,15 @@ def item_effects(revenue: DataFrame, campaigns: DataFrame) -> DataFrame:
     A product is expected to grow from the pre period like the products outside the list. Without any pre-period
     revenue of those there is no expectation.
     """
-    promotions = campaigns_of(campaigns, Mechanic.ITEM).select(
-        "campaign_id",
-        "promo_sku_list",
-        "promo_start",
-        "promo_end",
-        F.date_sub("promo_start", F.col("pre_period_days")).alias("pre_start"),
-        F.date_add("promo_end", F.col("post_period_days")).alias("post_end"),
-    )
-    bounds = ("pre_start", "promo_start", "promo_end", "post_end")
-    day, (pre_start, promo_start, promo_end, post_end) = F.col("date"), map(F.col, bounds)
+    promotions = _promotions(campaigns)
+    day, (pre_start, promo_start, promo_end, post_end) = F.col("date"), map(F.col, _BOUNDS)
     periods = {
         "revenue_pre": (day >= pre_start) & (day < promo_start),
         "revenue_promo": day.between(promo_start, promo_end),
         "revenue_post": (day > promo_end) & (day <= post_end),
     }
     # All products outside a campaign's list are pooled under a null sku.
-    sales = join_date_ranges(revenue, promotions, F.least(*bounds), F.greatest(*bounds)).select(
+    sales = join_date_ranges(revenue, promotions, F.least(*_BOUNDS), F.greatest(*_BOUNDS)).select(
         "campaign_id",
         F.when(F.array_contains("promo_sku_list", F.col("sku")), F.col("sku")).alias("sku"),
         *[F.when(inside, F.col("revenue")).alias(name) for name, inside in periods.items()],
@@ -53,3 +60,14 @@ def item_effects(revenue: DataFrame, campaigns: DataFrame) -> DataFrame:
     growth = F.max(F.when(F.isnull("sku") & (before > 0), during / before)).over(Window.partitionBy("campaign_id"))
     expected = totals.withColumn("expected_promo", before * growth).where(F.col("sku").isNotNull())
     return expected.withColumn("extra_revenue", during - F.col("expected_promo"))
+
+
+def _promotions(campaigns: DataFrame) -> DataFrame:
+    return campaigns_of(campaigns, Mechanic.ITEM).select(
+        "campaign_id",
+        "promo_sku_list",
+        "promo_start",
+        "promo_end",
+        F.date_sub("promo_start", F.col("pre_period_days")).alias("pre_start"),
+        F.date_add("promo_end", F.col("post_period_days")).alias("post_end"),
+    )

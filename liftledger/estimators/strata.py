@@ -6,7 +6,7 @@ one value) and the same answer to whether they ever used a discount.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.functions.arms import in_arm, of_arm
@@ -38,19 +38,34 @@ def with_strata_propensity(customers: DataFrame, arms: Arms | None = None) -> Da
     """
     arms = arms or Arms.count(customers)
     counted = with_stratum_totals(customers, _treated=F.count_if(in_arm(1)), _control=F.count_if(in_arm(0)))
-    treated, control = F.col("_treated").cast("double"), F.col("_control").cast("double")
+    treated, control = F.col("_treated"), F.col("_control")
+    scores = _scores(treated, control, F.lit(arms.treated), F.lit(arms.control))
+    return counted.withColumns({"stratum_size": treated + control, **scores}).drop("_treated", "_control")
+
+
+def campaign_strata(customers: DataFrame, **totals: Column) -> DataFrame:
+    """One row per ``campaign_id`` and stratum, with its arms' sizes ``n0`` and ``n1`` and the named aggregates.
+
+    Its ``treated_rate`` and ``propensity_score`` are those of ``with_strata_propensity`` on that campaign alone.
+    """
+    sizes = {f"n{arm}": F.count_if(in_arm(arm)) for arm in (0, 1)}
+    strata = with_stratum(customers).groupBy("campaign_id", *STRATUM).agg(*named(sizes | totals))
+    arms = [F.sum(size).over(Window.partitionBy("campaign_id")) for size in ("n1", "n0")]
+    return strata.withColumns(_scores(F.col("n1"), F.col("n0"), *arms))
+
+
+def _scores(*counts: Column) -> dict[str, Column]:
+    """From the treated and the controls of a stratum, and then those of its whole campaign."""
+    treated, control, all_treated, all_control = (count.cast("double") for count in counts)
     # Strata with equal odds must get the very same score. Products of counts guarantee that while they are exact.
-    if 2 * arms.treated * arms.control <= 2**53:
-        score = treated * arms.control / (treated * arms.control + control * arms.treated)
-    else:
-        score = arms.control / (arms.control + control / treated * arms.treated)
-    return counted.withColumns(
-        {
-            "stratum_size": F.col("_treated") + F.col("_control"),
-            "treated_rate": treated / (treated + control),
-            "propensity_score": F.when(treated == 0, 0.0).when(control == 0, 1.0).otherwise(score),
-        }
-    ).drop("_treated", "_control")
+    is_exact, weighted = 2 * all_treated * all_control <= 2**53, treated * all_control
+    score = (
+        F.when(treated == 0, 0.0)
+        .when(control == 0, 1.0)
+        .when(is_exact, weighted / (weighted + control * all_treated))
+        .otherwise(all_control / (all_control + control / treated * all_treated))
+    )
+    return {"treated_rate": treated / (treated + control), "propensity_score": score}
 
 
 def stratified_effect(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:

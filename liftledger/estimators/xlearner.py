@@ -8,9 +8,10 @@
 Without a ``propensity_score`` column the weights are 1 and the blend is even.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.arms import clipped_score, in_arm, inverse_propensity
 from liftledger.learners.base import Learner, Model
-from liftledger.learners.linear import LinearModel, Ridge
+from liftledger.learners.linear import LinearModel, Ridge, Spaces
 from liftledger.learners.space import FeatureSpace
-from liftledger.learners.sums import cross_products, doubles, keyed_vectors, sum_vectors, symmetric
+from liftledger.learners.sparse import Key, Products, keyed_products, sum_products
+from liftledger.learners.sums import doubles, split_by
 from liftledger.learners.trees import TreeModel
 from liftledger.operators.analysis import Arms
 from liftledger.session import concurrently
 from liftledger.sources.files import Location
+from liftledger.sources.small import local_table
+from liftledger.sources.versioned import VersionedTable
+
+# A batch is weighted for this many resamples at a time.
+_RESAMPLES_AT_ONCE = 128
 
 
 def blend_share(customers: DataFrame) -> Column:
@@ -67,7 +74,10 @@ class UpliftModel:
     def fit(cls, customers: DataFrame, space: FeatureSpace, learner: Learner) -> "UpliftModel":
         """Run all stages. With ``Ridge`` they take a single pass over the customers."""
         if isinstance(learner, Ridge):
-            return RidgeXLearner(space, learner).fit(customers)
+            fitted = RidgeXLearner({0: space}, learner).fit(customers.withColumn("campaign_id", F.lit(0)))
+            if not fitted:
+                Arms.count(customers).require_both("to learn uplift from")
+            return fitted[0].effects
         return cls.from_outcomes(customers, OutcomeModels.fit(customers, space, learner), learner)
 
     @classmethod
@@ -85,71 +95,93 @@ class UpliftModel:
         return predicted.withColumn("uplift", share * F.col("tau_0_pred") + (1 - share) * F.col("tau_1_pred"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store both models, with their feature list, in a new folder."""
-        self.tau_0.save(spark, f"{folder}/tau_0")
-        self.tau_1.save(spark, f"{folder}/tau_1")
+        """Store both models, and then publish them with their feature list as the folder's current version."""
+        name = f"models-{uuid4().hex}"
+        self.tau_0.save(spark, f"{folder}/{name}/tau_0")
+        self.tau_1.save(spark, f"{folder}/{name}/tau_1")
+        features = local_table(spark, enumerate(self.tau_0.space.names), "position int, feature string")
+        VersionedTable(spark, folder).replace(features.coalesce(1), models=name)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "UpliftModel":
-        kind = TreeModel if Location(spark, f"{folder}/tau_0/trees.json").exists() else LinearModel
-        return cls(kind.load(spark, f"{folder}/tau_0"), kind.load(spark, f"{folder}/tau_1"))
+        """The pair of models that was last saved in a folder."""
+        published = VersionedTable(spark, folder)
+        if not published.exists:
+            raise FileNotFoundError(f"No models have been saved in {folder}")
+        current = f"{folder}/{published.version.notes['models']}"
+        kind = TreeModel if Location(spark, f"{current}/tau_0/trees.json").exists() else LinearModel
+        return cls(kind.load(spark, f"{current}/tau_0"), kind.load(spark, f"{current}/tau_1"))
+
+
+@dataclass(frozen=True)
+class RidgeStages:
+    """The models of both stages, the number of ``customers`` behind them, and the total uplift of the treated."""
+
+    outcomes: OutcomeModels
+    effects: UpliftModel
+    customers: float
+    extra_revenue: float
 
 
 @dataclass(frozen=True)
 class RidgeXLearner:
-    """All four ridge models from one set of sums.
+    """All four ridge models of each ``campaign_id`` that has a space, from one set of sums.
 
     An imputed effect is linear in ``y`` and the features. So each arm's plain and weighted cross-products of those
     columns settle both stages, and many resamples of the customers can be refitted from a single pass.
     """
 
-    space: FeatureSpace
+    spaces: Spaces
     learner: Ridge
 
-    @property
-    def sums_length(self) -> int:
-        """The length of a row of ``sums``: the blended features, and four triangles."""
-        columns = 2 + len(self.space.names)
-        return columns - 1 + 2 * columns * (columns + 1)
+    def fit(self, customers: DataFrame) -> dict[int, RidgeStages]:
+        """The models of each campaign that has both arms."""
+        totals = self.sums(customers, [0], lambda rows, _: np.ones((1, rows.num_rows))).toArrow()
+        solved = {key: self.solve(key, products) for (key, _), products in keyed_products(totals)}
+        return {campaign_id: stages for campaign_id, stages in solved.items() if stages}
+
+    def sums(
+        self,
+        customers: DataFrame,
+        numbers: Sequence[int],
+        copies: Callable[[pa.RecordBatch, Sequence[int]], np.ndarray],
+        *extra: Column,
+    ) -> DataFrame:
+        """The sums of each campaign and numbered resample. ``copies`` says how often each customer counts in those."""
+
+        def per_resample(batch: pa.RecordBatch) -> Iterator[tuple[Key, Products]]:
+            for campaign_id, rows in split_by(batch, "campaign_id"):
+                for first in range(0, len(numbers), _RESAMPLES_AT_ONCE):
+                    some = numbers[first : first + _RESAMPLES_AT_ONCE]
+                    arms = [of_arm(campaign_id, arm, members, some) for arm, members in split_by(rows, "treated")]
+                    both = sum(arms[1:], arms[0])
+                    yield from zip([(campaign_id, number) for number in some], both.deal(len(some)), strict=True)
+
+        def of_arm(campaign_id: int, arm: int, rows: pa.RecordBatch, some: Sequence[int]) -> Products:
+            """The controls' plain and weighted products and then the treated's, with zeros for the other arm."""
+            design = self.spaces[campaign_id].design(rows, [doubles(rows, "_share"), doubles(rows, "y"), 1.0])
+            counts = copies(rows, some)
+            own = design.cross_products(np.vstack([counts, counts * doubles(rows, "_weight")]))
+            padding = (len(own.values), 0) if arm else (0, len(own.values))
+            return Products(own.cells, np.pad(own.values, [padding, (0, 0)]))
 
-    def inputs(self, customers: DataFrame, *extra: Column) -> DataFrame:
-        """The columns that ``sums`` reads."""
         weight, share = _effect_weight(customers).alias("_weight"), blend_share(customers).alias("_share")
-        return customers.select(*self.space.columns, "y", "treated", weight, share, *extra)
-
-    def sums(self, batch: pa.RecordBatch, copies: np.ndarray) -> np.ndarray:
-        """A row of sums for each column of ``copies``, which says how often each customer of the batch counts."""
-        matrix = self.space.matrix(batch, [doubles(batch, "y"), 1.0])
-        arm, weight = doubles(batch, "treated"), doubles(batch, "_weight")[:, None]
-        parts = [(copies * (arm * doubles(batch, "_share"))[:, None]).T @ matrix[:, 1:]]
-        for rows in (arm == 0, arm == 1):
-            plain_and_weighted = np.hstack([copies[rows], copies[rows] * weight[rows]])
-            parts += np.vsplit(cross_products(matrix[rows], plain_and_weighted), 2)
-        return np.hstack(parts)
-
-    def solve(self, sums: np.ndarray) -> tuple[Arms, UpliftModel | None, float | None]:
-        """From one row of sums: the arms' sizes and, unless one is empty, the model and the treated's total uplift."""
-        blended, triangles = np.split(sums, [1 + len(self.space.names)])
-        plain_0, weighted_0, plain_1, weighted_1 = map(symmetric, np.split(triangles, 4))
-        arms = Arms(treated=round(plain_1[1, 1]), control=round(plain_0[1, 1]))
-        if not (arms.treated and arms.control):
-            return arms, None, None
-
-        def fitted(products: np.ndarray, with_label: np.ndarray) -> tuple[np.ndarray, LinearModel]:
-            coefficients, spread = self.learner.solve(self.space, products[1:, 1:], with_label)
-            return coefficients, LinearModel(self.space, [coefficients.tolist()], np.sqrt(spread.variance).tolist())
-
-        mu_0, _ = fitted(plain_0, plain_0[1:, 0])
-        mu_1, _ = fitted(plain_1, plain_1[1:, 0])
-        tau_0, model_0 = fitted(weighted_0, weighted_0[1:, 1:] @ mu_1 - weighted_0[1:, 0])
-        tau_1, model_1 = fitted(weighted_1, weighted_1[1:, 0] - weighted_1[1:, 1:] @ mu_0)
-        return arms, UpliftModel(model_0, model_1), float(blended @ tau_0 + (plain_1[1, 1:] - blended) @ tau_1)
-
-    def fit(self, customers: DataFrame) -> UpliftModel:
-        def everyone_once(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            return enumerate(self.sums(batch, np.ones((batch.num_rows, 1))))
-
-        totals = keyed_vectors(sum_vectors(self.inputs(customers), everyone_once).toArrow())
-        arms, model, _ = self.solve(totals[0]) if totals else (Arms(0, 0), None, None)
-        arms.require_both("to learn uplift from")
-        return model
+        columns = ["campaign_id", *next(iter(self.spaces.values())).columns, "y", "treated", weight, share, *extra]
+        wanted = F.col("campaign_id").isin(list(self.spaces)) & (in_arm(0) | in_arm(1))
+        return sum_products(customers.where(wanted).select(columns), per_resample)
+
+    def solve(self, campaign_id: int, products: Products) -> RidgeStages | None:
+        """The models from one row of ``sums``, unless an arm is empty."""
+        space = self.spaces[campaign_id]
+        matrices = products.matrices(3 + len(space.names))
+        plain_0, weighted_0, plain_1, weighted_1 = (matrix.without_first(2) for matrix in matrices)
+        y_0, weighted_y_0, y_1, weighted_y_1 = (matrix.column(1)[2:] for matrix in matrices)
+        controls, treated, blended = plain_0.column(0), plain_1.column(0), matrices[2].column(0)[2:]
+        if not (controls[0] and treated[0]):
+            return None
+
+        mu_0, mu_1 = self.learner.solve(space, plain_0, y_0), self.learner.solve(space, plain_1, y_1)
+        tau_0 = self.learner.solve(space, weighted_0, weighted_0 @ np.ravel(mu_1.coefficients) - weighted_y_0)
+        tau_1 = self.learner.solve(space, weighted_1, weighted_y_1 - weighted_1 @ np.ravel(mu_0.coefficients))
+        total = blended @ tau_0.coefficients[0] + (treated - blended) @ tau_1.coefficients[0]
+        return RidgeStages(OutcomeModels(mu_0, mu_1), UpliftModel(tau_0, tau_1), controls[0] + treated[0], total)

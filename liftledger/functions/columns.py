@@ -13,6 +13,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def per_campaign(values: Mapping[int, Any], data_type: str) -> Column:
+    """The value that is given for a row's ``campaign_id``; null if there is none."""
+    return F.try_element_at(constant(values, f"map<string,{data_type}>"), F.col("campaign_id").cast("string"))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Give each column the name it is filed under."""
     return [column.alias(name) for name, column in columns.items()]
@@ -29,7 +34,7 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def clip(value: Column, lower: float | None, upper: float | None) -> Column:
+def clip(value: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
     """Pull a value into ``[lower, upper]``. Null stays null, and a missing bound does not apply."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 

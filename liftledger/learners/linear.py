@@ -1,11 +1,14 @@
 """Ridge and logistic regression from sums of cross-products.
 
 Ridge needs one pass over the rows and logistic regression, by Newton's method, about six. All folds of a
-cross-fit share those passes. Only matrices of features by features leave the executors.
+cross-fit and all campaigns share those passes. Only the sparse cross-products of the features leave the executors.
 """
 
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import add
 from typing import Literal
 
 import numpy as np
@@ -14,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
-from liftledger.functions.columns import constant
+from liftledger.functions.columns import constant, per_campaign
 from liftledger.learners.space import FeatureSpace
-from liftledger.learners.sums import cross_products, doubles, keyed_vectors, split_by, sum_vectors, symmetric
+from liftledger.learners.sparse import Key, Products, Symmetric, keyed_products, sum_products
+from liftledger.learners.sums import doubles, split_by
 from liftledger.sources.files import Location
 
 MAX_NEWTON_PASSES = 100
@@ -24,6 +28,11 @@ MAX_NEWTON_PASSES = 100
 # The fit stops once a step promises less gain in log-likelihood than this. That last step is still taken.
 NEWTON_TOLERANCE = 1e-6
 
+NO_ROWS = "A model cannot be fitted on no rows"
+
+# Each campaign's features. All have the same columns.
+Spaces = Mapping[int, FeatureSpace]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -35,10 +44,19 @@ class LinearModel:
     logistic: bool = False
 
     def prediction(self) -> Column:
-        models = constant(self.coefficients, "array<array<double>>")
-        score = self.space.linear_score(models[F.col("fold")] if len(self.coefficients) > 1 else models[0])
+        return self.prediction_from(self.space, constant(self.coefficients, "array<array<double>>"))
+
+    def prediction_from(self, space: FeatureSpace, coefficients: Column) -> Column:
+        """What a model of this kind predicts with other coefficients, laid out for ``space``."""
+        score = space.linear_score(coefficients[F.col("fold")] if len(self.coefficients) > 1 else coefficients[0])
         return 1 / (1 + F.exp(-score)) if self.logistic else score
 
+    def coefficients_in(self, space: FeatureSpace) -> list[list[float]]:
+        """The coefficients laid out for a wider space, with 0 for the features that the model lacks."""
+        own = {feature: i for i, feature in enumerate(zip(self.space.origins, self.space.names, strict=True), 1)}
+        places = [0, *(own.get(feature, -1) for feature in zip(space.origins, space.names, strict=True))]
+        return np.pad(self.coefficients, [(0, 0), (0, 1)])[:, places].tolist()
+
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         return rows.withColumn(into, self.prediction())
 
@@ -55,8 +73,15 @@ class LinearModel:
         return cls(**{**stored, "space": FeatureSpace(**stored["space"])})
 
 
+def campaign_prediction(models: Mapping[int, LinearModel]) -> Column:
+    """Each row's prediction by the model of its ``campaign_id``; null without one. All models are of one kind."""
+    space = FeatureSpace.union(model.space for model in models.values())
+    coefficients = {campaign_id: model.coefficients_in(space) for campaign_id, model in models.items()}
+    return next(iter(models.values())).prediction_from(space, per_campaign(coefficients, "array<array<double>>"))
+
+
 @dataclass(frozen=True)
-class _Penalised:
+class _Penalised(ABC):
     """``penalty`` weighs the squared slopes against the summed loss. The intercept is free.
 
     ``standardise`` says which features are measured in standard deviations for that purpose. Leaving indicators
@@ -70,6 +95,34 @@ class _Penalised:
         if self.penalty <= 0:
             raise ValueError("The penalty must be positive, or the fit may have no unique solution")
 
+    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> LinearModel:
+        return self._fit_one(rows, space, label, weight, 1)
+
+    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> LinearModel:
+        return self._fit_one(rows, space, label, None, folds)
+
+    def fit_each(
+        self, rows: DataFrame, spaces: Spaces, label: Column, weight: Column | None = None, folds: int = 1
+    ) -> dict[int, LinearModel]:
+        """Fit, or cross-fit, a model for each ``campaign_id`` that has a space and rows to fit it on."""
+        # Model k leaves out fold k, so a single model's rows are put in no such fold.
+        fold, weight = F.col("fold") if folds > 1 else F.lit(-1), F.lit(1.0) if weight is None else weight
+        columns = ["campaign_id", *next(iter(spaces.values())).columns]
+        labelled = rows.select(*columns, label.alias("_label"), weight.alias("_weight"), fold.alias("_fold"))
+        training = labelled.where(F.col("campaign_id").isin(list(spaces))).dropna(subset=["_label", "_weight"])
+        return self._fit(training, spaces, folds)
+
+    def _fit_one(
+        self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None, folds: int
+    ) -> LinearModel:
+        fitted = self.fit_each(rows.withColumn("campaign_id", F.lit(0)), {0: space}, label, weight, folds)
+        if not fitted:
+            raise DataCheckError(NO_ROWS)
+        return fitted[0]
+
+    @abstractmethod
+    def _fit(self, training: DataFrame, spaces: Spaces, folds: int) -> dict[int, LinearModel]: ...
+
     def penalties(self, space: FeatureSpace, spread: "Spread") -> np.ndarray:
         """The penalty on the intercept and on each slope, in the features' own units."""
         scaled = {"none": 0, "numeric": len(space.numeric), "all": len(spread.variance)}[self.standardise]
@@ -87,89 +140,77 @@ class Spread:
     variance: np.ndarray
 
     @classmethod
-    def of(cls, sums: np.ndarray, squares: np.ndarray) -> "Spread":
-        """From the sums and the sums of squares of the intercept column and the features."""
+    def of(cls, products: Symmetric) -> "Spread":
+        """From the cross-products of the intercept column and the features."""
+        sums, squares = products.column(0), products.diagonal()
         if sums[0] <= 0:
-            raise DataCheckError("A model cannot be fitted on no rows")
+            raise DataCheckError(NO_ROWS)
         mean, mean_square = sums[1:] / sums[0], squares[1:] / sums[0]
         variance = mean_square - mean**2
         return cls(mean, np.where(variance > 1e-12 * mean_square, variance, 0.0))
 
 
-def _solve(matrix: np.ndarray, penalties: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve penalised normal equations. Scaling them first keeps revenue and 0/1 features equally precise."""
-    penalised = matrix + np.diag(penalties)
-    scale = np.sqrt(np.diag(penalised))
-    return np.linalg.solve(penalised / np.outer(scale, scale), target / scale) / scale
-
-
-def _training_rows(rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None, folds: int) -> DataFrame:
-    """The columns to fit on. Model ``k`` leaves out fold ``k``; a single model's rows are put in no such fold."""
-    fold = F.col("fold") if folds > 1 else F.lit(-1)
-    weight = F.lit(1.0) if weight is None else weight
-    labelled = rows.select(*space.columns, label.alias("_label"), weight.alias("_weight"), fold.alias("_fold"))
-    return labelled.dropna(subset=["_label", "_weight"])
-
-
 @dataclass(frozen=True)
 class Ridge(_Penalised):
     """Minimises the weighted sum of squared errors plus ``penalty`` times the sum of squared slopes."""
 
-    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> LinearModel:
-        return self._fit(_training_rows(rows, space, label, weight, 1), space, 1)
-
-    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> LinearModel:
-        return self._fit(_training_rows(rows, space, label, None, folds), space, folds)
-
-    def solve(self, space: FeatureSpace, products: np.ndarray, with_label: np.ndarray) -> tuple[np.ndarray, Spread]:
-        """The coefficients, given the intercept's and features' cross-products with each other and with the label."""
-        spread = Spread.of(products[0], np.diag(products))
-        return _solve(products, self.penalties(space, spread), with_label), spread
-
-    def _fit(self, training: DataFrame, space: FeatureSpace, models: int) -> LinearModel:
-        def per_fold(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for fold, rows in split_by(batch, "_fold"):
-                matrix = space.matrix(rows, [doubles(rows, "_label"), 1.0])
-                yield fold, cross_products(matrix, doubles(rows, "_weight")[:, None])[0]
-
-        totals = keyed_vectors(sum_vectors(training, per_fold).toArrow())
-        coefficients = []
-        for held_out in range(models):
-            others = [totals[fold] for fold in sorted(totals) if fold != held_out]
-            if not others:
-                raise DataCheckError("A model cannot be fitted on no rows")
-            products = symmetric(sum(others))
-            solution, spread = self.solve(space, products[1:, 1:], products[1:, 0])
-            coefficients.append(solution.tolist())
-        return LinearModel(space, coefficients, np.sqrt(spread.variance).tolist())
+    def solve(self, space: FeatureSpace, products: Symmetric, with_label: np.ndarray) -> LinearModel:
+        """The model, given the intercept's and features' cross-products with each other and with the label."""
+        spread = Spread.of(products)
+        solution = products.solve(self.penalties(space, spread), with_label)
+        return LinearModel(space, [solution.tolist()], np.sqrt(spread.variance).tolist())
+
+    def _fit(self, training: DataFrame, spaces: Spaces, folds: int) -> dict[int, LinearModel]:
+        def per_fold(batch: pa.RecordBatch) -> Iterator[tuple[Key, Products]]:
+            for campaign_id, of_campaign in split_by(batch, "campaign_id"):
+                for fold, rows in split_by(of_campaign, "_fold"):
+                    design = spaces[campaign_id].design(rows, [doubles(rows, "_label"), 1.0])
+                    yield (campaign_id, fold), design.cross_products(doubles(rows, "_weight")[None])
+
+        def solved(space: FeatureSpace, parts: list[Products]) -> LinearModel:
+            (products,) = reduce(add, parts).matrices(2 + len(space.names))
+            return self.solve(space, products.without_first(1), products.column(0)[1:])
+
+        totals, fitted = dict(keyed_products(sum_products(training, per_fold).toArrow())), {}
+        for campaign_id, space in spaces.items():
+            by_fold = {fold: totals[key, fold] for key, fold in sorted(totals) if key == campaign_id}
+            others = [[part for fold, part in by_fold.items() if fold != held_out] for held_out in range(folds)]
+            if all(others):
+                models = [solved(space, parts) for parts in others]
+                fitted[campaign_id] = LinearModel(space, [one.coefficients[0] for one in models], models[-1].deviations)
+        return fitted
 
 
 @dataclass(frozen=True)
 class Logistic(_Penalised):
     """Minimises the weighted sum of log losses plus half of ``penalty`` times the sum of squared slopes."""
 
-    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> LinearModel:
-        return self._fit(_training_rows(rows, space, label, weight, 1), space, 1)
-
-    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> LinearModel:
-        return self._fit(_training_rows(rows, space, label, None, folds), space, folds)
-
-    def _fit(self, training: DataFrame, space: FeatureSpace, models: int) -> LinearModel:
-        searches = [_NewtonSearch(np.zeros(1 + len(space.names))) for _ in range(models)]
+    def _fit(self, training: DataFrame, spaces: Spaces, folds: int) -> dict[int, LinearModel]:
+        searches = {
+            campaign_id: [_NewtonSearch(np.zeros(1 + len(space.names))) for _ in range(folds)]
+            for campaign_id, space in spaces.items()
+        }
+        deviations = {}
         for _ in range(MAX_NEWTON_PASSES):
-            trials = {held_out: search.point for held_out, search in enumerate(searches) if not search.converged}
-            totals = _logistic_sums(training, space, trials)
-            if not totals:
-                raise DataCheckError("A model cannot be fitted on no rows")
-            for held_out, point in trials.items():
-                cuts = 1 + point.size * np.arange(4)
-                (loss,), gradient, sums, squares, curvature = np.split(totals[held_out], cuts)
-                spread = Spread.of(sums, squares)
-                searches[held_out].advance(loss, gradient, symmetric(curvature), self.penalties(space, spread))
-            if all(search.converged for search in searches):
-                coefficients = [search.point.tolist() for search in searches]
-                return LinearModel(space, coefficients, np.sqrt(spread.variance).tolist(), logistic=True)
-        raise DataCheckError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
+            trials = {
+                campaign_id: {fold: search.point for fold, search in enumerate(by_fold) if not search.converged}
+                for campaign_id, by_fold in searches.items()
+            }
+            if not any(trials.values()):
+                return {
+                    key: LinearModel(spaces[key], [one.point.tolist() for one in by_fold], deviations[key], True)
+                    for key, by_fold in searches.items()
+                }
+            totals = _logistic_sums(training, spaces, trials)
+            searches = {key: searches[key] for key in trials if all((key, fold) in totals for fold in trials[key])}
+            for campaign_id, by_fold in searches.items():
+                for fold, point in trials[campaign_id].items():
+                    losses, gradients, plain, curvature = totals[campaign_id, fold].matrices(point.size)
+                    spread = Spread.of(plain)
+                    penalties = self.penalties(spaces[campaign_id], spread)
+                    by_fold[fold].advance(losses.column(0)[0], gradients.column(0), curvature, penalties)
+                    deviations[campaign_id] = np.sqrt(spread.variance).tolist()
+        raise ArithmeticError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
 
 
 @dataclass
@@ -181,36 +222,38 @@ class _NewtonSearch:
     best_loss: float = np.inf
     converged: bool = False
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray, penalties: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, curvature: Symmetric, penalties: np.ndarray) -> None:
         loss += penalties @ self.point**2 / 2
         if loss > self.best_loss * (1 + 1e-10):
             self.step = self.step / 2
             self.point = self.point - self.step
             return
         descent = -(gradient + penalties * self.point)
-        self.best_loss, self.step = loss, _solve(curvature, penalties, descent)
+        self.best_loss, self.step = loss, curvature.solve(penalties, descent)
         self.point = self.point + self.step
         self.converged = descent @ self.step < NEWTON_TOLERANCE
 
 
-def _logistic_sums(training: DataFrame, space: FeatureSpace, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass: per model the loss, its gradient, the features' sums and sums of squares, and the loss's curvature."""
-
-    def per_model(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        matrix = space.matrix(batch, [1.0])
-        label = doubles(batch, "_label")[:, None]
-        used = (doubles(batch, "_fold")[:, None] != list(trials)).astype(float)
-        weight = used * doubles(batch, "_weight")[:, None]
-        score = matrix @ np.transpose(list(trials.values()))
-        normaliser = np.logaddexp(0, score)
-        probability = np.exp(score - normaliser)
-        parts = [
-            (weight * (normaliser - label * score)).sum(axis=0)[:, None],
-            (weight * (probability - label)).T @ matrix,
-            used.T @ matrix,
-            used.T @ matrix**2,
-            cross_products(matrix, weight * np.exp(score - 2 * normaliser)),
-        ]
-        return zip(trials, np.hstack(parts), strict=True)
-
-    return keyed_vectors(sum_vectors(training, per_model).toArrow())
+def _logistic_sums(
+    training: DataFrame, spaces: Spaces, trials: Mapping[int, Mapping[int, np.ndarray]]
+) -> dict[Key, Products]:
+    """One pass for the trial point of each campaign and held-out fold that has rows.
+
+    It weighs the cross-products by each row's loss, by the loss's slope, by 1 and by the loss's curvature.
+    """
+
+    def per_model(batch: pa.RecordBatch) -> Iterator[tuple[Key, Products]]:
+        for campaign_id, rows in split_by(batch, "campaign_id"):
+            if not (points := trials.get(campaign_id)):
+                continue
+            design, label = spaces[campaign_id].design(rows, [1.0]), doubles(rows, "_label")
+            used = np.not_equal.outer(list(points), doubles(rows, "_fold"))
+            weight, score = used * doubles(rows, "_weight"), design.scores(np.array(list(points.values())))
+            normaliser = np.logaddexp(0, score)
+            loss, slope = weight * (normaliser - label * score), weight * (np.exp(score - normaliser) - label)
+            products = design.cross_products(np.vstack([loss, slope, used, weight * np.exp(score - 2 * normaliser)]))
+            for fold, own, has_rows in zip(points, products.deal(len(points)), used.any(axis=1), strict=True):
+                if has_rows:
+                    yield (campaign_id, fold), own
+
+    return dict(keyed_products(sum_products(training, per_model).toArrow()))

@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Row, SparkSession
 
 from liftledger.learners.trees import TreeModel
-from liftledger.sources.small import collect_small
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class TreeExplainer:
 
     @classmethod
     def of(cls, spark: SparkSession, model: TreeModel) -> "TreeExplainer":
-        nodes = {(node.tree, node.node): node for node in collect_small(model.nodes(spark), "tree nodes")}
+        nodes = {(node.tree, node.node): node for node in model.nodes(spark).collect()}
         baseline, leaves = 0.0, []
         for tree, weight in enumerate(model.ensemble.treeWeights):
             for value, conditions in _paths(nodes, nodes[tree, 0], {}):

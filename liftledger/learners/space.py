@@ -1,7 +1,8 @@
 """The features that a model sees: numeric columns, followed by 0/1 indicators of category values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant, flag
-from liftledger.sources.small import collect_small, local_table
+from liftledger.learners.sparse import Design
+from liftledger.sources.small import local_table
 
-MAX_CATEGORY_VALUES = 4_096
+# Spark searches a literal map from its start, so a category's values are hashed into maps of about this size.
+_VALUES_PER_MAP = 8
 
 
 @dataclass(frozen=True)
@@ -33,17 +36,34 @@ class FeatureSpace:
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = True
     ) -> "FeatureSpace":
         """Give every category value found in ``rows`` an indicator, except by default each column's first value."""
-        levels = {column: [] for column in categorical}
-        if categorical:
-            as_text = rows.select([F.col(name).cast("string") for name in categorical])
-            found = as_text.unpivot([], None, "name", "value").dropna().distinct()
-            for column, value in sorted(collect_small(found, "category values", MAX_CATEGORY_VALUES)):
-                levels[column].append(value)
-        space = cls(list(numeric), {column: values[drop_first:] for column, values in levels.items()})
+        found = cls.learn_each(rows.withColumn("campaign_id", F.lit(0)), numeric, categorical, drop_first)
+        space = found.get(0, cls(list(numeric), {column: [] for column in categorical}))
         if not space.names:
             raise DataCheckError("There are no features to learn from")
         return space
 
+    @classmethod
+    def learn_each(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = True
+    ) -> dict[int, "FeatureSpace"]:
+        """``learn`` in one pass for each ``campaign_id`` that has rows. Each value is fetched once, as its feature."""
+        as_text = F.array(*[F.col(name).cast("string") for name in categorical])
+        found = rows.select("campaign_id", F.posexplode_outer(as_text)).distinct().collect()
+        levels = {campaign_id: {column: [] for column in categorical} for campaign_id in {row[0] for row in found}}
+        for campaign_id, place, value in sorted(row for row in found if row[2] is not None):
+            levels[campaign_id][categorical[place]].append(value)
+        return {
+            campaign_id: cls(list(numeric), {column: values[drop_first:] for column, values in by_column.items()})
+            for campaign_id, by_column in levels.items()
+        }
+
+    @classmethod
+    def union(cls, spaces: Iterable["FeatureSpace"]) -> "FeatureSpace":
+        """The space with every indicator of some spaces over the same columns."""
+        first, *others = spaces
+        merged = {name: set(own).union(*[one.levels[name] for one in others]) for name, own in first.levels.items()}
+        return cls(first.numeric, {name: sorted(values) for name, values in merged.items()})
+
     @property
     def columns(self) -> list[str]:
         """The table columns that the features come from."""
@@ -63,8 +83,10 @@ class FeatureSpace:
         """For each category column, the position among the features of the indicator that is 1; null if none is."""
         found, start = [], len(self.numeric)
         for column, values in self.levels.items():
-            by_value = constant({value: start + i for i, value in enumerate(values)}, "map<string,int>")
-            found.append(F.try_element_at(by_value, F.col(column).cast("string")))
+            text, maps = F.col(column).cast("string"), [{} for _ in range(len(values) // _VALUES_PER_MAP + 1)]
+            for position, value in enumerate(values, start):
+                maps[crc32(value.encode()) % len(maps)][value] = position
+            found.append(F.try_element_at(constant(maps, "array<map<string,int>>")[F.crc32(text) % len(maps)], text))
             start += len(values)
         return found
 
@@ -80,26 +102,28 @@ class FeatureSpace:
 
     def vector(self) -> Column:
         """The features as an MLlib vector."""
-
-        def indicators(column: str) -> Column:
-            values = constant(self.levels[column], "array<string>")
-            return F.transform(values, lambda value: value.eqNullSafe(F.col(column).cast("string")).cast("double"))
-
-        return array_to_vector(F.concat(F.array(*self.numbers()), *map(indicators, self.levels)))
-
-    def matrix(self, batch: pa.RecordBatch, leading: Sequence[np.ndarray | float] = ()) -> np.ndarray:
-        """The features of a batch of rows as a dense matrix, after the ``leading`` columns."""
-        dense = [*leading, *(batch[name].cast(pa.float64()).fill_null(0).to_numpy() for name in self.numeric)]
-        matrix = np.zeros((batch.num_rows, len(leading) + len(self.origins)))
-        for i, values in enumerate(dense):
-            matrix[:, i] = values
-        start = len(dense)
+        parts, start, zero = [F.array(*self.numbers())], len(self.numeric), F.lit(0.0)
+        for position, values in zip(self.positions(), self.levels.values(), strict=True):
+            one_hot = F.array_insert(F.array_repeat(zero, len(values) - 1), position - start + 1, F.lit(1.0))
+            parts.append(F.when(position.isNotNull(), one_hot).otherwise(F.array_repeat(zero, len(values))))
+            start += len(values)
+        return array_to_vector(F.concat(*parts))
+
+    def design(self, batch: pa.RecordBatch, leading: Sequence[np.ndarray | float] = ()) -> Design:
+        """The features of a batch of rows, after the ``leading`` columns, without the zeros of their indicators."""
+        columns = [*leading, *(batch[name].cast(pa.float64(), False).fill_null(0).to_numpy() for name in self.numeric)]
+        dense, positions, start = np.empty((batch.num_rows, len(columns))), [], len(columns)
+        for i, values in enumerate(columns):
+            dense[:, i] = values
         for column, values in self.levels.items():
-            found = pc.index_in(batch[column].cast(pa.string()), pa.array(values, pa.string())).fill_null(-1).to_numpy()
-            known = np.flatnonzero(found >= 0)
-            matrix[known, start + found[known]] = 1
+            found = pc.index_in(batch[column].cast(pa.string()), pa.array(values, pa.string())).cast(pa.int64())
+            positions.append(pc.add(found, start).fill_null(-1).to_numpy())
             start += len(values)
-        return matrix
+        return Design(start, dense, positions)
+
+    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The features of a batch of rows as a dense matrix."""
+        return self.design(batch).to_matrix()
 
     def long_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and ``feature``, with its ``value``. Indicators appear only where they are 1."""

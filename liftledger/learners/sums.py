@@ -1,10 +1,9 @@
-"""Sums of vectors and cross-products over a table: all that least squares needs to know about its rows.
+"""Sums of vectors over a table: all that least squares needs to know about its rows.
 
 Each task reduces its Arrow batches to a few vectors whose length depends on the model alone, and Spark adds
 those up. Folds, resamples and campaigns are keys of the same pass rather than passes of their own.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftledger.errors import SizeLimitError
 from liftledger.session import shuffle_partitions
 from liftledger.sources.workspace import ship_package
 
@@ -24,11 +24,16 @@ MERGE_LANES = 256
 # The most numbers that a task is asked to sum at a time: 128 MB.
 MAX_SUMS_PER_PASS = 2**24
 
+# The longest single vector that may be summed and fetched: 1 GB, or all pairs of 11,585 dates or cities.
+MAX_SUMS_PER_KEY = 2**27
+
 
 def in_passes(lengths: Mapping[int, int]) -> list[list[int]]:
-    """Divide keys, given the length of each one's vector, among passes that fit in a task. There is at least one."""
+    """Divide campaigns, given the length of each one's vector, among one or more passes that fit in a task."""
     passes, used = [[]], 0
     for key, length in lengths.items():
+        if length > MAX_SUMS_PER_KEY:
+            raise SizeLimitError(f"The model of campaign {key} needs {length:,} sums; at most {MAX_SUMS_PER_KEY:,} fit")
         if passes[-1] and used + length > MAX_SUMS_PER_PASS:
             passes, used = [*passes, []], 0
         passes[-1].append(key)
@@ -69,29 +74,3 @@ def split_by(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, pa.RecordB
 def doubles(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A numeric column of a batch."""
     return batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False)
-
-
-def cross_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each column ``w`` of ``weights``, the lower triangle of ``matrix.T @ diag(w) @ matrix``, as one row.
-
-    A column is multiplied only over the rows where it is not 0, so indicators cost little when they come last.
-    """
-    triangle = []
-    for last, is_present in enumerate(np.ascontiguousarray((matrix != 0).T)):
-        rows = np.flatnonzero(is_present)
-        if 2 * rows.size > len(matrix):
-            rows = slice(None)
-        columns = matrix[rows, : last + 1]
-        if weights.shape[1] <= last:
-            triangle.append((weights[rows] * columns[:, -1:]).T @ columns)
-        else:
-            triangle.append(weights[rows].T @ (columns * columns[:, -1:]))
-    return np.hstack(triangle)
-
-
-def symmetric(triangle: np.ndarray) -> np.ndarray:
-    """The full matrix of one row of ``cross_products``."""
-    size = math.isqrt(2 * triangle.size)
-    matrix = np.zeros((size, size))
-    matrix[np.tri(size, dtype=bool)] = triangle
-    return matrix + np.tril(matrix, -1).T

@@ -4,6 +4,7 @@
 known before the campaign starts, so a model that uses them cannot see its own outcome.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,18 +15,29 @@ from pyspark.sql import functions as F
 from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of
 from liftledger.errors import DataCheckError
 from liftledger.functions.arms import in_arm
-from liftledger.functions.columns import flag, money, named
+from liftledger.functions.columns import flag, money, named, nan_to_null
 from liftledger.functions.times import Period, calendar_day, midnight
+from liftledger.operators.features import DERIVED, NEVER_FEATURES
 from liftledger.operators.history import TALLIES, history_features, order_tallies, redeems, sum_with_home_city, summed
 from liftledger.operators.joins import join_date_ranges
 from liftledger.operators.orders import select_orders, with_known_customers, with_restored_types
-from liftledger.operators.profiles import TRAITS, UNKNOWN
+from liftledger.operators.profiles import SNAPSHOT_COLUMNS, TRAITS, UNKNOWN
+from liftledger.sources.small import collect_small
 
 HISTORY_COLUMNS = ("home_city", "orders_cnt", "revenue_sum", "avg_check", "discount_share")
 
+_FLOATS = ("float", "double")
 _OPTIONAL_ORDER_COLUMNS = {"city": "string", "discount_amt": "double"}
 _PROFILE_COLUMNS = {"customer_id": "string", **dict.fromkeys(TRAITS, "string"), "report_date": "date"}
 
+ANALYSIS_COLUMNS = ("customer_rk", "revenue_pre", "y", "treated", *_PROFILE_COLUMNS, *HISTORY_COLUMNS)
+
+# The names that the analysis table, and the steps that work on it, give to columns of their own.
+_TAKEN_NAMES = frozenset(
+    {*ANALYSIS_COLUMNS, *NEVER_FEATURES, *DERIVED, "promo_start", "replaced_on", "profile_rk", "order_band"}
+    | {"uses_discounts", "weight", "clipped_score", "probability", "rawprediction", "n0", "n1"}
+)
+
 
 @dataclass(frozen=True)
 class Arms:
@@ -38,6 +50,12 @@ class Arms:
     def count(cls, customers: DataFrame) -> "Arms":
         return cls(*customers.agg(F.count_if(in_arm(1)), F.count_if(in_arm(0))).first())
 
+    @classmethod
+    def count_each(cls, customers: DataFrame) -> dict[int, "Arms"]:
+        """The arms of each ``campaign_id`` that has customers."""
+        counted = customers.groupBy("campaign_id").agg(F.count_if(in_arm(1)), F.count_if(in_arm(0)))
+        return {campaign_id: cls(*sizes) for campaign_id, *sizes in collect_small(counted, "campaigns")}
+
     @property
     def total(self) -> int:
         return self.treated + self.control
@@ -74,11 +92,31 @@ def analysis_table(orders: DataFrame, campaign: TargetedCampaign, profiles: Data
 
 
 def with_profiles(customers: DataFrame, profiles: DataFrame | None) -> DataFrame:
-    """Complete ``active_customers`` to the analysis table. Traits that ``profiles`` does not give are ``Unknown``."""
+    """Complete ``active_customers`` to the analysis table.
+
+    Traits that ``profiles`` does not give are ``Unknown``. Its further columns come last, and stay null if unknown.
+    """
     if profiles is not None:
         customers = customers.join(profiles, "customer_rk", "left")
     complete = fill_defaults(_with_absent_as_null(customers, _PROFILE_COLUMNS))
-    return complete.select("customer_rk", "revenue_pre", "y", "treated", *_PROFILE_COLUMNS, *HISTORY_COLUMNS)
+    return complete.select(*ANALYSIS_COLUMNS, *complete.drop(*ANALYSIS_COLUMNS).columns)
+
+
+def with_usable_covariates(snapshots: DataFrame) -> DataFrame:
+    """Make any further columns of the snapshots fit to be carried into the analysis table.
+
+    A name loses its dots and backticks, and gains ``snapshot_`` if it is taken. NaN becomes null, and a map, by which
+    rows cannot be ordered, becomes JSON.
+    """
+    taken, further = set(_TAKEN_NAMES), {}
+    for field in snapshots.drop(*SNAPSHOT_COLUMNS).schema:
+        name, value = re.sub("[.`]", "_", field.name), F.col(f"`{field.name.replace('`', '``')}`")
+        while name.lower() in taken or name.startswith("_"):
+            name = f"snapshot_{name}"
+        taken.add(name.lower())
+        kind = field.dataType.simpleString()
+        further[name] = F.to_json(value) if "map<" in kind else nan_to_null(value) if kind in _FLOATS else value
+    return snapshots.select(*SNAPSHOT_COLUMNS, *named(further))
 
 
 def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -125,10 +163,11 @@ def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame
         in_post=(day >= F.col("promo_end")) & (day < F.col("post_end")),
         redeemed=(F.col("promo_code") == F.col("campaign_code")) & during_campaign(F.col("first_placed")),
     )
+    columns = ["campaign_id", "customer_rk", "revenue_pre", "y", "treated", *TRAITS, *HISTORY_COLUMNS]
     if history is not None:
         customers = _with_traits_at_start(customers, history)
-    complete = fill_defaults(_with_absent_as_null(customers, _PROFILE_COLUMNS))
-    return complete.select("campaign_id", "customer_rk", "revenue_pre", "y", "treated", *TRAITS, *HISTORY_COLUMNS)
+        columns += history.drop("customer_rk", "replaced_on", *SNAPSHOT_COLUMNS).columns
+    return fill_defaults(_with_absent_as_null(customers, _PROFILE_COLUMNS)).select(columns)
 
 
 def during_campaign(moment: Column) -> Column:

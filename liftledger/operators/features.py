@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from liftledger.functions.columns import clip, flag, nan_to_null
-from liftledger.operators.quantiles import exact_quantiles
+from liftledger.functions.columns import clip, flag, nan_to_null, per_campaign
+from liftledger.operators.quantiles import campaign_quantiles, exact_quantiles
 
 CATEGORIES = ("home_city", "customer_segment", "age", "gender")
 WINSORISED = ("revenue_pre", "revenue_sum")
+DERIVED = ("log_revenue_pre", "is_new_customer", "revenue_per_order")
 
 # Ids, the treatment, revenue after the campaign starts, and whatever the models themselves produce.
 NEVER_FEATURES = frozenset(
     {"campaign_id", "customer_rk", "customer_id", "promo_code", "treated", "y", "revenue_post"}
     | {"propensity_score", "stratum_size", "treated_rate", "kept", "fold", "tau_0_pred", "tau_1_pred", "uplift"}
+    | {"mu_0", "mu_1", "imputed_effect", "y_hat", "t_hat", "y_res", "t_res"}
 )
 
 
@@ -39,6 +41,17 @@ def winsorise(rows: DataFrame, columns: Sequence[str], lower: float = 0.01, uppe
     )
 
 
+def winsorise_each(
+    rows: DataFrame, ids: Sequence[int], columns: Sequence[str], lower: float = 0.01, upper: float = 0.99
+) -> DataFrame:
+    """``winsorise`` the rows of each of these values of ``campaign_id`` by their own quantiles."""
+    present = [name for name in columns if name in rows.columns]
+    bounds = per_campaign(campaign_quantiles(rows, ids, present, (lower, upper)), "map<string,array<double>>")
+    return rows.withColumns(
+        {name: clip(nan_to_null(F.col(name).cast("double")), bounds[name][0], bounds[name][1]) for name in present}
+    )
+
+
 def with_model_features(customers: DataFrame) -> DataFrame:
     """Add the derived features, from unclipped values, and then winsorise the revenue features."""
     return winsorise(with_derived_features(customers), WINSORISED)

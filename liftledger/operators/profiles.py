@@ -9,6 +9,7 @@ from liftledger.operators.joins import join_skewed
 from liftledger.operators.ranking import first_per_key
 
 TRAITS = ("customer_segment", "age", "gender")
+SNAPSHOT_COLUMNS = ("customer_id", *TRAITS, "report_date")
 UNKNOWN = "Unknown"
 
 
@@ -36,8 +37,9 @@ def with_business_id(orders: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def usable_snapshots(snapshots: DataFrame, cutoff: Moment | None = None) -> DataFrame:
-    """The snapshots that have a clean id and a date, on or before ``cutoff`` if one is given."""
-    dated = snapshots.select("customer_id", *TRAITS, "report_date").where(F.col("report_date").isNotNull())
+    """The snapshots that have a clean id and a date, on or before any ``cutoff``. Further columns come last."""
+    further = snapshots.drop(*SNAPSHOT_COLUMNS).columns
+    dated = snapshots.select(*SNAPSHOT_COLUMNS, *further).where(F.col("report_date").isNotNull())
     usable = with_known_id(dated, "customer_id")
     return usable if cutoff is None else usable.where(F.col("report_date") <= calendar_day(cutoff))
 

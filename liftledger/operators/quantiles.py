@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.columns import nan_to_null
+from liftledger.functions.columns import nan_to_null, per_campaign
 
 CELLS_PER_LOG_UNIT = 64
 CELLS_PER_RANGE = 65_536
@@ -18,20 +18,14 @@ SKETCH_ACCURACY = 10_000
 
 @dataclass(frozen=True)
 class _Range:
-    """The values of a column from ``low`` to ``high``, or all of them, and the number of values before them."""
+    """A campaign's values of a column from ``low`` to ``high``, or all of them, and the number of values before."""
 
+    campaign_id: int
     column: str
     low: float | None = None
     high: float | None = None
     preceding: int = 0
 
-    def cell(self, value: Column) -> Column:
-        """A cell number that never falls as the value rises; null outside the range."""
-        if self.low is None:
-            return F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
-        share = (value - self.low) / (self.high - self.low)
-        return F.when(value.between(self.low, self.high), F.floor(share * CELLS_PER_RANGE))
-
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
@@ -42,43 +36,58 @@ def exact_quantiles(
     ordered cells instead, and then looks again, more finely, at only the cells that hold a wanted position.
     Amounts of money are settled in two or three scans however many rows there are.
     """
+    return campaign_quantiles(rows.withColumn("campaign_id", F.lit(0)), [0], columns, probabilities)[0]
+
+
+def campaign_quantiles(
+    rows: DataFrame, ids: Sequence[int], columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[int, dict[str, list[float | None]]]:
+    """``exact_quantiles`` for the rows of each of these values of ``campaign_id``, all in the same scans."""
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"Quantiles must lie from 0 to 1, not {probabilities}")
-    histograms = _count_cells(rows, [_Range(column) for column in columns])
-    sizes = {span.column: int(cells["size"].sum()) for span, cells in histograms.items()}
-    positions = {column: [probability * (size - 1) for probability in probabilities] for column, size in sizes.items()}
+    histograms = _count_cells(rows, [_Range(campaign_id, column) for campaign_id in ids for column in columns])
+    sizes = {whole: int(cells["size"].sum()) for whole, cells in histograms.items()}
+    positions = {whole: [probability * (size - 1) for probability in probabilities] for whole, size in sizes.items()}
     open_ranks = {
-        (column, nearest(position)): _Range(column)
-        for column, wanted in positions.items()
+        (whole, nearest(position)): whole
+        for whole, wanted in positions.items()
         for position in wanted
         for nearest in (math.floor, math.ceil)
     }
     values = {}
     while open_ranks:
-        narrowed = {(name, rank): _narrow(span, histograms[span], rank) for (name, rank), span in open_ranks.items()}
+        narrowed = {(whole, rank): _narrow(span, histograms[span], rank) for (whole, rank), span in open_ranks.items()}
         values |= {target: span.low for target, span in narrowed.items() if span.low == span.high}
         open_ranks = {target: span for target, span in narrowed.items() if target not in values}
         histograms = _count_cells(rows, list(dict.fromkeys(open_ranks.values())))
 
-    def interpolate(column: str, position: float) -> float:
-        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
+    def interpolate(whole: _Range, position: float) -> float:
+        below, above = values[whole, math.floor(position)], values[whole, math.ceil(position)]
         return below if below == above else below + (above - below) * (position % 1)
 
-    found = {column: [interpolate(column, position) for position in wanted] for column, wanted in positions.items()}
-    return {column: found.get(column, [None] * len(probabilities)) for column in columns}
+    found = {whole: [interpolate(whole, position) for position in wanted] for whole, wanted in positions.items()}
+    nothing = [None] * len(probabilities)
+    return {key: {column: found.get(_Range(key, column), nothing) for column in columns} for key in ids}
 
 
 def _count_cells(rows: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
     """In one scan, the size and the smallest and largest value of every occupied cell of each range."""
     if not ranges:
         return {}
-    placements = []
+    columns, by_campaign = list(dict.fromkeys(span.column for span in ranges)), {}
     for index, span in enumerate(ranges):
-        value = nan_to_null(F.col(span.column))
-        placements.append(F.struct(F.lit(index).alias("range"), span.cell(value).alias("cell"), value.alias("value")))
+        described = {"range": index, "place": columns.index(span.column), "low": span.low, "high": span.high}
+        by_campaign.setdefault(span.campaign_id, []).append(described)
+    own_ranges = per_campaign(by_campaign, "array<struct<range: int, place: int, low: double, high: double>>")
+    numbers = F.array(*[nan_to_null(F.col(name).cast("double")) for name in columns])
+
+    # A cell's number never falls as the value rises.
+    value, low, high = F.col("numbers")[F.col("place")], F.col("low"), F.col("high")
+    cell = F.when(low.isNull(), F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT))
+    cell = cell.when(value.between(low, high), F.floor((value - low) / (high - low) * CELLS_PER_RANGE))
     cells = (
-        rows.select([F.col(name).cast("double") for name in dict.fromkeys(span.column for span in ranges)])
-        .select(F.inline(F.array(*placements)))
+        rows.select(numbers.alias("numbers"), F.inline(own_ranges))
+        .select("range", cell.alias("cell"), value.alias("value"))
         .where(F.col("cell").isNotNull())
         .groupBy("range", "cell")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
@@ -93,7 +102,7 @@ def _narrow(span: _Range, cells: pd.DataFrame, rank: int) -> _Range:
     index = int(np.searchsorted(ends, rank, side="right"))
     first, last = int(ends[index] - cells["size"].iat[index]), int(ends[index] - 1)
     low, high = float(cells["low"].iat[index]), float(cells["high"].iat[index])
-    return _Range(span.column, high if rank == last else low, low if rank == first else high, first)
+    return replace(span, low=high if rank == last else low, high=low if rank == first else high, preceding=first)
 
 
 def approximate_bounds(rows: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:

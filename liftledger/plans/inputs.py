@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of, days_spanned
 from liftledger.functions.draws import DEFAULT_SEED
 from liftledger.functions.times import ALL_TIME, Moment, Period
-from liftledger.operators.analysis import active_customers, analysis_tables, with_profiles
+from liftledger.operators.analysis import active_customers, analysis_tables, with_profiles, with_usable_covariates
 from liftledger.operators.orders import ORDER_COLUMNS, select_orders, store_cities, with_city
 from liftledger.operators.profiles import profile_history, profiles_as_of
 from liftledger.operators.revenue import regional_design, revenue_series
@@ -50,15 +50,14 @@ def load_orders(
 
 
 def load_profiles(warehouse: Warehouse, cutoff: Moment | None, bridge: DataFrame | None = None) -> DataFrame | None:
-    """Customer profiles as of ``cutoff``, as far as the warehouse has a bridge and snapshots."""
+    """Profiles as of ``cutoff`` with every snapshot column, as far as the warehouse has a bridge and snapshots."""
     has_bridge, has_snapshots = concurrently(
         warehouse.spark, lambda: warehouse.has("customer_bridge"), lambda: warehouse.has("segment_snapshots")
     )
     if not has_bridge:
         return None
-    return profiles_as_of(
-        warehouse.bridge if bridge is None else bridge, warehouse.snapshots if has_snapshots else None, cutoff
-    )
+    snapshots = with_usable_covariates(warehouse.wide_snapshots) if has_snapshots else None
+    return profiles_as_of(warehouse.bridge if bridge is None else bridge, snapshots, cutoff)
 
 
 def load_analysis_table(warehouse: Warehouse, campaign: TargetedCampaign, period: Period = ALL_TIME) -> DataFrame:
@@ -78,7 +77,7 @@ def load_analysis_tables(warehouse: Warehouse, campaigns: DataFrame) -> DataFram
         if not (warehouse.has("customer_bridge") and warehouse.has("segment_snapshots")):
             return None
         (last_start,) = campaigns_of(campaigns, Mechanic.CRM).agg(F.max("promo_start")).first()
-        return profile_history(warehouse.bridge, warehouse.snapshots, last_start)
+        return profile_history(warehouse.bridge, with_usable_covariates(warehouse.wide_snapshots), last_start)
 
     orders, traits = concurrently(warehouse.spark, lambda: located_orders(warehouse), history)
     return analysis_tables(orders, campaigns, traits)

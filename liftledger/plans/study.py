@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.diagnostics.balance import arm_summary, mean_balance
+from liftledger.diagnostics.balance import BALANCE_FEATURES, arm_summary, mean_balance
 from liftledger.diagnostics.overlap import score_overlap
 from liftledger.diagnostics.uplift import treated_total
 from liftledger.estimators.bootstrap import bootstrap_extra_revenue, bootstrap_interval
@@ -34,8 +34,6 @@ from liftledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-BALANCE_FEATURES = ("revenue_pre", "revenue_sum", "orders_cnt", "avg_check")
-
 SUMMARY_COLUMNS = {
     "n_total": "bigint",
     "n_treated": "bigint",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftledger.diagnostics.audits import order_funnel, profile_coverage
 from liftledger.diagnostics.balance import arm_summary
 from liftledger.diagnostics.drift import trait_drift
-from liftledger.operators.analysis import Arms, active_customers
+from liftledger.operators.analysis import ANALYSIS_COLUMNS, Arms, active_customers
 from liftledger.operators.features import numeric_features, with_model_features
 from liftledger.operators.history import campaign_activity, home_cities, order_history
 from liftledger.operators.orders import REVENUE, select_orders
@@ -72,7 +72,7 @@ def promo_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign's analysis table. Raises ``DataCheckError`` unless both arms have customers."""
     customers = study_customers(spark, data_dir)
     Arms.count(customers).require_both()
-    return customers
+    return customers.select(*ANALYSIS_COLUMNS)
 
 
 def treatment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def filter_promo_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_orders(Warehouse.in_folder(spark, data_dir), CAMPAIGN.promo_period, only_code=CAMPAIGN.promo_code)
 
 
-def sample_orders(spark: SparkSession, data_dir: str, fraction: float = 0.05, limit: int = 10_000) -> DataFrame:
-    """A repeatable random sample of the study period's orders, small enough to look at in a spreadsheet."""
+def sample_orders(spark: SparkSession, data_dir: str, fraction: float = 0.05, limit: int | None = None) -> DataFrame:
+    """A repeatable random share of the study period's orders; with a ``limit``, at most so many of those."""
     return load_orders(Warehouse.in_folder(spark, data_dir), STUDY_PERIOD, sample_fraction=fraction, limit=limit)
 
 

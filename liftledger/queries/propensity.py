@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftledger.diagnostics.balance import mean_balance, standardised_balance
+from liftledger.diagnostics.balance import BALANCE_FEATURES, mean_balance, standardised_balance
 from liftledger.diagnostics.overlap import area_under_curve, score_overlap, score_summary
 from liftledger.estimators.matching import nearest_controls
 from liftledger.estimators.propensity import (
@@ -18,12 +18,13 @@ from liftledger.learners.base import Learner, Model
 from liftledger.learners.linear import Logistic
 from liftledger.operators.features import with_model_features
 from liftledger.operators.histogram import histogram
-from liftledger.plans.study import BALANCE_FEATURES, Learners, ModelInputs
+from liftledger.plans.study import Learners, ModelInputs
 from liftledger.queries.defaults import study_customers
 from liftledger.session import concurrently
 from liftledger.sources.workspace import materialize
 
 SCORE_BINS = 30
+LOGISTIC_LEARNER = Logistic(penalty=1.0, standardise="all")
 
 _SCORED = ("customer_rk", "treated", "propensity_score")
 
@@ -44,7 +45,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's propensity score from a penalised logistic regression on standardised features."""
-    customers, model = _fitted(spark, data_dir, Logistic(penalty=1.0, standardise="all"))
+    customers, model = _fitted(spark, data_dir, LOGISTIC_LEARNER)
     return model.score(customers, "propensity_score").select(*_SCORED)
 
 

@@ -8,12 +8,14 @@ from liftledger.estimators.bootstrap import bootstrap_extra_revenue, bootstrap_i
 from liftledger.estimators.dml import doubly_robust_effects
 from liftledger.estimators.propensity import fit_propensity
 from liftledger.estimators.strata import with_strata_propensity
+from liftledger.estimators.validation import validate_out_of_time
 from liftledger.estimators.xlearner import OutcomeModels, UpliftModel
 from liftledger.learners.linear import Ridge
 from liftledger.learners.space import FeatureSpace
-from liftledger.operators.analysis import Arms
+from liftledger.operators.analysis import ANALYSIS_COLUMNS, Arms
 from liftledger.operators.histogram import histogram
 from liftledger.operators.profiles import TRAITS
+from liftledger.plans.inputs import load_analysis_tables
 from liftledger.plans.study import Learners, ModelInputs
 from liftledger.plans.targeted import score_audience
 from liftledger.queries.defaults import CAMPAIGN, STUDY_PERIOD, study_customers
@@ -89,6 +91,13 @@ def uplift_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return gain_curve(_linear_predictions(spark, data_dir))
 
 
+def uplift_temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well T-, X- and DR-learners from each finished campaign rank the customers of each later one."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    customers = materialize(load_analysis_tables(warehouse, warehouse.campaigns))
+    return validate_out_of_time(customers, warehouse.campaigns, LINEAR_FEATURES, LINEAR_LEARNER)
+
+
 def score_next_audience(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The expected uplift of the next campaign's audience, from this campaign's models as saved in ``output``."""
     scored, space = _linear_inputs(spark, data_dir)
@@ -136,7 +145,7 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, output: str | Non
 def predictions_parquet_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The analysis table with its predictions, written to ``output`` as Parquet and read back from those files."""
     output = output or fresh_folder(spark, "predictions-parquet")
-    export(_linear_predictions(spark, data_dir).drop("stratum_size", "treated_rate"), output)
+    export(_linear_predictions(spark, data_dir).select(*ANALYSIS_COLUMNS, *_PREDICTED), output)
     return read_export(spark, output)
 
 

@@ -22,6 +22,7 @@ CSV = FileFormat(
     write_options=_CSV_DIALECT,
     read_options={**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex},
 )
+TEXT = FileFormat("text")
 
 
 def export(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> str:

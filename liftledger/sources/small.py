@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from liftledger.errors import DataCheckError
+from liftledger.errors import SizeLimitError
 
 MAX_COLLECTED_ROWS = 100_000
 
@@ -16,7 +16,7 @@ def collect_small(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS
     """Fetch a table that should be small, such as a list of campaigns. A larger one is an error, never cut short."""
     fetched = rows.limit(max_rows + 1).collect()
     if len(fetched) > max_rows:
-        raise DataCheckError(f"Expected at most {max_rows:,} {what}, but there are more")
+        raise SizeLimitError(f"Expected at most {max_rows:,} {what}, but there are more")
     return fetched
 
 

@@ -1,6 +1,7 @@
 """The input tables, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import astuple, dataclass
 from functools import cached_property
 from threading import Lock
 
@@ -15,6 +16,25 @@ from liftledger.sources.files import Location
 from liftledger.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a warehouse calls an order's revenue and time, a customer's key and their business id."""
+
+    revenue: str = "paid_wo_bonuses_amt"
+    time: str = "created_dttm"
+    customer_key: str = "customer_rk"
+    business_id: str = "customer_id"
+
+    def standardised(self, rows: DataFrame) -> DataFrame:
+        """Give those of the columns that a table has their default names, in place of any others of those names."""
+        pairs = zip(astuple(self), astuple(ColumnNames()), strict=True)
+        renamed = {own: default for own, default in pairs if own in rows.columns and own != default}
+        if not renamed:
+            return rows
+        kept = rows.drop(*set(renamed.values()) - set(renamed))
+        return kept.toDF(*[renamed.get(name, name) for name in kept.columns])
+
+
 class Warehouse:
     """Opens each table when it is first needed and checks its schema.
 
@@ -77,6 +97,14 @@ class Warehouse:
         """Tables that the caller already holds, by name."""
         return cls(spark, tables.get)
 
+    def with_tables(self, **tables: DataFrame) -> "Warehouse":
+        """This warehouse with some tables added or replaced."""
+        return Warehouse(self.spark, lambda name: tables[name] if name in tables else self._open_table(name))
+
+    def with_names(self, names: ColumnNames) -> "Warehouse":
+        """This warehouse, read with its own names for four columns in whichever tables have them."""
+        return Warehouse(self.spark, lambda name: names.standardised(self._opened[name]) if self.has(name) else None)
+
     def has(self, name: str) -> bool:
         """Whether the named table exists."""
         with self._opening.setdefault(name, Lock()):
@@ -116,7 +144,12 @@ class Warehouse:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """Marketing's dated views of each customer."""
+        """Marketing's dated views of each customer: segment, age and gender."""
+        return self.wide_snapshots.select(schemas.SNAPSHOTS.names)
+
+    @cached_property
+    def wide_snapshots(self) -> DataFrame:
+        """The snapshots with any further columns that they have."""
         return self._read("segment_snapshots", schemas.SNAPSHOTS)
 
     @cached_property

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,6 +44,22 @@ def table(spark: SparkSession, schema: T.StructType | str, rows) -> DataFrame:
     return local_table(spark, typed, fields)
 
 
+def write_warehouse(spark: SparkSession, folder: Path, campaigns=(), **tables) -> str:
+    """Write a warehouse in which store n lies in "City n". Campaigns are dicts; tables that are not given are empty."""
+    tables = {
+        "store_versions": [(number, number, "5999-01-01") for number in range(10)],
+        "cities": [(number, f"City {number}") for number in range(10)],
+        "campaigns": [
+            [{"campaign_id": number, "promo_name": "Offer", **given}.get(name) for name in schemas.CAMPAIGNS.names]
+            for number, given in enumerate(campaigns, 1)
+        ],
+        **tables,
+    }
+    for name, schema in TABLES.items():
+        pq.write_table(table(spark, schema, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
 

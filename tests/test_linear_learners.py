@@ -10,6 +10,7 @@ from liftledger.estimators.propensity import fit_propensity, ranked_importances
 from liftledger.learners import sums
 from liftledger.learners.linear import LinearModel, Logistic, Ridge
 from liftledger.learners.space import FeatureSpace
+from liftledger.learners.sparse import Design
 from liftledger.queries.customers import prepare_for_model
 from liftledger.queries.customers_sql import MODEL_MATRIX, SELECT_FEATURES
 from liftledger.queries.propensity import propensity_logistic
@@ -53,21 +54,26 @@ def test_the_wide_model_table_holds_the_same_values_as_the_long_one(spark, odd_d
     assert wide.drop(columns=["treated", "y"]).to_numpy() == pytest.approx(long[names].fillna(0).to_numpy())
 
 
-def test_a_space_needs_some_features_but_not_a_value_per_customer(spark):
+def test_a_space_needs_some_features_and_may_have_any_number(spark):
     rows = spark.range(5_000).selectExpr("string(id) AS unique", "'x' AS constant")
     with pytest.raises(DataCheckError, match="no features"):
         FeatureSpace.learn(rows, [], ["constant"])
-    with pytest.raises(DataCheckError, match="category values"):
-        FeatureSpace.learn(rows, [], ["unique"])
+    assert len(FeatureSpace.learn(rows, [], ["unique"]).names) == 4_999
 
 
-@pytest.mark.parametrize("weight_columns", [1, 12])
-def test_cross_products_match_the_dense_product(weight_columns):
+@pytest.mark.parametrize(("weight_columns", "levels"), [(1, 3), (12, 3), (2, 400)])
+def test_sparse_cross_products_and_their_solution_match_the_dense_ones(weight_columns, levels):
     rng = np.random.default_rng(0)
-    matrix = np.hstack([rng.normal(size=(50, 3)), rng.random((50, 4)) < 0.2, np.zeros((50, 1))])
-    weights = rng.random((50, weight_columns))
-    for triangle, weight in zip(sums.cross_products(matrix, weights), weights.T, strict=True):
-        assert sums.symmetric(triangle) == pytest.approx(matrix.T * weight @ matrix)
+    positions = [np.where(rng.random(500) < 0.2, -1, 3 + levels * i + rng.integers(levels, size=500)) for i in (0, 1)]
+    design = Design(4 + 2 * levels, rng.normal(size=(500, 3)), [*positions, np.full(500, -1)])
+    matrix, weights, target = design.to_matrix(), rng.random((weight_columns, 500)), rng.normal(size=design.size)
+    products = design.cross_products(weights / 3) + design.cross_products(2 * weights / 3)
+    assert len(products.cells) < 4 * design.size + 500
+    for found, weight in zip(products.matrices(design.size), weights, strict=True):
+        wanted = matrix.T * weight @ matrix
+        assert np.allclose([found.column(number) for number in range(design.size)], wanted, rtol=1e-9, atol=1e-12)
+        solution = np.linalg.solve(wanted + np.eye(design.size), target)
+        assert found.solve(np.ones(design.size), target) == pytest.approx(solution, abs=1e-10)
 
 
 @pytest.mark.parametrize("lanes", [2, 256])

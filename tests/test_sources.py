@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from liftledger import Database, DataCheckError, Period, SchemaError, Warehouse
+from liftledger import Database, DataCheckError, Period, SchemaError, SizeLimitError, Warehouse
 from liftledger.functions.columns import summed
 from liftledger.sources import versioned
 from liftledger.sources.database import time_slices
@@ -45,8 +45,9 @@ def test_tables_can_come_from_the_catalog(spark, odd_warehouse):
 
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_small(spark.range(3), "things", 3)) == 3
-    with pytest.raises(DataCheckError, match="at most 3 things"):
+    with pytest.raises(SizeLimitError, match="at most 3 things"):
         collect_small(spark.range(4), "things", 3)
+    assert not issubclass(SizeLimitError, DataCheckError)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

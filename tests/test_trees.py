@@ -12,7 +12,7 @@ from liftledger.estimators.xlearner import UpliftModel
 from liftledger.learners.shapley import TreeExplainer
 from liftledger.learners.space import FeatureSpace
 from liftledger.learners.trees import BoostedRegressor
-from liftledger.queries import effects_sql, propensity, propensity_sql, uplift
+from liftledger.queries import effects, effects_sql, propensity, propensity_sql, uplift
 from liftledger.session import concurrently
 from tests import dense
 from tests.invented import confounded_customers
@@ -123,3 +123,25 @@ def test_the_full_size_models_on_the_sample_warehouse(spark, data_dir):
     assert predictions.tau_0_pred.nunique() > 1 and predictions.tau_1_pred.nunique() > 1
     effect = predictions.uplift[predictions.treated == 1].mean()
     assert abs(effect - yardstick.effect) <= 0.15 * yardstick.effect + 3 * yardstick.se
+
+
+def test_the_explanation_query_adds_up_to_the_uplift_query(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Learners, "boosted", partial(Learners.boosted, **SMALL))
+    parts = to_pandas(uplift.uplift_explanations(spark, data_dir)).groupby("customer_rk").contribution.sum()
+    assert parts.to_numpy() == pytest.approx(to_pandas(uplift.xlearner_uplift(spark, data_dir), "customer_rk").uplift)
+
+
+def test_double_machine_learning_on_full_size_trees_agrees_with_the_yardstick(spark, data_dir):
+    frame = to_pandas(effects.dml_boosted_trees(spark, data_dir), "customer_rk")
+    yardstick = duckdb_over(data_dir).sql(effects_sql.STRATA_EFFECT).df().iloc[0]
+    assert frame.fold.equals(to_pandas(effects.dml_residuals(spark, data_dir), "customer_rk").fold)
+    y_res, t_res = frame.y - frame.y_hat, frame.treated - frame.t_hat
+    assert (y_res**2).mean() < frame.y.var(ddof=0) and (t_res**2).mean() < frame.treated.var(ddof=0)
+    assert abs(t_res.mean()) < 0.03 and frame.t_hat.between(0.05, 0.95).all()
+
+    ate = t_res @ y_res / (t_res @ t_res)
+    error = np.linalg.norm(t_res * (y_res - ate * t_res)) / (t_res @ t_res)
+    (found,) = frame[["ate", "se", "ci_lower", "ci_upper"]].drop_duplicates().to_numpy()
+    assert found == pytest.approx([ate, error, ate - 1.96 * error, ate + 1.96 * error])
+    assert abs(ate - yardstick.effect) <= 0.15 * yardstick.effect + 3 * yardstick.se
+    assert yardstick.se / 2 < error < 2 * yardstick.se

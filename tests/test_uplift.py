@@ -108,13 +108,14 @@ def test_doubly_robust_estimates(spark, odd_dir, expected):
     assert found.se.dropna().to_dict() == pytest.approx({"doubly_robust": robust.std(ddof=0) / np.sqrt(len(robust))})
 
 
-def test_the_next_audience_is_scored_by_the_saved_models(spark, odd_dir, expected, tmp_path):
+def test_the_next_audience_is_scored_by_the_last_saved_models(spark, odd_dir, expected, tmp_path):
     upcoming = load_analysis_table(Warehouse.in_folder(spark, odd_dir), CAMPAIGN.shifted(63), STUDY_PERIOD.shifted(63))
     audience, segments = to_pandas(upcoming, "customer_rk"), expected.customer_segment.unique()
     stages, design = fit_densely(expected, segments), dense.with_intercept(features_of(audience, segments))
     tau_0, tau_1 = design @ stages["tau_0"], design @ stages["tau_1"]
     known = audience.index.isin(expected.index)
     wanted = audience.assign(in_training=known, tau_0_pred=tau_0, tau_1_pred=tau_1, uplift=(tau_0 + tau_1) / 2)
+    UpliftModel.fit(from_pandas(spark, confounded_customers(50, 0)), SPACE, Ridge()).save(spark, str(tmp_path))
     assert_frames_agree(to_pandas(queries.score_next_audience(spark, odd_dir, str(tmp_path)), "customer_rk"), wanted)
     assert UpliftModel.load(spark, str(tmp_path)).tau_0.space.levels == {"customer_segment": sorted(segments)}
 
