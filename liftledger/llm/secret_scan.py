@@ -92,8 +92,9 @@ class SecretScanner:
         anything = "|".join(f"(?:{pattern})" for pattern in (*(rule.pattern for rule in self.rules), *_ENCODED))
 
         def scan_batch(batch: pa.RecordBatch) -> Iterator[dict]:
-            suspects = pc.if_else(pc.match_substring_regex(batch["text"], anything), batch["text"], None).to_pylist()
-            yield {"doc_id": batch["doc_id"], "findings": [self.find(text) if text else [] for text in suspects]}
+            texts = zip(batch["text"], pc.match_substring_regex(batch["text"], anything).to_pylist(), strict=True)
+            findings = [self.find(text.as_py()) if is_suspect else [] for text, is_suspect in texts]
+            yield {"doc_id": batch["doc_id"], "findings": findings}
 
         texts = docs.select("doc_id", F.make_valid_utf8(document_text()).alias("text"))
         findings = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
@@ -121,6 +122,8 @@ class SecretScanner:
                 if child.text == layer.text or (child.text, origin.start, origin.end) in seen:
                     continue
                 if len(child.text) > budget:
+                    # The attempt took time as well. Halving leaves enough for small layers, and ends a run of bombs.
+                    budget //= 2
                     yield origin
                     continue
                 budget -= len(child.text)
