@@ -9,7 +9,9 @@ texts AS (
 
 EXACT_DUPLICATES = rf"""
 WITH {_TEXTS},
-contents AS (SELECT doc_id, length(text) AS size, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM texts)
+contents AS (
+    SELECT doc_id, length(text) AS size, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM texts
+)
 SELECT doc_id,
        first_value(doc_id) OVER best_first AS keep_id,
        count(*) OVER (PARTITION BY content) AS group_size,
@@ -40,7 +42,7 @@ SELECT doc_id,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       (SELECT count(DISTINCT place) FROM repeats WHERE repeats.doc_id = lined.doc_id) AS n_repeat_words,
+       coalesce(covered, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM lined
+FROM lined LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeats GROUP BY doc_id) USING (doc_id)
 """

@@ -52,7 +52,8 @@ def test_next_symbols_add_up_to_one_and_draws_estimate_the_gradient():
     model.add_counts(symbols, lengths, *counts)
     gradient = counts[0] - counts[1]
     nudge = (0.01 * gradient / np.linalg.norm(gradient)).astype(np.float32)
-    up, down = (MaxEnt(model.masses, model.weights + one).log10_probabilities(symbols, lengths) for one in (nudge, -nudge))
+    nudged = [MaxEnt(model.masses, model.weights + one) for one in (nudge, -nudge)]
+    up, down = (one.log10_probabilities(symbols, lengths) for one in nudged)
     assert (up - down).sum() * math.log(10) / 2 == pytest.approx((gradient * nudge).sum(), rel=0.02)
 
 

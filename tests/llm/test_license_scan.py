@@ -41,13 +41,14 @@ def test_pruning_loses_no_match_of_comparing_all_pairs(spark):
 def test_notices_and_whole_licences_among_odd_rows(spark):
     # The copyright holder is made up for the test.
     header = textwrap.indent(f"Copyright (c) 2026 Example Ltd.\n\n{whole_text('MIT')}\n", "# ", lambda _: True)
+    adapted = whole_text("BSD-3-Clause").replace("copyright holder", "Example Ltd")
     planted = {
         f"{prose(20, 60_000, 30)}\nReleased under the MIT licence.": "MIT",
         f"{prose(21)} Licensed under CC BY-NC 4.0. {prose(22)}": "CC-BY-NC-4.0",
         "THIS WORK IS LICENSED UNDER THE GNU GENERAL PUBLIC LICENSE, VERSION 2": "GPL-2.0",
         f"{header}\n\n{prose(23, 900)}": "MIT",
         whole_text("BSD-2-Clause"): "BSD-2-Clause",
-        f"All rights reserved.\n{whole_text('BSD-3-Clause').replace('copyright holder', 'Example Ltd')}": "BSD-3-Clause",
+        f"All rights reserved.\n{adapted}": "BSD-3-Clause",
         "The fishing license is under the table, and all tables are reserved.": None,
     }
     notices = [(doc_id, text, "a") for doc_id, text in zip([20, 20, None, 23, 24, 25, 26], planted, strict=True)]

@@ -2,7 +2,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from liftledger.llm.queries import sequence_packer
 from liftledger.llm.tokens import encoder_for
 from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
 
-AWKWARD_PARTS = ["<|endoftext|>", " ", "  ", "\n", "\N{NO-BREAK SPACE}", "\x1c", "\x85", "'s", "'", "7", "é", "語", "a", "!"]
+AWKWARD_PARTS = ["<|endoftext|>", " ", "  ", "\n", "\N{NO-BREAK SPACE}", "'s", *"\x1c\x85'7é語a!"]
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,7 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, tokenizer):
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         ends = range(len(ids), 0, -1024)[::-1]
-        expected += [(doc_id, piece, max(end - 1024, 0), ids[max(end - 1024, 0) : end]) for piece, end in enumerate(ends)]
+        expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(pairwise([0, *ends]))]
 
     packed = sequence_packer().pack(documents(spark, rows))
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}

@@ -20,7 +20,8 @@ def statistics(text: str) -> tuple:
 
 def test_statistics_of_odd_rows(spark):
     rng, distinct = random.Random(0), [f"w{number}" for number in range(60)]
-    texts = ["".join(rng.choices(["a ", "b ", "A", "\n", "\r\n", "|#", "\N{GRINNING FACE}"], k=size)) for size in range(60)]
+    parts = ["a ", "b ", "A", "\n", "\r\n", "|#", "\N{GRINNING FACE}"]
+    texts = ["".join(rng.choices(parts, k=size)) for size in range(60)]
     texts += [" ".join(distinct[:size]) for size in (49, 50)]
     texts += [" ".join(distinct[:size] + distinct[:15]) for size in (44, 45)]
     rows = odd_rows() + [(doc_id, text, str(doc_id)) for doc_id, text in enumerate(texts, 20)]
@@ -38,7 +39,7 @@ def test_lines_are_removed_only_above_the_limit_of_their_own_host(spark):
     footer, notice = "Page {} of  our SITE", prose(0, 70)
     rows = [(number, f"{prose(number, 60)}\n\n{footer.format(number)}", None) for number in range(1, 5)]
     rows += [(5, f" page 1234 of our site\r\n{prose(5, 60)}", None)]
-    rows += [(number, f"{footer.format(1)}\n{prose(number, 60)}\n{footer.format(1)}", "few") for number in (6, 7, 8, 9, 9)]
+    rows += [(number, f"{footer}\n{prose(number, 60)}\n{footer}".format(1, 2), "few") for number in (6, 7, 8, 9, 9)]
     rows += [(number, f"{notice}\n{prose(number, 200 if number == 10 else 20)}", "legal") for number in range(10, 15)]
     found = {row.doc_id: row for row in QualityRules().assess(documents(spark, rows)).collect()}
 

@@ -2,12 +2,14 @@
 
 import hashlib
 import math
+import shutil
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -23,9 +25,13 @@ from tests.llm.test_suffix_dedup import by_brute_force
 from tests.support import assert_same_rows, to_pandas
 
 
+def texts_in(folder: str) -> dict[int, str]:
+    return dict(zip(*pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
 @pytest.fixture(scope="module")
 def texts(tiny_dir) -> dict[int, str]:
-    return dict(zip(*pq.read_table(f"{tiny_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    return texts_in(tiny_dir)
 
 
 def by_sql(folder: str, statement: str):
@@ -43,7 +49,8 @@ def test_exact_duplicates(spark, data_dir):
 
 
 def test_quality_rule_verdicts(spark, data_dir):
-    verdicts, expected = queries.quality_rule_verdicts(spark, data_dir).toArrow(), by_sql(data_dir, queries_sql.WORD_STATISTICS)
+    verdicts = queries.quality_rule_verdicts(spark, data_dir).toArrow()
+    expected = by_sql(data_dir, queries_sql.WORD_STATISTICS)
     assert_same_rows(verdicts.select(expected.schema.names), expected)
     kept = verdicts.to_pandas().groupby("base_failed").kept.mean()
     assert kept[True] == 0 and kept[False] > 0.98
@@ -65,7 +72,8 @@ def test_repeated_passages(spark, tiny_dir, texts):
 
 
 def test_packed_sequences(spark, tiny_dir, texts):
-    tokenizer, pieces = Tokenizer.from_file(queries.sequence_packer().tokenizer_file), queries.packed_sequences(spark, tiny_dir).collect()
+    tokenizer = Tokenizer.from_file(queries.sequence_packer().tokenizer_file)
+    pieces = queries.packed_sequences(spark, tiny_dir).collect()
     ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in texts.items()}
     for row in pieces:
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4"))
@@ -74,8 +82,8 @@ def test_packed_sequences(spark, tiny_dir, texts):
     assert len({row.sequence_id for row in pieces}) <= math.ceil(1.04 * tokens / 1024)
 
 
-def test_secret_spans(spark, tiny_dir, texts):
-    rows = queries.secret_spans(spark, tiny_dir).collect()
+def test_secret_spans(spark, data_dir):
+    rows, texts = queries.secret_spans(spark, data_dir).collect(), texts_in(data_dir)
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         spans = plain_spans(texts[row.doc_id])
@@ -120,8 +128,14 @@ def test_license_matches(spark, tiny_dir, texts):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
-    pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
-    tables = [pq.read_table(path) for path in [f"{data_dir}/documents.parquet", *sorted(tmp_path.iterdir())[:-1]]]
+    # The sample has no two different texts within two bits of each other, so some get a copy with one more word.
+    sample = pq.read_table(f"{data_dir}/documents.parquet")
+    copies = [row | {"doc_id": -1 - row["doc_id"], "text": row["text"] + " end"} for row in sample[:60].to_pylist()]
+    pq.write_table(pa.Table.from_pylist(sample.to_pylist() + copies, sample.schema), tmp_path / "documents.parquet")
+    shutil.copy(f"{data_dir}/labels.parquet", tmp_path)
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
+    tables = list(map(pq.read_table, [tmp_path / "documents.parquet", *sorted(tmp_path.glob("stages/*"))[:-1]]))
     assert all(found.schema.names == list(corpus_pipeline.DOCUMENT_COLUMNS) for found in tables)
     raw, good, unique, distinct, mixed = ([tuple(row.values()) for row in found.to_pylist()] for found in tables)
     assert set(raw) > set(good) > set(unique) > set(distinct) > set(mixed) and len(set(mixed)) < len(mixed)

@@ -40,8 +40,8 @@ def clustered_fingerprints() -> list[int]:
     """Tight clusters, and a third of all values with the same low 40 bits."""
     rng = random.Random(0)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(4))]
-    loose_bits = {centre: rng.sample(range(64), 12) for centre in centres}
-    near = [centre ^ sum(1 << bit for bit in rng.sample(loose_bits[centre], rng.randint(0, 4))) for centre in centres * 90]
+    loose_bits = {centre: [1 << bit for bit in rng.sample(range(64), 12)] for centre in centres}
+    near = [centre ^ sum(rng.sample(loose_bits[centre], rng.randint(0, 4))) for centre in centres * 90]
     return sorted({signed(value) for value in near + [rng.getrandbits(24) << 40 | 12345 for _ in range(200)]})
 
 
@@ -50,7 +50,9 @@ def test_fingerprints_follow_their_definition(text):
     assert SimHashDedup().fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("limit", "n_parts", "max_bucket"), [(0, None, None), (2, 2, None), (2, 3, 20), (5, None, None)])
+@pytest.mark.parametrize(
+    ("limit", "n_parts", "max_bucket"), [(0, None, None), (2, 2, None), (2, 3, 20), (5, None, None)]
+)
 def test_the_search_finds_exactly_the_close_pairs(spark, limit, n_parts, max_bucket):
     values = clustered_fingerprints()
     found = close_pairs(table(spark, "fingerprint long", zip(values)), limit, n_parts, max_bucket)
