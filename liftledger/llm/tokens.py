@@ -7,6 +7,7 @@ offsets. Any other kind of tokenizer is run by ``tokenizers``.
 import json
 import os
 from collections.abc import Callable
+from contextlib import suppress
 from functools import lru_cache, partial
 from itertools import count
 
@@ -22,9 +23,6 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # The bytes that such a vocabulary writes as themselves. The others become the characters from U+0100 on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# tiktoken can take quadratic time, or run out of stack, on a word or a run of white space much longer than this.
-_LONG_RUN = 2_048
-
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Callable[[str], np.ndarray]:
@@ -37,18 +35,15 @@ def encoder_for(definition: str) -> Callable[[str], np.ndarray]:
     faster = _as_ranked_bytes(tokenizer, json.loads(definition))
 
     def encode(text: str) -> np.ndarray:
-        if faster and not _has_long_run(text):
-            return faster(text)
+        if faster:
+            # Its pattern runs out of stack on about a million white space characters in a row.
+            with suppress(ValueError):
+                return faster(text)
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
 
     return encode
 
 
-def _has_long_run(text: str) -> bool:
-    blocks = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
-    return any(len(block.split(maxsplit=1)) < 2 for block in blocks)
-
-
 def _as_ranked_bytes(tokenizer: Tokenizer, definition: dict) -> Callable[[str], np.ndarray] | None:
     """An equivalent ``tiktoken`` encoder, if there is one.
 

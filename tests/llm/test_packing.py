@@ -30,7 +30,7 @@ def test_ids_are_those_of_the_tokenizer(name):
     definition, rng = Path(sequence_packer().tokenizer_file).with_name(name).read_text("utf-8"), random.Random(0)
     encode, tokenizer = encoder_for(definition), Tokenizer.from_str(definition)
     texts = ["".join(rng.choices(AWKWARD_PARTS, k=size % 12)) for size in range(1_500)]
-    texts += [prose(1, 3_000, 9), "a" * 300_000, " " * 300_000, "".join(map(chr, range(0x500)))]
+    texts += [prose(1, 3_000, 9), "a" * 300_000, " " * 1_100_000 + "a", "".join(map(chr, range(0x500)))]
     for text in texts:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
