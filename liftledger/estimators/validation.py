@@ -39,12 +39,13 @@ def validate_out_of_time(
     ``numeric`` and the segment. ``qini`` is the covariance of a customer's rank, from 0 to 1, with their doubly robust
     term: 0 for a ranking no better than chance. A test campaign's outcomes never enter its predictions.
     """
-    spark = customers.sparkSession
+    spark, needed = customers.sparkSession, {"campaign_id", "treated", "y", *STRATUM, *numeric}
+    placed = with_stratum(customers).select(sorted(needed))
     outcome_end = F.date_add("promo_end", F.col("post_period_days")).alias("outcome_end")
     dates = campaigns_of(campaigns, Mechanic.CRM).select("campaign_id", "promo_start", outcome_end)
     scored, space, listed = concurrently(
         spark,
-        lambda: join_small(with_stratum(customers), campaign_strata(customers), ["campaign_id", *STRATUM]),
+        lambda: join_small(placed, campaign_strata(customers), ["campaign_id", *STRATUM]),
         # A segment that a campaign lacks gets slope 0 there, so all campaigns can share one list of features.
         lambda: FeatureSpace.learn(customers, numeric, ["customer_segment"], drop_first=False),
         lambda: collect_small(dates, "campaigns"),

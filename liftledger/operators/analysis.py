@@ -8,6 +8,8 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from liftledger.campaigns import Mechanic, TargetedCampaign, campaigns_of
 from liftledger.errors import DataCheckError
 from liftledger.functions.arms import in_arm
 from liftledger.functions.columns import flag, money, named, nan_to_null
-from liftledger.functions.times import Period, calendar_day, midnight
+from liftledger.functions.times import ALL_TIME, Period, calendar_day, midnight
 from liftledger.operators.features import DERIVED, NEVER_FEATURES
 from liftledger.operators.history import TALLIES, history_features, order_tallies, redeems, sum_with_home_city, summed
 from liftledger.operators.joins import join_date_ranges
@@ -69,20 +71,24 @@ class Arms:
         return self
 
 
-def active_customers(orders: DataFrame, campaign: TargetedCampaign) -> DataFrame:
-    """The columns of the analysis table that come from orders, in one scan of them.
+def active_customers(
+    orders: DataFrame, campaign: TargetedCampaign, period: Period = ALL_TIME, **outcomes: Period
+) -> DataFrame:
+    """The columns of the analysis table that come from the orders of ``period``, in one scan of them.
 
-    History covers all given orders before the campaign, however old. ``city`` and ``discount_amt`` are optional.
+    History covers all of those before the campaign, however old. ``city`` and ``discount_amt`` are optional. Each of
+    the further ``outcomes`` adds a column with the revenue of its own period, inside ``period`` or not.
     """
-    relevant = select_orders(_usable(orders), Period(None, campaign.window.end))
+    needed, loaded = Period.covering([Period(period.start, campaign.window.end), *outcomes.values()]), period.holds()
     return _summarise(
-        relevant,
+        select_orders(_usable(orders), needed),
         ["customer_rk"],
         order_tallies(),
-        in_history=campaign.history.holds(),
-        in_pre=campaign.pre_period.holds(),
-        in_post=campaign.post_period.holds(),
-        redeemed=redeems(campaign),
+        in_history=loaded & campaign.history.holds(),
+        in_pre=loaded & campaign.pre_period.holds(),
+        redeemed=loaded & redeems(campaign),
+        y=loaded & campaign.post_period.holds(),
+        **{name: outcome.holds() for name, outcome in outcomes.items()},
     )
 
 
@@ -160,8 +166,8 @@ def analysis_tables(orders: DataFrame, campaigns: DataFrame, history: DataFrame
         {name: F.col(name) for name in TALLIES},
         in_history=day < F.col("promo_start"),
         in_pre=(day >= F.col("pre_start")) & (day < F.col("promo_start")),
-        in_post=(day >= F.col("promo_end")) & (day < F.col("post_end")),
         redeemed=(F.col("promo_code") == F.col("campaign_code")) & during_campaign(F.col("first_placed")),
+        y=(day >= F.col("promo_end")) & (day < F.col("post_end")),
     )
     columns = ["campaign_id", "customer_rk", "revenue_pre", "y", "treated", *TRAITS, *HISTORY_COLUMNS]
     if history is not None:
@@ -201,20 +207,20 @@ def _summarise(
     *,
     in_history: Column,
     in_pre: Column,
-    in_post: Column,
     redeemed: Column,
+    **in_outcome: Column,
 ) -> DataFrame:
     values = {
         **{name: F.when(in_history, tally) for name, tally in tallies.items()},
         "revenue_pre": F.when(in_pre, tallies["revenue_sum"]),
-        "y": F.when(in_post, tallies["revenue_sum"]),
+        **{name: F.when(inside, tallies["revenue_sum"]) for name, inside in in_outcome.items()},
         "redemptions": flag(redeemed),
     }
-    totals = sum_with_home_city(rows.where(in_history | in_post | redeemed), keys, values)
+    totals = sum_with_home_city(rows.where(reduce(or_, in_outcome.values(), in_history | redeemed)), keys, values)
     return totals.where(F.col("revenue_pre") > 0).select(
         *keys,
         money(F.col("revenue_pre")).alias("revenue_pre"),
-        money(F.col("y")).alias("y"),
+        *[money(F.col(name)).alias(name) for name in in_outcome],
         flag(F.col("redemptions") > 0).alias("treated"),
         "home_city",
         *named(history_features()),

@@ -65,12 +65,6 @@ def home_cities(orders: DataFrame) -> DataFrame:
     return counted.drop("order_rows")
 
 
-def revenue_by_period(orders: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """One row per customer who ordered in or between the periods, with a revenue column for each."""
-    relevant = select_orders(orders, Period.covering(periods.values()))
-    return with_known_customers(relevant).groupBy("customer_rk").agg(*named(_revenue_in(periods)))
-
-
 def campaign_activity(orders: DataFrame, campaign: TargetedCampaign) -> DataFrame:
     """Everyone who ordered around a campaign: revenue before and after, redemption, and whether they are active."""
     revenue = _revenue_in({"revenue_pre": campaign.pre_period, "revenue_post": campaign.post_period})

@@ -33,13 +33,14 @@ def limit_rows(rows: DataFrame, limit: int | None, seed: int = DEFAULT_SEED) ->
     """A random ``limit`` rows, the same ones on every run. 0 or None keeps every row.
 
     A plain ordered limit would send up to ``limit`` rows from every task to a single one. Finding the cut-off
-    draw first lets only the winners travel. ``rows`` is read several times.
+    draw first leaves all rows where they are, but for those that tie with it. ``rows`` is read several times.
     """
     if not limit or (available := rows.count()) <= limit:
         return rows
     drawn = rows.withColumn("_draw", uniform(seed, "limit", *rows.columns))
-    (cutoff,) = exact_quantiles(drawn, ["_draw"], [limit / (available - 1)])["_draw"]
-    return drawn.where(F.col("_draw") <= cutoff).orderBy("_draw", *rows.columns).limit(limit).drop("_draw")
+    (cutoff,) = exact_quantiles(drawn, ["_draw"], [(limit - 0.5) / (available - 1)])["_draw"]
+    below, tied = drawn.where(F.col("_draw") < cutoff), drawn.where(F.col("_draw") == cutoff)
+    return below.union(tied.orderBy(*rows.columns).limit(limit - below.count())).drop("_draw")
 
 
 def promo_and_sampled_orders(

@@ -59,6 +59,7 @@ def test_a_space_needs_some_features_and_may_have_any_number(spark):
     with pytest.raises(DataCheckError, match="no features"):
         FeatureSpace.learn(rows, [], ["constant"])
     assert len(FeatureSpace.learn(rows, [], ["unique"]).names) == 4_999
+    assert FeatureSpace.learn(spark.range(3), ["id"], []) == FeatureSpace(["id"], {})
 
 
 @pytest.mark.parametrize(("weight_columns", "levels"), [(1, 3), (12, 3), (2, 400)])

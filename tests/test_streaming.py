@@ -15,7 +15,7 @@ from liftledger.sources.schemas import SNAPSHOTS
 from liftledger.streaming.customers import LiveCustomerHistory, LiveRedemptions, LiveSegments
 from liftledger.streaming.feeds import backfill_feed, file_feed
 from liftledger.streaming.regional import LiveCampaignMonitor, LiveCityPanel
-from tests.support import TABLES, assert_same_rows, duckdb_over, plan_of
+from tests.support import TABLES, assert_same_rows, duckdb_over, plan_of, write_warehouse
 
 LIVE_TABLES = {
     "panel": (
@@ -121,3 +121,7 @@ def test_a_resumed_query_takes_in_every_new_file_of_other_column_types(spark, od
         resumed = getattr(streams, name)(spark, str(tmp_path / "data"), str(tmp_path / "live"))
         expected = duckdb_over(tmp_path / "data").sql(getattr(streams_sql, name.upper()))
         assert_same_rows(resumed, expected.to_arrow_table())
+
+
+def test_an_empty_source_gives_an_empty_table(spark, tmp_path):
+    assert streams.stream_city_daily_revenue(spark, write_warehouse(spark, tmp_path)).isEmpty()
