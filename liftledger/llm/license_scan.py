@@ -75,10 +75,12 @@ class LicenseScanner:
         templates = templates.where(F.size("wording") > 0)
 
         cues = {word for row in collect_small(templates, "licence templates") for word in self._cues(row.wording)}
-        suspects = docs.where(F.arrays_overlap(_words(F.col("text")), constant(sorted(cues), "array<string>")))
+        cue_words = constant(sorted(cues), "array<string>")
         passages = (
-            suspects.select("key", F.explode(self._passages(F.col("text"))).alias("passage"))
+            docs.where(F.arrays_overlap(_words(F.col("text")), cue_words))
+            .select("key", F.explode(self._passages(F.col("text"))).alias("passage"))
             .withColumn("words", _words(F.col("passage")))
+            .where(F.arrays_overlap("words", cue_words))
             .withColumn("bigrams", _bigrams(F.col("words")))
             .withColumn("size_band", _size_band(F.size("bigrams")))
         )
