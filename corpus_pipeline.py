@@ -1,42 +1,61 @@
 """From raw documents to packed training sequences: filter by quality, deduplicate twice, mix and pack.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder with the corpus and
-its labels. All but the last return the columns of ``documents``; any others are dropped, whatever their names. Null,
-empty and blank texts fall to the quality filter. Repeated rows fall to exact deduplication, and ties go to the
-smallest ``doc_id``, null last. Other nulls are kept, texts are never shortened, and an empty table stays empty.
+its labels. All but the last return the columns of ``documents``. Every stage drops any other columns, whatever their
+names, passes nulls on as they are, reads texts whole however long they are, and leaves an empty table empty.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--master 'local[*]']
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm import queries
+from liftledger.session import build_session
 from liftledger.sources.workspace import fresh_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labelled documents, rejects."""
+    """Drop the documents that a classifier, fitted on the folder's labelled documents, rejects.
+
+    Null, empty and blank texts go. Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return queries.quality_classifier(spark, sf_dir).keep_good(_as_documents(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of each group of texts that are equal but for white space."""
+    """Keep the longest of each group of texts that are equal but for white space.
+
+    Null, empty and blank texts are one such group, and so are repeated rows. Ties go to the smallest id, null last.
+    """
     return queries.EXACT_DEDUP.drop_copies(_as_documents(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that close SimHash fingerprints link."""
+    """Keep one document of each group that close SimHash fingerprints link: the smallest id, null last.
+
+    Null, empty and blank texts are one such group, and so are repeated rows.
+    """
     return queries.NEAR_DEDUP.drop_near_copies(_as_documents(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words, and put them in training order."""
+    """Drop and repeat documents until each source has its share of the words, and put them in training order.
+
+    Texts without a word are never taken. A null source is a source, and repeated rows are separate documents.
+    """
     return _as_documents(queries.source_curriculum(docs).mix(_as_documents(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, repeats included. The result has one row per piece, with its token ids."""
+    """Tokenize and pack every row, repeats included. The result has one row per piece, with its token ids.
+
+    A null or empty text is the end token alone, and a long one is cut into pieces that each fit a sequence.
+    """
     pieces = queries.sequence_packer().pack(docs)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
@@ -68,3 +87,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _as_documents(docs: DataFrame) -> DataFrame:
     return docs.select([name for name in DOCUMENT_COLUMNS if name in docs.columns])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit or Spark's settings give")
+    arguments = parser.parse_args()
+    run(build_session(arguments.master), arguments.data, arguments.output)
