@@ -26,10 +26,10 @@ def text_bytes() -> Column:
     return document_text().cast("binary").alias("text")
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that exceed ``SLICE_BYTES`` by one text at most."""
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that exceed ``max_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
@@ -117,3 +117,5 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from (batch[part] for part in slices(batch["text"]))
         elif batch.num_rows:
             yield batch
+        # A worker outlives its task, and would otherwise keep the most memory that it has ever needed.
+        pa.default_memory_pool().release_unused()

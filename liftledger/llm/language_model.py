@@ -15,14 +15,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import bounds_of, cut_bytes, flat_bytes, map_batches, members_of, sum_arrays, text_bytes
+from liftledger.llm.batches import (
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    members_of,
+    slices,
+    sum_arrays,
+    text_bytes,
+)
 from liftledger.llm.maxent import MaxEnt
 from liftledger.llm.tables import settle
 from liftledger.llm.vocabulary import FrequentTokens, count_tokens, tokenize
 from liftledger.operators.joins import join_skewed
 
-# A task sends sums of the model's size however little it reads, so it should read about this many tokens.
-_TOKENS_PER_TASK = 20_000_000
+# A task sends sums of the model's size however little it reads, so it reads between these numbers of tokens.
+_MIN_TOKENS_PER_TASK = 2_500_000
+_MAX_TOKENS_PER_TASK = 50_000_000
+_TOKENS_PER_SLICE = 2**17
 
 _SYMBOL_TYPE = np.dtype("<u2")
 
@@ -76,8 +87,8 @@ class LanguageModel:
         masses = frequent.symbol_masses(counts, settings.smoothing).reshape(settings.width, settings.width)
         symbols, maxent = _as_symbols(texts, frequent), MaxEnt.untrained(masses, settings.hash_bits)
 
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(n_tokens / settings.steps / _TOKENS_PER_TASK))
+        per_step, cores = n_tokens / settings.steps, docs.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(1, min(cores, per_step / _MIN_TOKENS_PER_TASK), per_step / _MAX_TOKENS_PER_TASK))
         for update in range(settings.epochs * settings.steps):
             share = symbols.where(F.col("step") == update % settings.steps).coalesce(tasks)
             maxent = maxent.updated(*_gradient_counts(share, maxent), settings.penalty)
@@ -149,8 +160,9 @@ def _gradient_counts(symbols: DataFrame, maxent: MaxEnt) -> np.ndarray:
     shared = symbols.sparkSession.sparkContext.broadcast(maxent)
 
     def add_batch(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        data, bounds = flat_bytes(batch["text"])
-        shared.value.add_counts(data.view(_SYMBOL_TYPE), np.diff(bounds) // _SYMBOL_TYPE.itemsize, *counts)
+        for part in slices(batch["text"], _TOKENS_PER_SLICE * _SYMBOL_TYPE.itemsize):
+            data, bounds = flat_bytes(batch["text"][part])
+            shared.value.add_counts(data.view(_SYMBOL_TYPE), np.diff(bounds) // _SYMBOL_TYPE.itemsize, *counts)
 
     try:
         return sum_arrays(symbols, add_batch, (2, *maxent.weights.shape))

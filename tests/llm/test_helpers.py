@@ -7,10 +7,9 @@ from tests.llm.support import in_any_order
 from tests.support import plan_of, settings
 
 
-def test_slices_cover_all_texts_within_their_bound(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 10)
+def test_slices_cover_all_texts_within_their_bound():
     texts = pa.array([b"x" * size for size in (0, 4, 4, 4, 50, 0, 1)])
-    assert list(batches.slices(texts)) == [slice(0, 4), slice(4, 5), slice(5, 7)]
+    assert list(batches.slices(texts, 10)) == [slice(0, 4), slice(4, 5), slice(5, 7)]
     assert batches.cut_bytes(*batches.flat_bytes(texts[2:6])).to_pylist() == texts[2:6].to_pylist()
 
 
