@@ -1,6 +1,5 @@
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +8,12 @@ import pytest
 from liftledger.llm.language_model import LanguageModel, TrainingSettings
 from liftledger.llm.maxent import MaxEnt
 from liftledger.llm.vocabulary import tokenize
+from tests.llm.brute_force import by_counting, tokens_of
 from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
 
 SMALL = TrainingSettings(width=6, hash_bits=12, steps=3, penalty=1.0, max_broadcast_tokens=40)
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), b""]
-
-
-def by_counting(training_texts, rows) -> list[tuple]:
-    """Each row's id, tokens, known tokens and score from smoothed counts."""
-    counts = Counter(token for text in training_texts for token in tokens_of(text))
-    total, scored = counts.total() + 0.1 * (len(counts) + 1), []
-    for doc_id, text, *_ in rows:
-        found = [counts[token] for token in tokens_of(text)]
-        score = math.fsum(math.log10((count + 0.1) / total) for count in found)
-        scored.append((doc_id, len(found), sum(map(bool, found)), pytest.approx(score)))
-    return in_any_order(scored)
-
-
 def patterned(seed: int) -> str:
     """Random words, each followed two places later by its own partner."""
     rng = random.Random(seed)

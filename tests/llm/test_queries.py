@@ -16,12 +16,16 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from liftledger.llm import queries, queries_sql
+from tests.llm.brute_force import (
+    assert_meets_targets,
+    by_counting,
+    distance,
+    plain_fingerprint,
+    plain_removals,
+    plain_roots,
+    plain_spans,
+)
 from tests.llm.support import documents, in_any_order, odd_rows
-from tests.llm.test_language_model import by_counting
-from tests.llm.test_mixing import assert_meets_targets
-from tests.llm.test_secret_scan import plain_spans
-from tests.llm.test_simhash import distance, plain_fingerprint, plain_roots
-from tests.llm.test_suffix_dedup import by_brute_force
 from tests.support import assert_same_rows, to_pandas
 
 
@@ -66,7 +70,7 @@ def test_simhash_components(spark, tiny_dir, texts):
 def test_repeated_passages(spark, tiny_dir, texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(texts.items(), 400)
+        for doc_id, size, spans, kept in plain_removals(texts.items(), 400)
     ]
     assert in_any_order(queries.repeated_passages(spark, tiny_dir)) == in_any_order(expected)
 

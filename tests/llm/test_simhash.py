@@ -1,41 +1,17 @@
 import random
-import re
 from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
-import xxhash
 
 from liftledger.llm.components import connected_components
 from liftledger.llm.pigeonhole import ProbePlan, allocate, cheapest_part_count, close_pairs, group_correlated_bits
 from liftledger.llm.simhash import SimHashDedup
+from tests.llm.brute_force import distance, plain_fingerprint, plain_roots, signed
 from tests.llm.support import documents, in_any_order, odd_rows, prose
 from tests.support import table
 
 
-def signed(value: int) -> int:
-    return value - (value >> 63 << 64)
-
-
-def distance(one: int, other: int) -> int:
-    return ((one ^ other) % 2**64).bit_count()
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[first : first + 3] for first in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return signed(sum((2 * sum(one >> bit & 1 for one in hashes) > len(hashes)) << bit for bit in range(64)))
-
-
-def plain_roots(edges) -> dict:
-    groups = {node: {node} for edge in edges for node in edge}
-    for one, other in edges:
-        merged = groups[one] | groups[other]
-        groups |= dict.fromkeys(merged, merged)
-    return {node: min(group) for node, group in groups.items()}
-
-
 def clustered_fingerprints() -> list[int]:
     """Tight clusters, and a third of all values with the same low 40 bits."""
     rng = random.Random(0)
