@@ -16,12 +16,13 @@ from liftledger.estimators.dml import doubly_robust_term
 from liftledger.estimators.strata import STRATUM, campaign_strata, with_stratum
 from liftledger.estimators.xlearner import RidgeXLearner
 from liftledger.functions.columns import named
-from liftledger.learners.linear import Ridge, campaign_prediction
+from liftledger.learners.linear import Ridge, score_each
 from liftledger.learners.space import FeatureSpace
 from liftledger.operators.joins import join_small
 from liftledger.operators.ranking import with_preceding_total
 from liftledger.session import concurrently
 from liftledger.sources.small import collect_small, local_table
+from liftledger.sources.workspace import materialize
 
 # Predictions that agree to this many decimals tie.
 RANK_DECIMALS = 4
@@ -61,11 +62,10 @@ def validate_out_of_time(
     if not pairs:
         return local_table(spark, [], _TRIAL | _MEASURES)
 
-    outcomes = {
-        "mu_0": campaign_prediction({key: found.outcomes.mu_0 for key, found in stages.items()}),
-        "mu_1": campaign_prediction({key: found.outcomes.mu_1 for key, found in stages.items()}),
-    }
-    observed = scored.withColumns(outcomes).withColumn("term", doubly_robust_term())
+    mu_0, mu_1 = ({key: getattr(found.outcomes, name) for key, found in stages.items()} for name in ("mu_0", "mu_1"))
+    observed = score_each(scored, mu_0=mu_0, mu_1=mu_1).withColumn("term", doubly_robust_term())
+    # Both the fit and the ranking read these rows.
+    observed = materialize(observed.select("campaign_id", *space.columns, "term"))
     direct = learner.fit_each(observed, {train: space for train, _ in pairs}, F.col("term"))
 
     def coefficients(train: int) -> dict[str, np.ndarray]:

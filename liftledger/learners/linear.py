@@ -73,11 +73,14 @@ class LinearModel:
         return cls(**{**stored, "space": FeatureSpace(**stored["space"])})
 
 
-def campaign_prediction(models: Mapping[int, LinearModel]) -> Column:
-    """Each row's prediction by the model of its ``campaign_id``; null without one. All models are of one kind."""
-    space = FeatureSpace.union(model.space for model in models.values())
-    coefficients = {campaign_id: model.coefficients_in(space) for campaign_id, model in models.items()}
-    return next(iter(models.values())).prediction_from(space, per_campaign(coefficients, "array<array<double>>"))
+def score_each(rows: DataFrame, **predictions: Mapping[int, LinearModel]) -> DataFrame:
+    """Add each named prediction by the model of a row's ``campaign_id``, of several of one kind; null without one."""
+    for into, models in predictions.items():
+        space, kind = FeatureSpace.union(model.space for model in models.values()), next(iter(models.values()))
+        coefficients = {campaign_id: model.coefficients_in(space) for campaign_id, model in models.items()}
+        rows = rows.withColumn(into, per_campaign(coefficients, "array<array<double>>"))
+        rows = rows.withColumn(into, kind.prediction_from(space, F.col(into)))
+    return rows
 
 
 @dataclass(frozen=True)
