@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Texts are hashed in blocks of this many windows, which also bounds the length of a run.
+from liftledger.llm.batches import members_of
+
+# Texts are hashed in blocks of this many windows, which fit a processor's cache.
 BLOCK_WINDOWS = 2**14
 
 # An odd number with well-mixed bits, the base of a polynomial hash modulo 2^64.
@@ -27,13 +29,22 @@ class Runs(NamedTuple):
 
 
 def anchored_runs(text: bytes, window: int, gram: int) -> Runs:
-    """Divide all windows of ``window`` bytes of a text, which has at least one, into runs by their anchors."""
+    """Divide all windows of ``window`` bytes of a text, which has at least one, into runs by their anchors.
+
+    Only periodic text has runs of more than ``window`` windows. They are cut to that length, so that their pieces are
+    mostly identical and can be combined.
+    """
     data = np.frombuffer(text, np.uint8)
     blocks = [
         _runs_of_block(data[first : first + BLOCK_WINDOWS + window - 1], first, window, gram)
         for first in range(0, len(data) - window + 1, BLOCK_WINDOWS)
     ]
-    return Runs(*map(np.concatenate, zip(*blocks, strict=True)))
+    runs = Runs(*map(np.concatenate, zip(*blocks, strict=True)))
+    if not runs.recurs.any():
+        return runs
+    run, piece = members_of((runs.n_windows - 1) // window + 1)
+    start, n_windows, anchor, recurs = (values[run] for values in runs)
+    return Runs(start + piece * window, np.minimum(n_windows - piece * window, window), anchor, recurs)
 
 
 def _runs_of_block(data: np.ndarray, first: int, window: int, gram: int) -> Runs:

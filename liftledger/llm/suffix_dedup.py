@@ -14,7 +14,6 @@ A window is the first ``min_bytes`` of a suffix, and a byte is removed if a wind
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.llm.anchors import Runs, anchored_runs
-from liftledger.llm.batches import bounds_of, flat_bytes, map_batches, members_of, text_bytes
+from liftledger.llm.batches import SLICE_BYTES, bounds_of, flat_bytes, map_batches, members_of, text_bytes
 from liftledger.llm.suffix_array import repeated_windows
 from liftledger.llm.tables import join_lookup, settle
 from liftledger.llm.text import document_key
@@ -94,9 +93,24 @@ class SuffixArrayDedup:
 
     def _segments(self, texts: DataFrame) -> DataFrame:
         """Cut out of each text the bytes under each of its ``runs``."""
-        runs = texts.select("owner", "copies", "text", F.inline(F.sort_array("runs")))
-        under_run = F.col("text").substr(F.col("start") + 1, F.col("n_windows") + self.min_bytes - 1)
-        return runs.select("owner", "start", "anchor", "copies", under_run.alias("text"))
+        window = self.min_bytes
+
+        def cut(batch: pa.RecordBatch) -> Iterator[dict]:
+            numbers, _ = members_of(batch["runs"].value_lengths().to_numpy())
+            all_runs, whole, step = batch["runs"].flatten(), batch["text"].to_pylist(), SLICE_BYTES // window + 1
+            for first in range(0, len(all_runs), step):
+                text, runs = numbers[first : first + step], all_runs[first : first + step]
+                places = np.column_stack([text, runs.field("start"), runs.field("n_windows")]).tolist()
+                yield {
+                    **{name: batch[name].take(text) for name in ("owner", "copies")},
+                    **{name: runs.field(name).to_numpy() for name in ("start", "anchor")},
+                    "text": [whole[number][start : start + count + window - 1] for number, start, count in places],
+                }
+
+        # Neighbouring segments overlap, so in this order they compress well.
+        ordered = texts.select("owner", "copies", "text", F.sort_array("runs").alias("runs"))
+        carried = texts.select("owner", "copies").schema.toDDL()
+        return map_batches(ordered, cut, f"{carried}, start long, anchor long, text binary")
 
     def _repeats(self, segments: DataFrame, gram: int) -> DataFrame:
         """The windows of these segments that have an equal, as runs: ``owner``, ``start`` and ``n_windows``."""
@@ -113,7 +127,7 @@ class SuffixArrayDedup:
         if n_crowded:
             longer = self.min_bytes - (self.min_bytes - gram) // _NARROWING
             again = self._runs(join_lookup(distinct, crowded, ["anchor"], "left_semi"), longer, distinct.columns[1:])
-            found = found.unionByName(self._repeats(self._segments(again), longer))
+            found = found.unionByName(_joined_runs(self._repeats(self._segments(again), longer)))
 
         places = segments.select("owner", F.col("start").alias("segment_start"), name.alias("name"))
         located = join_skewed(places, settle(found).withColumnRenamed("owner", "name"), ["name"])
@@ -126,11 +140,19 @@ class SuffixArrayDedup:
         dealt = segments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "owner", "copies", "text")
         # Sorting takes long for its bytes, so an explicit count keeps Spark from merging partitions by their size.
         by_shard = dealt.repartition(partitions, "shard").groupBy("shard")
-        find = partial(_repeats_in_shard, self.min_bytes)
-        return by_shard.applyInArrow(lambda shard: find(shard), "owner binary, start long, n_windows long")
+        runs = "owner binary, start long, n_windows long"
+        return by_shard.applyInArrow(lambda shard: _repeats_in_shard(shard, self.min_bytes), runs)
 
 
-def _repeats_in_shard(window: int, segments: pa.Table) -> pa.Table:
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """Make one run of each owner's adjacent runs, which never overlap, before they are repeated for all its copies."""
+    starts, ends = F.collect_set("start"), F.collect_set(F.col("start") + F.col("n_windows"))
+    outer_starts, outer_ends = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    joined = runs.groupBy("owner").agg(F.arrays_zip(outer_starts.alias("start"), outer_ends.alias("end")).alias("runs"))
+    return joined.select("owner", F.inline("runs")).selectExpr("owner", "start", "end - start AS n_windows")
+
+
+def _repeats_in_shard(segments: pa.Table, window: int) -> pa.Table:
     data, bounds = flat_bytes(segments["text"].combine_chunks())
     lengths = np.diff(bounds)
     segment, place = members_of(lengths)
