@@ -5,7 +5,7 @@ passage is compared only with the templates of about its size. Only matches are
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,17 +71,14 @@ class LicenseScanner:
     def _matches(self, docs: DataFrame) -> DataFrame:
         """The best templates of each passage that has any."""
         listed = local_table(docs.sparkSession, self.templates, "license string, text string")
-        templates = listed.select("license", _bigrams(_words(F.col("text"))).alias("wording"))
+        templates = listed.select("license", _bigrams(F.col("text")).alias("wording"))
         templates = templates.where(F.size("wording") > 0)
 
-        cues = {word for row in collect_small(templates, "licence templates") for word in self._cues(row.wording)}
-        cue_words = constant(sorted(cues), "array<string>")
+        cues = {cue for row in collect_small(templates, "licence templates") for cue in self._cues(row.wording)}
         passages = (
-            docs.where(F.arrays_overlap(_words(F.col("text")), cue_words))
-            .select("key", F.explode(self._passages(F.col("text"))).alias("passage"))
-            .withColumn("words", _words(F.col("passage")))
-            .where(F.arrays_overlap("words", cue_words))
-            .withColumn("bigrams", _bigrams(F.col("words")))
+            docs.where(_has_any(F.col("text"), cues))
+            .select("key", F.explode(F.filter(self._passages(), lambda one: _has_any(one, cues))).alias("passage"))
+            .withColumn("bigrams", _bigrams(F.col("passage")))
             .withColumn("size_band", _size_band(F.size("bigrams")))
         )
 
@@ -96,14 +93,31 @@ class LicenseScanner:
         return fits.select("key", "passage", F.inline(best_fits))
 
     def _cues(self, wording: list[str]) -> set[str]:
-        """Long words of a template, of which every match holds one: without them, it lacks too many bigrams."""
-        longer_words = sorted((max(bigram.split(" "), key=len) for bigram in wording), key=len, reverse=True)
-        return set(longer_words[: len(wording) - math.ceil(len(wording) * self._size_ratio) + 1])
+        """Bigrams with long words, of which every match holds one: without them, it lacks too many of a template's."""
+        longest_first = sorted(wording, key=lambda bigram: (len(_longer_word(bigram)), len(bigram)), reverse=True)
+        return set(longest_first[: len(wording) - math.ceil(len(wording) * self._size_ratio) + 1])
 
-    def _passages(self, text: Column) -> Column:
-        paragraphs = F.split(text, _PARAGRAPH_END)
-        runs = [_joined_windows(paragraphs, width, "\n\n") for width in range(1, self.max_paragraphs + 1)]
-        return F.array_distinct(F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n"), *runs, F.array(text)))
+    def _passages(self) -> Column:
+        def runs(paragraphs: Column) -> Column:
+            widths = range(1, self.max_paragraphs + 1)
+            return F.concat(*[_joined_windows(paragraphs, width, "\n\n") for width in widths])
+
+        text = F.col("text")
+        of_paragraphs = _using(F.split(text, _PARAGRAPH_END), runs)
+        sentences, lines = F.split(text, _SENTENCE_END), F.split(text, "\n")
+        return F.array_distinct(F.concat(sentences, lines, of_paragraphs, F.array(text)))
+
+
+def _has_any(text: Column, bigrams: set[str]) -> Column:
+    """Whether a text holds one of these bigrams. Most texts lack even their longer words, which is quicker to see."""
+    pairs, words = (constant(sorted(some), "array<string>") for some in (bigrams, set(map(_longer_word, bigrams))))
+    return _using(
+        _words(text), lambda own: F.arrays_overlap(own, words) & F.arrays_overlap(_joined_windows(own, 2, " "), pairs)
+    )
+
+
+def _longer_word(bigram: str) -> str:
+    return max(bigram.split(" "), key=len)
 
 
 def _words(text: Column) -> Column:
@@ -111,13 +125,19 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(_joined_windows(words, 2, " "))
+def _bigrams(text: Column) -> Column:
+    return _using(_words(text), lambda words: F.array_distinct(_joined_windows(words, 2, " ")))
+
+
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often ``compute`` reads it."""
+    return F.transform(F.array(value), compute)[0]
 
 
 def _joined_windows(items: Column, width: int, separator: str) -> Column:
-    windows = F.arrays_zip(*[part.alias(f"item_{place}") for place, part in enumerate(shifted(items, width))])
-    return F.transform(windows, lambda one: F.concat_ws(separator, *[one[f"item_{place}"] for place in range(width)]))
+    """Each run of ``width`` items as one text. ``items`` is read for every run, so it must come from ``_using``."""
+    firsts = shifted(items, width)[0]
+    return F.transform(firsts, lambda _, place: F.concat_ws(separator, *[items[place + step] for step in range(width)]))
 
 
 def _size_band(size: Column) -> Column:
