@@ -1,9 +1,9 @@
 """Connected components of a graph that no single machine could hold.
 
-Every node has a home shard. In each pass a shard receives the edges of its nodes, finds the components that it can
-see, and replaces the edges by trees of depth two: each node points to the smallest node of its own shard in the
-component, and only that one to the root. A huge component thus stays spread over all shards instead of meeting at
-its root (Park et al., "Partition Aware Connected Component Computation in Distributed Systems", 2016).
+Every node has a home shard. In each pass a shard finds the components of the edges that it has received, and tells the
+home of every node in them the smallest node that it reaches. That root's own home hears from just one node per shard,
+so a huge component stays spread over all shards instead of meeting at its root. The number of passes grows with the
+logarithm of the longest path.
 """
 
 import math
@@ -25,11 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ship_package(edges.sparkSession)
     edges = settle(edges)
     shards = max(shuffle_partitions(edges.sparkSession), math.ceil(2 * edges.count() / EDGES_PER_SHARD))
-    homes = {f"{end}_home": F.pmod(F.xxhash64(end), F.lit(shards)) for end in ("node", "other")}
+    edges = edges.select("node", "other").union(edges.select("other", "node"))
     while True:
-        routed = edges.select("node", "other").withColumns(homes)
-        routed = routed.withColumn("shard", F.explode(F.array_distinct(F.array(*homes))))
-        edges = settle(routed.groupBy("shard").applyInArrow(_flatten, "node long, other long, root long"))
+        at_home = edges.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "other")
+        edges = settle(at_home.groupBy("shard").applyInArrow(_flatten, "node long, other long, root long"))
 
         # Both ends of an edge have one root in the shard that saw it, so roots are final once all shards agree.
         opinions = edges.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
@@ -38,16 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _flatten(edges: pa.Table) -> pa.Table:
-    """Replace a shard's edges by one edge per node, and tell the smallest node that each can reach."""
-    ends = np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()])
-    nodes, first_seen, numbered = np.unique(ends, return_index=True, return_inverse=True)
-    home = np.concatenate([edges["node_home"].to_numpy(), edges["other_home"].to_numpy()])[first_seen]
-    root = _smallest_reachable(*np.split(numbered, 2), len(nodes))
-
-    _, smallest_at_home, branch = np.unique(home * len(nodes) + root, return_index=True, return_inverse=True)
-    parent = smallest_at_home[branch]
-    parent[smallest_at_home] = root[smallest_at_home]
-    return pa.table({"node": nodes, "other": nodes[parent], "root": nodes[root]})
+    """Replace a shard's edges by one from each node to its root, and one from each root to a node at home here."""
+    nodes, numbered = np.unique(np.r_[edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
+    at_home, others = np.split(numbered, 2)
+    root = _smallest_reachable(at_home, others, len(nodes))
+    other = np.where(root == np.arange(len(nodes)), len(nodes), root)
+    np.minimum.at(other, root[at_home], at_home)
+    return pa.table({"node": nodes, "other": nodes[other], "root": nodes[root]})
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
