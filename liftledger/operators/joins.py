@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from liftledger.functions.columns import constant
 from liftledger.operators.ranking import first_per_key
@@ -51,12 +51,20 @@ def join_skewed(
     by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
     pieces = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
     # The partition id spreads identical rows too. Unlike a row number, it is the same when a task is retried.
-    contents = [left[f"`{field.name}`"] for field in left.schema if not isinstance(field.dataType, MapType)]
+    contents = [left[f"`{field.name}`"] for field in left.schema if _is_hashable(field.dataType)]
     salted = left.withColumn("_piece", F.pmod(F.hash(*contents, F.spark_partition_id()), pieces))
     repeated = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, "_piece"], how).drop("_piece")
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The hashes of the largest keys, largest first, each with the number of pieces to cut it into."""
     sampled_per_piece = ROWS_PER_PIECE * HOT_KEY_SAMPLE

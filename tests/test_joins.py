@@ -45,6 +45,13 @@ def test_a_salted_join_spreads_a_hot_key_even_if_its_rows_are_identical(spark, l
         assert largest_share(join_skewed(copies.toDF("key"), lookup, ["key"], "left")) < 0.25
 
 
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(skewed, lookup):
+    tags = F.create_map(F.lit("n"), "id")
+    wide = skewed.withColumns({"nested": F.struct(F.array(tags)), "loose": F.col("id").cast("variant")})
+    salted = join_skewed(wide, lookup, ["key"], "left_semi")
+    assert salted.dtypes == wide.dtypes and salted.count() == skewed.join(lookup, "key", "left_semi").count()
+
+
 def test_a_join_without_hot_keys_is_not_salted(spark, lookup):
     assert "_piece" not in plan_of(join_skewed(spark.range(50_000).toDF("key"), lookup, ["key"]))
 
