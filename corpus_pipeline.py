@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.llm import queries
+from liftledger.llm.stored_order import with_stored_position
 from liftledger.session import build_session
 from liftledger.sources.workspace import fresh_folder
 
@@ -54,11 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, repeats included. The result has one row per piece, with its token ids.
 
-    A null or empty text is the end token alone, and a long one is cut into pieces that each fit a sequence.
+    A null or empty text is the end token alone, and a long one is cut into pieces that each fit a sequence. Each
+    piece's ``position`` is its document's place in the stored training order, which the sequences follow.
     """
-    pieces = queries.sequence_packer().pack(docs)
+    pieces = queries.sequence_packer().pack(with_stored_position(docs), "position")
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids")
+    places = ["sequence_id", "offset", "position"]
+    return pieces.select("doc_id", "piece", "start", "length", checksum, *places, "token_ids")
 
 
 STAGES = [

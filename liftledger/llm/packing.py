@@ -3,16 +3,19 @@
 Documents are tokenized once and cut into pieces. One plan for the whole corpus is made by minimum bin slack from the
 histogram of their lengths, which has no more entries than a sequence has tokens. Each piece then finds its place in
 that plan by its rank among the pieces of its length. Pieces that fill a sequence alone are never shuffled.
+
+The plan fixes only which lengths share a sequence. Ranking the pieces by their position in training, and dealing each
+length evenly to its patterns, therefore brings neighbours in a curriculum together at no cost in sequences.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.llm.batches import bounds_of, cut_bytes, map_batches, members_of, text_bytes
@@ -23,7 +26,9 @@ from liftledger.session import shuffle_partitions
 from liftledger.sources.small import local_table
 
 _PIECE = "piece int, start long, length long, token_ids binary"
-_SLOTS = "length long, first_rank long, last_rank long, first_sequence long, first_offset long, per_sequence long"
+
+# One pattern's claim on the pieces of one length that earlier patterns have ``left``: so many for each of its ``bins``.
+_CLAIM = "struct<bins: long, left: long, first_sequence: long, first_offset: long, per_sequence: long>"
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,8 @@ class SequencePacker:
     shorter. Ids are stored as little-endian unsigned 32-bit numbers, ready for ``numpy.frombuffer``.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also one with a null or repeated id; pieces of one
-    length take their places in an order fixed by their ids and contents. Other columns are not read, and an empty
-    table gives an empty result.
+    length take their places in an order fixed by their positions, ids and contents. Other columns are not read, and an
+    empty table gives an empty result.
     """
 
     tokenizer_file: str
@@ -47,21 +52,28 @@ class SequencePacker:
         if self.capacity < 1:
             raise ValueError("A sequence must hold at least one token")
 
-    def pack(self, docs: DataFrame) -> DataFrame:
+    def pack(self, docs: DataFrame, position_column: str | None = None) -> DataFrame:
         """One row per piece, with its place in its document and in its sequence.
 
         The columns are ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids``, ``sequence_id`` and ``offset``.
         The offsets of a sequence have no gaps. Sequence ids are distinct but not consecutive.
+
+        ``position_column`` holds each document's moment in training, spread from 0 to 1 as a ``Curriculum`` gives it.
+        Pieces then keep it as ``position``, and share a sequence with pieces from about the same moment: the more
+        documents, the closer. One whose position is null or out of range may go into any sequence.
         """
-        pieces = settle(self._pieces(docs).withColumn("row", F.monotonically_increasing_id()))
+        position = (docs[position_column] if position_column else F.lit(None)).cast("double").alias("position")
+        texts = docs.select("doc_id", position, text_bytes())
+        pieces = settle(self._pieces(texts).withColumn("row", F.monotonically_increasing_id()))
         is_full = F.col("length") == self.capacity
         packed, n_sequences = self._pack_short(pieces.where(~is_full).drop("row"))
         alone = pieces.where(is_full).withColumns({"sequence_id": n_sequences + F.col("row"), "offset": F.lit(0)})
         columns = ["doc_id", "piece", "start", "length", "token_ids", "sequence_id", "offset"]
+        columns += ["position"] if position_column else []
         return packed.select(columns).union(alone.select(columns))
 
-    def _pieces(self, docs: DataFrame) -> DataFrame:
-        definition = docs.sparkSession.sparkContext.broadcast(Path(self.tokenizer_file).read_text(encoding="utf-8"))
+    def _pieces(self, texts: DataFrame) -> DataFrame:
+        definition = texts.sparkSession.sparkContext.broadcast(Path(self.tokenizer_file).read_text(encoding="utf-8"))
 
         def cut_into_pieces(batch: pa.RecordBatch) -> Iterator[dict]:
             encode, end = encoder_for(definition.value), np.array([self.end_id], TOKEN_TYPE)
@@ -72,57 +84,98 @@ class SequencePacker:
             ends = (sizes[document] - 1) % self.capacity + 1 + piece * self.capacity
             lengths = np.minimum(ends, self.capacity)
             yield {
-                "doc_id": batch["doc_id"].take(document),
+                **{name: batch[name].take(document) for name in ("doc_id", "position")},
                 "piece": piece,
                 "start": ends - lengths,
                 "length": lengths,
                 "token_ids": cut_bytes(ids, bounds_of(lengths)),
             }
 
-        schema = f"{docs.select('doc_id').schema.toDDL()}, {_PIECE}"
-        return map_batches(docs.select("doc_id", text_bytes()), cut_into_pieces, schema)
+        return map_batches(texts, cut_into_pieces, f"{texts.drop('text').schema.toDDL()}, {_PIECE}")
 
     def _pack_short(self, pieces: DataFrame) -> tuple[DataFrame, int]:
         """Give each piece its ``sequence_id`` and ``offset``, and count the sequences."""
         spark = pieces.sparkSession
         # Pieces of one length are ranked in many salted groups, so that a common length does not meet in one task.
-        salted = pieces.withColumn("draw", F.xxhash64("doc_id", "token_ids"))
-        salted = salted.withColumn("salt", F.pmod("draw", F.lit(shuffle_partitions(spark))))
+        salts, position = shuffle_partitions(spark), F.col("position")
+        salt = F.when(position.between(0, 1), F.floor(position * salts)).otherwise(F.pmod("draw", F.lit(salts)))
+        salted = pieces.withColumn("draw", F.xxhash64("doc_id", "token_ids")).withColumn("salt", salt)
         groups = settle(salted.groupBy("length", "salt").count())
-        slots, n_sequences = self._slots(dict(groups.groupBy("length").sum("count").collect()))
+        claims, n_sequences = self._claims(dict(groups.groupBy("length").sum("count").collect()))
 
         up_to_group = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
         groups = groups.select("length", "salt", (up_to_group - F.col("count")).alias("group_rank"))
-        in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw")) - 1
+        in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("position", "draw")) - 1
         ranked = salted.join(groups, ["length", "salt"]).withColumn("rank", F.col("group_rank") + in_group)
 
-        placed = join_lookup(ranked, local_table(spark, slots, _SLOTS), ["length"])
-        placed = placed.where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        places = {
-            "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
-            "offset": F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
-        }
-        return placed.withColumns(places), n_sequences
-
-    def _slots(self, histogram: dict[int, int]) -> tuple[list[tuple], int]:
-        """For each length of each pattern, the ranks that fill it and where they go. Also the number of sequences."""
-        slots, used, n_sequences = [], Counter(), 0
+        by_length = local_table(spark, claims.items(), f"length long, claims array<{_CLAIM}>")
+        placed = join_lookup(ranked, by_length, ["length"]).withColumn("place", _place(F.col("rank"), F.col("claims")))
+        return placed.select(*pieces.columns, "place.sequence_id", "place.offset"), n_sequences
+
+    def _claims(self, histogram: dict[int, int]) -> tuple[dict[int, list[tuple]], int]:
+        """For each length, how many pieces each pattern takes and where they go. Also the number of sequences."""
+        wanted, n_sequences = [], 0
         for items, bins in fewest_bins(histogram, self.capacity):
             offset = 0
             for length, count in items.items():
-                slots.append((length, used[length], used[length] + bins * count - 1, n_sequences, offset, count))
-                used[length] += bins * count
+                wanted.append((bins * count, length, bins, n_sequences, offset, count))
                 offset += length * count
             n_sequences += bins
-        return slots, n_sequences
+
+        # Small claims go first, since the few pieces that a large one leaves lie far apart.
+        claims, left = defaultdict(list), Counter(histogram)
+        for n_pieces, length, bins, *destination in sorted(wanted):
+            claims[length].append((bins, left[length], *destination))
+            left[length] -= n_pieces
+        return claims, n_sequences
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack``: ``sequence_id``, its ``token_ids``, and the ``pieces`` in it, in order."""
+    """One row per sequence of ``pack``: ``sequence_id``, its ``token_ids``, and the ``pieces`` in it, in order.
+
+    If the pieces have a ``position``, the sequences are range-sorted by theirs, which is the mean over their tokens.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "token_ids")))
-    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select(
-        "sequence_id",
+    columns = [
+        F.col("sequence_id"),
         F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("token_ids"),
         F.transform("pieces", lambda piece: piece.dropFields("token_ids")).alias("pieces"),
-    )
+    ]
+    by_sequence = pieces.groupBy("sequence_id")
+    if "position" not in pieces.columns:
+        return by_sequence.agg(in_order.alias("pieces")).select(columns)
+    position = F.sum(F.col("position") * F.col("length")) / F.sum(F.when(F.isnotnull("position"), F.col("length")))
+    sequences = by_sequence.agg(in_order.alias("pieces"), position.alias("position"))
+    return sequences.select(*columns, "position").orderBy(F.asc_nulls_last("position"), "sequence_id")
+
+
+def _place(rank: Column, claims: Column) -> Column:
+    """The ``sequence_id`` and ``offset`` of the piece with this rank among those of its length.
+
+    Each claim in turn takes a run of pieces for each of its bins, at even steps along the ranking, and passes the
+    others on with new ranks.
+    """
+
+    def state(rank: Column, sequence_id: Column, offset: Column) -> Column:
+        return F.struct(rank.alias("rank"), sequence_id.alias("sequence_id"), offset.alias("offset"))
+
+    def offer(piece: Column, claim: Column) -> Column:
+        rank, bins, left, run = piece["rank"], claim["bins"], claim["left"], claim["per_sequence"]
+        # The run of bin n starts at rank (n * left + lead) // bins.
+        lead = F.shiftright(left - bins * run, 1)
+        begun = _scaled(rank + 1, bins, left - lead - 1, left)
+        seat = rank - _scaled(begun - 1, left, lead, bins)
+        seated = state(rank, claim["first_sequence"] + begun - 1, claim["first_offset"] + seat * F.col("length"))
+        return (
+            F.when(piece["sequence_id"].isNotNull(), piece)
+            .when((begun > 0) & (seat < run), seated)
+            .otherwise(state(rank - begun * run, nowhere, nowhere))
+        )
+
+    nowhere = F.lit(None).cast("long")
+    return F.aggregate(claims, state(rank, nowhere, nowhere), offer)
+
+
+def _scaled(value: Column, times: Column, plus: Column, over: Column) -> Column:
+    """``(value * times + plus) // over``, exact also where the product does not fit in 64 bits."""
+    return F.call_function("div", value.cast("decimal(19)") * times + plus, over)

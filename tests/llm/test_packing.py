@@ -9,13 +9,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftledger.llm.bin_slack import fewest_bins, fullest_subset, minimum_slack_patterns
-from liftledger.llm.packing import assemble_sequences
+from liftledger.llm.packing import _CLAIM, _place, assemble_sequences
 from liftledger.llm.queries import sequence_packer
+from liftledger.llm.stored_order import with_stored_position
 from liftledger.llm.tokens import encoder_for
 from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
+from tests.support import table
 
 AWKWARD_PARTS = ["<|endoftext|>", " ", "  ", "\n", "\N{NO-BREAK SPACE}", "'s", *"\x1c\x85'7é語a!"]
 
@@ -99,5 +102,40 @@ def test_a_common_length_packs_tightly_and_alike_in_any_layout(spark):
     assert in_any_order(packer.pack(docs.repartition(3))) == in_any_order(pieces)
 
 
+def test_sequences_follow_the_positions_and_are_no_more_for_it(spark):
+    rng, packer = random.Random(0), replace(sequence_packer(), capacity=16)
+    rows = [(doc_id, " a" * rng.randrange(12), doc_id / 12_000) for doc_id in range(12_000)]
+    docs = table(spark, "doc_id long, text string, moment double", [*rows, (-1, "a", None), (-2, None, 1.01)])
+    pieces = packer.pack(docs, "moment")
+    sequences = assemble_sequences(pieces).collect()
+
+    lengths = Counter(piece.length for row in sequences for piece in row.pieces)
+    assert lengths.total() == 12_002 and len(sequences) == sum(bins for _, bins in fewest_bins(lengths, 16))
+    assert [row.position for row in sequences] == sorted(row.position for row in sequences)
+    for row in sequences:
+        ends = np.cumsum([piece.length for piece in row.pieces]).tolist()
+        assert [piece.offset for piece in row.pieces] == [0, *ends[:-1]] and ends[-1] <= 16
+        assert all(abs(piece.doc_id / 12_000 - row.position) < 0.1 for piece in row.pieces if piece.doc_id >= 0)
+
+
+def test_places_are_exact_among_a_trillion_pieces_of_one_length(spark):
+    half = 10**12 // 2
+    claims = [(half // 2, 2 * half, 0, 7, 2), (half, half, half, 0, 1)]
+    ranks = [(rank, 5, claims) for rank in (0, 1, 2 * half - 2, 2 * half - 1)]
+    ranked = table(spark, f"rank long, length long, claims array<{_CLAIM}>", ranks)
+    places = [row[0][1:] for row in ranked.select(_place(F.col("rank"), F.col("claims"))).collect()]
+    assert places == [(half, 0), (0, 7), (half // 2 - 1, 12), (2 * half - 1, 0)]
+
+
+def test_a_sorted_table_gets_its_order_back_from_its_files(spark, tmp_path):
+    docs = numbered(spark, [prose(size, size) for size in range(40)]).withColumn("_metadata", F.lit("extra"))
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "sorted"))
+    stored = spark.read.parquet(str(tmp_path / "sorted"))
+    positions = dict(with_stored_position(stored).select("doc_id", "position").collect())
+    assert positions == {doc_id: (doc_id + 0.5) / 40 for doc_id in range(40)}
+    assert with_stored_position(stored.where("doc_id < 0")).isEmpty()
+    assert {row.position for row in with_stored_position(docs).collect()} == {None}
+
+
 def test_an_empty_table(spark):
     assert assemble_sequences(sequence_packer().pack(documents(spark, []))).isEmpty()

@@ -148,7 +148,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     prints = {row[0]: queries.NEAR_DEDUP.fingerprint(row[1].encode()) for row in unique}
     roots = plain_roots([pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 2])
     assert sorted(row[0] for row in distinct) == sorted({roots.get(doc_id, doc_id) for doc_id in prints})
-    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row[0] for row in mixed)
+    in_training_order = sorted((row.position, row.doc_id) for row in pieces if row.piece == 0)
+    assert [doc_id for _, doc_id in in_training_order] == [row[0] for row in mixed]
 
 
 @pytest.mark.parametrize(
