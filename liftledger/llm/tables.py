@@ -45,12 +45,22 @@ def columns_of(rows: DataFrame, but: Sequence[str] = ()) -> list[Column]:
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``document_key`` is in the column ``key`` of ``keys``, each once and with all its columns.
 
-    Rows with the same id and text are combined before the shuffle; the one whose other values sort first stays.
+    Which rows go and which are repeated is decided on the keys alone, so texts are shuffled only if those keys are
+    too many to broadcast. Of rows with the same id and text, the one whose other values sort first stays.
     """
+    present = docs.select(document_key().alias("key"), F.lit(False).alias("listed"))
+    tallied = present.union(keys.select("key", F.lit(True))).groupBy("key")
+    tallied = tallied.agg(F.bool_or("listed").alias("stays"), F.count_if(~F.col("listed")).alias("rows"))
+    exceptions = settle(tallied.where(~F.col("stays") | (F.col("rows") > 1)).select("key", "stays"))
+
     keyed = docs.select(
         document_key().alias("key"),
         F.struct("*").alias("row"),
         F.to_json(F.struct(*columns_of(docs, but=["text"]), F.isnull("text"))).alias("other_values"),
     )
-    single = keyed.groupBy("key").agg(F.min_by("row", "other_values").alias("row"))
-    return single.join(keys.select("key").distinct(), "key").select("row.*")
+    kept = join_lookup(keyed.drop("other_values"), exceptions.select("key"), ["key"], "left_anti").select("row")
+    repeated = exceptions.where("stays").select("key")
+    if not repeated.isEmpty():
+        copies = join_lookup(keyed, repeated, ["key"], "left_semi")
+        kept = kept.union(copies.groupBy("key").agg(F.min_by("row", "other_values")).drop("key"))
+    return kept.select("row.*")

@@ -3,7 +3,8 @@ import pyarrow as pa
 import pytest
 
 from liftledger.llm import batches, tables
-from tests.llm.support import in_any_order
+from liftledger.llm.text import document_key
+from tests.llm.support import in_any_order, numbered
 from tests.support import plan_of, settings
 
 
@@ -30,6 +31,21 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, most_byte
         assert ("Broadcast" in plan_of(joined)) == is_broadcast and in_any_order(joined) == [(4,), (5,)]
 
 
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    docs = numbered(spark, ["a", "b", "c", None])
+    kept = tables.one_row_per_key(docs, docs.where("doc_id != 1").select(document_key().alias("key")))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert in_any_order(kept) == in_any_order(docs.where("doc_id != 1"))
+
+
+def test_a_very_common_row_stays_once_when_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    docs = spark.range(40_000).selectExpr("least(id, 3) AS doc_id", "'same' AS text", "map('n', id) AS key")
+    kept = tables.one_row_per_key(docs, docs.where("doc_id != 1").select(document_key().alias("key")))
+    assert "_piece" in plan_of(kept)
+    assert in_any_order(kept) == [(0, "same", {"n": 0}), (2, "same", {"n": 2}), (3, "same", {"n": 10_000})]
+
+
 def test_a_settled_table_lies_in_the_shared_folder_and_leaves_the_settings_alone(spark):
     before = spark.conf.get(tables._FREE_SHUFFLES)
     settled = tables.settle(spark.range(100).repartition(3).distinct())
