@@ -1,7 +1,7 @@
 """Finding licences by the Dice coefficient between the word bigrams of passages and of licence templates.
 
 Two sets of m and n bigrams can reach a coefficient t only if n lies between m·t/(2 - t) and m·(2 - t)/t, so each
-passage is compared only with the templates of about its size. Only matches are shuffled, never texts.
+template is compared only with the word windows of about its size. Only matches are shuffled, never texts.
 """
 
 import math
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.columns import constant
 from liftledger.llm.license_templates import COMMON_LICENSES, Template
-from liftledger.llm.tables import join_lookup
 from liftledger.llm.text import document_key, document_text, shifted
 from liftledger.sources.small import collect_small, local_table
 
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-# A line without letters or digits: a blank one, or a bare comment marker.
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+_WORD = r"[\p{L}\p{N}]+"
+_WORD_AND_GAP = _WORD + r"[^\p{L}\p{N}]*"
+_UP_TO_LAST_WORD = r"(?s)^.*[\p{L}\p{N}]\S*"
+_SENTENCE_END = r"[.!?]\s|\n"
+
+# Overlapping matches meet in blocks of this many words, so that a text with many licences takes linear time.
+_BLOCK_WORDS = 64
 
 _ROUNDING = 1e-9
 
@@ -28,14 +31,14 @@ _ROUNDING = 1e-9
 class LicenseScanner:
     """Matches the passages of documents to ``templates`` at a Dice coefficient of ``min_dice`` or more.
 
-    The passages are every sentence, every line, every run of up to ``max_paragraphs`` paragraphs, and the whole text.
-    Case, punctuation, comment markers, line breaks and the spelling of "licence" are ignored. A passage names the
-    licence of the template that fits it best, or all those that tie.
+    A passage is any run of words, wherever lines, sentences and paragraphs end. Case, punctuation, comment markers,
+    line breaks and the spelling of "licence" are ignored. A match gives way to a closer one that covers most of it,
+    so a passage names the licence that fits it best, or all those that tie. A fragment that several licences have in
+    common, such as "This work is licensed under the", is judged together with the rest of its sentence or line.
     """
 
     templates: Sequence[Template] = COMMON_LICENSES
     min_dice: float = 0.8
-    max_paragraphs: int = 6
 
     def __post_init__(self) -> None:
         if not 0 < self.min_dice <= 1:
@@ -69,43 +72,145 @@ class LicenseScanner:
         return self.min_dice / (2 - self.min_dice) * (1 - _ROUNDING)
 
     def _matches(self, docs: DataFrame) -> DataFrame:
-        """The best templates of each passage that has any."""
+        """The passages that fit a template better than any passage that covers most of them."""
         listed = local_table(docs.sparkSession, self.templates, "license string, text string")
-        templates = listed.select("license", _bigrams(F.col("text")).alias("wording"))
-        templates = templates.where(F.size("wording") > 0)
-
-        cues = {cue for row in collect_small(templates, "licence templates") for cue in self._cues(row.wording)}
-        passages = (
-            docs.where(_has_any(F.col("text"), cues))
-            .select("key", F.explode(F.filter(self._passages(), lambda one: _has_any(one, cues))).alias("passage"))
-            .withColumn("bigrams", _bigrams(F.col("passage")))
-            .withColumn("size_band", _size_band(F.size("bigrams")))
-        )
-
-        fewest, most = F.size("wording") * self._size_ratio, F.size("wording") / self._size_ratio
-        by_size = templates.withColumn("size_band", F.explode(F.sequence(_size_band(fewest), _size_band(most))))
-        candidates = join_lookup(passages, by_size, ["size_band"]).where(F.size("bigrams").between(fewest, most))
-        shared = F.size(F.array_intersect("bigrams", "wording"))
-        dice = 2 * shared / (F.size("bigrams") + F.size("wording"))
-        fit = F.struct("license", dice.alias("dice"), shared.alias("shared_bigrams"))
-        fits = candidates.where(dice >= self.min_dice).groupBy("key", "passage").agg(F.collect_set(fit).alias("fits"))
-        best_fits = F.filter("fits", lambda one: one["dice"] == F.array_max("fits.dice"))
-        return fits.select("key", "passage", F.inline(best_fits))
+        text = F.col("text")
+        wording, ending = F.array_distinct(_bigrams(text)), F.try_element_at(_bigrams(text), F.lit(-1))
+        worded = listed.select("license", wording.alias("wording"), ending.alias("ending"))
+        rows = collect_small(worded.where(F.size("wording") > 0), "licence templates")
+        templates = constant([row.asDict() for row in rows], f"array<{worded.schema.simpleString()}>")
+        all_wording = constant(sorted({bigram for row in rows for bigram in row.wording}), "array<string>")
+        cues = {cue for row in rows for cue in self._cues(row.wording)}
+
+        pieces = F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), 0)
+        split = F.struct(_bigrams(text).alias("bigrams"), pieces.alias("pieces"))
+        fits = _using(split, lambda doc: self._fits(doc, templates, all_wording))
+        return _unbeaten(docs.where(_has_any(text, cues)).select("key", F.inline(fits)))
+
+    def _fits(self, doc: Column, templates: Column, all_wording: Column) -> Column:
+        """For each template, the best match from each of its bigrams in a text. Any other start would only add size."""
+
+        def of_template(template: Column, hits: Column) -> Column:
+            starts = F.filter(hits, lambda hit: F.array_contains(template["wording"], doc["bigrams"][hit - 1]))
+            fits = F.transform(starts, lambda first: self._best_fit(doc, first, template, templates))
+            return F.filter(fits, lambda fit: fit["dice"] >= self.min_dice)
+
+        def of_all(known: Column) -> Column:
+            likely = F.filter(templates, lambda one: self._shares_enough(known, one["wording"]))
+            places = F.transform(doc["bigrams"], lambda one, place: F.when(F.array_contains(known, one), place + 1))
+            hits = F.filter(places, lambda place: place.isNotNull())
+            return _using(hits, lambda found: F.flatten(F.transform(likely, lambda one: of_template(one, found))))
+
+        return _using(F.array_intersect(all_wording, doc["bigrams"]), of_all)
+
+    def _shares_enough(self, bigrams: Column, wording: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, wording)) >= F.size(wording) * self._size_ratio
+
+    def _best_fit(self, doc: Column, first: Column, template: Column, templates: Column) -> Column:
+        """Of all windows that start at word number ``first``, the closest to a template. Null if none comes near."""
+        wording = template["wording"]
+
+        def within(run: Column) -> Column:
+            def completed(window: Column) -> Column:
+                rest = F.slice(doc["pieces"], first + F.size(window), F.size(run) - F.size(window))
+                ends = F.array_append(F.transform(rest, lambda piece: piece.rlike(_SENTENCE_END)), True)
+                to_end = F.slice(run, 1, F.size(window) + F.array_position(ends, True) - 1)
+                is_fragment = _using(F.array_distinct(window), lambda own: _is_fragment(own, template, templates))
+                return F.when(is_fragment, to_end).otherwise(window)
+
+            best = _using(_closest_prefix(run, wording, template["ending"]), completed)
+            return F.when(self._shares_enough(run, wording), _using(best, lambda one: _fit(doc, first, one, template)))
+
+        return _using(_run_from(doc["bigrams"], first, F.floor(F.size(wording) / self._size_ratio)), within)
 
     def _cues(self, wording: list[str]) -> set[str]:
         """Bigrams with long words, of which every match holds one: without them, it lacks too many of a template's."""
         longest_first = sorted(wording, key=lambda bigram: (len(_longer_word(bigram)), len(bigram)), reverse=True)
         return set(longest_first[: len(wording) - math.ceil(len(wording) * self._size_ratio) + 1])
 
-    def _passages(self) -> Column:
-        def runs(paragraphs: Column) -> Column:
-            widths = range(1, self.max_paragraphs + 1)
-            return F.concat(*[_joined_windows(paragraphs, width, "\n\n") for width in widths])
 
-        text = F.col("text")
-        of_paragraphs = _using(F.split(text, _PARAGRAPH_END), runs)
-        sentences, lines = F.split(text, _SENTENCE_END), F.split(text, "\n")
-        return F.array_distinct(F.concat(sentences, lines, of_paragraphs, F.array(text)))
+def _run_from(bigrams: Column, first: Column, most: Column) -> Column:
+    """The bigrams from number ``first`` on, far enough to hold every window with at most ``most`` distinct ones.
+
+    Repeats add length but no size, so the length is doubled as needed. That can stop once the first bigram recurs:
+    a longer window has the same bigrams as one that starts later.
+    """
+
+    def is_enough(run: Column) -> Column:
+        return (F.size(F.array_distinct(run)) > most) | F.array_contains(F.slice(run, 2, F.size(run)), run[0])
+
+    def state(length: Column, done: Column) -> Column:
+        return F.struct(F.least(length, F.size(bigrams)).cast("long").alias("length"), done.alias("done"))
+
+    def grow(reach: Column, _: Column) -> Column:
+        enough = _using(F.slice(bigrams, first, reach["length"]), is_enough)
+        stop, go_on = state(reach["length"], F.lit(True)), state(2 * reach["length"], F.lit(False))
+        return F.when(reach["done"], reach).when(enough, stop).otherwise(go_on)
+
+    doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(bigrams))))
+    return F.slice(bigrams, first, F.aggregate(doublings, state(most + 1, F.lit(False)), grow)["length"])
+
+
+def _closest_prefix(run: Column, wording: Column, ending: Column) -> Column:
+    """The beginning of a run of bigrams that is closest to a wording, and any repeats up to the latter's ``ending``."""
+
+    def up_to(last_new: Column, left_out: Column) -> Column:
+        shortest = F.array_position(run, last_new)
+        repeats = F.slice(run, shortest, F.coalesce(F.array_position(run, left_out) - shortest, F.size(run)))
+        return F.slice(run, 1, shortest + F.greatest(F.array_position(repeats, ending) - 1, F.lit(0)))
+
+    def cut(distinct: Column) -> Column:
+        # The n-th of these is the size of the smallest beginning that shares n bigrams.
+        sizes = F.filter(F.sequence(F.lit(1), F.size(distinct)), lambda n: F.array_contains(wording, distinct[n - 1]))
+        scored = F.transform(sizes, lambda size, n: F.struct((n + 1) / (size + F.size(wording)), size.alias("size")))
+        return _using(F.array_max(scored)["size"], lambda size: up_to(distinct[size - 1], F.get(distinct, size)))
+
+    return _using(F.array_distinct(run), cut)
+
+
+def _is_fragment(bigrams: Column, template: Column, templates: Column) -> Column:
+    """Whether these distinct bigrams are a mere part of a template, and a part of another licence's too."""
+
+    def holds_all(one: Column) -> Column:
+        return F.forall(bigrams, lambda bigram: F.array_contains(one["wording"], bigram))
+
+    in_another = F.exists(templates, lambda other: (other["license"] != template["license"]) & holds_all(other))
+    return (F.size(bigrams) < F.size(template["wording"])) & holds_all(template) & in_another
+
+
+def _fit(doc: Column, first: Column, window: Column, template: Column) -> Column:
+    """How well a window of bigrams fits a template, the numbers of its first and last word, and its text as written."""
+    shared = F.size(F.array_intersect(window, template["wording"]))
+    written = F.array_join(F.slice(doc["pieces"], first, F.size(window) + 1), "")
+    return F.struct(
+        template["license"].alias("license"),
+        (2 * shared / (F.size(F.array_distinct(window)) + F.size(template["wording"]))).alias("dice"),
+        shared.alias("shared_bigrams"),
+        F.regexp_extract(written, _UP_TO_LAST_WORD, 0).alias("passage"),
+        first.alias("first"),
+        (first + F.size(window)).alias("last"),
+    )
+
+
+def _unbeaten(fits: DataFrame) -> DataFrame:
+    """Drop each fit of which a closer one covers more than half. That one reaches the block of its middle word."""
+
+    def block_of(word: Column) -> Column:
+        return F.floor(word / _BLOCK_WORDS)
+
+    def beats(rival: Column, fit: Column) -> Column:
+        overlap = F.least(rival["last"], fit["last"]) - F.greatest(rival["first"], fit["first"]) + 1
+        return (rival["dice"] > fit["dice"]) & (2 * overlap > fit["last"] - fit["first"] + 1)
+
+    first, last = F.col("first"), F.col("last")
+    whole = F.struct("license", "dice", "shared_bigrams", "passage", "first", "last")
+    spread = fits.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+    blocks = spread.groupBy("key", "block").agg(
+        F.collect_set(F.when(F.col("block") == block_of((first + last) / 2), whole)).alias("fits"),
+        F.sort_array(F.collect_set(F.struct("dice", "first", "last")), asc=False).alias("rivals"),
+    )
+    kept = F.filter("fits", lambda fit: ~F.exists("rivals", lambda rival: beats(rival, fit)))
+    return blocks.select("key", F.inline(kept))
 
 
 def _has_any(text: Column, bigrams: set[str]) -> Column:
@@ -121,12 +226,13 @@ def _longer_word(bigram: str) -> str:
 
 
 def _words(text: Column) -> Column:
-    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
+    # The lower case of a dotted capital I has a combining mark, which would split its word in two.
+    lower = F.lower(F.replace(text, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i")))
+    return F.regexp_extract_all(F.replace(lower, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
 
 def _bigrams(text: Column) -> Column:
-    return _using(_words(text), lambda words: F.array_distinct(_joined_windows(words, 2, " ")))
+    return _using(_words(text), lambda words: _joined_windows(words, 2, " "))
 
 
 def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
@@ -138,8 +244,3 @@ def _joined_windows(items: Column, width: int, separator: str) -> Column:
     """Each run of ``width`` items as one text. ``items`` is read for every run, so it must come from ``_using``."""
     firsts = shifted(items, width)[0]
     return F.transform(firsts, lambda _, place: F.concat_ws(separator, *[items[place + step] for step in range(width)]))
-
-
-def _size_band(size: Column) -> Column:
-    """Sizes within a factor of two share a band, which turns the size bounds into an equi-join."""
-    return F.floor(F.log2(size + 1))

@@ -1,9 +1,10 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftledger.llm.license_scan import LicenseScanner
 from liftledger.llm.license_templates import COMMON_LICENSES, Template
@@ -27,14 +28,17 @@ def test_pruning_loses_no_match_of_comparing_all_pairs(spark):
         for kept in (0.7, 0.9, 1.0)
     ]
     texts += [" ".join(wording[:size]) for wording in wordings for size in range(len(wording) + 1)]
+    texts += [" ".join(wording[:4] + ["again"] * 100 + wording[4:]) for wording in wordings]
     templates = [Template(str(number), " ".join(wording)) for number, wording in enumerate(wordings)]
 
     def best_dice(text: str) -> float | None:
-        own, others = bigrams(text), [bigrams(template.text) for template in templates]
-        best = max(2 * len(own & other) / (len(own) + len(other)) for other in others)
+        pairs, others = list(pairwise(text.split())), [bigrams(template.text) for template in templates]
+        windows = [set(pairs[first:end]) for first, end in combinations(range(len(pairs) + 1), 2)]
+        best = max((2 * len(own & other) / (len(own) + len(other)) for own in windows for other in others), default=0)
         return best if best >= 0.6 else None
 
-    found = dict(LicenseScanner(templates, 0.6).scan(numbered(spark, texts)).select("doc_id", "dice").collect())
+    scanned = LicenseScanner(templates, 0.6).scan(numbered(spark, texts))
+    found = dict(scanned.select("doc_id", F.array_max("matches.dice")).collect())
     assert found == dict(enumerate(map(best_dice, texts))) and 50 < list(found.values()).count(None) < len(texts) - 50
 
 
@@ -62,6 +66,30 @@ def test_notices_and_whole_licences_among_odd_rows(spark):
     assert 0.95 < by_id[25].dice < 1 and by_id[3].matches == []
 
 
+def test_licences_are_found_wherever_lines_and_paragraphs_end(spark):
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-3.0", "MPL-2.0"]
+    wrapped = [textwrap.fill(whole_text(name).strip(), 60) for name in names]
+    passages = [*wrapped, wrapped[0].replace("\n", "\n\n"), "released under\nthe MIT License"]
+    texts = [f"{prose(1, 900, 60)} İzmir {one} and {prose(2, 900, 60)}" for one in [*passages, "\n".join(wrapped)]]
+    *single, together = sorted(LicenseScanner().scan(numbered(spark, texts)).collect())
+
+    found = [[(match.license, match.dice, match.passage) for match in row.matches] for row in single]
+    assert found == [[(name, 1.0, one)] for name, one in zip([*names, "MIT", "MIT"], passages, strict=True)]
+    assert {match.license: match.dice for match in together.matches} == dict.fromkeys(names, 1.0)
+
+
+def test_an_opening_that_licences_share_names_none_of_them(spark):
+    # The notices are made up for the test.
+    expected = {
+        "This work is licensed under the Example Company Agreement.": [],
+        "Distributed under the terms of the contract between both parties.": [],
+        "This work is licensed under CC BY 3.0.": [],
+        "This work is licensed under the GNU General Public License too.": ["GPL-2.0", "GPL-3.0"],
+    }
+    found = sorted(LicenseScanner().scan(numbered(spark, expected)).select("doc_id", "matches.license").collect())
+    assert [row.license for row in found] == list(expected.values())
+
+
 def test_an_empty_table_and_a_bad_setting(spark):
     assert LicenseScanner().scan(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="Dice"):
