@@ -23,16 +23,16 @@ class QualityRules:
     """Limits on a document's own words, and on the lines that it shares with others of its host.
 
     A document fails outright with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
-    repeated windows of three. A line is boilerplate if it is in more than ``max_line_share`` of its host's distinct
-    documents, that limit being held between ``min_line_limit`` and ``max_line_limit`` documents. Lines are compared
-    without regard to case, numbers and spacing. A document is depleted if boilerplate is more than
-    ``max_removed_share`` of its characters.
+    repeated windows of three. A line is boilerplate if it is in more than ``min_line_limit`` of its host's distinct
+    documents, whatever the host's size. A ``max_line_share`` above 0 raises that limit to this share of the host's
+    documents, up to ``max_line_limit``. Lines are compared without regard to case, numbers and spacing. A document is
+    depleted if boilerplate is more than ``max_removed_share`` of its characters.
     """
 
     host_column: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_line_limit: int = 4
     max_line_limit: int = 1_000
     max_removed_share: float = 0.5
@@ -84,6 +84,8 @@ class QualityRules:
     def _boilerplate(self, lines: DataFrame) -> DataFrame:
         counted = lines.groupBy("host", "line_hash").agg(F.count_distinct("key").alias("documents"))
         shared = settle(counted.where(F.col("documents") > self.min_line_limit))
+        if not self.max_line_share:
+            return shared.select("host", "line_hash")
         hosts = settle(lines.groupBy("host").agg(F.count_distinct("key").alias("host_documents")))
         limit = F.least(self.max_line_share * F.col("host_documents"), F.lit(self.max_line_limit))
         return join_lookup(shared, hosts, ["host"]).where(F.col("documents") > limit).select("host", "line_hash")

@@ -49,6 +49,17 @@ def test_lines_are_removed_only_above_the_limit_of_their_own_host(spark):
     assert {doc_id for doc_id, row in found.items() if row.depleted and not row.kept} == {11, 12, 13, 14}
 
 
+def test_the_default_limit_is_the_same_on_small_and_large_hosts(spark):
+    rows = [
+        (size + number, prose(size + number, 9) + "\nmenu" * (number < 5) + "\nfooter" * (number < 4), str(size))
+        for size in (10, 1_000)
+        for number in range(size)
+    ]
+    cut = QualityRules().assess(documents(spark, rows)).where("n_removed_lines > 0")
+    expected = {size + number: 1 for size in (10, 1_000) for number in range(5)}
+    assert dict(cut.select("doc_id", "n_removed_lines").collect()) == expected
+
+
 def test_the_limit_grows_with_the_host_up_to_its_largest_value(spark):
     def removed_lines(rules: QualityRules) -> int:
         return sum(row.n_removed_lines for row in rules.assess(docs).collect())
