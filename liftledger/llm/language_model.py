@@ -1,6 +1,6 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-A token's probability is that of its symbol after the symbols before it (see ``maxent``), times the token's share of
+A token's probability is that of its symbol after the tokens before it (see ``maxent``), times the token's share of
 its symbol by the exact corpus counts (see ``vocabulary``). The vocabulary has no limit: rare tokens get their counts
 through a join. Training takes synchronous gradient steps, each summed by Spark over its own share of the documents,
 so the model does not depend on how the input is partitioned or on which tasks are retried.
@@ -35,7 +35,10 @@ _MIN_TOKENS_PER_TASK = 2_500_000
 _MAX_TOKENS_PER_TASK = 50_000_000
 _TOKENS_PER_SLICE = 2**17
 
-_SYMBOL_TYPE = np.dtype("<u2")
+# Beyond this many training tokens, the number with their own symbol grows as the square root, like a vocabulary.
+_GROWTH_FROM_TOKENS = 2**16
+
+_CODE_TYPE = np.dtype("<u4")
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class TrainingSettings:
     """The model has ``width`` classes of ``width`` symbols, and ``2 ** hash_bits`` rows of weights.
 
     Each of the ``epochs`` reads every document once, in ``steps`` gradient updates. ``smoothing`` is added to every
-    count, and ``penalty`` pulls weights to 0. At most ``max_broadcast_tokens`` counts are sent to every task.
+    count, and ``penalty`` pulls weights to 0. At most ``max_broadcast_tokens`` counts are sent to every task, unless
+    more tokens than that have their own symbol. The number of those grows with the corpus, without a limit.
     """
 
     width: int = 32
@@ -83,14 +87,15 @@ class LanguageModel:
         counts = count_tokens(texts.select("text"))
         n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-        frequent = FrequentTokens.of(counts, settings.max_broadcast_tokens, settings.width**2)
-        masses = frequent.symbol_masses(counts, settings.smoothing).reshape(settings.width, settings.width)
-        symbols, maxent = _as_symbols(texts, frequent), MaxEnt.untrained(masses, settings.hash_bits)
+        n_apart = int(settings.width**2 // 2 * max(1, math.sqrt(n_tokens / _GROWTH_FROM_TOKENS)))
+        frequent = FrequentTokens.of(counts, max(settings.max_broadcast_tokens, n_apart), settings.width, n_apart)
+        masses = frequent.symbol_masses(counts, settings.smoothing)
+        codes, maxent = _as_codes(texts, frequent), MaxEnt.untrained(masses, settings.hash_bits, frequent.parents)
 
         per_step, cores = n_tokens / settings.steps, docs.sparkSession.sparkContext.defaultParallelism
         tasks = math.ceil(max(1, min(cores, per_step / _MIN_TOKENS_PER_TASK), per_step / _MAX_TOKENS_PER_TASK))
         for update in range(settings.epochs * settings.steps):
-            share = symbols.where(F.col("step") == update % settings.steps).coalesce(tasks)
+            share = codes.where(F.col("step") == update % settings.steps).coalesce(tasks)
             maxent = maxent.updated(*_gradient_counts(share, maxent), settings.penalty)
         return cls(counts, n_tokens, n_distinct, frequent, maxent, settings.smoothing)
 
@@ -123,8 +128,9 @@ class LanguageModel:
 
         def score_batch(batch: pa.RecordBatch) -> Iterator[dict]:
             (frequent, maxent), tokens = shared.value, tokenize(batch["text"])
-            symbols, counts = (found[tokens.places] for found in frequent.look_up(tokens.distinct))
-            per_mass = maxent.log10_probabilities(symbols, tokens.per_text) - np.log10(maxent.masses.take(symbols))
+            codes, counts = (found[tokens.places] for found in frequent.look_up(tokens.distinct))
+            masses = maxent.masses.take(codes % frequent.n_symbols)
+            per_mass = maxent.log10_probabilities(codes, tokens.per_text) - np.log10(masses)
             text, starts = members_of(tokens.per_text)[0], bounds_of(tokens.per_text)[:-1]
 
             pairs, times = np.unique((text << 32 | tokens.places)[counts == 0], return_counts=True)
@@ -143,28 +149,28 @@ class LanguageModel:
         return map_batches(docs.select("doc_id", text_bytes()), score_batch, schema)
 
 
-def _as_symbols(texts: DataFrame, frequent: FrequentTokens) -> DataFrame:
-    """A settled copy of the texts with two bytes per token, so that no gradient step has to tokenize again."""
+def _as_codes(texts: DataFrame, frequent: FrequentTokens) -> DataFrame:
+    """A settled copy of the texts with four bytes per token, so that no gradient step has to tokenize again."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batch: pa.RecordBatch) -> Iterator[dict]:
         tokens = tokenize(batch["text"])
-        symbols = shared.value.look_up(tokens.distinct)[0].astype(_SYMBOL_TYPE)[tokens.places]
-        yield {"step": batch["step"], "text": cut_bytes(symbols, bounds_of(tokens.per_text))}
+        codes = shared.value.look_up(tokens.distinct)[0].astype(_CODE_TYPE)[tokens.places]
+        yield {"step": batch["step"], "text": cut_bytes(codes, bounds_of(tokens.per_text))}
 
     return settle(map_batches(texts, encode, "step long, text binary"))
 
 
-def _gradient_counts(symbols: DataFrame, maxent: MaxEnt) -> np.ndarray:
+def _gradient_counts(codes: DataFrame, maxent: MaxEnt) -> np.ndarray:
     """The observed and the expected count of every weight, summed over these texts."""
-    shared = symbols.sparkSession.sparkContext.broadcast(maxent)
+    shared = codes.sparkSession.sparkContext.broadcast(maxent)
 
     def add_batch(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for part in slices(batch["text"], _TOKENS_PER_SLICE * _SYMBOL_TYPE.itemsize):
+        for part in slices(batch["text"], _TOKENS_PER_SLICE * _CODE_TYPE.itemsize):
             data, bounds = flat_bytes(batch["text"][part])
-            shared.value.add_counts(data.view(_SYMBOL_TYPE), np.diff(bounds) // _SYMBOL_TYPE.itemsize, *counts)
+            shared.value.add_counts(data.view(_CODE_TYPE), np.diff(bounds) // _CODE_TYPE.itemsize, *counts)
 
     try:
-        return sum_arrays(symbols, add_batch, (2, *maxent.weights.shape))
+        return sum_arrays(codes, add_batch, (2, *maxent.weights.shape))
     finally:
         shared.destroy()

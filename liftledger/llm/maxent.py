@@ -3,20 +3,29 @@
 Symbols form a square: ``width`` classes of ``width`` members. The next symbol is predicted in two steps, its class and
 then its member, so it costs two short softmaxes instead of one long one. Each feature of the context hashes to one row
 of weights for the classes, and together with the class to another for the members (Mikolov et al., "Strategies for
-Training Large Scale Neural Network Language Models", 2011).
+Training Large Scale Neural Network Language Models", 2011). A symbol may be divided into a further row of symbols,
+and so may those, at one more softmax each.
+
+Tokens are given as codes. A code's remainder by the number of symbols is its symbol, and the whole code tells apart
+the tokens of one symbol when they are context.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from liftledger.llm.batches import members_of
 
-# Each feature is the symbols at these distances back: a bigram, a trigram, and bigrams that skip one and two symbols.
+# Each feature is the tokens at these distances back: a bigram, a trigram, and bigrams that skip one and two tokens.
+# It is taken of their codes, and again of their symbols in the square, which carry over to rare and unseen tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+N_CODES = 2**32
+
+_N_FEATURES = 2 * len(FEATURES)
 _REACH = max(map(max, FEATURES))
 
 # Features are hashed a batch at a time. Softmaxes are computed in smaller blocks, which fit a processor's cache.
@@ -33,7 +42,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class _Softmax(NamedTuple):
     """One step of the prediction for a batch: each feature's rows, each outcome's probabilities, the true ones."""
 
-    places: slice
+    places: slice | np.ndarray
     rows: list[np.ndarray]
     probabilities: np.ndarray
     outcomes: np.ndarray
@@ -41,38 +50,46 @@ class _Softmax(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``weights`` has a power of two of rows. With all of them 0, a symbol is as likely as its share of ``masses``."""
+    """``weights`` has a power of two of rows. With all of them 0, a symbol is as likely as its share of ``masses``.
+
+    Each row of ``masses`` below the square divides the symbol that ``parents`` gives for it.
+    """
 
     masses: np.ndarray
     weights: np.ndarray
+    parents: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> "MaxEnt":
-        """The model that ignores context. ``masses`` has one row per class."""
-        return cls(masses, np.zeros((2**hash_bits, len(masses)), np.float32))
+    def untrained(cls, masses: np.ndarray, hash_bits: int, parents: np.ndarray) -> "MaxEnt":
+        """The model that ignores context. ``masses`` has one row per class, and then one per divided symbol."""
+        return cls(masses, np.zeros((2**hash_bits, masses.shape[1]), np.float32), parents)
 
-    def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    @property
+    def width(self) -> int:
+        return self.masses.shape[1]
+
+    def log10_probabilities(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log probability of each symbol after those before it, in consecutive texts of these lengths."""
-        result = np.zeros(len(symbols))
-        for step in self._softmaxes(symbols, lengths):
+        result = np.zeros(len(codes))
+        for step in self._softmaxes(codes, lengths):
             chosen = step.probabilities[step.outcomes, np.arange(len(step.outcomes))]
             result[step.places] += np.log10(chosen, dtype=np.float64)
         return result
 
-    def add_counts(self, symbols: np.ndarray, lengths: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    def add_counts(self, codes: np.ndarray, lengths: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came with its feature, and how often the model draws it there.
 
         Their difference is an unbiased and sparse estimate of the gradient of the log-likelihood. Draws are seeded by
-        each text's own symbols, so the counts are the same however texts are batched.
+        each text's own codes, so the counts are the same however texts are batched.
         """
         text, place = members_of(lengths)
-        seeds = _hashed(np.bincount(text, symbols).astype(np.uint64)[text], place.astype(np.uint64), _MIX, _MIX)
+        seeds = hashed(np.bincount(text, codes).astype(np.uint64)[text], place.astype(np.uint64), _MIX, _MIX)
         offsets = (seeds >> np.uint64(40)).astype(np.float32) / 2**24
-        for step in self._softmaxes(symbols, lengths):
+        for step in self._softmaxes(codes, lengths):
             drawn = _drawn(step.probabilities, offsets[step.places])
             for rows in step.rows:
-                np.add.at(observed.reshape(-1), rows * len(self.masses) + step.outcomes, 1.0)
-                np.add.at(expected.reshape(-1), (rows * len(self.masses) + drawn).ravel(), 1 / _DRAWS)
+                np.add.at(observed.reshape(-1), rows * self.width + step.outcomes, 1.0)
+                np.add.at(expected.reshape(-1), (rows * self.width + drawn).ravel(), 1 / _DRAWS)
 
     def updated(self, observed: np.ndarray, expected: np.ndarray, penalty: float) -> "MaxEnt":
         """Take one step up the gradient of the log-likelihood, less ``penalty`` times half the squared weights.
@@ -81,34 +98,49 @@ class MaxEnt:
         once. No step can then move a logit by more than 2, and there is no learning rate to tune.
         """
         gradient = observed - expected - penalty * self.weights
-        curvature = len(FEATURES) * (observed + expected) / 2 + penalty
+        curvature = _N_FEATURES * (observed + expected) / 2 + penalty
         return replace(self, weights=(self.weights + gradient / curvature).astype(np.float32))
 
-    def _softmaxes(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Softmax]:
-        width = len(self.masses)
-        class_shares = (self.masses.sum(axis=1) / self.masses.sum()).astype(np.float32)
-        member_shares = (self.masses / self.masses.sum()).astype(np.float32)
+    def _softmaxes(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[_Softmax]:
+        class_masses = self.masses[: self.width].sum(axis=1)
+        class_shares = (class_masses / class_masses.sum()).astype(np.float32)
+        member_shares = (self.masses / class_masses.sum()).astype(np.float32)
+        symbols = codes.astype(np.int64) % self.masses.size
+        tops = self._in_square(symbols)
 
-        # Each text is preceded by a symbol of its own kind, so that no context reaches into another text.
-        spaced_places = np.arange(len(symbols)) + _REACH * (members_of(lengths)[0] + 1)
-        spaced = np.full(len(symbols) + _REACH * len(lengths), self.masses.size, np.uint64)
-        spaced[spaced_places] = symbols
+        # Each text is preceded by a code of its own kind, so that no context reaches into another text.
+        spaced_places = np.arange(len(codes)) + _REACH * (members_of(lengths)[0] + 1)
+        spaced = np.full((2, len(codes) + _REACH * len(lengths)), N_CODES, np.uint64)
+        spaced[:, spaced_places] = tops, codes
 
-        for first in range(0, len(symbols), _SYMBOLS_PER_BATCH):
+        for first in range(0, len(codes), _SYMBOLS_PER_BATCH):
             places = slice(first, first + _SYMBOLS_PER_BATCH)
-            classes, members = np.divmod(symbols[places].astype(np.int64), width)
+            classes = tops[places] // self.width
             contexts = [
-                _hashed(np.uint64(feature), *[spaced[spaced_places[places] - distance] for distance in distances])
-                for feature, distances in enumerate(FEATURES, 1)
+                hashed(np.uint64(2 * feature), *[kind[spaced_places[places] - distance] for distance in distances])
+                for feature, (kind, distances) in enumerate(product(spaced, FEATURES), 1)
             ]
-            in_class = [_hashed(context, classes.astype(np.uint64)) for context in contexts]
             yield _Softmax(places, *self._softmax(contexts, class_shares[None], np.zeros_like(classes)), classes)
-            yield _Softmax(places, *self._softmax(in_class, member_shares, classes), members)
+
+            left, reached = np.arange(len(classes)), symbols[places]
+            while len(left):
+                rows, members = np.divmod(reached, self.width)
+                in_row = [hashed(context[left], rows.view(np.uint64)) for context in contexts]
+                yield _Softmax(first + left, *self._softmax(in_row, member_shares, rows), members)
+                below = rows >= self.width
+                left, reached = left[below], self.parents[rows[below] - self.width]
+
+    def _in_square(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbol of the square that each of these symbols is, or is a part of."""
+        tops = np.arange(self.masses.size)
+        while (below := tops >= self.width**2).any():
+            tops[below] = self.parents[tops[below] // self.width - self.width]
+        return tops[symbols]
 
     def _softmax(self, hashes: list[np.ndarray], shares: np.ndarray, share_rows: np.ndarray) -> tuple[list, np.ndarray]:
         """The rows of these features, and the probabilities that their weights make of the given rows of ``shares``."""
         rows = [(one >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64) for one in hashes]
-        probabilities = np.empty((len(self.masses), len(share_rows)), np.float32)
+        probabilities = np.empty((self.width, len(share_rows)), np.float32)
         for first in range(0, len(share_rows), _SYMBOLS_PER_BLOCK):
             block = slice(first, first + _SYMBOLS_PER_BLOCK)
             scores = self.weights.take(rows[0][block], axis=0)
@@ -130,7 +162,8 @@ def _drawn(probabilities: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return outcomes
 
 
-def _hashed(state: np.ndarray, *values: np.ndarray) -> np.ndarray:
+def hashed(state: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Mix these values, one after the other, into a 64-bit state."""
     for value in values:
         state = ((state << np.uint64(32) | state >> np.uint64(32)) ^ value) * _MIX
     return state

@@ -1,9 +1,11 @@
 """The exact token counts of a corpus, and the symbol that stands for each token in a language model.
 
-The most frequent tokens have a symbol each. The others share symbols by their last bytes, which tell much about a
-word's language and form. A bounded number of frequent tokens is looked up inside tasks; all others stay in a table.
+The most frequent tokens have a symbol each. The others are grouped by their last bytes, which tell much about a word's
+language and form. As a corpus grows, ever more tokens get their own symbol within their group, and the rest share one.
+Frequent tokens are looked up inside tasks; all others stay in a table.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import as_strings, flat_bytes, map_batches
+from liftledger.llm.batches import as_strings, flat_bytes, map_batches, members_of
+from liftledger.llm.maxent import N_CODES, hashed
 from liftledger.llm.tables import settle
 
 ENDING_BYTES = 3
@@ -53,15 +56,23 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FrequentTokens:
-    """The most frequent ``tokens`` with their ``counts``, largest first. The first ``n_own`` have their own symbols."""
+    """The most frequent ``tokens`` with their ``counts``, largest first, and the symbols of all tokens.
+
+    Of the ``width`` squared top symbols, the first ``n_own`` are single tokens and the others are groups. Each further
+    row of ``width`` symbols divides the symbol that ``parents`` gives for it. ``own_symbols`` are those of the first
+    tokens, and ``shared_symbols`` those of the remaining tokens of each group.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
     n_own: int
-    n_symbols: int
+    width: int
+    own_symbols: np.ndarray
+    shared_symbols: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, max_tokens: int, n_symbols: int) -> "FrequentTokens":
+    def of(cls, counts: DataFrame, max_tokens: int, width: int, n_apart: int) -> "FrequentTokens":
         """Fetch at most ``max_tokens`` tokens. A histogram of the counts finds the cut, so nothing is sorted whole."""
         short = counts.where(F.length("token") <= MAX_FREQUENT_TOKEN_BYTES)
         band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
@@ -70,26 +81,62 @@ class FrequentTokens:
         chosen = short.where(band.isin([number for number, _ in bands[:fitting]])).select("token", "count")
         table = chosen.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
         tokens = table["token"].combine_chunks().cast(pa.binary())
-        return cls(tokens, table["count"].to_numpy(), min(len(tokens), n_symbols // 2), n_symbols)
+        return cls.arranged(tokens, table["count"].to_numpy(), width, n_apart)
+
+    @classmethod
+    def arranged(cls, tokens: pa.Array, counts: np.ndarray, width: int, n_apart: int) -> "FrequentTokens":
+        """Give the first ``n_apart`` tokens a symbol each, by dividing every group as often as that takes."""
+        n_own = min(len(tokens), width**2 // 2)
+        own, shared, parents = np.arange(min(len(tokens), n_apart)), np.arange(n_own, width**2), []
+        groups = _ending_hashes(tokens[: len(own)])[n_own:] % len(shared)
+        for group in np.unique(groups):
+            ranks, free = n_own + np.flatnonzero(groups == group), deque([shared[group]])
+            while len(free) <= len(ranks):
+                first = width * (width + len(parents))
+                parents.append(free.popleft())
+                free.extend(range(first, first + width))
+            shared[group] = free.popleft()
+            own[ranks] = list(free)[: len(ranks)]
+        return cls(tokens, counts, n_own, width, own, shared, np.array(parents, np.int64))
+
+    @property
+    def n_symbols(self) -> int:
+        return self.width * (self.width + len(self.parents))
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is a frequent one, or else 0."""
+        """Each token's code, made of its symbol and a hash of all its bytes, and its count if it is frequent, or 0."""
         ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        shared = self.n_own + _ending_hashes(tokens) % (self.n_symbols - self.n_own)
-        return np.where(ranks < self.n_own, ranks, shared), np.append(self.counts, 0)[ranks]
+        symbols = self.shared_symbols[_ending_hashes(tokens) % len(self.shared_symbols)]
+        is_own = ranks < len(self.own_symbols)
+        symbols[is_own] = self.own_symbols[ranks[is_own]]
+        codes = symbols + self.n_symbols * (_token_hashes(tokens) % (N_CODES // self.n_symbols))
+        return codes, np.append(self.counts, 0)[ranks]
 
     def symbol_masses(self, counts: DataFrame, smoothing: float) -> np.ndarray:
-        """The smoothed counts of each symbol's tokens, added up. A shared symbol also stands for one unseen token."""
-        masses, n_shared = np.full(self.n_symbols, smoothing), self.n_symbols - self.n_own
+        """The smoothed counts of each symbol's tokens, in rows. A shared symbol also stands for one unseen token."""
+        masses, n_shared = np.zeros(self.n_symbols), len(self.shared_symbols)
         by_ending = counts.groupBy(F.col("ending") % n_shared).agg(F.sum("count"), F.count("*")).collect()
         totals = np.zeros((2, n_shared), np.int64)
         for ending, occurrences, distinct in by_ending:
             totals[:, ending] = occurrences, distinct
 
-        own_endings = _ending_hashes(self.tokens[: self.n_own]) % n_shared
-        np.subtract.at(totals[0], own_endings, self.counts[: self.n_own])
+        own_counts = self.counts[: len(self.own_symbols)]
+        own_endings = _ending_hashes(self.tokens[: len(own_counts)]) % n_shared
+        np.subtract.at(totals[0], own_endings, own_counts)
         np.subtract.at(totals[1], own_endings, 1)
-        return masses + np.r_[self.counts[: self.n_own], totals[0] + smoothing * totals[1]]
+        masses[self.own_symbols] = own_counts + smoothing
+        masses[self.shared_symbols] = totals[0] + smoothing * (totals[1] + 1)
+        rows = masses.reshape(-1, self.width)
+        for parent, row in zip(self.parents[::-1], rows[::-1]):
+            masses[parent] = row.sum()
+        return rows
+
+
+def _token_hashes(tokens: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(tokens)
+    places = members_of(np.diff(bounds))[1].astype(np.uint64) + np.uint64(1)
+    sums = np.r_[np.uint64(0), np.cumsum(hashed(places, data, places))]
+    return (np.diff(sums[bounds]) >> np.uint64(32)).astype(np.int64)
 
 
 def _ending_hashes(tokens: pa.Array) -> np.ndarray:

@@ -65,6 +65,28 @@ def test_word_order_is_learnt_alike_in_any_layout(spark):
     assert np.array_equal(LanguageModel.train(docs.repartition(3), SMALL).maxent.weights, model.maxent.weights)
 
 
+def test_words_with_one_ending_differ_as_context(spark):
+    common = " ".join(f"w{number}" for number in range(30))
+    model = LanguageModel.train(numbered(spark, [common] * 200 + ["walking w1", "talking w2"] * 100), SMALL)
+    seen, swapped = sorted(model.score(numbered(spark, ["walking w1", "talking w1"])).collect())
+    assert seen.base_score == pytest.approx(swapped.base_score) and seen.score > swapped.score + 0.1
+
+
+def test_a_larger_corpus_predicts_more_words_apart(spark):
+    words = [f"{number}ing" for number in range(30)]
+    model = LanguageModel.train(numbered(spark, [" ".join(words * 10)] * 1_000), SMALL)
+    codes = model.frequent.look_up(pa.array([word.encode() for word in words]))[0]
+    assert len(set(codes % model.frequent.n_symbols)) == len(words)
+
+    def after(context: int, candidates: np.ndarray) -> np.ndarray:
+        pairs = np.column_stack([np.full(len(candidates), context), candidates])
+        return 10 ** model.maxent.log10_probabilities(pairs.ravel(), np.full(len(pairs), 2))[1::2]
+
+    assert after(codes[7], codes)[8] > after(codes[7], codes)[9]
+    assert after(codes[8], codes)[9] > after(codes[8], codes)[8]
+    assert after(codes[7], np.r_[model.frequent.own_symbols, model.frequent.shared_symbols]).sum() == pytest.approx(1)
+
+
 def test_empty_tables_and_a_bad_setting(spark):
     model = LanguageModel.train(documents(spark, []), SMALL)
     (row,) = model.score(numbered(spark, ["two words"])).collect()
