@@ -2,8 +2,10 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -102,3 +104,56 @@ def assert_meets_targets(rows) -> None:
     for source, size, source_size, target, words in rows:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert words in (0, size, 2 * size, 3 * size) and abs(taken[source] - target) <= largest[source] / 2
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def plain_runs(words: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Each run's start, length and period, from comparing the text with itself at every shift."""
+    ids, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        equal = np.concatenate([[False], ids[period:] == ids[:-period], [False]])
+        spans = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2)
+        for start, end in spans[spans[:, 1] - spans[:, 0] + period >= max(min_words, min_repeats * period)].tolist():
+            smallest.setdefault((start, end - start + period), period)
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def plain_collapse(words: list[str], runs) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def plain_phrase_counts(rows, max_words: int) -> Counter:
+    """The count of each language and tuple of words, in ``(text, lang)`` rows."""
+    counts = Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for size in range(1, max_words + 1):
+                spans = (words[first : first + size] for first in range(len(words) - size + 1))
+                counts.update(("und" if lang is None else lang, span) for span in spans)
+    return counts
+
+
+def plain_collocations(rows, max_words: int, min_count: int, percent: int, per_language: int) -> list[tuple]:
+    counts, totals, found = plain_phrase_counts(rows, max_words), Counter(), defaultdict(list)
+    for (lang, words), count in counts.items():
+        totals[lang] += count * (len(words) == 1)
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    fragments = {
+        (lang, words[first:end])
+        for (lang, words), count in candidates.items()
+        for first, end in combinations(range(len(words) + 1), 2)
+        if end - first < len(words) and 100 * count >= percent * counts[lang, words[first:end]]
+    }
+    for lang, words in candidates.keys() - fragments:
+        count = counts[lang, words]
+        parts = [(cut, counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        score, *weakest = min((1000 * count * totals[lang] // (part[1] * part[2]), *part) for part in parts)
+        found[lang].append((" ".join(words), count, *weakest, totals[lang], score))
+    for scored in found.values():
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return in_any_order((lang, rank, *row) for lang in found for rank, row in enumerate(found[lang][:per_language], 1))

@@ -13,7 +13,8 @@ _SYLLABLES = "an er th on re ed ing tion ble ou ç ñe ß да 語".split()
 CLASHING_NAMES = (
     *("key", "row", "rank", "content", "digest", "salt", "kept", "keep_id", "fingerprint", "root", "owner", "start"),
     *("length", "offset", "piece", "findings", "score", "step", "size", "target", "Position", "draw", "origin", "host"),
-    *("words", "lines", "n_words", "quality", "license", "matches", "a.b"),
+    *("words", "lines", "n_words", "quality", "license", "matches", "a.b", "runs", "collapsed_text", "phrase", "count"),
+    *("hash", "cut", "part", "place"),
 )
 
 
