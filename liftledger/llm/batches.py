@@ -63,25 +63,35 @@ def members_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - bounds_of(lengths)[run]
 
 
-def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column with one value per document, which ``compute`` makes from slices of UTF-8 texts."""
+def per_text(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | None = None
+) -> Column:
+    """A column with one value per document, or per ``text``, which ``compute`` makes from slices of UTF-8 texts."""
     ship_package(spark)
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
+    argument = text_bytes() if text is None else F.coalesce(text, F.lit("")).cast("binary")
     # Spark would otherwise run the function a second time inside any filter on its result.
-    return F.arrow_udf(by_slice, result_type).asNondeterministic()(text_bytes())
+    return F.arrow_udf(by_slice, result_type).asNondeterministic()(argument)
 
 
 def map_batches(rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Mapping]], schema: str) -> DataFrame:
     """Turn each batch into any number of batches, given as columns by name. A ``text`` column comes in ``slices``."""
+    return map_shards(rows, transform, schema, shard_bytes=0)
+
+
+def map_shards(
+    rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Mapping]], schema: str, shard_bytes: int
+) -> DataFrame:
+    """As ``map_batches``, but a task's slices are first joined into batches of about ``shard_bytes``."""
     ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
     def transform_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
+        for batch in _joined(_sliced(batches), shard_bytes):
             for columns in transform(batch):
                 yield pa.RecordBatch.from_pydict(columns, arrow_fields)
 
@@ -119,3 +129,12 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
         # A worker outlives its task, and would otherwise keep the most memory that it has ever needed.
         pa.default_memory_pool().release_unused()
+
+
+def _joined(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        parts, size = [first], first.nbytes
+        while size < min_bytes and (following := next(batches, None)) is not None:
+            parts.append(following)
+            size += following.nbytes
+        yield pa.concat_batches(parts) if len(parts) > 1 else first

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.columns import constant
+from liftledger.llm.collocations import CollocationMiner
 from liftledger.llm.exact_dedup import ExactDedup
 from liftledger.llm.language_model import LanguageModel
 from liftledger.llm.license_scan import LicenseScanner
@@ -25,6 +26,9 @@ from liftledger.operators.ranking import with_preceding_total
 EXACT_DEDUP = ExactDedup()
 NEAR_DEDUP = SimHashDedup(shingle_words=3, max_distance=2)
 
+PHRASE_MINER = CollocationMiner(max_words=5, min_count=100, fragment_percent=100)
+PHRASES_PER_LANGUAGE = 2_000
+
 MIN_REPEAT_BYTES = 400
 QUALITY_THRESHOLD = 0.3
 
@@ -127,6 +131,12 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases: their count ``a`` and their parts' ``l`` and ``r`` in ``n`` words."""
+    best = PHRASE_MINER.top(read_documents(spark, data_dir), PHRASES_PER_LANGUAGE).drop("cut")
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "language_words": "n"})
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in a folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -46,3 +46,52 @@ SELECT doc_id,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM lined LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeats GROUP BY doc_id) USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(string_split_regex(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (
+        SELECT lang,
+               unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i : i + size - 1])) AS phrase
+        FROM pieces, range(1, 6) AS sizes(size)
+    )
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f) AS n FROM counts WHERE len(phrase) = 1 GROUP BY lang),
+candidates AS MATERIALIZED (
+    SELECT lang, phrase AS words, array_to_string(phrase, ' ') AS spelt, f
+    FROM counts
+    WHERE len(phrase) > 1 AND f >= 100
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates AS own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates AS longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.f >= own.f
+          AND contains(' ' || longer.spelt || ' ', ' ' || own.spelt || ' ')
+    )
+),
+weakest AS (
+    SELECT cuts.lang, spelt, cuts.f AS a, head.f AS l, tail.f AS r, n::BIGINT AS n,
+           (1000 * n * cuts.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN totals ON totals.lang = cuts.lang
+    JOIN counts AS head ON head.lang = cuts.lang AND head.phrase = words[1:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.phrase = words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, spelt ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, spelt) AS rank, spelt AS phrase,
+       a, l, r, n, score
+FROM weakest
+QUALIFY rank <= 2000
+"""

@@ -131,6 +131,12 @@ def test_license_matches(spark, tiny_dir, texts):
     assert dict(queries.license_matches(spark, tiny_dir).select("doc_id", "licenses").collect()) == expected
 
 
+def test_phrase_collocations(spark, data_dir):
+    expected = by_sql(data_dir, queries_sql.PHRASE_COLLOCATIONS)
+    assert expected.num_rows > 10
+    assert_same_rows(queries.phrase_collocations(spark, data_dir), expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path):
     # The sample has no two different texts within two bits of each other, so some get a copy with one more word.
     sample = pq.read_table(f"{data_dir}/documents.parquet")
