@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.arms import SCORE_BOUNDS, clipped_score, in_arm, inverse_propensity
 from liftledger.learners.base import Learner, Model
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.space import Features, FeatureSpace
 from liftledger.operators.analysis import Arms
+from liftledger.operators.ranking import with_preceding_total
 from liftledger.sources.small import local_table
 
 log = logging.getLogger(__name__)
 
 
 def fit_propensity(
-    customers: DataFrame, space: FeatureSpace, learner: Learner, arms: Arms | None = None, balanced: bool = True
+    customers: DataFrame, space: Features, learner: Learner, arms: Arms | None = None, balanced: bool = True
 ) -> Model:
     """Learn ``treated`` from the features.
 
@@ -47,7 +48,13 @@ def with_inverse_propensity_weights(scored: DataFrame) -> DataFrame:
 def ranked_importances(spark: SparkSession, model: Model) -> DataFrame:
     """Every feature of a model with its ``importance`` and ``importance_rank``. Ties go to the first name."""
     importances = model.importances(spark)
-    ranked = sorted(zip(model.space.names, importances, strict=True), key=lambda entry: (-entry[1], entry[0]))
     measure = "bigint" if isinstance(importances[0], int) else "double"
+    if not isinstance(model.space, FeatureSpace):
+        used = [(position, importance) for position, importance in enumerate(importances) if importance]
+        by_position = local_table(spark, used, f"position int, importance {measure}")
+        rated = model.space.table(spark).join(by_position, "position", "left").fillna(0, "importance")
+        placed, _ = with_preceding_total(rated, [F.desc("importance"), F.col("feature")], F.lit(1), "before")
+        return placed.select("feature", "importance", (F.col("before") + 1).cast("int").alias("importance_rank"))
+    ranked = sorted(zip(model.space.names, importances, strict=True), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, 1)]
     return local_table(spark, rows, f"feature string, importance {measure}, importance_rank int")

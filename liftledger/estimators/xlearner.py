@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from liftledger.functions.arms import clipped_score, in_arm, inverse_propensity
 from liftledger.learners.base import Learner, Model
 from liftledger.learners.linear import LinearModel, Ridge, Spaces
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.space import Features
 from liftledger.learners.sparse import Key, Products, keyed_products, sum_products
 from liftledger.learners.sums import doubles, split_by
 from liftledger.learners.trees import TreeModel
 from liftledger.operators.analysis import Arms
 from liftledger.session import concurrently
 from liftledger.sources.files import Location
-from liftledger.sources.small import local_table
 from liftledger.sources.versioned import VersionedTable
 
 # A batch is weighted for this many resamples at a time.
@@ -52,7 +51,7 @@ class OutcomeModels:
     mu_1: Model
 
     @classmethod
-    def fit(cls, customers: DataFrame, space: FeatureSpace, learner: Learner) -> "OutcomeModels":
+    def fit(cls, customers: DataFrame, space: Features, learner: Learner) -> "OutcomeModels":
         fits = [partial(learner.fit, customers.where(in_arm(arm)), space, F.col("y")) for arm in (0, 1)]
         return cls(*concurrently(customers.sparkSession, *fits))
 
@@ -71,10 +70,10 @@ class UpliftModel:
     tau_1: Model
 
     @classmethod
-    def fit(cls, customers: DataFrame, space: FeatureSpace, learner: Learner) -> "UpliftModel":
+    def fit(cls, customers: DataFrame, space: Features, learner: Learner) -> "UpliftModel":
         """Run all stages. With ``Ridge`` they take a single pass over the customers."""
         if isinstance(learner, Ridge):
-            fitted = RidgeXLearner({0: space}, learner).fit(customers.withColumn("campaign_id", F.lit(0)))
+            fitted = RidgeXLearner({0: space.listed}, learner).fit(customers.withColumn("campaign_id", F.lit(0)))
             if not fitted:
                 Arms.count(customers).require_both("to learn uplift from")
             return fitted[0].effects
@@ -99,8 +98,8 @@ class UpliftModel:
         name = f"models-{uuid4().hex}"
         self.tau_0.save(spark, f"{folder}/{name}/tau_0")
         self.tau_1.save(spark, f"{folder}/{name}/tau_1")
-        features = local_table(spark, enumerate(self.tau_0.space.names), "position int, feature string")
-        VersionedTable(spark, folder).replace(features.coalesce(1), models=name)
+        features = self.tau_0.space.table(spark).drop("source_column")
+        VersionedTable(spark, folder).replace(features.hint("rebalance"), models=name)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "UpliftModel":

@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.space import Features
 
 
 class Scorer(Protocol):
@@ -13,10 +13,10 @@ class Scorer(Protocol):
 
 
 class Model(Scorer, Protocol):
-    space: FeatureSpace
+    space: Features
 
     def importances(self, spark: SparkSession) -> list[float]:
-        """How much the model relies on each feature, in the order of ``space.names``."""
+        """How much the model relies on each feature, by position."""
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature list in a new folder."""
@@ -25,8 +25,8 @@ class Model(Scorer, Protocol):
 class Learner(Protocol):
     """A kind of model with its settings. Rows are identified by ``customer_rk``."""
 
-    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> Model:
+    def fit(self, rows: DataFrame, space: Features, label: Column, weight: Column | None = None) -> Model:
         """Fit one model on all the rows."""
 
-    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> Scorer:
+    def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> Scorer:
         """Fit one model per value of ``fold``, on the other folds only, and score each row with its fold's model."""

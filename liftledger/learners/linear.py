@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant, per_campaign
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.space import Features, FeatureSpace
 from liftledger.learners.sparse import Key, Products, Symmetric, keyed_products, sum_products
 from liftledger.learners.sums import doubles, split_by
 from liftledger.sources.files import Location
@@ -98,11 +98,11 @@ class _Penalised(ABC):
         if self.penalty <= 0:
             raise ValueError("The penalty must be positive, or the fit may have no unique solution")
 
-    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> LinearModel:
-        return self._fit_one(rows, space, label, weight, 1)
+    def fit(self, rows: DataFrame, space: Features, label: Column, weight: Column | None = None) -> LinearModel:
+        return self._fit_one(rows, space.listed, label, weight, 1)
 
-    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> LinearModel:
-        return self._fit_one(rows, space, label, None, folds)
+    def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> LinearModel:
+        return self._fit_one(rows, space.listed, label, None, folds)
 
     def fit_each(
         self, rows: DataFrame, spaces: Spaces, label: Column, weight: Column | None = None, folds: int = 1

@@ -1,33 +1,124 @@
 """The features that a model sees: numeric columns, followed by 0/1 indicators of category values."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant, flag
+from liftledger.functions.vectors import sparse_vector
 from liftledger.learners.sparse import Design
-from liftledger.sources.small import local_table
+from liftledger.sources.files import Location
+from liftledger.sources.small import collect_small, local_table
+
+# The most category values that are ever fetched. Linear models need them, since they hold a coefficient for each.
+MAX_LISTED_VALUES = 2_000_000
 
 # Spark searches a literal map from its start, so a category's values are hashed into maps of about this size.
 _VALUES_PER_MAP = 8
 
 
-@dataclass(frozen=True)
-class FeatureSpace:
-    """``numeric`` columns, and for each category column the values that have an indicator.
+def category_values(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` other than null, as text, with the ``place`` of its column among ``categorical``."""
+    as_text = F.array(*[F.col(name).cast("string") for name in categorical]).cast("array<string>")
+    return rows.select(F.posexplode(as_text).alias("place", "value")).dropna(subset="value").distinct()
+
+
+class Features(ABC):
+    """``numeric`` columns, followed by an indicator named ``<column>_<value>`` for values of category columns.
 
     A value without an indicator, such as one first seen after fitting, has all indicators 0.
     A null number counts as 0.
     """
 
+    numeric: list[str]
+
+    @property
+    @abstractmethod
+    def categorical(self) -> list[str]:
+        """The category columns."""
+
+    @property
+    @abstractmethod
+    def size(self) -> int:
+        """The number of features."""
+
+    @property
+    @abstractmethod
+    def listed(self) -> "FeatureSpace":
+        """These features with their values at hand. Raises ``SizeLimitError`` above ``MAX_LISTED_VALUES``."""
+
+    @abstractmethod
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Each feature's ``position`` from 0, its name as ``feature``, and its ``source_column``."""
+
+    @abstractmethod
+    def with_positions(self, rows: DataFrame, into: str, only: Sequence[int] | None = None) -> DataFrame:
+        """Add an array with the position of each category's indicator that is 1, or null if none is.
+
+        With ``only``, the indicators at those ascending positions are numbered as if there were no others.
+        """
+
+    @abstractmethod
+    def common_indicators(self, rows: DataFrame, min_rows: int) -> list[int] | None:
+        """The positions of the indicators that are 1 in ``min_rows`` rows or more; None to keep all of just a few."""
+
+    @abstractmethod
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the features in a folder that holds none yet."""
+
+    @property
+    def columns(self) -> list[str]:
+        """The table columns that the features come from."""
+        return [*self.numeric, *self.categorical]
+
+    def require_any(self) -> Self:
+        """Raise ``DataCheckError`` if there is no feature."""
+        if not self.size:
+            raise DataCheckError("There are no features to learn from")
+        return self
+
+    def numbers(self) -> list[Column]:
+        """The numeric features."""
+        return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric]
+
+    def with_vector(self, rows: DataFrame, into: str, only: Sequence[int] | None = None) -> DataFrame:
+        """Add the features, or the numbers and ``only`` some indicators, as an MLlib vector that stores no zeros."""
+        size = self.size if only is None else len(self.numeric) + len(only)
+        return self.with_positions(rows, into, only).withColumn(into, sparse_vector(size, self.numbers(), F.col(into)))
+
+    def long_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per input row and ``feature``, with its ``value``. Indicators appear only where they are 1."""
+        return self._stacked(rows, keep).drop("_position")
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """The ``table`` of features in order, each with the rows in which it is not 0."""
+        used = self._stacked(rows, []).groupBy(F.col("_position").alias("position"))
+        used = used.agg(F.count_if(F.col("value") != 0).alias("nonzero_rows"))
+        return self.table(rows.sparkSession).join(used, "position", "left").fillna(0).orderBy("position")
+
+    def _stacked(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        entries = [*zip(map(F.lit, range(len(self.numeric))), map(F.lit, self.numeric), self.numbers(), strict=True)]
+        for place, column in enumerate(self.categorical):
+            name = F.concat(F.lit(f"{column}_"), F.col(column).cast("string"))
+            entries.append((F.col("_positions")[place], name, F.lit(1.0)))
+        stacked = F.stack(F.lit(len(entries)), *[part for entry in entries for part in entry])
+        placed = self.with_positions(rows, "_positions").select(*keep, stacked.alias("_position", "feature", "value"))
+        return placed.where(F.col("_position").isNotNull())
+
+
+@dataclass(frozen=True)
+class FeatureSpace(Features):
+    """Features with few category values. ``levels`` lists, for each column, those that have an indicator."""
+
     numeric: list[str]
     levels: dict[str, list[str]]
 
@@ -37,10 +128,7 @@ class FeatureSpace:
     ) -> "FeatureSpace":
         """Give every category value found in ``rows`` an indicator, except by default each column's first value."""
         found = cls.learn_each(rows.withColumn("campaign_id", F.lit(0)), numeric, categorical, drop_first)
-        space = found.get(0, cls(list(numeric), {column: [] for column in categorical}))
-        if not space.names:
-            raise DataCheckError("There are no features to learn from")
-        return space
+        return found.get(0, cls(list(numeric), {column: [] for column in categorical})).require_any()
 
     @classmethod
     def learn_each(
@@ -48,7 +136,8 @@ class FeatureSpace:
     ) -> dict[int, "FeatureSpace"]:
         """``learn`` in one pass for each ``campaign_id`` that has rows. Each value is fetched once, as its feature."""
         as_text = F.array(*[F.col(name).cast("string") for name in categorical])
-        found = rows.select("campaign_id", F.posexplode_outer(as_text)).distinct().collect()
+        distinct = rows.select("campaign_id", F.posexplode_outer(as_text)).distinct()
+        found = collect_small(distinct, "category values", MAX_LISTED_VALUES)
         levels = {campaign_id: {column: [] for column in categorical} for campaign_id in {row[0] for row in found}}
         for campaign_id, place, value in sorted(row for row in found if row[2] is not None):
             levels[campaign_id][categorical[place]].append(value)
@@ -65,13 +154,20 @@ class FeatureSpace:
         return cls(first.numeric, {name: sorted(values) for name, values in merged.items()})
 
     @property
-    def columns(self) -> list[str]:
-        """The table columns that the features come from."""
-        return [*self.numeric, *self.levels]
+    def categorical(self) -> list[str]:
+        return list(self.levels)
+
+    @property
+    def size(self) -> int:
+        return len(self.numeric) + sum(map(len, self.levels.values()))
+
+    @property
+    def listed(self) -> "FeatureSpace":
+        return self
 
     @property
     def names(self) -> list[str]:
-        """The features in model order. An indicator is named ``<column>_<value>``."""
+        """The features in model order."""
         return [*self.numeric, *(f"{column}_{value}" for column, values in self.levels.items() for value in values)]
 
     @property
@@ -79,20 +175,30 @@ class FeatureSpace:
         """For each feature, the column that it comes from."""
         return [*self.numeric, *(column for column, values in self.levels.items() for _ in values)]
 
-    def positions(self) -> list[Column]:
-        """For each category column, the position among the features of the indicator that is 1; null if none is."""
+    def table(self, spark: SparkSession) -> DataFrame:
+        features = zip(range(self.size), self.names, self.origins, strict=True)
+        return local_table(spark, features, "position int, feature string, source_column string")
+
+    def positions(self, only: Sequence[int] | None = None) -> list[Column]:
+        """The elements of ``with_positions``."""
         found, start = [], len(self.numeric)
+        numbered = {old: new for new, old in enumerate(range(start, self.size) if only is None else only, start)}
         for column, values in self.levels.items():
             text, maps = F.col(column).cast("string"), [{} for _ in range(len(values) // _VALUES_PER_MAP + 1)]
             for position, value in enumerate(values, start):
-                maps[crc32(value.encode()) % len(maps)][value] = position
+                maps[crc32(value.encode()) % len(maps)][value] = numbered.get(position)
             found.append(F.try_element_at(constant(maps, "array<map<string,int>>")[F.crc32(text) % len(maps)], text))
             start += len(values)
         return found
 
-    def numbers(self) -> list[Column]:
-        """The numeric features."""
-        return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric]
+    def with_positions(self, rows: DataFrame, into: str, only: Sequence[int] | None = None) -> DataFrame:
+        return rows.withColumn(into, F.array(*self.positions(only)).cast("array<int>"))
+
+    def common_indicators(self, rows: DataFrame, min_rows: int) -> None:
+        return None
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Location(spark, f"{folder}/features.json").create_json(asdict(self))
 
     def linear_score(self, coefficients: Column) -> Column:
         """An intercept plus a slope times each feature, given an array of the intercept and then the slopes."""
@@ -101,13 +207,8 @@ class FeatureSpace:
         return sum(terms, coefficients[0])
 
     def vector(self) -> Column:
-        """The features as an MLlib vector."""
-        parts, start, zero = [F.array(*self.numbers())], len(self.numeric), F.lit(0.0)
-        for position, values in zip(self.positions(), self.levels.values(), strict=True):
-            one_hot = F.array_insert(F.array_repeat(zero, len(values) - 1), position - start + 1, F.lit(1.0))
-            parts.append(F.when(position.isNotNull(), one_hot).otherwise(F.array_repeat(zero, len(values))))
-            start += len(values)
-        return array_to_vector(F.concat(*parts))
+        """The features as an MLlib vector that stores no zeros."""
+        return sparse_vector(self.size, self.numbers(), F.array(*self.positions()).cast("array<int>"))
 
     def design(self, batch: pa.RecordBatch, leading: Sequence[np.ndarray | float] = ()) -> Design:
         """The features of a batch of rows, after the ``leading`` columns, without the zeros of their indicators."""
@@ -125,22 +226,6 @@ class FeatureSpace:
         """The features of a batch of rows as a dense matrix."""
         return self.design(batch).to_matrix()
 
-    def long_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per input row and ``feature``, with its ``value``. Indicators appear only where they are 1."""
-        names = constant(self.names, "array<string>")
-        entries = [*zip(map(F.lit, self.numeric), self.numbers(), strict=True)]
-        entries += [(names[position], F.lit(1.0)) for position in self.positions()]
-        stacked = F.stack(F.lit(len(entries)), *[part for entry in entries for part in entry]).alias("feature", "value")
-        return rows.select(*keep, stacked).where(F.col("feature").isNotNull())
-
-    def describe(self, rows: DataFrame) -> DataFrame:
-        """Each ``feature`` with its ``position`` from 0, its ``source_column`` and the rows in which it is not 0."""
-        features = zip(range(len(self.names)), self.names, self.origins, strict=True)
-        listed = local_table(rows.sparkSession, features, "position int, feature string, source_column string")
-        used = self.long_table(rows, []).groupBy("feature").agg(F.count_if(F.col("value") != 0).alias("nonzero_rows"))
-        counted = listed.join(used, "feature", "left").fillna(0)
-        return counted.select(*listed.columns, "nonzero_rows").orderBy("position")
-
     def wide_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One column per feature, with booleans as 0 or 1.
 

@@ -1,7 +1,7 @@
 """Gradient-boosted trees, fitted by MLlib."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import ClassVar
 
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
+from liftledger.functions.columns import constant
 from liftledger.functions.draws import DEFAULT_SEED
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.dictionary import load_features
+from liftledger.learners.space import Features, FeatureSpace
 from liftledger.session import concurrently
 from liftledger.sources.files import Location
 from liftledger.sources.workspace import fresh_folder, materialize
@@ -23,20 +25,23 @@ from liftledger.sources.workspace import fresh_folder, materialize
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 500_000
 
+_MLLIB_INPUTS = ("_features", "_label", "_weight")
+
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble with the features that it expects."""
+    """A fitted ensemble with the features that it expects. It sees all the numbers, and ``indicators`` if given."""
 
-    space: FeatureSpace
+    space: Features
     ensemble: GBTRegressionModel | GBTClassificationModel
+    indicators: list[int] | None = None
 
     @property
     def is_classifier(self) -> bool:
         return isinstance(self.ensemble, GBTClassificationModel)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
-        scored = self.ensemble.transform(rows.withColumn("_features", self.space.vector()))
+        scored = self.ensemble.transform(self.space.with_vector(rows, "_features", self.indicators))
         value = vector_to_array(F.col("probability"))[1] if self.is_classifier else F.col("_prediction")
         return scored.select(*rows.drop(into).columns, value.alias(into))
 
@@ -44,12 +49,15 @@ class TreeModel:
         """Every tree node. A row goes ``left`` if its ``feature`` is at most ``threshold``; a leaf has feature -1."""
         folder = fresh_folder(spark, "trees")
         self.ensemble.save(folder)
+        feature = F.col("nodeData.split.featureIndex")
+        if self.indicators is not None:
+            feature = constant([*range(-1, len(self.space.numeric)), *self.indicators], "array<int>")[feature + 1]
         return spark.read.parquet(f"{folder}/data").select(
             F.col("treeID").alias("tree"),
             F.col("nodeData.id").alias("node"),
             F.col("nodeData.prediction").alias("value"),
             F.col("nodeData.rawCount").alias("customers"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
+            feature.alias("feature"),
             F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
             F.col("nodeData.leftChild").alias("left"),
             F.col("nodeData.rightChild").alias("right"),
@@ -58,18 +66,21 @@ class TreeModel:
     def importances(self, spark: SparkSession) -> list[int]:
         """The number of splits on each feature, over all trees."""
         splits = dict(self.nodes(spark).groupBy("feature").count().collect())
-        return [splits.get(position, 0) for position in range(len(self.space.names))]
+        return [splits.get(position, 0) for position in range(self.space.size)]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.ensemble.save(f"{folder}/ensemble")
-        description = {"space": asdict(self.space), "is_classifier": self.is_classifier}
+        self.space.save(spark, folder)
+        description = {"is_classifier": self.is_classifier, "indicators": self.indicators}
         Location(spark, f"{folder}/trees.json").create_json(description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         description = Location(spark, f"{folder}/trees.json").read_json()
         kind = GBTClassificationModel if description["is_classifier"] else GBTRegressionModel
-        return cls(FeatureSpace(**description["space"]), kind.load(f"{folder}/ensemble"))
+        # Models of version 0.1 have their features in the description.
+        space = FeatureSpace(**description["space"]) if "space" in description else load_features(spark, folder)
+        return cls(space, kind.load(f"{folder}/ensemble"), description.get("indicators"))
 
 
 @dataclass(frozen=True)
@@ -96,10 +107,10 @@ class _Boosted:
     feature_share: float = 1.0
     seed: int = DEFAULT_SEED
 
-    def fit(self, rows: DataFrame, space: FeatureSpace, label: Column, weight: Column | None = None) -> TreeModel:
+    def fit(self, rows: DataFrame, space: Features, label: Column, weight: Column | None = None) -> TreeModel:
         weight = F.lit(1.0) if weight is None else weight
         labelled = rows.select("customer_rk", *space.columns, label.alias("_label"), weight.alias("_weight"))
-        training = _in_fixed_layout(labelled).dropna(subset=["_label", "_weight"])
+        training = labelled.dropna(subset=["_label", "_weight"])
         booster = self.estimator(
             featuresCol="_features",
             labelCol="_label",
@@ -112,9 +123,12 @@ class _Boosted:
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             seed=self.seed,
         )
-        return TreeModel(space, booster.fit(training.withColumn("_features", space.vector())))
+        # MLlib bins every feature of every row, although no split can use an indicator too rare to fill a leaf.
+        indicators = space.common_indicators(training, self.min_leaf)
+        encoded = space.with_vector(training, "_features", indicators).select("customer_rk", *_MLLIB_INPUTS)
+        return TreeModel(space, booster.fit(_in_fixed_layout(encoded, labelled.count())), indicators)
 
-    def cross_fit(self, rows: DataFrame, space: FeatureSpace, label: Column, folds: int) -> FoldModels:
+    def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> FoldModels:
         fits = [partial(self.fit, rows.where(F.col("fold") != fold), space, label) for fold in range(folds)]
         return FoldModels(concurrently(rows.sparkSession, *fits))
 
@@ -133,12 +147,11 @@ class BoostedClassifier(_Boosted):
     estimator = GBTClassifier
 
 
-def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
     """Partition and order rows by customer, in a way that depends on their number alone.
 
     MLlib samples split candidates by position, so this is what makes reruns agree, on any cluster.
     """
-    count = rows.count()
     if not count:
         raise DataCheckError("A model cannot be fitted on no rows")
     tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))

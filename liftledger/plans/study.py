@@ -18,8 +18,9 @@ from liftledger.functions.arms import SCORE_BOUNDS
 from liftledger.functions.draws import DEFAULT_SEED
 from liftledger.functions.inference import significance
 from liftledger.learners.base import Learner
+from liftledger.learners.dictionary import learn_features
 from liftledger.learners.linear import Logistic, Ridge
-from liftledger.learners.space import FeatureSpace
+from liftledger.learners.space import Features, FeatureSpace
 from liftledger.learners.trees import BoostedClassifier, BoostedRegressor
 from liftledger.operators.analysis import Arms
 from liftledger.operators.features import (
@@ -100,7 +101,7 @@ class ModelInputs:
     """An analysis table made ready for models: its rows with all features, the feature list and the arms' sizes."""
 
     customers: DataFrame
-    space: FeatureSpace
+    space: Features
     arms: Arms
 
     @classmethod
@@ -110,11 +111,18 @@ class ModelInputs:
         numeric, categorical = numeric_features(with_derived_features(usable)), categorical_features(usable)
         steps = (
             lambda: with_model_features(usable),
-            lambda: FeatureSpace.learn(usable, numeric, categorical),
+            lambda: learn_features(usable, numeric, categorical),
             lambda: Arms.count(usable),
         )
         return cls(*concurrently(customers.sparkSession, *steps))
 
+    def log_features(self) -> None:
+        """Log the features' names or, if they are too many to fetch, their number."""
+        if isinstance(self.space, FeatureSpace):
+            log.info("Model features, in order: %s", self.space.names)
+        else:
+            log.info("%d model features from the columns %s", self.space.size, self.space.columns)
+
 
 class TargetedStudy:
     """A study of a materialized analysis table.
@@ -132,7 +140,7 @@ class TargetedStudy:
         self.scored = materialize(scored.withColumn("kept", is_comparable(settings.trim or (0.0, 1.0))))
         self.kept = self.scored.where("kept").drop("kept")
         self.kept_arms = Arms.count(self.kept).require_both("after trimming") if settings.trim else self.arms
-        log.info("Kept %d of %d customers; %d features", self.kept_arms.total, self.arms.total, len(self.space.names))
+        log.info("Kept %d of %d customers; %d features", self.kept_arms.total, self.arms.total, self.space.size)
 
     @cached_property
     def treatment_summary(self) -> DataFrame:
@@ -190,7 +198,7 @@ class TargetedStudy:
             self.spark, lambda: treated_total(self.predictions).first().extra_revenue, self._interval, self._cross_check
         )
         arms, kept = self.arms, self.kept_arms
-        population = (arms.total, arms.treated, arms.control, arms.treated / arms.total, len(self.space.names))
+        population = (arms.total, arms.treated, arms.control, arms.treated / arms.total, self.space.size)
         row = (*population, arms.total - kept.total, kept.treated, extra_revenue, *interval, *cross_check)
         summary = local_table(self.spark, [row], SUMMARY_COLUMNS)
         return summary.withColumn("significance", significance(F.col("ci_lower"), F.col("ci_upper")))

@@ -18,8 +18,9 @@ from liftledger.plans.inputs import located_orders
 from liftledger.plans.study import ModelInputs
 from liftledger.queries.defaults import CAMPAIGN, STUDY_PERIOD, study_customers
 from liftledger.session import concurrently
+from liftledger.sources.exports import export
 from liftledger.sources.warehouse import Warehouse
-from liftledger.sources.workspace import materialize
+from liftledger.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -98,17 +99,21 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("customer_rk", "treated", "y", *numeric_features(features))
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' input, one row per customer and feature, with zero indicators left out. Logs the feature list."""
+def model_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The models' input, one row per customer and feature, with zero indicators left out.
+
+    The ordered list of features is saved in ``output``, and logged too unless it is very long.
+    """
     inputs = ModelInputs.prepare(study_customers(spark, data_dir))
-    log.info("Model features, in order: %s", inputs.space.names)
+    inputs.log_features()
+    log.info("Saved the features to %s", export(inputs.space.table(spark), output or fresh_folder(spark, "features")))
     return inputs.space.long_table(inputs.customers, ["customer_rk"])
 
 
 def prepare_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' input with one column per feature, next to treatment and outcome, for use in other tools."""
     inputs = ModelInputs.prepare(study_customers(spark, data_dir))
-    return inputs.space.wide_table(inputs.customers, ["customer_rk", "treated", "y"])
+    return inputs.space.listed.wide_table(inputs.customers, ["customer_rk", "treated", "y"])
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.diagnostics.audits import city_lookup_audit, code_usage
+from liftledger.functions.ids import with_clean_ids
 from liftledger.functions.times import cyclical_time
+from liftledger.learners.dictionary import FeatureDictionary
 from liftledger.operators.features import winsorise
 from liftledger.operators.joins import join_unique
 from liftledger.operators.orders import REVENUE, select_orders, split_unusable, with_campaign_periods
@@ -79,6 +81,18 @@ def cyclical_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.withColumns(cyclical_time(F.col("created_dttm")))
 
 
+def order_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each order as a sparse vector of its discount, customer, store and promo code, for models of single orders.
+
+    Indices and values are given as arrays. The dictionary, which has every customer and code, is saved in ``output``.
+    """
+    orders = with_clean_ids(Warehouse.in_folder(spark, data_dir).orders, "customer_rk")
+    dictionary = FeatureDictionary.learn(orders, ["discount_amt"], ["customer_rk", "store_rk", "promo_code"])
+    export(dictionary.table(spark), output or fresh_folder(spark, "order-features"))
+    vectors = dictionary.with_vector(orders, "vector").withColumn("vector", F.unwrap_udt("vector"))
+    return vectors.select("order_id", REVENUE, "vector.size", "vector.indices", "vector.values")
+
+
 def clip_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount and discount, next to the same clipped to their exact 1st and 99th percentiles."""
     copies = {"paid_clipped": F.col(REVENUE), "discount_clipped": F.col("discount_amt")}
