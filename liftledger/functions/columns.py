@@ -47,3 +47,10 @@ def nan_to_null(value: Column) -> Column:
 def money(amount: Column) -> Column:
     """An exact amount as a double for reporting, 0 if it is missing. Sum first and convert last."""
     return F.coalesce(amount.cast("double"), F.lit(0.0))
+
+
+def checksum(row: Column) -> Column:
+    """An aggregate of structs that depends on all their values, down to the last digit, but not on their order."""
+    to_microseconds = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    spelt_out = F.to_json(row, {"timestampFormat": f"{to_microseconds}XXX", "timestampNTZFormat": to_microseconds})
+    return F.sum(F.xxhash64(spelt_out).cast("decimal(28,0)"))

@@ -1,10 +1,42 @@
-"""CSV and Parquet exports. A new export replaces the earlier one as the current version of its folder."""
+"""CSV and Parquet exports, as plain folders that any tool can open::
 
+    <folder>/export_version=1/part-*.parquet
+
+Exporting the same rows again writes nothing, so a job can be repeated and its folder still holds each row once. The
+library never deletes: rows that differ become the next ``export_version``, which ``read_export`` returns from then on.
+Other tools see that number as a column, and should keep to its largest value.
+"""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from liftledger.functions.columns import checksum
+from liftledger.sources.files import Location
+from liftledger.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+_VERSION_PREFIX = "export_version="
+
+# This file is created last, and so also marks a version as complete.
+_SCHEMA_FILE = "_schema.json"
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source with the options to write and to read it."""
+
+    name: str
+    write_options: Mapping[str, str | int] = field(default_factory=dict)
+    read_options: Mapping[str, str | int] = field(default_factory=dict)
 
-from liftledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 
 _CSV_DIALECT = {
     "header": "true",
@@ -22,19 +54,51 @@ CSV = FileFormat(
     write_options=_CSV_DIALECT,
     read_options={**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex},
 )
+PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
 
 
 def export(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> str:
-    """Write ``rows`` as the current export of ``folder`` and return the path of the new files.
+    """Make ``rows`` the current export of ``folder``, and return the path that holds just their files.
 
-    Readers see the earlier export until this one is complete, and never a mix of the two.
+    ``read_export`` gives the earlier export until this one is complete, and never a mix of the two.
     """
-    table = VersionedTable(rows.sparkSession, folder, file_format=file_format)
-    table.replace(rows)
-    return table.paths()[0]
+    root = Location(rows.sparkSession, folder)
+    if current := _current(root):
+        rows = materialize(rows)
+        same_kind = (current / _SCHEMA_FILE).read_json()["format"] == file_format.name
+        if same_kind and content_digest(rows) == content_digest(read_export(rows.sparkSession, folder, file_format)):
+            return current.path
+        log.warning("%s holds an export with other rows. It stays, and the new one becomes the next version", folder)
+    target = root / f"{_VERSION_PREFIX}{max(_versions(root), default=0) + 1}"
+    rows.write.save(target.path, file_format.name, **file_format.write_options)
+    (target / _SCHEMA_FILE).create_json({"format": file_format.name, "schema": rows.schema.jsonValue()})
+    return target.path
+
+
+def has_export(spark: SparkSession, folder: str) -> bool:
+    """Whether any export to ``folder`` has been completed."""
+    return _current(Location(spark, folder)) is not None
 
 
 def read_export(spark: SparkSession, folder: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """The current export of ``folder``, read with the schema that was declared when it was written."""
-    return VersionedTable(spark, folder, file_format=file_format).read()
+    if not (current := _current(Location(spark, folder))):
+        raise FileNotFoundError(f"Nothing has been exported to {folder}")
+    schema = StructType.fromJson((current / _SCHEMA_FILE).read_json()["schema"])
+    return spark.read.load(current.path, file_format.name, schema, **file_format.read_options)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A digest of a table's columns and rows, whatever the order or layout of the rows."""
+    count, total = rows.agg(F.count("*"), checksum(F.struct("*"))).first()
+    return sha256(f"{rows.dtypes} {count} {total}".encode()).hexdigest()
+
+
+def _versions(root: Location) -> list[int]:
+    return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in root.names() if name.startswith(_VERSION_PREFIX))
+
+
+def _current(root: Location) -> Location | None:
+    versions = (root / f"{_VERSION_PREFIX}{number}" for number in reversed(_versions(root)))
+    return next((version for version in versions if (version / _SCHEMA_FILE).exists()), None)

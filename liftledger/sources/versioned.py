@@ -11,7 +11,7 @@ An update therefore happens entirely or not at all, together with the notes that
 Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from copy import copy
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
@@ -36,18 +36,6 @@ MAX_DEFERRED_BYTES = 128 * 2**20
 MAX_DEFERRED_SHARE = 0.25
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options to write and to read it."""
-
-    name: str
-    write_options: Mapping[str, str | int] = field(default_factory=dict)
-    read_options: Mapping[str, str | int] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 @dataclass(frozen=True)
 class Buckets:
     """``count`` partitions by a hash of the ``key`` columns or, for one whole-number key, by ``run``s of its values."""
@@ -84,14 +72,8 @@ class VersionedTable:
     an existing one keeps its own. Without either the table is one partition, and every write replaces all of it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | Buckets | None = None,
-        file_format: FileFormat = PARQUET,
-    ):
-        self.spark, self.root, self._format = spark, Location(spark, path), file_format
+    def __init__(self, spark: SparkSession, path: str, partition: Column | Buckets | None = None):
+        self.spark, self.root = spark, Location(spark, path)
         files = (self.root / "_versions").names()
         numbers = [int(name.removesuffix(".json")) for name in files if name.endswith(".json")]
         self.version = self._load(max(numbers)) if numbers else Version()
@@ -138,7 +120,7 @@ class VersionedTable:
         schema = StructType.fromJson(self.version.schema)
         if not paths:
             return local_table(self.spark, [], schema)
-        return self.spark.read.load(paths, self._format.name, schema, **self._format.read_options)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _in_stored_types(self, rows: DataFrame) -> DataFrame:
         """Old and new files are read with one schema, but every further sum would widen a decimal."""
@@ -151,8 +133,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.save((self.root / folder).path, partitionBy=partition_by)
+        rows.write.parquet((self.root / folder).path, partitionBy=partition_by)
         return folder
 
     def _write_partitions(self, rows: DataFrame) -> dict[str, str]:

@@ -6,12 +6,15 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.csv
+import pyarrow.dataset
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftledger import Database, DataCheckError, Period, SchemaError, SizeLimitError, Warehouse
 from liftledger.functions.columns import summed
+from liftledger.queries.uplift import predictions_csv_export, predictions_parquet_export
 from liftledger.sources import versioned
 from liftledger.sources.database import time_slices
 from liftledger.sources.exports import CSV, PARQUET, export, read_export
@@ -77,6 +80,30 @@ def test_exports_read_back_exactly_and_replace_each_other(spark, tmp_path, file_
     assert tuples(read_export(spark, folder, file_format)) == tuples(rows)
 
 
+@pytest.mark.parametrize(("query", "kind"), [(predictions_csv_export, "csv"), (predictions_parquet_export, "parquet")])
+def test_after_two_runs_any_tool_finds_each_customer_once(spark, tiny_dir, tmp_path, query, kind):
+    first, second = (sorted(row.customer_rk for row in query(spark, tiny_dir, str(tmp_path)).collect()) for _ in "12")
+    by_spark = spark.read.load(str(tmp_path), kind, header=True, multiLine=True, escape='"').toArrow()
+    as_text = pyarrow.csv.ConvertOptions(column_types={"customer_rk": pyarrow.string()})
+    file_format = pyarrow.dataset.CsvFileFormat(convert_options=as_text) if kind == "csv" else kind
+    by_arrow = pyarrow.dataset.dataset(tmp_path, format=file_format).to_table(["customer_rk"])
+    assert first == second == sorted(set(first))
+    assert all(sorted(found["customer_rk"].to_pylist()) == first for found in (by_spark, by_arrow))
+
+
+def test_only_other_rows_make_a_new_version_and_a_failed_one_is_never_read(spark, tmp_path):
+    rows, folder = table(spark, "a string, b string", [("x", None), ("x", None), ("", "y")]), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, folder)
+    with pytest.raises(PySparkException):
+        export(spark.range(3).select(F.raise_error(F.lit("Made up for the test")).cast("string").alias("a")), folder)
+    first = export(rows, folder)
+    assert export(rows.repartition(2), folder) == first and spark.read.parquet(folder).count() == 3
+    changed = [rows.distinct(), rows.toDF("b", "a").select("a", "b"), rows.toDF("a", "c")]
+    assert len({first, *(export(other, folder) for other in changed), export(changed[-1], folder, CSV)}) == 5
+    assert tuples(spark.read.parquet(first)) == tuples(rows)
+
+
 def test_csv_files_are_plain_enough_for_other_tools(spark, tmp_path):
     values = [("Ясень", 1.5), ('a,"b"\r\nc', 2.5), ("end\r", 3.5)]
     written = export(table(spark, "city string, y double", values), str(tmp_path), CSV)
