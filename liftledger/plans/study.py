@@ -1,7 +1,8 @@
 """The study of one targeted campaign: scores, trimming, uplift, an interval and a cross-check."""
 
 import logging
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from liftledger.diagnostics.balance import BALANCE_FEATURES, arm_summary, mean_balance
 from liftledger.diagnostics.overlap import score_overlap
 from liftledger.diagnostics.uplift import treated_total
-from liftledger.estimators.bootstrap import bootstrap_extra_revenue, bootstrap_interval
+from liftledger.estimators.bootstrap import bootstrap_extra_revenue, bootstrap_interval, resample_sizes
 from liftledger.estimators.dml import DEFAULT_FOLDS, average_effect, cross_fitted_residuals
 from liftledger.estimators.propensity import fit_propensity, is_comparable, ranked_importances
 from liftledger.estimators.xlearner import UpliftModel
 from liftledger.functions.arms import SCORE_BOUNDS
 from liftledger.functions.draws import DEFAULT_SEED
 from liftledger.functions.inference import significance
-from liftledger.learners.base import Learner
+from liftledger.learners.base import Learner, Model
 from liftledger.learners.dictionary import learn_features
 from liftledger.learners.linear import Logistic, Ridge
 from liftledger.learners.space import Features, FeatureSpace
@@ -30,6 +31,7 @@ from liftledger.operators.features import (
     with_model_features,
 )
 from liftledger.session import concurrently
+from liftledger.sources.progress import Progress
 from liftledger.sources.small import local_table
 from liftledger.sources.workspace import materialize
 
@@ -61,6 +63,11 @@ class Learners:
     outcome: Learner
     treatment: Learner
 
+    @property
+    def are_slow(self) -> bool:
+        """Whether every resample is a fit of its own, which makes a study worth resuming after a stop."""
+        return not isinstance(self.uplift, Ridge)
+
     @classmethod
     def linear(cls, penalty: float = 10.0) -> "Learners":
         """Penalised linear models. All resamples and folds share their passes, so an interval costs little."""
@@ -129,19 +136,28 @@ class TargetedStudy:
 
     Creating it scores and trims the customers, and raises ``DataCheckError`` if there are no features or an arm is
     empty, before or after trimming. Everything else is computed when it is first asked for.
+
+    Given a ``progress`` folder, the scores, importances, predictions, cross-check and each refitted resample are stored
+    there as they finish. A later study of the same customers with the same settings fits only what is missing; its
+    number of replicates and its level of confidence may differ.
     """
 
-    def __init__(self, customers: DataFrame, settings: StudySettings = QUICK):
+    def __init__(self, customers: DataFrame, settings: StudySettings = QUICK, progress: str | None = None):
         self.spark, self.settings = customers.sparkSession, settings
-        inputs = ModelInputs.prepare(customers)
-        self.space, self.arms = inputs.space, inputs.arms
-        self.propensity_model = fit_propensity(inputs.customers, self.space, settings.learners.propensity, self.arms)
-        scored = self.propensity_model.score(inputs.customers, "propensity_score")
-        self.scored = materialize(scored.withColumn("kept", is_comparable(settings.trim or (0.0, 1.0))))
+        for_models = replace(settings, replicates=0, ci_level=0, cross_check=False)
+        self._progress = Progress.of(customers, for_models, progress) if progress else Progress(self.spark)
+        self._inputs = ModelInputs.prepare(customers)
+        self.space, self.arms = self._inputs.space, self._inputs.arms
+        self.scored = self._progress.table("scored", self._score)
         self.kept = self.scored.where("kept").drop("kept")
         self.kept_arms = Arms.count(self.kept).require_both("after trimming") if settings.trim else self.arms
         log.info("Kept %d of %d customers; %d features", self.kept_arms.total, self.arms.total, self.space.size)
 
+    @cached_property
+    def propensity_model(self) -> Model:
+        """The model of who redeems, fitted on all customers."""
+        return fit_propensity(self._inputs.customers, self.space, self.settings.learners.propensity, self.arms)
+
     @cached_property
     def treatment_summary(self) -> DataFrame:
         """The arms before trimming."""
@@ -160,7 +176,7 @@ class TargetedStudy:
     @cached_property
     def importances(self) -> DataFrame:
         """The features by how much they say about who redeems."""
-        return ranked_importances(self.spark, self.propensity_model)
+        return self._resumed("importances", lambda: ranked_importances(self.spark, self.propensity_model))
 
     @cached_property
     def model(self) -> UpliftModel:
@@ -170,7 +186,7 @@ class TargetedStudy:
     @cached_property
     def predictions(self) -> DataFrame:
         """The kept customers with their features, score and uplift."""
-        return self.model.predict(self.kept)
+        return self._resumed("predictions", lambda: self.model.predict(self.kept))
 
     @cached_property
     def all_customers(self) -> DataFrame:
@@ -182,14 +198,22 @@ class TargetedStudy:
     def resamples(self) -> DataFrame:
         """The extra revenue of each bootstrap resample of the kept customers."""
         learner, replicates, seed = self.settings.learners.uplift, self.settings.replicates, self.settings.seed
-        return materialize(bootstrap_extra_revenue(self.kept, self.space, learner, replicates, seed))
+        return materialize(bootstrap_extra_revenue(self.kept, self.space, learner, replicates, seed, self._progress))
+
+    @cached_property
+    def replicates(self) -> DataFrame:
+        """The ``resample_sizes`` and extra revenue of every resample, after those of the estimate as replicate 0."""
+        totals = self.summary.select(F.lit(0).alias("replicate"), "extra_revenue")
+        totals = totals.unionByName(self.resamples) if self.settings.replicates else totals
+        sizes = resample_sizes(self.kept, range(self.settings.replicates + 1), self.settings.seed)
+        return sizes.join(totals, "replicate").orderBy("replicate")
 
     @cached_property
     def cross_check(self) -> DataFrame:
         """The kept customers' average effect by double machine learning."""
         learners, folds, seed = self.settings.learners, self.settings.folds, self.settings.seed
-        residuals = cross_fitted_residuals(self.kept, self.space, learners.outcome, learners.treatment, folds, seed)
-        return average_effect(residuals)
+        fits = (self.kept, self.space, learners.outcome, learners.treatment, folds, seed)
+        return self._resumed("cross_check", lambda: average_effect(cross_fitted_residuals(*fits)))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -203,6 +227,13 @@ class TargetedStudy:
         summary = local_table(self.spark, [row], SUMMARY_COLUMNS)
         return summary.withColumn("significance", significance(F.col("ci_lower"), F.col("ci_upper")))
 
+    def _score(self) -> DataFrame:
+        scored = self.propensity_model.score(self._inputs.customers, "propensity_score")
+        return scored.withColumn("kept", is_comparable(self.settings.trim or (0.0, 1.0)))
+
+    def _resumed(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return self._progress.table(name, compute) if self._progress.folder else compute()
+
     def _interval(self) -> tuple[float | None, float | None]:
         if not self.settings.replicates:
             return None, None

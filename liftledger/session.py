@@ -45,8 +45,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
-    Each step inherits the caller's job group and tags, so cancelling the caller cancels it too.
+    Each step inherits the caller's job group and tags, so cancelling the caller cancels it too. After a failure or an
+    interrupt, steps that have not begun are not run.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        try:
+            return [step.result() for step in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
