@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from liftledger.functions.ids import with_clean_ids, with_known_id
 from liftledger.functions.times import Moment, calendar_day
+from liftledger.operators.bloom import semi_join
 from liftledger.operators.joins import join_skewed
 from liftledger.operators.ranking import first_per_key
 
@@ -20,9 +21,9 @@ def clean_bridge(bridge: DataFrame) -> DataFrame:
 
 def bridge_of_buyers(bridge: DataFrame, orders: DataFrame) -> DataFrame:
     """The bridge rows, as they are, whose clean customer key has at least one of the orders."""
-    buyers = with_clean_ids(orders.select(F.col("customer_rk").alias("_key")), "_key").distinct()
+    buyers = with_clean_ids(orders.select(F.col("customer_rk").alias("_key")), "_key")
     keyed = with_clean_ids(bridge.withColumn("_key", F.col("customer_rk")), "_key")
-    return join_skewed(keyed, buyers, ["_key"], "left_semi").drop("_key")
+    return semi_join(keyed, buyers, ["_key"]).drop("_key")
 
 
 def business_ids(bridge: DataFrame) -> DataFrame:
