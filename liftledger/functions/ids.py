@@ -12,6 +12,8 @@ WHITE_SPACE = " \t\n\v\f\r" + "".join(
 # What a missing id turns into when a spreadsheet or a script prints it.
 MISSING_ID_WORDS = ("nan", "None")
 
+_IS_CLEAN = "clean_id"
+
 
 def strip_white_space(text: Column) -> Column:
     """Text without Unicode white space at either end."""
@@ -49,7 +51,14 @@ def with_known_id(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(_starts_with_digit(F.col(name).cast("string")) | cleaned.isNotNull()).withColumn(name, cleaned)
 
 
+def marked_clean(rows: DataFrame, name: str) -> DataFrame:
+    """Note that an id column is clean already. Cleaning it again would undo any bucketing, and cut a second ``.0``."""
+    return rows.withMetadata(name, {_IS_CLEAN: True})
+
+
 def _cleaned(rows: DataFrame, name: str) -> Column:
+    if rows.schema[name].metadata.get(_IS_CLEAN):
+        return F.col(name)
     if isinstance(rows.schema[name].dataType, FractionalType):
         return number_id(F.col(name))
     return clean_id(F.col(name).cast("string"))

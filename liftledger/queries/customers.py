@@ -14,9 +14,9 @@ from liftledger.operators.history import campaign_activity, home_cities, order_h
 from liftledger.operators.orders import REVENUE, select_orders
 from liftledger.operators.profiles import bridge_of_buyers, clean_bridge, latest_snapshots, profiles_as_of
 from liftledger.operators.quantiles import approximate_bounds
-from liftledger.plans.inputs import located_orders
+from liftledger.plans.inputs import load_analysis_table, located_orders
 from liftledger.plans.study import ModelInputs
-from liftledger.queries.defaults import CAMPAIGN, STUDY_PERIOD, study_customers
+from liftledger.queries.defaults import CAMPAIGN, STUDY_PERIOD, stored_history, study_customers
 from liftledger.session import concurrently
 from liftledger.sources.exports import export
 from liftledger.sources.warehouse import Warehouse
@@ -38,6 +38,13 @@ def active_customer_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def code_user_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bridge rows of the few customers who used the campaign's code, picked out before any shuffle."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    redemptions = select_orders(warehouse.orders, STUDY_PERIOD, CAMPAIGN.promo_code)
+    return clean_bridge(bridge_of_buyers(warehouse.bridge, redemptions))
+
+
 def segments_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest segment snapshot as of the campaign start."""
     return latest_snapshots(Warehouse.in_folder(spark, data_dir).snapshots, CAMPAIGN.promo_start)
@@ -76,6 +83,13 @@ def promo_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.select(*ANALYSIS_COLUMNS)
 
 
+def promo_dataset_from_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The analysis table from the order history in ``output``, of which it reads only the study's days, unshuffled."""
+    orders = stored_history(spark, data_dir, output).orders
+    warehouse = Warehouse.in_folder(spark, data_dir).with_tables(store_orders=orders)
+    return load_analysis_table(warehouse, CAMPAIGN, STUDY_PERIOD).select(*ANALYSIS_COLUMNS)
+
+
 def treatment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the campaign's customers redeemed its code and how many did not."""
     return arm_summary(_active_customers(spark, data_dir))

@@ -3,6 +3,7 @@
 from liftledger.queries.shared_sql import (
     AMOUNT,
     ANALYSIS_TABLE,
+    CODE_USERS,
     DATED_SNAPSHOTS,
     HISTORY_FEATURES,
     IN_HISTORY,
@@ -29,6 +30,11 @@ SELECT customer_rk, {clean('customer_id')} AS customer_id FROM ({known_customers
 WHERE customer_rk IN (SELECT {clean('customer_rk')} FROM ({STUDY_ORDERS}))
 """
 
+CODE_USER_BRIDGE = f"""
+SELECT customer_rk, {clean('customer_id')} AS customer_id FROM ({known_customers('customer_bridge')})
+WHERE customer_rk IN ({CODE_USERS})
+"""
+
 SEGMENTS_ASOF = SNAPSHOTS_AT_START
 
 CUSTOMER_PROFILES = PROFILES
@@ -87,6 +93,8 @@ SELECT * FROM
      FROM ({ANALYSIS_TABLE}))
 """
 
+PROMO_DATASET_FROM_HISTORY = PROMO_DATASET
+
 TREATMENT_SUMMARY = f"SELECT n_total, n_treated, n_control, treated_share FROM ({POPULATION_FUNNEL})"
 
 JOIN_COVERAGE = f"""

@@ -1,12 +1,15 @@
 """The campaign and the periods that the ready-made queries look at, and the steps that many of them share."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.campaigns import TargetedCampaign
 from liftledger.functions.times import Period
 from liftledger.plans.inputs import load_analysis_table
+from liftledger.plans.order_history import OrderHistory
 from liftledger.sources.warehouse import Warehouse
-from liftledger.sources.workspace import materialize
+from liftledger.sources.workspace import fresh_folder, materialize
 
 CAMPAIGN = TargetedCampaign("THAW26", "2026-02-26", "2026-03-26", pre_period_days=30, post_period_days=14)
 
@@ -23,3 +26,10 @@ def study_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign's analysis table, computed once for a query that reads it several times."""
     return materialize(study_table(spark, data_dir))
+
+
+def stored_history(spark: SparkSession, data_dir: str, output: str | None) -> OrderHistory:
+    """The order history, stored in ``output`` or brought up to date there, as a table named after that folder."""
+    folder = output or fresh_folder(spark, "order-history")
+    name = f"order_history_{sha256(folder.encode()).hexdigest()[:12]}"
+    return OrderHistory.store(Warehouse.in_folder(spark, data_dir).orders, name, folder)

@@ -17,7 +17,7 @@ from liftledger.operators.sampling import sample_customers
 from liftledger.plans.incremental import CurrentOrders, DailyRevenue, revenue_changes
 from liftledger.plans.inputs import load_orders, load_stores, located_orders
 from liftledger.plans.targeted import trial_extract
-from liftledger.queries.defaults import CAMPAIGN, PANEL_PERIOD, STUDY_PERIOD
+from liftledger.queries.defaults import CAMPAIGN, PANEL_PERIOD, STUDY_PERIOD, stored_history
 from liftledger.sources.exports import export, read_export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import ORDER_EXTRACTS, ORDERS
@@ -134,6 +134,11 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str |
     return reach_by_period(read_export(spark, output))
 
 
+def order_history_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each customer's totals in the study period, from all orders as stored in ``output`` by date and customer."""
+    return stored_history(spark, data_dir, output).customer_totals(STUDY_PERIOD)
+
+
 def orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per order, from merging the orders month of loading by month into a table in ``output``."""
     buckets = buckets_for(Location(spark, table_path(data_dir, "store_orders")))

@@ -8,9 +8,11 @@ from liftledger.queries.shared_sql import (
     IN_POST,
     IN_PRE,
     IN_PROMO,
+    IN_STUDY_PERIOD,
     REDEEMS,
     STUDY_ORDERS,
     clean,
+    known_customers,
 )
 
 ORDERS_WITH_GEO = f"""
@@ -108,6 +110,12 @@ SELECT CASE WHEN store_rk IS NULL THEN 'no_store' WHEN versions = 0 THEN 'no_cur
 FROM looked_up GROUP BY 1
 """
 
+ORDER_HISTORY_TABLE = f"""
+SELECT customer_rk, count(*) AS order_rows, count(DISTINCT created_dttm::DATE) AS order_days,
+       coalesce(sum({AMOUNT}), 0)::DOUBLE AS revenue, min(created_dttm) AS first_order, max(created_dttm) AS last_order
+FROM ({known_customers('store_orders')}) WHERE {IN_STUDY_PERIOD} GROUP BY customer_rk
+"""
+
 ORDERS_UPSERT = f"""
 SELECT order_id, customer_rk, created_dttm, {AMOUNT}, discount_amt, promo_code, store_rk, loaded_dttm
 FROM store_orders WHERE order_id NOTNULL

@@ -32,6 +32,7 @@ STUDY_ORDERS = f"""
 SELECT * FROM ({LOCATED_ORDERS}) WHERE created_dttm BETWEEN TIMESTAMP '2026-01-20' AND TIMESTAMP '2026-04-15'
 """
 
+IN_STUDY_PERIOD = "created_dttm BETWEEN TIMESTAMP '2026-01-20' AND TIMESTAMP '2026-04-15'"
 IN_PANEL_PERIOD = "created_dttm BETWEEN TIMESTAMP '2025-11-01' AND TIMESTAMP '2026-05-01'"
 IN_HISTORY = "created_dttm < TIMESTAMP '2026-02-26'"
 IN_PRE = f"created_dttm >= TIMESTAMP '2026-01-27' AND {IN_HISTORY}"
@@ -40,6 +41,10 @@ IN_POST = "created_dttm >= TIMESTAMP '2026-03-26' AND created_dttm < TIMESTAMP '
 IN_WINDOW = "created_dttm BETWEEN TIMESTAMP '2026-01-27' AND TIMESTAMP '2026-04-09'"
 REDEEMS = f"{IN_PROMO} AND promo_code = 'THAW26'"
 
+CODE_USERS = f"""
+SELECT DISTINCT customer_rk FROM ({known_customers('store_orders')}) WHERE {IN_STUDY_PERIOD} AND promo_code = 'THAW26'
+"""
+
 CITY_PANEL = f"""
 SELECT created_dttm::DATE AS date, city, sum({AMOUNT})::DOUBLE AS revenue
 FROM ({LOCATED_ORDERS}) WHERE {IN_PANEL_PERIOD} GROUP BY ALL

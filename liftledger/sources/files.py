@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._target).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._target)
 

@@ -1,5 +1,7 @@
 """The tables that the library reads, and a check of their schemas that starts no Spark job."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,14 @@ ORDER_EXTRACTS = _table(
 
 _CUSTOMER_IDS = ("customer_rk", "customer_id")
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
+
+
+def table_name(name: str) -> str:
+    """Raise ``ValueError`` unless a name, with or without its schema, is safe to put into SQL as it is."""
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"Not a table name: {name!r}")
+    return name
 
 
 def checked(rows: DataFrame, expected: T.StructType, table: str) -> DataFrame:
