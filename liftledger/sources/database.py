@@ -1,20 +1,21 @@
 """Reading from a relational warehouse over JDBC."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftledger.functions.times import Period
-from liftledger.sources.schemas import ORDERS, checked
+from liftledger.sources.schemas import ORDERS, checked, table_name
 
 MAX_FETCH_ROWS = 200_000
-
-_TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
+MAX_STAGED_KEY_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class Database:
     """Connection settings. ``options`` are further JDBC options of Spark's reader.
 
     Each task opens its own connection, and Spark closes it when the task ends, whether or not it failed.
+    ``order_slices`` is the number of connections that a large read uses. Keys are staged in tables whose names begin
+    with ``staging_prefix``, which may name a schema that the user can write to.
     """
 
     url: str
@@ -30,6 +33,7 @@ class Database:
     fetch_rows: int = MAX_FETCH_ROWS
     order_slices: int = 8
     options: Mapping[str, str] = field(default_factory=dict)
+    staging_prefix: str = "staged_keys"
 
     def __post_init__(self) -> None:
         if not 0 < self.fetch_rows <= MAX_FETCH_ROWS:
@@ -49,8 +53,44 @@ class Database:
 
     def table(self, spark: SparkSession, name: str, slices: list[str] | None = None) -> DataFrame:
         """A whole table. For a large one give ``slices``: disjoint SQL conditions, each read by its own task."""
-        rows = spark.read.jdbc(self.url, _table_name(name), predicates=slices, properties=self.properties())
-        return rows.select([F.col(column).alias(column.lower(), metadata={}) for column in rows.columns])
+        return self._read(spark, table_name(name), slices)
+
+    def query(self, spark: SparkSession, statement: str, slices: list[str] | None = None) -> DataFrame:
+        """The result of a statement that the database runs, as one task or as one per condition in ``slices``."""
+        return self._read(spark, f"({statement}) q", slices)
+
+    def queries(self, spark: SparkSession, statements: Sequence[str]) -> DataFrame:
+        """The results of several statements with the same columns, each run by its own task."""
+        return reduce(DataFrame.union, [self.query(spark, statement) for statement in statements])
+
+    @contextmanager
+    def staged(self, keys: DataFrame) -> Iterator[str]:
+        """Send a column of short texts to a new table, for statements to join, and drop that table afterwards.
+
+        Gives SQL for its distinct rows. The columns are ``"key"`` and ``"slice"``, as in ``staged_slices``.
+        """
+        spark, name = keys.sparkSession, table_name(f"{self.staging_prefix}_{uuid4().hex[:16]}")
+        self.execute(spark, f'CREATE TABLE {name} ("key" VARCHAR({MAX_STAGED_KEY_LENGTH}), "slice" INTEGER)')
+        try:
+            sliced = keys.toDF("key").withColumn("slice", F.pmod(F.hash("key"), self.order_slices))
+            sliced.repartitionById(self.order_slices, "slice").write.jdbc(self.url, name, "append", self.properties())
+            # A task that is lost just after its commit is run again, and then inserts its keys a second time.
+            yield f'(SELECT DISTINCT "key", "slice" FROM {name})'
+        finally:
+            self.execute(spark, f"DROP TABLE {name}")
+
+    def staged_slices(self) -> list[str]:
+        """Conditions that divide the matches of ``staged`` keys among the connections."""
+        return [f'"slice" = {number}' for number in range(self.order_slices)]
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement without a result, on a connection of its own."""
+        jvm = spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties().items():
+            properties.setProperty(name, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
     def orders(self, spark: SparkSession, period: Period, table: str = "store_orders") -> DataFrame:
         """The orders of a period, filtered inside the database and read as ``order_slices`` time ranges in parallel.
@@ -58,12 +98,16 @@ class Database:
         Times travel as text, because JDBC timestamps pass through the time zone of the reading machine.
         """
         columns = ", ".join(ORDERS.names)
-        source = f"(SELECT {columns}, CAST(created_dttm AS VARCHAR(32)) AS created_text FROM {_table_name(table)}) o"
+        source = f"(SELECT {columns}, CAST(created_dttm AS VARCHAR(32)) AS created_text FROM {table_name(table)}) o"
         slices = time_slices(period, self.order_slices)
         rows = spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties())
         typed = rows.withColumn("created_dttm", F.col("created_text").cast("timestamp_ntz"))
         return checked(typed.select([F.col(name).alias(name, metadata={}) for name in ORDERS.names]), ORDERS, table)
 
+    def _read(self, spark: SparkSession, source: str, slices: list[str] | None) -> DataFrame:
+        rows = spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties())
+        return rows.select([F.col(column).alias(column.lower(), metadata={}) for column in rows.columns])
+
 
 def time_slices(period: Period, slices: int) -> list[str]:
     """SQL conditions on ``created_dttm`` such that every time in the period meets exactly one."""
@@ -80,9 +124,3 @@ def time_slices(period: Period, slices: int) -> list[str]:
 
 def _literal(moment: datetime) -> str:
     return f"'{moment.isoformat(' ', 'microseconds')}'"
-
-
-def _table_name(name: str) -> str:
-    if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"Not a table name: {name!r}")
-    return name
