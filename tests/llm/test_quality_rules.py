@@ -71,3 +71,26 @@ def test_the_limit_grows_with_the_host_up_to_its_largest_value(spark):
 
 def test_an_empty_table(spark):
     assert QualityRules().assess(documents(spark, [])).isEmpty()
+
+
+def test_verdicts_equal_those_of_a_plain_line_counter(spark):
+    rng, rows = random.Random(0), odd_rows()
+    for doc_id in range(100, 220):
+        shared = [f"{prose(rng.randrange(25), 30)}{rng.choice([' ', '  '])}{rng.randrange(99)}" for _ in range(3)]
+        own = [prose(doc_id, rng.choice([5, 40, 150])), " "]
+        rows.append((doc_id, "\n".join(rng.sample(shared + own, 5)), rng.choice(["a", "a", "b", None])))
+
+    def plain(line: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(WORD.findall(line.lower())))
+
+    distinct = {(doc_id, text or "", host) for doc_id, text, host in rows}
+    counts = Counter((host, line) for _, text, host in distinct for line in set(map(plain, text.split("\n"))) if line)
+    expected = []
+    for doc_id, text, host in rows:
+        lines, words = (text or "").split("\n"), WORD.findall(text or "")
+        removed = [line for line in lines if counts[host, plain(line)] > 4]
+        kept = len(words) >= 50 and 2 * len("".join(removed)) <= len(text or "")
+        expected.append((doc_id, kept, len(removed), "\n".join(line for line in lines if line not in removed)))
+    assessed = QualityRules(max_repeat_percent=100).assess(documents(spark, rows))
+    assert in_any_order(assessed.select("doc_id", "kept", "n_removed_lines", "clean_text")) == in_any_order(expected)
+    assert 30 < sum(row[1] for row in expected) < 100
