@@ -46,8 +46,8 @@ class TrainingSettings:
     """The model has ``width`` classes of ``width`` symbols, and ``2 ** hash_bits`` rows of weights.
 
     Each of the ``epochs`` reads every document once, in ``steps`` gradient updates. ``smoothing`` is added to every
-    count, and ``penalty`` pulls weights to 0. At most ``max_broadcast_tokens`` counts are sent to every task, unless
-    more tokens than that have their own symbol. The number of those grows with the corpus, without a limit.
+    count, and ``penalty`` pulls weights to 0. At most ``max_broadcast_tokens`` tokens, each of at most 48 bytes, are
+    fetched and sent to every task. The number of those with their own symbol grows with the corpus, up to all of them.
     """
 
     width: int = 32
@@ -88,7 +88,7 @@ class LanguageModel:
         n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
         n_apart = int(settings.width**2 // 2 * max(1, math.sqrt(n_tokens / _GROWTH_FROM_TOKENS)))
-        frequent = FrequentTokens.of(counts, max(settings.max_broadcast_tokens, n_apart), settings.width, n_apart)
+        frequent = FrequentTokens.of(counts, settings.max_broadcast_tokens, settings.width, n_apart)
         masses = frequent.symbol_masses(counts, settings.smoothing)
         codes, maxent = _as_codes(texts, frequent), MaxEnt.untrained(masses, settings.hash_bits, frequent.parents)
 

@@ -1,5 +1,7 @@
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,43 @@ def test_odd_rows_get_exact_counts_whether_a_token_is_broadcast_or_joined(spark)
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def plain_probability(model: MaxEnt, before: list[int], code: int) -> float:
+    """A symbol's probability after the codes of a text so far, by dense softmaxes and one token at a time."""
+
+    def path(symbol: int) -> list[int]:
+        row = symbol // model.width
+        return [symbol] if row < model.width else [*path(int(model.parents[row - model.width])), symbol]
+
+    def mixed(state: int, *values: int) -> int:
+        for value in values:
+            state = ((state << 32 | state >> 32) % 2**64 ^ value) * 0x9E3779B97F4A7C15 % 2**64
+        return state
+
+    def softmax(features: list[int], masses: np.ndarray) -> np.ndarray:
+        scores = masses * np.exp(sum(model.weights[one * len(model.weights) >> 64].astype(float) for one in features))
+        return scores / scores.sum()
+
+    histories = [[2**32] * 3 + kind for kind in ([path(one % model.masses.size)[0] for one in before], before)]
+    contexts = [[history[-back] for back in backs] for history in histories for backs in ((1,), (1, 2), (2,), (3,))]
+    features = [mixed(2 * number, *context) for number, context in enumerate(contexts, 1)]
+    steps = [divmod(symbol, model.width) for symbol in path(code % model.masses.size)]
+    members = (softmax([mixed(one, row) for one in features], model.masses[row])[member] for row, member in steps)
+    return softmax(features, model.masses[: model.width].sum(axis=1))[steps[0][0]] * math.prod(members)
+
+
+def test_a_plain_dense_model_reproduces_the_scores(spark):
+    texts = [f"{patterned(seed)} {prose(seed, 200)}" for seed in range(600)]
+    model = LanguageModel.train(numbered(spark, texts), replace(SMALL, max_broadcast_tokens=27))
+    counts, scored = Counter(token for text in texts for token in tokens_of(text)), [texts[0], "w1 never-seen p1", ""]
+    assert 0 < len(model.frequent.tokens) <= 27 and model.maxent.weights.any()
+    for text, row in zip(scored, sorted(model.score(numbered(spark, scored)).collect()), strict=True):
+        codes, expected = model.frequent.look_up(pa.array(tokens_of(text)))[0].tolist(), 0
+        for place, (token, code) in enumerate(zip(tokens_of(text), codes, strict=True)):
+            share = (counts[token] + 0.1) / model.maxent.masses.flat[code % model.maxent.masses.size]
+            expected += math.log10(share * plain_probability(model.maxent, codes[:place], code))
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_word_order_is_learnt_alike_in_any_layout(spark):
     docs, words = numbered(spark, map(patterned, range(400))), patterned(999).split()
     model = LanguageModel.train(docs, SMALL)
