@@ -1,15 +1,16 @@
 """Mining the phrases whose words occur together far more often than chance, language by language.
 
 Each task cuts its documents into shards and builds an FM-index of each (see ``fm_index``). Extending intervals to the
-left and to the right enumerates the shard's phrases with their counts, one length after another, and Spark sums those
-across shards.
+left and to the right enumerates the shard's phrases with their counts, one length after another, and those are summed
+across shards (see ``lanes``).
 
 Most phrases of a corpus occur once, and a shard cannot tell which. So a first pass sums hashes of all words and word
 pairs, and the frequent ones set bits in a bitmap of bounded size. A shard follows a word or pair only if its bit is
 set, and a longer phrase only if it extends phrases that it follows on both sides. Every part of a frequent phrase is
-frequent, so none is lost; a bit that is set by chance costs a few rows, and all counts are sums by the real words.
+frequent, so none is lost; a bit that is set by chance costs a few entries, and all counts are sums by the real words.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,9 +24,12 @@ from xxhash import xxh64_intdigest
 
 from liftledger.llm.batches import as_strings, flat_bytes, map_shards, text_bytes
 from liftledger.llm.fm_index import BREAK, FMIndex
+from liftledger.llm.lanes import Lanes
 from liftledger.llm.tables import join_lookup, settle
 from liftledger.llm.words import is_one_of, split_words
+from liftledger.operators.joins import join_skewed
 from liftledger.operators.ranking import with_preceding_total
+from liftledger.session import shuffle_partitions
 
 # No phrase reaches across punctuation or a line end. Within a piece, words lie between spaces and tabs.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -33,7 +37,7 @@ WORD_ENDS = " \t"
 
 UNDETERMINED_LANGUAGE = "und"
 
-_ROWS_PER_BATCH = 2**16
+_TEXT_BYTES_PER_LANE = 16 * 2**20
 
 # An odd multiplier with well-mixed bits.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +92,8 @@ class CollocationMiner:
         cuts = whole.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
         for side, part in (("left", F.slice(words, 1, cut)), ("right", F.slice(words, cut + 1, self.max_words))):
             parts = counts.select("lang", F.col("phrase").alias("part"), F.col("count").alias(f"{side}_count"))
-            cuts = settle(join_lookup(cuts.withColumn("part", F.array_join(part, " ")), parts, ["lang", "part"]))
+            with_part = cuts.withColumn("part", F.array_join(part, " "))
+            cuts = settle(join_skewed(with_part, parts.hint("merge"), ["lang", "part"]))
 
         observed = _exact("count") * _exact("language_words") * 1000
         score = F.call_function("div", observed, _exact("left_count") * _exact("right_count"))
@@ -106,10 +111,12 @@ class CollocationMiner:
         """
         lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED_LANGUAGE)).cast("binary").alias("lang")
         texts = docs.select(lang, text_bytes())
-        bitmap = docs.sparkSession.sparkContext.broadcast(self._bitmap_of_frequent_parts(texts))
+        (size,) = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()
+        lanes = Lanes(max(shuffle_partitions(docs.sparkSession), math.ceil(size / _TEXT_BYTES_PER_LANE)))
+        bitmap = docs.sparkSession.sparkContext.broadcast(self._bitmap_of_frequent_parts(texts, lanes))
 
         def count_phrases(shard: _Shard) -> Iterator[Mapping]:
-            yield shard.language_totals()
+            yield lanes.deal(*shard.language_totals())
             index = FMIndex.of(shard.text, self.max_words)
             phrases = index.single_words()
             for length in range(1, self.max_words + 1):
@@ -120,38 +127,35 @@ class CollocationMiner:
                     phrases = longer.where(from_left[longer.forward])
                 if length <= 2:
                     phrases = phrases.where(_is_set(bitmap.value, shard.hashes_of(phrases.words)))
-                for first in range(0, len(phrases.counts), _ROWS_PER_BATCH):
-                    some = phrases.where(slice(first, first + _ROWS_PER_BATCH))
-                    yield shard.spelt_out(some.words) | {"count": some.counts}
+                entries = shard.spelt_out(phrases.words) | {"count": phrases.counts}
+                yield lanes.deal(shard.hashes_of(phrases.words), entries)
 
-        by_shard = self._per_shard(texts, count_phrases, "lang binary, phrase binary, count long")
-        frequent = self._frequent(by_shard, "lang", "phrase")
+        frequent = self._frequent(texts, count_phrases, lanes, "lang array<binary>, phrase array<binary>")
         frequent = frequent.withColumns({name: F.col(name).cast("string") for name in ("lang", "phrase")})
         n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(_words_of("phrase")))
         return frequent.select("lang", "phrase", n_words.alias("n_words"), "count")
 
-    def _bitmap_of_frequent_parts(self, texts: DataFrame) -> np.ndarray:
+    def _bitmap_of_frequent_parts(self, texts: DataFrame, lanes: Lanes) -> np.ndarray:
         """A bitmap in which the hash of every frequent word and word pair has its bit set: at best one in 64."""
 
         def count_hashes(shard: _Shard) -> Iterator[Mapping]:
-            pairs = np.column_stack([shard.text[:-1], shard.text[1:]])
-            for parts in (shard.text[:, None], pairs):
-                hashes, counts = np.unique(shard.hashes_of(parts[(parts != BREAK).all(axis=1)]), return_counts=True)
-                yield {"hash": hashes, "count": counts}
+            is_word = shard.text != BREAK
+            pairs = shard.text[np.flatnonzero(is_word[:-1] & is_word[1:]) + np.arange(2)[:, None]].T
+            of_words = shard.hashes_of(np.arange(len(shard.hashes))[:, None] + 1), np.bincount(shard.text)[1:]
+            for hashes, counts in (of_words, np.unique(shard.hashes_of(pairs), return_counts=True)):
+                yield lanes.deal(hashes, {"hash": hashes, "count": counts})
 
-        by_shard = self._per_shard(texts, count_hashes, "hash long, count long")
-        frequent = settle(self._frequent(by_shard, "hash").select("hash"))
+        frequent = settle(self._frequent(texts, count_hashes, lanes, "hash array<long>").select("hash"))
         bitmap = np.zeros(min(frequent.count() + 1, self.max_bitmap_bytes // 8), np.int64)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("hash") % 64).cast("int"))
         places, bits = frequent.groupBy(F.shiftright("hash", 6) % len(bitmap)).agg(F.bit_or(bit)).toArrow().columns
         bitmap[places.to_numpy()] = bits.to_numpy()
         return bitmap
 
-    def _per_shard(self, texts: DataFrame, work: Callable[["_Shard"], Iterable[Mapping]], schema: str) -> DataFrame:
-        return map_shards(texts, lambda rows: work(_Shard.of(rows)), schema, self.shard_bytes)
-
-    def _frequent(self, by_shard: DataFrame, *key: str) -> DataFrame:
-        return by_shard.groupBy(*key).agg(F.sum("count").alias("count")).where(F.col("count") >= self.min_count)
+    def _frequent(self, texts: DataFrame, count: Callable[["_Shard"], Iterable], lanes: Lanes, key: str) -> DataFrame:
+        schema = f"lane int, {key}, count array<long>"
+        dealt = map_shards(texts, lambda rows: count(_Shard.of(rows)), schema, self.shard_bytes)
+        return lanes.sum(dealt, self.min_count).hint("rebalance")
 
     def _without_fragments(self, counts: DataFrame) -> DataFrame:
         """Whatever contains a phrase also contains one of its extensions by a word, so those alone decide."""
@@ -196,11 +200,12 @@ class _Shard(NamedTuple):
         words = [self.spellings.take(ids - 1) for ids in phrases.T]
         return {"lang": self.langs.take(phrases[:, 0] - 1), "phrase": pc.binary_join_element_wise(*words, b" ")}
 
-    def language_totals(self) -> dict[str, pa.Array]:
-        """The number of words in each language, as the count of the empty phrase."""
+    def language_totals(self) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """A hash of each language, and its number of words as the count of the empty phrase."""
         langs = self.langs.dictionary_encode()
         counts = np.bincount(langs.indices.to_numpy()[self.text[self.text != BREAK] - 1])
-        return {"lang": langs.dictionary, "phrase": pa.repeat(b"", len(counts)), "count": counts}
+        entries = {"lang": langs.dictionary, "phrase": pa.repeat(b"", len(counts)), "count": counts}
+        return _hashes(langs.dictionary).view(np.int64), entries
 
 
 def _hashes(values: pa.Array) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Similarity digests: small fingerprints from which the share of text that two documents have in common can be told.
 
 A text's improbable features (see ``improbable_features``) are hashed, in order, into a chain of Bloom filters, each
-taking a fixed number before the next is begun. The digest thus grows with the text, to about a twentieth of it, and no
+taking a fixed number before the next is begun. The digest thus grows with the text, to about a fifteenth of it, and no
 filter ever fills up. Two digests are compared by how many more bits their filters share than chance would give.
 """
 
