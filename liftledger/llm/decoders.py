@@ -1,6 +1,9 @@
 """One step of unwrapping for each encoding that can hide a secret, with the way back to the text before it.
 
 Decoded bytes are read as UTF-8, with each invalid byte kept as a lone surrogate, so binary layers lose nothing.
+
+Escapes are undone only in the few words around them, so a long text is not copied. Where several kinds meet, they come
+off one kind after the other and not in every order, so the layers number their depths' sum and not their product.
 """
 
 import base64
@@ -22,6 +25,8 @@ import zstandard
 # Takes a span of decoded text to the span that it came from. Ends are exclusive.
 Locate = Callable[[int, int], tuple[int, int]]
 
+COMPRESSED = "compressed"
+
 # The shortest secret has 12 bytes, which are 16 characters of base64 and 24 of hex.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 HEX_RUN = r"(?:[0-9A-Fa-f]{2}){12,}"
@@ -43,6 +48,11 @@ _BASE64, _HEX, _ESCAPED, _LOOKALIKE = map(re.compile, (BASE64_RUN, HEX_RUN, CHAR
 _ESCAPED_BYTE = re.compile(BYTE_ESCAPE.encode())
 _FORM_BYTE = re.compile(rf"{BYTE_ESCAPE}|\+".encode())
 _WRAPPED_BASE64 = re.compile(r"\r(?<=[A-Za-z0-9+/]{60}\r)\n|\n(?<=[A-Za-z0-9+/]{60}\n)")
+_ANY_ESCAPE = re.compile("|".join([LOOKALIKE, CHARACTER_ESCAPE, BYTE_ESCAPE, _WRAPPED_BASE64.pattern]))
+_REST_OF_WORD = re.compile(r"\S*", re.ASCII)
+
+# Escaping a text again and again lengthens each escape by these characters after its first.
+_ESCAPED_AGAIN = (("url", "%", "25"), ("escape", "&", "amp;"))
 
 # How gzip and zlib, bzip2, xz and Zstandard streams begin, each with a way to read at most so many bytes from one.
 _COMPRESSIONS: dict[bytes, Callable[[bytes, int], bytes]] = {
@@ -55,43 +65,68 @@ _STREAM_START = re.compile(b"|".join(b"(%s)" % start for start in _COMPRESSIONS)
 
 
 class Decoded(NamedTuple):
-    """What one step made of a text, or of a part of it."""
+    """What one step made of a part of a text, by taking its encoding off so many ``times``."""
 
     encoding: str
     text: str
     locate: Locate
+    times: int = 1
 
 
-def decode_once(text: str, max_inflated: int) -> Iterator[Decoded]:
-    """Every way to take one encoding off a text. At most ``max_inflated`` bytes are read from a compressed stream."""
-    for encoding, pattern, replacement in (
-        ("escape", _ESCAPED, _unescaped),
-        ("unicode", _LOOKALIKE, _plain_form),
-        ("line-wrap", _WRAPPED_BASE64, lambda _: ""),
-    ):
-        if pattern.search(text):
-            yield Decoded(encoding, *_substituted(text, pattern, replacement))
+def decode_once(text: str, max_inflated: int, context_words: int) -> Iterator[Decoded]:
+    """A text's next layers. Escapes keep ``context_words`` on each side; streams stop at ``max_inflated`` bytes."""
+    for start, end in _escaped_regions(text, context_words):
+        for step in unescape_once(text[start:end]):
+            yield step._replace(locate=_then(step.locate, _scaled(start, end, chars=1, per_bytes=1)))
     for run in _BASE64.finditer(text):
         yield from _from_base64(run[0].rstrip("="), run.start(), run.end())
         for digits in _HEX.finditer(text, *run.span()):
             yield _from_bytes("hex", bytes.fromhex(digits[0]), _scaled(*digits.span(), chars=2, per_bytes=1))
-    yield from _from_binary(text, max_inflated)
-
-
-def _from_binary(text: str, max_inflated: int) -> Iterator[Decoded]:
-    """The steps that work on bytes: percent and hex escapes, and decompression."""
-    data = text.encode(errors="surrogateescape")
-    offsets = _Offsets(text)
-    if _ESCAPED_BYTE.search(data):
-        for encoding, pattern in (("url", _ESCAPED_BYTE), ("form", _FORM_BYTE)):
-            plain, locate = _substituted(data, pattern, _unescaped_byte)
-            yield _from_bytes(encoding, plain, _then(locate, offsets.to_characters))
+    data, offsets = text.encode(errors="surrogateescape"), _Offsets(text)
     for start in _STREAM_START.finditer(data):
         inflate = list(_COMPRESSIONS.values())[start.lastindex - 1]
         # Most such bytes in binary data begin no stream.
         with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             plain = inflate(memoryview(data)[start.start() :], max_inflated)
-            yield _from_bytes("compressed", plain, _then(_fixed(start.start(), len(data)), offsets.to_characters))
+            yield _from_bytes(COMPRESSED, plain, _then(_fixed(start.start(), len(data)), offsets.to_characters))
+
+
+def unescape_once(text: str) -> Iterator[Decoded]:
+    """Undo the first kind of escape that a text has. Bytes come after characters, since they may spell binary data."""
+    for encoding, first, again in _ESCAPED_AGAIN:
+        if deep := re.findall(f"{first}((?:{again}){{8,}})", text):
+            times = min(map(len, deep)) // len(again) - 2
+            outer = re.compile(f"(?<={first})(?=(?:{again}){{8}})(?:{again}){{{times}}}")
+            yield Decoded(encoding, *_substituted(text, outer, lambda _: ""), times)
+            return
+    for encoding, pattern, replacement in (("unicode", _LOOKALIKE, _plain_form), ("escape", _ESCAPED, _unescaped)):
+        if (step := Decoded(encoding, *_substituted(text, pattern, replacement))).text != text:
+            yield step
+            return
+    data, offsets = text.encode(errors="surrogateescape"), _Offsets(text)
+    if _ESCAPED_BYTE.search(data):
+        for encoding, pattern in (("url", _ESCAPED_BYTE), ("form", _FORM_BYTE)):
+            plain, locate = _substituted(data, pattern, _unescaped_byte)
+            yield _from_bytes(encoding, plain, _then(locate, offsets.to_characters))
+    elif _WRAPPED_BASE64.search(text):
+        yield Decoded("line-wrap", *_substituted(text, _WRAPPED_BASE64, lambda _: ""))
+
+
+def _escaped_regions(text: str, context_words: int) -> Iterator[tuple[int, int]]:
+    """The spans of the words that hold an escape, with their context. One within another's context joins its span."""
+    context = re.compile(rf"\S*+(?:\s++\S++){{0,{context_words}}}", re.ASCII)
+    start, word_end, end = None, 0, 0
+    for escape in _ANY_ESCAPE.finditer(text):
+        if escape.end() <= word_end:
+            continue
+        if start is None or escape.start() > end:
+            if start is not None:
+                yield start, end
+            start = escape.start() - context.match(text[word_end : escape.start()][::-1]).end()
+        word_end = _REST_OF_WORD.match(text, escape.end()).end()
+        end = context.match(text, word_end).end()
+    if start is not None:
+        yield start, end
 
 
 def _from_base64(digits: str, start: int, end: int) -> Iterator[Decoded]:

@@ -1,6 +1,6 @@
 """Finding credentials, also under any nesting of URL, Unicode, base64, hex and compressed encodings.
 
-Each text is the first layer of a worklist. A layer is scanned, and every way to decode it adds a further layer, until
+Each text is the first layer of a worklist. A layer is scanned, and each encoded part of it adds further layers, until
 none is new. Layers are remembered by content and origin, which ends cycles and merges different orders of the same
 steps. A finding in any layer is mapped back through all its parents to a span of the original text.
 
@@ -65,7 +65,7 @@ class _Layer(NamedTuple):
         layer, encodings = self, []
         while layer.parent:
             start, end = layer.step.locate(start, end)
-            encodings.append(layer.step.encoding)
+            encodings += [layer.step.encoding] * layer.step.times
             layer = layer.parent
         return Finding(kind, start, end, tuple(reversed(encodings)))
 
@@ -74,13 +74,15 @@ class _Layer(NamedTuple):
 class SecretScanner:
     """Finds the matches of ``rules`` in whole texts and in all that decodes from them.
 
-    There is no limit on depth. Against decompression bombs, the layers of a text may add up to ``max_expansion``
-    times its length plus ``spare_characters``. What lies beyond is not passed as clean, but reported as ``opaque``.
+    There is no limit on depth or length. Only decompression is bounded, against bombs: a text's streams may inflate to
+    ``max_expansion`` times its length plus ``spare_characters``. One beyond that is not passed as clean, but reported
+    as ``opaque``. A rule's match may reach ``context_words`` words beyond a word with an escape, as in ``token = …``.
     """
 
     rules: Sequence[Rule] = COMMON_SECRETS
     max_expansion: int = 64
     spare_characters: int = 2**23
+    context_words: int = 2
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """One row per document: ``doc_id`` and its ``findings``, by start, then the order of the rules, then end.
@@ -114,19 +116,21 @@ class SecretScanner:
         while worklist:
             layer = worklist.popleft()
             yield from self._matches(layer)
-            for step in decoders.decode_once(layer.text, budget + 1):
+            for step in decoders.decode_once(layer.text, budget + 1, self.context_words):
                 if not step.text:
                     continue
                 child = _Layer(step.text, layer, step)
                 origin = child.finding(OPAQUE, 0, len(child.text))
                 if child.text == layer.text or (child.text, origin.start, origin.end) in seen:
                     continue
-                if len(child.text) > budget:
-                    # The attempt took time as well. Halving leaves enough for small layers, and ends a run of bombs.
+                is_stream = step.encoding == decoders.COMPRESSED
+                inflated = len(step.text.encode(errors="surrogateescape")) if is_stream else 0
+                if inflated > budget:
+                    # The attempt took time as well. Halving leaves enough for small streams, and ends a run of bombs.
                     budget //= 2
                     yield origin
                     continue
-                budget -= len(child.text)
+                budget -= inflated
                 seen.add((child.text, origin.start, origin.end))
                 worklist.append(child)
 
