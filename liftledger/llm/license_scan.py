@@ -1,30 +1,61 @@
 """Finding licences by the Dice coefficient between the word bigrams of passages and of licence templates.
 
-Two sets of m and n bigrams can reach a coefficient t only if n lies between m·t/(2 - t) and m·(2 - t)/t, so each
-template is compared only with the word windows of about its size. Only matches are shuffled, never texts.
+Two sets of m and n bigrams can reach a coefficient t only if n lies between m·t/(2 - t) and m·(2 - t)/t. The lower
+bound rules out every template of which a text has too few bigrams. The upper one ends each window, which grows by one
+distinct bigram at a time with running counts. The scan is one pass over the documents, with no shuffle.
 """
 
-import math
-from collections.abc import Callable, Sequence
+import re
+from collections import OrderedDict, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress, islice, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.functions.columns import constant
-from liftledger.llm.license_templates import COMMON_LICENSES, Template
-from liftledger.llm.text import document_key, document_text, shifted
-from liftledger.sources.small import collect_small, local_table
-
-_WORD = r"[\p{L}\p{N}]+"
-_WORD_AND_GAP = _WORD + r"[^\p{L}\p{N}]*"
-_UP_TO_LAST_WORD = r"(?s)^.*[\p{L}\p{N}]\S*"
-_SENTENCE_END = r"[.!?]\s|\n"
+from liftledger.llm.batches import map_batches
+from liftledger.llm.license_templates import COMMON_LICENSES, WORD, Template, plain_words
+from liftledger.llm.text import document_text
 
 # Overlapping matches meet in blocks of this many words, so that a text with many licences takes linear time.
 _BLOCK_WORDS = 64
 
+# A template's naming pattern sees this many words after a passage, where a different version may follow.
+_WORDS_AHEAD = 3
+
 _ROUNDING = 1e-9
+_CLOSING_MARKS = re.compile(r"[^\w\s]*")
+
+Bigram = tuple[str, str]
+
+
+class Match(NamedTuple):
+    """A licence, and the ``passage`` of a text, as written, that states it."""
+
+    license: str
+    dice: float
+    shared_bigrams: int
+    passage: str
+
+
+class _Wording(NamedTuple):
+    license: str
+    bigrams: frozenset[Bigram]
+    ending: Bigram
+    naming: re.Pattern
+
+
+class _Fit(NamedTuple):
+    license: str
+    dice: float
+    shared: int
+    first_word: int
+    last_word: int
 
 
 @dataclass(frozen=True)
@@ -32,9 +63,9 @@ class LicenseScanner:
     """Matches the passages of documents to ``templates`` at a Dice coefficient of ``min_dice`` or more.
 
     A passage is any run of words, wherever lines, sentences and paragraphs end. Case, punctuation, comment markers,
-    line breaks and the spelling of "licence" are ignored. A match gives way to a closer one that covers most of it,
-    so a passage names the licence that fits it best, or all those that tie. A fragment that several licences have in
-    common, such as "This work is licensed under the", is judged together with the rest of its sentence or line.
+    line breaks and the spelling of "licence" are ignored. A passage must also have its template's ``naming``, so that
+    shared wording such as "This work is licensed under the" cannot outweigh another name or version. A match gives way
+    to a closer one that covers most of it, so a passage names the licence that fits it best, or all those that tie.
     """
 
     templates: Sequence[Template] = COMMON_LICENSES
@@ -53,194 +84,121 @@ class LicenseScanner:
         Every row gets the result of its own text, also if its id is null or repeated. Other columns are not read, and
         an empty table gives an empty result.
         """
-        keyed = docs.select("doc_id", document_key().alias("key"), document_text().alias("text"))
-        order = F.struct(-F.col("shared_bigrams"), -F.col("dice"), "license", "passage").alias("order")
-        match = F.struct("license", "dice", "shared_bigrams", "passage").alias("match")
-        best = self._matches(keyed).groupBy("key", "license").agg(F.min(F.struct(order, match)).alias("best"))
-        found = best.groupBy("key").agg(F.sort_array(F.collect_list("best"))["match"].alias("matches"))
-        main = F.get("matches", 0)
-        return keyed.join(found, "key", "left").select(
-            "doc_id",
-            main["license"].alias("license"),
-            main["dice"].alias("dice"),
-            F.coalesce("matches", F.array()).alias("matches"),
-        )
-
-    @property
-    def _size_ratio(self) -> float:
-        """The least share of the larger set's bigrams that a match has in common with it."""
-        return self.min_dice / (2 - self.min_dice) * (1 - _ROUNDING)
-
-    def _matches(self, docs: DataFrame) -> DataFrame:
-        """The passages that fit a template better than any passage that covers most of them."""
-        listed = local_table(docs.sparkSession, self.templates, "license string, text string")
-        text = F.col("text")
-        wording, ending = F.array_distinct(_bigrams(text)), F.try_element_at(_bigrams(text), F.lit(-1))
-        worded = listed.select("license", wording.alias("wording"), ending.alias("ending"))
-        rows = collect_small(worded.where(F.size("wording") > 0), "licence templates")
-        templates = constant([row.asDict() for row in rows], f"array<{worded.schema.simpleString()}>")
-        all_wording = constant(sorted({bigram for row in rows for bigram in row.wording}), "array<string>")
-        cues = {cue for row in rows for cue in self._cues(row.wording)}
-
-        pieces = F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), 0)
-        split = F.struct(_bigrams(text).alias("bigrams"), pieces.alias("pieces"))
-        fits = _using(split, lambda doc: self._fits(doc, templates, all_wording))
-        return _unbeaten(docs.where(_has_any(text, cues)).select("key", F.inline(fits)))
-
-    def _fits(self, doc: Column, templates: Column, all_wording: Column) -> Column:
-        """For each template, the best match from each of its bigrams in a text. Any other start would only add size."""
-
-        def of_template(template: Column, hits: Column) -> Column:
-            starts = F.filter(hits, lambda hit: F.array_contains(template["wording"], doc["bigrams"][hit - 1]))
-            fits = F.transform(starts, lambda first: self._best_fit(doc, first, template, templates))
-            return F.filter(fits, lambda fit: fit["dice"] >= self.min_dice)
-
-        def of_all(known: Column) -> Column:
-            likely = F.filter(templates, lambda one: self._shares_enough(known, one["wording"]))
-            places = F.transform(doc["bigrams"], lambda one, place: F.when(F.array_contains(known, one), place + 1))
-            hits = F.filter(places, lambda place: place.isNotNull())
-            return _using(hits, lambda found: F.flatten(F.transform(likely, lambda one: of_template(one, found))))
-
-        return _using(F.array_intersect(all_wording, doc["bigrams"]), of_all)
-
-    def _shares_enough(self, bigrams: Column, wording: Column) -> Column:
-        return F.size(F.array_intersect(bigrams, wording)) >= F.size(wording) * self._size_ratio
-
-    def _best_fit(self, doc: Column, first: Column, template: Column, templates: Column) -> Column:
-        """Of all windows that start at word number ``first``, the closest to a template. Null if none comes near."""
-        wording = template["wording"]
-
-        def within(run: Column) -> Column:
-            def completed(window: Column) -> Column:
-                rest = F.slice(doc["pieces"], first + F.size(window), F.size(run) - F.size(window))
-                ends = F.array_append(F.transform(rest, lambda piece: piece.rlike(_SENTENCE_END)), True)
-                to_end = F.slice(run, 1, F.size(window) + F.array_position(ends, True) - 1)
-                is_fragment = _using(F.array_distinct(window), lambda own: _is_fragment(own, template, templates))
-                return F.when(is_fragment, to_end).otherwise(window)
-
-            best = _using(_closest_prefix(run, wording, template["ending"]), completed)
-            return F.when(self._shares_enough(run, wording), _using(best, lambda one: _fit(doc, first, one, template)))
-
-        return _using(_run_from(doc["bigrams"], first, F.floor(F.size(wording) / self._size_ratio)), within)
-
-    def _cues(self, wording: list[str]) -> set[str]:
-        """Bigrams with long words, of which every match holds one: without them, it lacks too many of a template's."""
-        longest_first = sorted(wording, key=lambda bigram: (len(_longer_word(bigram)), len(bigram)), reverse=True)
-        return set(longest_first[: len(wording) - math.ceil(len(wording) * self._size_ratio) + 1])
-
-
-def _run_from(bigrams: Column, first: Column, most: Column) -> Column:
-    """The bigrams from number ``first`` on, far enough to hold every window with at most ``most`` distinct ones.
-
-    Repeats add length but no size, so the length is doubled as needed. That can stop once the first bigram recurs:
-    a longer window has the same bigrams as one that starts later.
-    """
-
-    def is_enough(run: Column) -> Column:
-        return (F.size(F.array_distinct(run)) > most) | F.array_contains(F.slice(run, 2, F.size(run)), run[0])
-
-    def state(length: Column, done: Column) -> Column:
-        return F.struct(F.least(length, F.size(bigrams)).cast("long").alias("length"), done.alias("done"))
-
-    def grow(reach: Column, _: Column) -> Column:
-        enough = _using(F.slice(bigrams, first, reach["length"]), is_enough)
-        stop, go_on = state(reach["length"], F.lit(True)), state(2 * reach["length"], F.lit(False))
-        return F.when(reach["done"], reach).when(enough, stop).otherwise(go_on)
-
-    doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(bigrams))))
-    return F.slice(bigrams, first, F.aggregate(doublings, state(most + 1, F.lit(False)), grow)["length"])
-
-
-def _closest_prefix(run: Column, wording: Column, ending: Column) -> Column:
-    """The beginning of a run of bigrams that is closest to a wording, and any repeats up to the latter's ``ending``."""
-
-    def up_to(last_new: Column, left_out: Column) -> Column:
-        shortest = F.array_position(run, last_new)
-        repeats = F.slice(run, shortest, F.coalesce(F.array_position(run, left_out) - shortest, F.size(run)))
-        return F.slice(run, 1, shortest + F.greatest(F.array_position(repeats, ending) - 1, F.lit(0)))
-
-    def cut(distinct: Column) -> Column:
-        # The n-th of these is the size of the smallest beginning that shares n bigrams.
-        sizes = F.filter(F.sequence(F.lit(1), F.size(distinct)), lambda n: F.array_contains(wording, distinct[n - 1]))
-        scored = F.transform(sizes, lambda size, n: F.struct((n + 1) / (size + F.size(wording)), size.alias("size")))
-        return _using(F.array_max(scored)["size"], lambda size: up_to(distinct[size - 1], F.get(distinct, size)))
 
-    return _using(F.array_distinct(run), cut)
+        def scan_batch(batch: pa.RecordBatch) -> Iterator[dict]:
+            yield {"doc_id": batch["doc_id"], "matches": [self.find(text) for text in batch["text"].to_pylist()]}
 
-
-def _is_fragment(bigrams: Column, template: Column, templates: Column) -> Column:
-    """Whether these distinct bigrams are a mere part of a template, and a part of another licence's too."""
-
-    def holds_all(one: Column) -> Column:
-        return F.forall(bigrams, lambda bigram: F.array_contains(one["wording"], bigram))
-
-    in_another = F.exists(templates, lambda other: (other["license"] != template["license"]) & holds_all(other))
-    return (F.size(bigrams) < F.size(template["wording"])) & holds_all(template) & in_another
-
-
-def _fit(doc: Column, first: Column, window: Column, template: Column) -> Column:
-    """How well a window of bigrams fits a template, the numbers of its first and last word, and its text as written."""
-    shared = F.size(F.array_intersect(window, template["wording"]))
-    written = F.array_join(F.slice(doc["pieces"], first, F.size(window) + 1), "")
-    return F.struct(
-        template["license"].alias("license"),
-        (2 * shared / (F.size(F.array_distinct(window)) + F.size(template["wording"]))).alias("dice"),
-        shared.alias("shared_bigrams"),
-        F.regexp_extract(written, _UP_TO_LAST_WORD, 0).alias("passage"),
-        first.alias("first"),
-        (first + F.size(window)).alias("last"),
-    )
-
-
-def _unbeaten(fits: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", F.make_valid_utf8(document_text()).alias("text"))
+        matches = "array<struct<license: string, dice: double, shared_bigrams: int, passage: string>>"
+        scanned = map_batches(texts, scan_batch, f"{docs.select('doc_id').schema.toDDL()}, matches {matches}")
+        main = F.get("matches", 0)
+        return scanned.select("doc_id", main["license"].alias("license"), main["dice"].alias("dice"), "matches")
+
+    def find(self, text: str) -> list[Match]:
+        """The ``matches`` of one text."""
+        words = plain_words(text)
+        candidates = self._candidates(words)
+        fits, best = _unbeaten(set(self._fits(words, candidates))) if candidates else [], {}
+        for fit in sorted(fits, key=lambda fit: (-fit.shared, -fit.dice, fit)):
+            if fit.license not in best:
+                best[fit.license] = Match(fit.license, fit.dice, fit.shared, _passage(text, fit))
+        return list(best.values())
+
+    @cached_property
+    def _wordings(self) -> list[_Wording]:
+        worded = [(template, list(pairwise(plain_words(template.text)))) for template in self.templates]
+        return [_Wording(one.license, frozenset(own), own[-1], re.compile(one.naming)) for one, own in worded if own]
+
+    @cached_property
+    def _wordings_with(self) -> dict[Bigram, np.ndarray]:
+        numbers = defaultdict(list)
+        for number, wording in enumerate(self._wordings):
+            for bigram in wording.bigrams:
+                numbers[bigram].append(number)
+        return {bigram: np.array(found) for bigram, found in numbers.items()}
+
+    @cached_property
+    def _least_shared(self) -> np.ndarray:
+        ratio = self.min_dice / (2 - self.min_dice) * (1 - _ROUNDING)
+        return ratio * np.array([len(wording.bigrams) for wording in self._wordings])
+
+    def _candidates(self, words: list[str]) -> list[_Wording]:
+        """The wordings of which the text has enough bigrams."""
+        known = [self._wordings_with[bigram] for bigram in self._wordings_with.keys() & pairwise(words)]
+        if not known:
+            return []
+        has_enough = np.bincount(np.concatenate(known), minlength=len(self._wordings)) >= self._least_shared
+        return [self._wordings[number] for number in np.flatnonzero(has_enough)]
+
+    def _fits(self, words: list[str], candidates: list[_Wording]) -> Iterator[_Fit]:
+        """The best window from the start of each run of a wording's bigrams. No other start can give a better one."""
+        spelt_out = " ".join(["", *words])
+        named = {naming for naming in {wording.naming for wording in candidates} if naming.search(spelt_out)}
+        if not (candidates := [wording for wording in candidates if wording.naming in named]):
+            return
+        bigrams, places, starting = list(pairwise(words)), defaultdict(list), defaultdict(list)
+        wanted = frozenset().union(*[wording.bigrams for wording in candidates])
+        for place in compress(range(len(bigrams)), map(wanted.__contains__, bigrams)):
+            places[bigrams[place]].append(place)
+        for wording in candidates:
+            hits = {place for bigram in wording.bigrams for place in places[bigram]}
+            for place in hits:
+                if place - 1 not in hits:
+                    starting[place].append(wording)
+
+        # Going backwards keeps the distinct bigrams ahead in order, so no window has to step through repeats.
+        ahead: OrderedDict[Bigram, int] = OrderedDict()
+        for first in range(len(bigrams) - 1, min(starting) - 1, -1):
+            ahead[bigrams[first]] = first
+            ahead.move_to_end(bigrams[first], last=False)
+            for wording in starting.get(first, ()):
+                dice, shared, last = self._closest_window(ahead.items(), wording.bigrams)
+                if dice >= self.min_dice:
+                    last_word = _through_ending(bigrams, last, wording) + 1
+                    if wording.naming.search(" ".join(["", *words[first : last_word + 1 + _WORDS_AHEAD]])):
+                        yield _Fit(wording.license, dice, shared, first, last_word)
+
+    def _closest_window(self, ahead: Iterable[tuple[Bigram, int]], wanted: frozenset) -> tuple[float, int, int]:
+        """The best Dice coefficient, with the number of shared bigrams and the place of the last."""
+        best, shared, foreign = (0.0, 0, 0), 0, 0
+        for bigram, place in ahead:
+            if bigram in wanted:
+                shared += 1
+                best = max(best, (2 * shared / (shared + foreign + len(wanted)), shared, place))
+            else:
+                foreign += 1
+                if 2 * len(wanted) / (2 * len(wanted) + foreign) < max(best[0], self.min_dice):
+                    break
+        return best
+
+
+def _passage(text: str, fit: _Fit) -> str:
+    first, *_, last = islice(WORD.finditer(text), fit.first_word, fit.last_word + 1)
+    return text[first.start() : _CLOSING_MARKS.match(text, last.end()).end()]
+
+
+def _through_ending(bigrams: list[Bigram], last: int, wording: _Wording) -> int:
+    """A wording may end on bigrams that it has used before. They change no count, but belong to the passage."""
+    for place in range(last, min(last + len(wording.bigrams), len(bigrams))):
+        if bigrams[place] == wording.ending:
+            return place
+        if bigrams[place] not in wording.bigrams:
+            break
+    return last
+
+
+def _unbeaten(fits: set[_Fit]) -> list[_Fit]:
     """Drop each fit of which a closer one covers more than half. That one reaches the block of its middle word."""
 
-    def block_of(word: Column) -> Column:
-        return F.floor(word / _BLOCK_WORDS)
-
-    def beats(rival: Column, fit: Column) -> Column:
-        overlap = F.least(rival["last"], fit["last"]) - F.greatest(rival["first"], fit["first"]) + 1
-        return (rival["dice"] > fit["dice"]) & (2 * overlap > fit["last"] - fit["first"] + 1)
-
-    first, last = F.col("first"), F.col("last")
-    whole = F.struct("license", "dice", "shared_bigrams", "passage", "first", "last")
-    spread = fits.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
-    blocks = spread.groupBy("key", "block").agg(
-        F.collect_set(F.when(F.col("block") == block_of((first + last) / 2), whole)).alias("fits"),
-        F.sort_array(F.collect_set(F.struct("dice", "first", "last")), asc=False).alias("rivals"),
-    )
-    kept = F.filter("fits", lambda fit: ~F.exists("rivals", lambda rival: beats(rival, fit)))
-    return blocks.select("key", F.inline(kept))
-
-
-def _has_any(text: Column, bigrams: set[str]) -> Column:
-    """Whether a text holds one of these bigrams. Most texts lack even their longer words, which is quicker to see."""
-    pairs, words = (constant(sorted(some), "array<string>") for some in (bigrams, set(map(_longer_word, bigrams))))
-    return _using(
-        _words(text), lambda own: F.arrays_overlap(own, words) & F.arrays_overlap(_joined_windows(own, 2, " "), pairs)
-    )
-
-
-def _longer_word(bigram: str) -> str:
-    return max(bigram.split(" "), key=len)
-
-
-def _words(text: Column) -> Column:
-    # The lower case of a dotted capital I has a combining mark, which would split its word in two.
-    lower = F.lower(F.replace(text, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i")))
-    return F.regexp_extract_all(F.replace(lower, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
-
-
-def _bigrams(text: Column) -> Column:
-    return _using(_words(text), lambda words: _joined_windows(words, 2, " "))
-
-
-def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often ``compute`` reads it."""
-    return F.transform(F.array(value), compute)[0]
-
+    def is_beaten(fit: _Fit) -> bool:
+        first, last = fit.first_word, fit.last_word
+        return any(
+            rival.dice > fit.dice and 2 * (min(rival.last_word, last) - max(rival.first_word, first)) >= last - first
+            for rival in in_block[(first + last) // 2 // _BLOCK_WORDS]
+        )
 
-def _joined_windows(items: Column, width: int, separator: str) -> Column:
-    """Each run of ``width`` items as one text. ``items`` is read for every run, so it must come from ``_using``."""
-    firsts = shifted(items, width)[0]
-    return F.transform(firsts, lambda _, place: F.concat_ws(separator, *[items[place + step] for step in range(width)]))
+    in_block = defaultdict(list)
+    for fit in fits:
+        for block in range(fit.first_word // _BLOCK_WORDS, fit.last_word // _BLOCK_WORDS + 1):
+            in_block[block].append(fit)
+    return [fit for fit in fits if not is_beaten(fit)]

@@ -1,13 +1,34 @@
 """The wording of common licences and of the notices that refer to them, by SPDX identifier where there is one."""
 
+import re
 from typing import NamedTuple
 
+WORD = re.compile(r"[^\W_]+")
+
 
 class Template(NamedTuple):
-    """One wording of a licence."""
+    """One wording of a licence. ``naming`` is a pattern for a match's ``plain_words``, each after a space."""
 
     license: str
     text: str
+    naming: str = ""
+
+
+def plain_words(text: str) -> list[str]:
+    """A text's runs of letters and digits, in lower case and with one spelling of "licence"."""
+    # The lower case of a dotted capital I has a combining mark, which would split its word in two.
+    lower = text.replace("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "i").lower()
+    return WORD.findall(lower.replace("licenc", "licens"))
+
+
+def _named(name: str) -> str:
+    """A pattern for a name, with or without its article. A closing ", version 2" may be missing, but not differ."""
+    title, _, version = re.sub("^(a|the) ", "", name).partition(", version ")
+    title, version = " ".join(plain_words(title)), " ".join(plain_words(version))
+    no_minor_version = r"(?! [1-9]\b)" if re.search("version [0-9]+$", name) else ""
+    if not version:
+        return rf" {title}\b{no_minor_version}"
+    return rf" {title}\b(?: (?:version |v ?)?{version}\b{no_minor_version}|(?! (?:version |v ?)?[0-9]))"
 
 
 # How a one-sentence notice begins. The name of the licence follows.
@@ -22,31 +43,40 @@ _OPENINGS = (
     "Distributed under the terms of",
 )
 
+# The terms and versions of the Creative Commons licences.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 # What such notices call each licence.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
+    "Apache-1.1": ("the Apache License, Version 1.1", "the Apache Software License, Version 1.1"),
+    "Apache-2.0": ("the Apache License, version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
     "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-clause BSD License"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-clause BSD License"),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "BSL-1.0": ("the Boost Software License, version 1.0",),
+    **{
+        f"CC-{short}-{version}": (f"CC {short} {version}", f"a Creative Commons {terms} {version}")
+        for short, terms in _CC_TERMS.items()
+        for version in _CC_VERSIONS
+    },
     "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPLv3"),
     "ISC": ("the ISC License",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPLv3"),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License Version 1.1", "the MPL 1.1"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0", "the MPL 2.0"),
 }
 
@@ -72,12 +102,44 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published
-by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+This program is free software: you can redistribute it and/or modify it under the terms of {} of the License, or (at
+your option) any later version."""
+
+# How that header names each GNU licence.
+_GNU_REFERENCES = {
+    name: f"the GNU {kind} Public License as published by the Free Software Foundation, either version {version}"
+    for name, kind, version in (
+        ("AGPL-3.0", "Affero General", "3"),
+        ("GPL-1.0", "General", "1"),
+        ("GPL-2.0", "General", "2"),
+        ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"),
+    )
+}
+
+# The headings with which the whole texts of long licences begin.
+_HEADINGS = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Artistic-1.0": "The Artistic License. Preamble. The intent of this document is to state the conditions",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code. CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1. 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0. 1. Definitions",
+}
 
-# Whole licences, and the standard file headers of the long ones.
+# Whole licences, and the standard file headers of other long ones.
 _TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(name="Affero General Public License", version="3"),
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
@@ -87,8 +149,6 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.""",
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-2.0": _GNU_HEADER.format(name="General Public License", version="2"),
-    "GPL-3.0": _GNU_HEADER.format(name="General Public License", version="3"),
     "ISC": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
@@ -97,8 +157,6 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
-    "LGPL-2.1": _GNU_HEADER.format(name="Lesser General Public License", version="2.1"),
-    "LGPL-3.0": _GNU_HEADER.format(name="Lesser General Public License", version="3"),
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -118,9 +176,11 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
 
 COMMON_LICENSES = (
     *(Template(license_id, text) for license_id, text in _TEXTS.items()),
-    *(Template(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
+    *(Template(license_id, text, _named(text)) for license_id, text in _HEADINGS.items()),
+    *(Template(license_id, _GNU_HEADER.format(name), _named(name)) for license_id, name in _GNU_REFERENCES.items()),
+    *(Template(license_id, f"SPDX-License-Identifier: {license_id}", _named(license_id)) for license_id in _NAMES),
     *(
-        Template(license_id, f"{opening} {name}.")
+        Template(license_id, f"{opening} {name}.", _named(name))
         for license_id, names in _NAMES.items()
         for name in names
         for opening in _OPENINGS

@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+import time
 from itertools import combinations, pairwise
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from liftledger.llm.license_scan import LicenseScanner
 from liftledger.llm.license_templates import COMMON_LICENSES, Template
-from tests.llm.support import assert_runs_no_python, documents, in_any_order, numbered, odd_rows, prose
+from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
+from tests.support import plan_of
 
 
 def bigrams(text: str) -> set:
@@ -42,6 +44,35 @@ def test_pruning_loses_no_match_of_comparing_all_pairs(spark):
     assert found == dict(enumerate(map(best_dice, texts))) and 50 < list(found.values()).count(None) < len(texts) - 50
 
 
+def test_the_closest_licences_are_those_that_brute_force_chooses():
+    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(30)]
+    base = rng.choices(vocabulary, k=14)
+
+    def varied(words: list[str]) -> list[str]:
+        return [word if rng.random() < 0.9 else rng.choice(vocabulary) for word in words]
+
+    templates = [Template(str(number), " ".join(varied(base))) for number in range(8)]
+    scanner, chosen = LicenseScanner(templates, 0.7), set()
+    for _ in range(150):
+        words = [*rng.choices(vocabulary, k=3), *varied(rng.choice(templates).text.split()), *varied(base[:5])]
+        pairs, closest = list(pairwise(words)), {}
+        windows = [set(pairs[first:end]) for first, end in combinations(range(len(pairs) + 1), 2)]
+        for name, other in ((template.license, bigrams(template.text)) for template in templates):
+            closest[name] = max(2 * len(own & other) / (len(own) + len(other)) for own in windows)
+        best, found = max(closest.values()), scanner.find(" ".join(words))
+        expected = {name for name, dice in closest.items() if dice == best >= 0.7}
+        assert {match.license for match in found if match.dice == best} == expected and bool(found) == bool(expected)
+        chosen |= expected
+    assert len(chosen) == len(templates)
+
+
+def test_a_text_of_many_licences_takes_linear_time():
+    text = f"{whole_text('MIT')}\n{whole_text('ISC')}" * 300 + " Released under the MIT License." * 5_000
+    started = time.process_time()
+    assert [match[:2] for match in LicenseScanner().find(text)] == [("MIT", 1), ("ISC", 1)]
+    assert time.process_time() - started < 10
+
+
 def test_notices_and_whole_licences_among_odd_rows(spark):
     # The copyright holder is made up for the test.
     header = textwrap.indent(f"Copyright (c) 2026 Example Ltd.\n\n{whole_text('MIT')}\n", "# ", lambda _: True)
@@ -58,7 +89,7 @@ def test_notices_and_whole_licences_among_odd_rows(spark):
     notices = [(doc_id, text, "a") for doc_id, text in zip([20, 20, None, 23, 24, 25, 26], planted, strict=True)]
     rows = odd_rows() + notices + notices[1:3]
     scanned = LicenseScanner().scan(documents(spark, rows))
-    assert_runs_no_python(scanned)
+    assert "Exchange" not in plan_of(scanned) and "BatchEvalPython" not in plan_of(scanned)
     found = scanned.collect()
     assert in_any_order(row[:2] for row in found) == in_any_order((row[0], planted.get(row[1])) for row in rows)
     by_id = {row.doc_id: row for row in found}
@@ -83,7 +114,16 @@ def test_an_opening_that_licences_share_names_none_of_them(spark):
     expected = {
         "This work is licensed under the Example Company Agreement.": [],
         "Distributed under the terms of the contract between both parties.": [],
-        "This work is licensed under CC BY 3.0.": [],
+        "This work is licensed under CC BY 9.0.": [],
+        "This work is licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "This project is licensed under the Apache License, Version 1.0.": [],
+        "This work is licensed under the GNU General Public License, version 2.1.": [],
+        "This work is licensed under the GNU General Public License v3.": ["GPL-3.0"],
+        "It may be distributed under the terms of the Sections above.": [],
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n1. Definitions. All Rights Reserved.": ["MPL-1.1", "All-Rights-Reserved"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": ["CC0-1.0"],
         "This work is licensed under the GNU General Public License too.": ["GPL-2.0", "GPL-3.0"],
     }
     found = sorted(LicenseScanner().scan(numbered(spark, expected)).select("doc_id", "matches.license").collect())
