@@ -7,25 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from liftledger.functions.columns import named
-
 _HOLDER = StructType([StructField("vector", VectorUDT())])
-_SPARSE = 0
 
 
-def sparse_vector(size: int, leading: Sequence[Column], ones: Column) -> Column:
+def sparse_vector(size: int, leading: Sequence[Column], ones: Sequence[Column]) -> Column:
     """A vector that begins with the ``leading`` numbers and has a 1 at each ascending position in ``ones``.
 
     Zeros are not stored, and null positions are skipped. Spark's only built-in way to a sparse vector is through JSON,
     which keeps every digit of a double.
     """
-    ones = F.array_compact(ones)
-    places = F.array(*[F.when(number != 0, place) for place, number in enumerate(leading)]).cast("array<int>")
-    numbers = F.array(*[F.when(number != 0, number) for number in leading]).cast("array<double>")
-    fields = {
-        "type": F.lit(_SPARSE),
-        "size": F.lit(max(size, 1)),
-        "indices": F.concat(F.array_compact(places), ones),
-        "values": F.concat(F.array_compact(numbers), F.array_repeat(F.lit(1.0), F.size(ones))),
-    }
-    return F.from_json(F.to_json(F.struct(F.struct(*named(fields)).alias("vector"))), _HOLDER)["vector"]
+    entries = [(number != 0, place, number) for place, number in enumerate(leading)]
+    entries += [(position.isNotNull(), position, 1) for position in ones]
+    # The text is put together by hand, since to_json fails if two threads evaluate it on one local table.
+    indices, values = (
+        F.concat_ws(",", F.lit(None), *[F.when(entry[0], entry[part]).cast("string") for entry in entries])
+        for part in (1, 2)
+    )
+    head = f'{{"vector": {{"type": 0, "size": {max(size, 1)}, "indices": ['
+    return F.from_json(F.concat(F.lit(head), indices, F.lit('], "values": ['), values, F.lit("]}}")), _HOLDER)["vector"]

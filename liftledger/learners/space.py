@@ -93,7 +93,8 @@ class Features(ABC):
     def with_vector(self, rows: DataFrame, into: str, only: Sequence[int] | None = None) -> DataFrame:
         """Add the features, or the numbers and ``only`` some indicators, as an MLlib vector that stores no zeros."""
         size = self.size if only is None else len(self.numeric) + len(only)
-        return self.with_positions(rows, into, only).withColumn(into, sparse_vector(size, self.numbers(), F.col(into)))
+        ones = [F.col(into)[place] for place in range(len(self.categorical))]
+        return self.with_positions(rows, into, only).withColumn(into, sparse_vector(size, self.numbers(), ones))
 
     def long_table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and ``feature``, with its ``value``. Indicators appear only where they are 1."""
@@ -208,7 +209,7 @@ class FeatureSpace(Features):
 
     def vector(self) -> Column:
         """The features as an MLlib vector that stores no zeros."""
-        return sparse_vector(self.size, self.numbers(), F.array(*self.positions()).cast("array<int>"))
+        return sparse_vector(self.size, self.numbers(), self.positions())
 
     def design(self, batch: pa.RecordBatch, leading: Sequence[np.ndarray | float] = ()) -> Design:
         """The features of a batch of rows, after the ``leading`` columns, without the zeros of their indicators."""
