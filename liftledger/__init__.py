@@ -4,6 +4,7 @@ from liftledger.campaigns import GeoCampaign, GlobalCampaign, ItemCampaign, Mech
 from liftledger.errors import DataCheckError, SchemaError, SizeLimitError
 from liftledger.functions.times import Period
 from liftledger.plans.assumption_report import report_assumptions
+from liftledger.plans.order_history import OrderHistory
 from liftledger.plans.report import evaluate_campaigns, evaluate_open, evaluate_regional, input_checks
 from liftledger.plans.study import FULL, QUICK, UNTRIMMED, Learners, StudySettings, TargetedStudy
 from liftledger.plans.targeted import evaluate_campaign, study_campaign
@@ -23,6 +24,7 @@ __all__ = [
     "ItemCampaign",
     "Learners",
     "Mechanic",
+    "OrderHistory",
     "Period",
     "SchemaError",
     "SizeLimitError",

@@ -31,5 +31,10 @@ def study_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_history(spark: SparkSession, data_dir: str, output: str | None) -> OrderHistory:
     """The order history, stored in ``output`` or brought up to date there, as a table named after that folder."""
     folder = output or fresh_folder(spark, "order-history")
-    name = f"order_history_{sha256(folder.encode()).hexdigest()[:12]}"
+    name = f"order_history_{short_digest(folder)}"
     return OrderHistory.store(Warehouse.in_folder(spark, data_dir).orders, name, folder)
+
+
+def short_digest(path: str) -> str:
+    """A few hex digits that stand for a path in the name of a table or folder."""
+    return sha256(str(path).encode()).hexdigest()[:12]
