@@ -137,9 +137,10 @@ class SuffixArrayDedup:
         """Deal whole buckets to shards, and find the repeated windows of each in its suffix array."""
         partitions = shuffle_partitions(segments.sparkSession)
         shards = max(partitions, math.ceil(total_bytes / self.shard_bytes))
-        dealt = segments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "owner", "copies", "text")
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int").alias("shard")
+        dealt = segments.select(shard, "owner", "copies", "text")
         # Sorting takes long for its bytes, so an explicit count keeps Spark from merging partitions by their size.
-        by_shard = dealt.repartition(partitions, "shard").groupBy("shard")
+        by_shard = dealt.repartitionById(partitions, "shard").groupBy("shard")
         runs = "owner binary, start long, n_windows long"
         return by_shard.applyInArrow(lambda shard: _repeats_in_shard(shard, self.min_bytes), runs)
 
