@@ -1,6 +1,6 @@
 """One-hot features for categories with any number of values, such as stores, promo codes or postal codes.
 
-The values stay in a table that is joined to the rows. They reach neither the driver nor a query plan.
+The values stay in a table that is joined to the rows. They are neither fetched nor written into a query plan.
 """
 
 from collections.abc import Sequence
@@ -111,6 +111,8 @@ class FeatureDictionary(Features):
         return joined.withColumn(into, F.array(*found).cast("array<int>")).drop(*found)
 
     def common_indicators(self, rows: DataFrame, min_rows: int) -> list[int]:
+        if not self.counts:
+            return []
         key, values = ["source_column", "value"], [F.col(name).cast("string").alias(name) for name in self.counts]
         counted = rows.select(values).unpivot([], self.categorical, *key).groupBy(key).count()
         common = self.entries.join(counted.where(F.col("count") >= min_rows), key, "left_semi")

@@ -26,8 +26,7 @@ MAX_KEYS_PER_WORD = 24
 def semi_join(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is among those of ``wanted``, as from a plain semi-join. Null keys match nothing."""
     keys = materialize(wanted.select(*on).dropna().distinct())
-    candidates = might_match(rows, keys, on)
-    return join_skewed(candidates, keys, on, "left_semi").select(*rows.columns)
+    return join_skewed(might_match(rows, keys, on), keys, on, "left_semi")
 
 
 def might_match(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
