@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -14,6 +15,9 @@ from liftledger.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A lookup table of up to this many short rows is fetched without being measured first.
+FEW_ROWS = 4_096
+
 # A key that is not among this many largest ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 HOT_KEY_SAMPLE = 0.01
@@ -24,9 +28,9 @@ _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 def join_small(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a lookup table that should be small: broadcast it if it is, and fall back on ``join_skewed`` if not."""
-    head = right.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        return left.join(F.broadcast(left.sparkSession.createDataFrame(head, right.schema)), list(on), how)
+    fetched = _fetch_if_small(right)
+    if fetched is not None:
+        return left.join(F.broadcast(left.sparkSession.createDataFrame(fetched, right.schema)), list(on), how)
     if left.isStreaming:
         return left.join(right, list(on), how)
     return join_skewed(left, right, on, how)
@@ -57,6 +61,19 @@ def join_skewed(
     return salted.join(repeated, [*on, "_piece"], how).drop("_piece")
 
 
+def _fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """All the rows if they may be broadcast. Executors measure them, so a table that is too large is never fetched."""
+    size, few = F.octet_length(F.struct("*").cast("string")), min(FEW_ROWS, MAX_BROADCAST_ROWS)
+    is_short = size <= MAX_BROADCAST_BYTES // few
+    short_values = [F.when(is_short, rows[place]).alias(name) for place, name in enumerate(rows.columns)]
+    head = rows.select(is_short, *short_values).limit(few + 1).toArrow()
+    if len(head) <= few and all(head.column(0).to_pylist()):
+        return head.remove_column(0)
+    sizes = rows.select(size.alias("size")).limit(MAX_BROADCAST_ROWS + 1)
+    count, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    return rows.toArrow() if count <= MAX_BROADCAST_ROWS and (total or 0) <= MAX_BROADCAST_BYTES else None
+
+
 def _is_hashable(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_hashable(field.dataType) for field in kind)

@@ -87,3 +87,16 @@ def test_date_ranges_match_like_a_plain_range_join(spark):
     matched = join_date_ranges(days, ranges, F.col("first"), F.col("last"))
     assert "NestedLoop" not in plan_of(matched)
     assert_same_rows(matched, days.join(ranges, F.col("date").between(F.col("first"), F.col("last"))))
+
+
+@pytest.mark.parametrize(("rows", "width", "is_small"), [(50, 10, True), (50, 1_000, True), (50, 100_000, False)])
+def test_a_lookup_of_few_long_rows_is_measured_before_it_is_fetched(spark, monkeypatch, rows, width, is_small):
+    names, fetched = spark.range(rows).withColumn("name", F.repeat(F.lit("x"), width)), []
+    to_arrow = type(names).toArrow
+    monkeypatch.setattr(type(names), "toArrow", lambda table: fetched.append(to_arrow(table)) or fetched[-1])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2**20)
+    with settings(spark, SHUFFLE_ONLY):
+        joined = join_small(spark.range(100), names, ["id"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_small
+        assert joined.agg(F.sum(F.length("name"))).first()[0] == rows * width
+    assert sum(part.nbytes for part in fetched) <= 2**20
