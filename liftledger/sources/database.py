@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from liftledger.sources.schemas import ORDERS, checked, table_name
 MAX_FETCH_ROWS = 200_000
 MAX_STAGED_KEY_LENGTH = 64
 
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -55,6 +58,28 @@ class Database:
         """A whole table. For a large one give ``slices``: disjoint SQL conditions, each read by its own task."""
         return self._read(spark, table_name(name), slices)
 
+    def catalog_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table as Spark's JDBC catalog gives it: Spark has the database run the filters and aggregates put on it.
+
+        The connection settings are in the session's configuration only while the table is opened.
+        """
+        with closing(self._connect(spark)) as connection:
+            # The catalog quotes names, so they must be in the case in which the database keeps them.
+            described = connection.getMetaData()
+            stored = table_name(name).upper() if described.storesUpperCaseIdentifiers() else table_name(name)
+            stored = stored.lower() if described.storesLowerCaseIdentifiers() else stored
+        catalog = f"database_{uuid4().hex}"
+        options = {"url": self.url, "pushDownAggregate": "true", "preferTimestampNTZ": "true", **self.properties()}
+        settings = {f"spark.sql.catalog.{catalog}.{option}": value for option, value in options.items()}
+        settings[f"spark.sql.catalog.{catalog}"] = _JDBC_CATALOG
+        try:
+            for setting, value in settings.items():
+                spark.conf.set(setting, value)
+            return _in_lower_case(spark.table(f"{catalog}.{stored}"))
+        finally:
+            for setting in settings:
+                spark.conf.unset(setting)
+
     def query(self, spark: SparkSession, statement: str, slices: list[str] | None = None) -> DataFrame:
         """The result of a statement that the database runs, as one task or as one per condition in ``slices``."""
         return self._read(spark, f"({statement}) q", slices)
@@ -85,11 +110,7 @@ class Database:
 
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run a statement without a result, on a connection of its own."""
-        jvm = spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self.properties().items():
-            properties.setProperty(name, value)
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect(spark)) as connection:
             connection.createStatement().execute(statement)
 
     def orders(self, spark: SparkSession, period: Period, table: str = "store_orders") -> DataFrame:
@@ -105,22 +126,37 @@ class Database:
         return checked(typed.select([F.col(name).alias(name, metadata={}) for name in ORDERS.names]), ORDERS, table)
 
     def _read(self, spark: SparkSession, source: str, slices: list[str] | None) -> DataFrame:
-        rows = spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties())
-        return rows.select([F.col(column).alias(column.lower(), metadata={}) for column in rows.columns])
+        return _in_lower_case(spark.read.jdbc(self.url, source, predicates=slices, properties=self.properties()))
 
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties().items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
-def time_slices(period: Period, slices: int) -> list[str]:
-    """SQL conditions on ``created_dttm`` such that every time in the period meets exactly one."""
+
+def divided(period: Period, slices: int) -> list[Period]:
+    """Consecutive periods of equal length, such that every time in the given one lies in exactly one of them."""
     if period.start is None or period.end is None or slices < 1:
         raise ValueError("A database extract needs a start, an end and at least one slice")
     step = (period.end - period.start) / slices
     inner = sorted({cut for i in range(1, slices) if period.start < (cut := period.start + i * step) < period.end})
+    starts = [period.start, *inner]
+    return [*(Period.half_open(*bounds) for bounds in pairwise(starts)), replace(period, start=starts[-1])]
+
+
+def time_slices(period: Period, slices: int) -> list[str]:
+    """SQL conditions on ``created_dttm``, one for each part of the ``divided`` period."""
     conditions = []
-    for lower, upper in pairwise([period.start, *inner, period.end]):
-        below = "<=" if upper == period.end and period.includes_end else "<"
-        conditions.append(f"created_dttm >= {_literal(lower)} AND created_dttm {below} {_literal(upper)}")
+    for part in divided(period, slices):
+        below = "<=" if part.includes_end else "<"
+        conditions.append(f"created_dttm >= {_literal(part.start)} AND created_dttm {below} {_literal(part.end)}")
     return conditions
 
 
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    return rows.select([F.col(column).alias(column.lower(), metadata={}) for column in rows.columns])
+
+
 def _literal(moment: datetime) -> str:
     return f"'{moment.isoformat(' ', 'microseconds')}'"
