@@ -11,10 +11,12 @@ from liftledger.functions.times import Moment, Period, as_datetime
 from liftledger.operators.orders import latest_copies
 from liftledger.operators.revenue import dated_tallies, sum_by_day
 from liftledger.session import concurrently
+from liftledger.sources.changes import ChangeLog
 from liftledger.sources.exports import export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from liftledger.sources.versioned import MIN_BUCKETS, Buckets, MergedTable
+from liftledger.sources.small import collect_small
+from liftledger.sources.versioned import MIN_BUCKETS, Buckets, VersionedTable
 from liftledger.sources.workspace import fresh_folder, materialize
 
 ORDER_IDS_PER_RUN = 2**24
@@ -29,7 +31,7 @@ class CurrentOrders:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS, run: int = ORDER_IDS_PER_RUN):
         self.folder = folder
-        self.table = MergedTable(spark, f"{folder}/orders", Buckets(["order_id"], buckets, run), latest_copies)
+        self.table = VersionedTable(spark, f"{folder}/orders", Buckets(["order_id"], buckets, run))
 
     @classmethod
     def sized_for(cls, orders: DataFrame, folder: str, buckets: int = MIN_BUCKETS) -> "CurrentOrders":
@@ -45,7 +47,7 @@ class CurrentOrders:
         rows, has_id = load.select(LOADED_ORDERS.names), F.col("order_id").isNotNull()
         concurrently(
             load.sparkSession,
-            lambda: self.table.upsert(rows.where(has_id), last_load=name),
+            lambda: self._upsert(rows.where(has_id), last_load=name),
             lambda: export(rows.where(~has_id), f"{self.folder}/quarantine/{name}"),
         )
 
@@ -59,22 +61,30 @@ class CurrentOrders:
         for month in months:
             self.apply(spark.read.schema(orders.schema).parquet((backlog / month).path), month.removeprefix("month="))
         if not self.table.exists:
-            self.table.upsert(orders)
+            self._upsert(orders)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _upsert(self, copies: DataFrame, **notes: str) -> None:
+        if self.table.exists:
+            copies = self.table.read(self.table.partitions_of(copies)).unionByName(copies)
+        self.table.replace(latest_copies(copies), **notes)
+
 
 class DailyRevenue:
-    """A table of order rows and revenue per day that records, with each update, which load times it has taken in."""
+    """Order rows and revenue per day. Each refresh appends what it adds to its days, with the loads behind that."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergedTable(spark, folder, F.trunc("date", "month"), sum_by_day)
+        self.changes = ChangeLog(spark, folder)
 
     @property
     def applied_loads(self) -> list[Period]:
         """The spans of ``loaded_dttm`` whose rows are in the table."""
-        return [Period.half_open(*span) for span in self.table.version.notes.get("applied_loads", [])]
+        if not self.changes.folders():
+            return []
+        spans = collect_small(self.changes.read().select("loaded_from", "loaded_before").distinct(), "refreshes")
+        return _joined_spans([Period.half_open(*span) for span in spans])
 
     def refresh(
         self, orders: DataFrame, loaded_from: Moment | None = None, loaded_before: Moment | None = None
@@ -88,18 +98,17 @@ class DailyRevenue:
         is_new = reduce(and_, (~done.holds("loaded_dttm") for done in self.applied_loads), span.holds("loaded_dttm"))
         changes = materialize(sum_by_day(dated_tallies(orders.where(is_new)), newest_load=F.max("loaded_dttm")))
         (newest,) = changes.agg(F.max("newest_load").cast("string")).first()
-        if newest is None and self.table.exists:
+        number = len(self.changes.folders())
+        if newest is None and number:
             return
-        applied = self.applied_loads
-        if newest is not None:
-            end = span.end or as_datetime(newest) + timedelta(microseconds=1)
-            applied.append(Period.half_open(span.start or datetime.min, end))
-        upsert = self.table.upsert_deferred if self.table.exists else self.table.upsert
-        upsert(changes.drop("newest_load"), applied_loads=_joined_spans(applied))
+        end = span.end or as_datetime(newest or datetime.min) + timedelta(microseconds=1)
+        loads = {"loaded_from": span.start or datetime.min, "loaded_before": end}
+        recorded = changes.withColumns({name: F.lit(moment.isoformat()) for name, moment in loads.items()})
+        self.changes.append(number, recorded.drop("newest_load"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after the given update, counted from 1."""
-        return (self.table if version is None else self.table.as_of(version)).read()
+    def read(self, refreshes: int | None = None) -> DataFrame:
+        """The totals of all refreshes, or of the first so many."""
+        return sum_by_day(self.changes.read(refreshes))
 
 
 def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -114,12 +123,12 @@ def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "date", "left").select("date", "order_rows", *amounts, change_kind.alias("change_kind"))
 
 
-def _joined_spans(spans: list[Period]) -> list[list[str]]:
-    """The spans as pairs of ISO times, with those that touch or overlap made one."""
+def _joined_spans(spans: list[Period]) -> list[Period]:
+    """The spans in order, with those that touch or overlap made one."""
     joined = []
     for span in sorted(spans, key=lambda span: span.start):
         if joined and span.start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], span.end)
         else:
             joined.append([span.start, span.end])
-    return [[start.isoformat(), end.isoformat()] for start, end in joined]
+    return [Period.half_open(start, end) for start, end in joined]

@@ -154,4 +154,4 @@ def daily_revenue_refresh(spark: SparkSession, data_dir: str, output: str | None
     table = DailyRevenue(spark, output or fresh_folder(spark, "daily-revenue"))
     table.refresh(orders, loaded_before=FIRST_REFRESH)
     table.refresh(orders, loaded_from=FIRST_REFRESH)
-    return revenue_changes(table.read(version=1), table.read())
+    return revenue_changes(table.read(refreshes=1), table.read())

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.plans.inputs import load_stores
 from liftledger.queries.defaults import PANEL_PERIOD
-from liftledger.sources.files import Location
 from liftledger.sources.schemas import ORDERS, SNAPSHOTS
-from liftledger.sources.versioned import buckets_for
 from liftledger.sources.warehouse import Warehouse, table_path
 from liftledger.sources.workspace import fresh_folder
 from liftledger.streaming.customers import LiveCustomerHistory, LiveRedemptions, LiveSegments
@@ -34,27 +32,20 @@ def stream_campaign_monitor(spark: SparkSession, data_dir: str, output: str | No
 def stream_customer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's order-history features and home city, kept current as orders arrive."""
     warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-history")
-    history = LiveCustomerHistory(output, load_stores(warehouse), _buckets(spark, data_dir, "store_orders"))
-    return history.catch_up(_order_feed(spark, data_dir, output))
+    return LiveCustomerHistory(output, load_stores(warehouse)).catch_up(_order_feed(spark, data_dir, output))
 
 
 def stream_promo_redemptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Who has redeemed each targeted campaign's code so far, counting a resent order once."""
     warehouse, output = Warehouse.in_folder(spark, data_dir), output or fresh_folder(spark, "live-redemptions")
-    redemptions = LiveRedemptions(output, warehouse.campaigns, _buckets(spark, data_dir, "store_orders"))
-    return redemptions.catch_up(_order_feed(spark, data_dir, output))
+    return LiveRedemptions(output, warehouse.campaigns).catch_up(_order_feed(spark, data_dir, output))
 
 
 def stream_latest_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's newest segment snapshot, whatever order the snapshots arrive in."""
     source, output = table_path(data_dir, "segment_snapshots"), output or fresh_folder(spark, "live-segments")
-    segments = LiveSegments(spark, output, _buckets(spark, data_dir, "segment_snapshots"))
-    return segments.catch_up(backfill_feed(spark, source, SNAPSHOTS, f"{output}/backfill"))
+    return LiveSegments(spark, output).catch_up(backfill_feed(spark, source, SNAPSHOTS, f"{output}/backfill"))
 
 
 def _order_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return backfill_feed(spark, table_path(data_dir, "store_orders"), ORDERS, f"{output}/backfill")
-
-
-def _buckets(spark: SparkSession, data_dir: str, table: str) -> int:
-    return buckets_for(Location(spark, table_path(data_dir, table)))

@@ -35,6 +35,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._target))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths below this folder that match a pattern, sorted."""
+        matches = self._file_system.globStatus((self / pattern)._target) or []
+        return sorted(match.getPath().toString() for match in matches)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._target).getLength()
@@ -56,10 +61,3 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._target):
             raise FileExistsError(f"{self.path} exists already")
-
-
-def total_size(spark: SparkSession, folders: list[str]) -> int:
-    """The bytes of the data files in any number of folders, which Spark lists in parallel."""
-    if not folders:
-        return 0
-    return spark.read.format("binaryFile").load(folders).groupBy().sum("length").first()[0] or 0

@@ -11,10 +11,9 @@ An update therefore happens entirely or not at all, together with the notes that
 Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
-from copy import copy
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from typing import Any, Self
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,19 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftledger.errors import SchemaError
-from liftledger.sources.files import Location, total_size
+from liftledger.sources.files import Location
 from liftledger.sources.small import collect_small, local_table
 
 MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 BYTES_PER_BUCKET = 512 * 2**20
 
-# Deferred changes are merged in once there are this many sets of them, or once they are large enough both in
-# bytes and as a share of the table. The share bounds how often a stored row is rewritten as the table grows.
-MAX_DEFERRED_SETS = 64
-MAX_DEFERRED_BYTES = 128 * 2**20
-MAX_DEFERRED_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Buckets:
@@ -56,11 +49,10 @@ def buckets_for(source: Location) -> int:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: each partition's folder, the folders of deferred changes, the schema and any notes."""
+    """One state of a table: each partition's folder, the schema and any notes."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
-    deferred: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -85,12 +77,6 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version.number > 0
 
-    def as_of(self, number: int) -> Self:
-        """The table as an earlier update, counted from 1, left it."""
-        earlier = copy(self)
-        earlier.version = self._load(number)
-        return earlier
-
     def paths(self, partitions: Iterable[Any] | None = None) -> list[str]:
         """The folders that hold the given partitions, or all."""
         folders = self.version.folders
@@ -99,7 +85,14 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows of the given partitions, or all. The result keeps showing this version after later updates."""
-        return self._rows_in(self.paths(partitions))
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been written to {self.root.path}")
+        schema, paths = StructType.fromJson(self.version.schema), self.paths(partitions)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows fall into."""
+        return [name for (name,) in collect_small(rows.select(self._partition.cast("string")).distinct(), "partitions")]
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any] = (), **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does."""
@@ -107,107 +100,37 @@ class VersionedTable:
         kept = {name: folder for name, folder in self.version.folders.items() if name not in emptied}
         if kept:
             rows = self._in_stored_types(rows)
-        self._publish(kept | self._write_partitions(rows), [], rows.schema, notes)
+        folders = kept | self._write_partitions(rows)
+        version = Version(self.version.number + 1, folders, rows.schema.jsonValue(), self.version.notes | notes)
+        self._version_file(version.number).create_json(asdict(version))
+        self.version = version
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer uses, and that a retention job may therefore remove."""
-        in_use = {folder.split("/")[0] for folder in (*self.version.folders.values(), *self.version.deferred)}
+        in_use = {folder.split("/")[0] for folder in self.version.folders.values()}
         return [f"{self.root.path}/{name}" for name in self.root.names() if name[0] == "v" and name not in in_use]
 
-    def _rows_in(self, paths: list[str]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been written to {self.root.path}")
-        schema = StructType.fromJson(self.version.schema)
-        if not paths:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _in_stored_types(self, rows: DataFrame) -> DataFrame:
         """Old and new files are read with one schema, but every further sum would widen a decimal."""
-        if not self.exists:
-            return rows
         stored = StructType.fromJson(self.version.schema)
         if sorted(rows.columns) != sorted(stored.names):
             raise SchemaError(f"{self.root.path} has the columns {stored.names}, not {rows.columns}")
         return rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in stored])
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
-        rows.write.parquet((self.root / folder).path, partitionBy=partition_by)
-        return folder
-
     def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+        folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
         if self._partition is None:
-            return {"all": self._write(rows)}
+            rows.write.parquet((self.root / folder).path)
+            return {"all": folder}
         # Rebalancing gives few files to small partitions and several tasks to large ones.
-        folder = self._write(rows.withColumn("part", self._partition).hint("rebalance", "part"), "part")
+        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        balanced.write.parquet((self.root / folder).path, partitionBy="part")
         written = [name for name in (self.root / folder).names() if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
-    def _publish(self, folders: dict[str, str], deferred: list[str], schema: StructType, notes: dict[str, Any]) -> None:
-        version = Version(self.version.number + 1, folders, deferred, schema.jsonValue(), self.version.notes | notes)
-        self._version_file(version.number).create_json(asdict(version))
-        self.version = version
-
     def _load(self, number: int) -> Version:
-        return Version(**self._version_file(number).read_json())
+        stored = self._version_file(number).read_json()
+        return Version(number, stored["folders"], stored["schema"], stored["notes"])
 
     def _version_file(self, number: int) -> Location:
         return self.root / f"_versions/{number:06d}.json"
-
-
-class MergedTable(VersionedTable):
-    """A table that is updated by upserts.
-
-    ``reduce`` turns rows that may share a key into one row per key, in the same columns. It must not care in what
-    order or grouping rows reach it, as with a sum or "the newest wins".
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, partition: Column | Buckets, reduce: Callable[[DataFrame], DataFrame]
-    ):
-        super().__init__(spark, path, partition)
-        self._reduce = reduce
-
-    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """One row per key, with deferred changes applied."""
-        if not self.version.deferred:
-            return super().read(partitions)
-        names = None if partitions is None else list(map(str, partitions))
-        rows = self._rows_in(self.paths(names) + self._deferred_paths())
-        return self._reduce(rows if names is None else rows.where(self._partition.cast("string").isin(names)))
-
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
-        """Merge ``changes``, which are read twice, by rewriting just the partitions that they touch."""
-        if self.version.deferred:
-            changes = self._rows_in(self._deferred_paths()).unionByName(changes)
-        self._merge(changes, notes)
-
-    def upsert_deferred(self, changes: DataFrame, **notes: Any) -> None:
-        """An upsert that writes only the changed rows. Readers see it at once; partitions are rewritten later.
-
-        This suits frequent small changes that touch every partition of a large table.
-        """
-        reduced = self._in_stored_types(self._reduce(changes))
-        self._publish(self.version.folders, [*self.version.deferred, self._write(reduced)], reduced.schema, notes)
-        if len(self.version.deferred) >= MAX_DEFERRED_SETS or self.has_large_backlog(MAX_DEFERRED_BYTES):
-            self.settle()
-
-    def has_large_backlog(self, min_bytes: int = 0) -> bool:
-        """Whether the deferred changes exceed both ``min_bytes`` and their allowed share of the table."""
-        backlog = sum(Location(self.spark, path).size() for path in self._deferred_paths())
-        return backlog > min_bytes and backlog > MAX_DEFERRED_SHARE * total_size(self.spark, self.paths())
-
-    def settle(self) -> None:
-        """Merge the deferred changes into their partitions, after which reading needs no shuffle."""
-        if self.version.deferred:
-            self._merge(self._rows_in(self._deferred_paths()), {})
-
-    def _merge(self, changes: DataFrame, notes: dict[str, Any]) -> None:
-        if self.version.folders:
-            touched = collect_small(changes.select(self._partition.cast("string")).distinct(), "partitions")
-            changes = super().read(name for (name,) in touched).unionByName(changes)
-        self.replace(self._reduce(changes), **notes)
-
-    def _deferred_paths(self) -> list[str]:
-        return [f"{self.root.path}/{folder}" for folder in self.version.deferred]

@@ -1,6 +1,6 @@
 """Per-customer tables kept current from streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftledger.functions.columns import named, summed
@@ -8,16 +8,12 @@ from liftledger.operators.history import TALLIES, busiest_city, history_features
 from liftledger.operators.orders import select_orders, with_city, with_known_customers
 from liftledger.operators.profiles import newest_per_customer, usable_snapshots
 from liftledger.operators.redemptions import redeeming_orders
-from liftledger.sources.versioned import MIN_BUCKETS, Buckets
 from liftledger.streaming.live import LiveTable
 
 
 class LiveSegments(LiveTable):
     """Each customer's newest segment snapshot. An older snapshot that arrives later changes nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
-        super().__init__(spark, folder, Buckets(["customer_id"], buckets))
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_snapshots(stream)
 
@@ -31,8 +27,8 @@ class LiveCustomerHistory(LiveTable):
     A stored row also carries the customer's tallies per city, from which the features can be carried forward.
     """
 
-    def __init__(self, folder: str, stores: DataFrame, buckets: int = MIN_BUCKETS):
-        super().__init__(stores.sparkSession, folder, Buckets(["customer_rk"], buckets))
+    def __init__(self, folder: str, stores: DataFrame):
+        super().__init__(stores.sparkSession, folder)
         self._stores = stores
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,7 +44,7 @@ class LiveCustomerHistory(LiveTable):
         return customers.select("customer_rk", *named(history_features()), "last_order", "home_city", "cities")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("cities")
+        return super().read().drop("cities")
 
 
 class LiveRedemptions(LiveTable):
@@ -57,8 +53,8 @@ class LiveRedemptions(LiveTable):
     One row is stored per redeeming order, which is how a resent order is recognised in any later batch.
     """
 
-    def __init__(self, folder: str, campaigns: DataFrame, buckets: int = MIN_BUCKETS):
-        super().__init__(campaigns.sparkSession, folder, Buckets(["customer_rk", "order_id"], buckets))
+    def __init__(self, folder: str, campaigns: DataFrame):
+        super().__init__(campaigns.sparkSession, folder)
         self._campaigns = campaigns
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ class LiveRedemptions(LiveTable):
         return rows.groupBy("campaign_id", "customer_rk", "order_id").agg(*self._times())
 
     def read(self) -> DataFrame:
-        per_customer = self.table.read().groupBy("campaign_id", "customer_rk")
+        per_customer = super().read().groupBy("campaign_id", "customer_rk")
         return per_customer.agg(*self._times(), F.count("order_id").alias("redemptions"))
 
     @staticmethod

@@ -2,23 +2,23 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from liftledger.sources.versioned import Buckets, MergedTable
+from liftledger.sources.changes import ChangeLog
 
 
 class LiveTable(ABC):
     """Upserts each batch of a stream into a stored table, exactly once and at a cost that follows the batch's size.
 
-    A row counts however late it comes, so no watermark could ever empty a state store. The stored table is
-    therefore the only state. The batch's number is stored in the same atomic update as its rows, so a batch that
-    Spark replays after a stop is recognised and not merged again. The stream's checkpoint lies inside the table's
-    folder, since neither makes sense without the other.
+    A batch appends one row per key that it changes, and reading reduces those rows to one per key. A row counts
+    however late it comes, so no watermark could ever empty a state store or release a total to a file sink. Changes
+    are stored under their batch's number, so a batch that Spark replays after a stop is not added again. The stream's
+    checkpoint lies inside the table's folder, since neither makes sense without the other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | Buckets):
-        self.table = MergedTable(spark, folder, partition, self.reduce)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.changes = ChangeLog(spark, folder)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -26,21 +26,20 @@ class LiveTable(ABC):
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """Make one stored row per key of prepared rows, stored rows or both."""
+        """Make one stored row per key of prepared or stored rows, in whatever order or grouping they come."""
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        return self.table.read()
+        return self.reduce(self.changes.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.version.notes.get("batch_id", -1):
-            self.table.upsert_deferred(batch, batch_id=batch_id)
+        self.changes.append(batch_id, self.reduce(batch))
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, following a stream: at an interval such as ``"1 minute"``, or until it is drained."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", (self.table.root / "_checkpoint").path).start()
+        return writer.option("checkpointLocation", (self.changes.root / "_checkpoint").path).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the table."""
@@ -49,6 +48,4 @@ class LiveTable(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        if self.table.has_large_backlog():
-            self.table.settle()
         return self.read()

@@ -7,7 +7,7 @@ from liftledger.estimators.regional import daily_lift
 from liftledger.functions.times import ALL_TIME, Period
 from liftledger.operators.orders import select_orders, with_city
 from liftledger.operators.revenue import dated_tallies, regional_design, sum_by_day
-from liftledger.sources.versioned import VersionedTable
+from liftledger.sources.changes import ChangeLog
 from liftledger.streaming.live import LiveTable
 
 
@@ -15,7 +15,7 @@ class LiveCityPanel(LiveTable):
     """Order rows and revenue per date and named city."""
 
     def __init__(self, folder: str, stores: DataFrame, period: Period = ALL_TIME):
-        super().__init__(stores.sparkSession, folder, F.trunc("date", "month"))
+        super().__init__(stores.sparkSession, folder)
         self._stores, self._period = stores.where(F.col("city").isNotNull()), period
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -25,24 +25,32 @@ class LiveCityPanel(LiveTable):
         return sum_by_day(rows, "city")
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("revenue", F.col("revenue").cast("double"))
+        return _with_plain_revenue(super().read())
 
 
 class LiveCampaignMonitor(LiveCityPanel):
     """Each regional campaign's ``daily_lift``.
 
-    A late order can move a pre-period mean and with it every lift, so after each batch the whole monitor is
-    derived anew from the small panel.
+    A late order can move a pre-period mean and with it every lift. So each batch stores the whole small panel, made
+    of the previous one and its own orders, and the whole monitor that follows from it.
     """
 
     def __init__(self, folder: str, stores: DataFrame, campaigns: DataFrame, period: Period = ALL_TIME):
         super().__init__(f"{folder}/panel", stores, period)
         self._campaigns = campaigns
-        self._monitor = VersionedTable(stores.sparkSession, f"{folder}/monitor")
+        self._monitors = ChangeLog(stores.sparkSession, f"{folder}/monitor")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            previous = self.changes.read_set(batch_id - 1)
+            batch = batch.select(previous.columns).union(previous)
         super().apply_batch(batch, batch_id)
-        self._monitor.replace(daily_lift(regional_design(super().read(), self._campaigns)), batch_id=batch_id)
+        panel = _with_plain_revenue(self.changes.read_set(batch_id))
+        self._monitors.append(batch_id, daily_lift(regional_design(panel, self._campaigns)))
 
     def read(self) -> DataFrame:
-        return self._monitor.read()
+        return self._monitors.read_set(-1)
+
+
+def _with_plain_revenue(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("revenue", F.col("revenue").cast("double"))

@@ -72,15 +72,15 @@ def test_refreshes_apply_each_load_once(spark, tmp_path):
         DailyRevenue(spark, str(tmp_path)).refresh(orders, **span)
         return DailyRevenue(spark, str(tmp_path))
 
-    january = refreshed(loaded_before="2026-02-01").table.paths(["2026-01-01"])
+    january = refreshed(loaded_before="2026-02-01").changes.folders()
     assert len(refreshed(loaded_from="2026-03-01").applied_loads) == 2
     stored = refreshed(loaded_before="2026-03-05")
     assert [row[1:] for row in tuples(stored.read())] == [(1, 1), (2, 110), (1, None)]
     assert stored.applied_loads == [Period.half_open("0001-01-01", "2026-03-08 02:30:00.000001")]
-    assert stored.table.paths(["2026-01-01"]) == january
-    last_written = spark.read.parquet(f"{tmp_path}/{stored.table.version.deferred[-1]}")
+    assert stored.changes.folders()[:1] == january
+    last_written = spark.read.parquet(stored.changes.folders()[-1])
     assert [str(row.date) for row in last_written.collect()] == ["2026-02-05"]
-    assert refreshed().table.version == stored.table.version
+    assert stored.changes.folders() == refreshed().changes.folders()
 
 
 def test_rebuilding_one_campaign_leaves_the_others_alone(odd_warehouse, tmp_path):

@@ -13,14 +13,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftledger import Database, DataCheckError, Period, SchemaError, SizeLimitError, Warehouse
-from liftledger.functions.columns import summed
 from liftledger.queries.uplift import predictions_csv_export, predictions_parquet_export
-from liftledger.sources import versioned
 from liftledger.sources.database import time_slices
 from liftledger.sources.exports import CSV, PARQUET, export, read_export
 from liftledger.sources.schemas import ORDERS
 from liftledger.sources.small import collect_small
-from liftledger.sources.versioned import Buckets, MergedTable, VersionedTable
+from liftledger.sources.versioned import Buckets, VersionedTable
 from liftledger.sources.workspace import fresh_folder, materialize, shared_folder
 from tests.support import assert_same_rows, table, tuples
 
@@ -119,10 +117,10 @@ def test_only_touched_partitions_are_replaced(spark, tmp_path):
         return VersionedTable(spark, str(tmp_path), F.col("key"))
 
     reopened().replace(table(spark, "key int, n int", [(1, 1), (2, 1), (3, 1)]), note="first")
-    untouched = reopened().paths([1])
+    untouched, earlier = reopened().paths([1]), reopened().read([2, 3])
     reopened().replace(table(spark, "key int, n int", [(2, 2)]), partitions=[3])
     assert tuples(reopened().read()) == [(1, 1), (2, 2)] and reopened().paths([1]) == untouched
-    assert tuples(reopened().as_of(1).read([2, 3])) == [(2, 1), (3, 1)]
+    assert tuples(earlier) == [(2, 1), (3, 1)]
     assert reopened().version.notes == {"note": "first"} and reopened().superseded() == []
     with pytest.raises(SchemaError, match="has the columns"):
         reopened().replace(table(spark, "key int, other int", [(2, 2)]))
@@ -144,48 +142,11 @@ def test_a_failed_or_rival_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 3
 
 
-def counters(spark, folder, buckets: int = 2) -> MergedTable:
-    layout = Buckets(["id"], buckets)
-    return MergedTable(spark, str(folder), layout, lambda rows: rows.groupBy("id").agg(*summed(["n"])))
-
-
-def ones(spark, count: int):
-    """Decimals, because their type widens with every sum and a table must still read all its files."""
-    return spark.range(count).withColumn("n", F.lit(1).cast("decimal(18,2)"))
-
-
 def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
     for buckets in (2, 7):
-        counters(spark, tmp_path, buckets).upsert(ones(spark, 50))
-    stored = counters(spark, tmp_path)
-    assert len(stored.paths()) == 2 and tuples(stored.read()) == [(key, 2) for key in range(50)]
-
-
-def test_deferred_changes_show_at_once_and_are_merged_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_DEFERRED_SETS", 3)
-    stored = counters(spark, tmp_path)
-    stored.upsert(ones(spark, 3))
-    original = stored.paths()
-    for _ in range(2):
-        stored.upsert_deferred(ones(spark, 2))
-    assert stored.paths() == original and stored.superseded() == []
-    assert tuples(counters(spark, tmp_path).read()) == [(0, 3), (1, 3), (2, 1)]
-    assert_same_rows(stored.read([0]).union(stored.read([1])), stored.read())
-    stored.upsert_deferred(ones(spark, 1))
-    assert not stored.version.deferred
-    stored.upsert_deferred(ones(spark, 4))
-    stored.upsert(ones(spark, 1))
-    assert not stored.version.deferred and tuples(stored.read()) == [(0, 6), (1, 4), (2, 2), (3, 1)]
-
-
-def test_only_a_backlog_that_is_large_next_to_the_table_is_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_DEFERRED_BYTES", 0)
-    stored = counters(spark, tmp_path)
-    stored.upsert(ones(spark, 100_000))
-    stored.upsert_deferred(ones(spark, 100))
-    assert stored.version.deferred
-    stored.upsert_deferred(ones(spark, 60_000))
-    assert not stored.version.deferred and stored.read().agg(F.sum("n")).first()[0] == 160_100
+        VersionedTable(spark, str(tmp_path), Buckets(["id"], buckets)).replace(spark.range(50))
+    stored = VersionedTable(spark, str(tmp_path))
+    assert len(stored.paths()) == 2 and tuples(stored.read()) == [(key,) for key in range(50)]
 
 
 def test_orders_are_extracted_from_a_database_in_slices(spark, tmp_path):

@@ -11,11 +11,12 @@ from liftledger.plans.inputs import load_stores
 from liftledger.queries import streams, streams_sql
 from liftledger.queries.defaults import PANEL_PERIOD
 from liftledger.queries.streams import stream_customer_history
+from liftledger.sources.changes import ChangeLog
 from liftledger.sources.schemas import SNAPSHOTS
 from liftledger.streaming.customers import LiveCustomerHistory, LiveRedemptions, LiveSegments
 from liftledger.streaming.feeds import backfill_feed, file_feed
 from liftledger.streaming.regional import LiveCampaignMonitor, LiveCityPanel
-from tests.support import TABLES, assert_same_rows, duckdb_over, plan_of, write_warehouse
+from tests.support import TABLES, assert_same_rows, duckdb_over, tuples, write_warehouse
 
 LIVE_TABLES = {
     "panel": (
@@ -56,7 +57,7 @@ def test_stops_before_and_after_storing_a_batch_lose_and_double_nothing(spark, o
 
     def run(stop_at: str | None = None):
         live = make(str(tmp_path / "table"), odd_warehouse)
-        upsert = live.table.upsert_deferred
+        upsert = live.changes.append
 
         def stopping_upsert(*arguments, **notes):
             if stop_at == "after storing":
@@ -64,7 +65,7 @@ def test_stops_before_and_after_storing_a_batch_lose_and_double_nothing(spark, o
             raise InterruptedError
 
         if stop_at:
-            live.table.upsert_deferred = stopping_upsert
+            live.changes.append = stopping_upsert
         return live.catch_up(file_feed(spark, str(landing), TABLES[source], batch_bytes=1))
 
     pq.write_table(rows[rows.num_rows // 3 :], landing / "first.parquet")
@@ -92,7 +93,8 @@ def test_a_stopped_backfill_goes_on_where_it_stopped(spark, odd_dir, tmp_path, m
     resumed = stream_customer_history(spark, odd_dir, str(tmp_path))
     assert_same_rows(resumed, duckdb_over(odd_dir).sql(streams_sql.STREAM_CUSTOMER_HISTORY).to_arrow_table())
     assert attempts == [0, 1, 1, 2]
-    assert "Exchange" not in plan_of(resumed)
+    stored = [tuples(ChangeLog(spark, str(tmp_path)).read_set(number).select("customer_rk")) for number in range(3)]
+    assert all(0 < len(customers) == len(set(customers)) for customers in stored)
 
 
 @pytest.mark.parametrize("files", [1, 6])
@@ -103,7 +105,7 @@ def test_a_stored_table_is_backfilled_in_several_batches(spark, odd_warehouse, t
     query = live.follow(feed, every="0 seconds")
     query.processAllAvailable()
     query.stop()
-    assert live.table.version.notes["batch_id"] == 2
+    assert len(live.changes.folders()) == 3
 
 
 @pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
