@@ -16,6 +16,7 @@ from liftledger.llm.text import document_text, shifted, word_count
 from liftledger.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 8
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class Curriculum:
     weights. None is read more than ``max_epochs`` times; what it cannot supply goes to the others, again by weight.
     Tokens are counted by the column ``size_column``, or as words if there is none.
 
-    Documents are taken whole, so a source misses its target by at most half of one of its documents. A null source
+    Documents are taken whole. A few shorter ones fill the gap that the last to fit leaves, so a source with many
+    lengths meets its target almost exactly, and none misses it by more than half of one of its documents. A null source
     is a source like any other, and one without a schedule supplies nothing. Null and empty texts have no tokens and
     are never taken. Repeated rows are separate documents. The result depends on ``seed`` and not on the layout of the
     input, and an empty table gives an empty result.
@@ -50,7 +52,8 @@ class Curriculum:
         by their first position, with the documents that are not taken last. Other columns are not read.
         """
         columns = ["doc_id", "source", "size", "source_size", "target", "positions"]
-        placed = self._placed(docs, F.struct("doc_id", "source")).select("row.*", *columns[2:], "draw")
+        queued = settle(self._queued(docs, F.struct("doc_id", "source")))
+        placed = self._placed(queued, queued).select("row.*", *columns[2:], "draw")
         return placed.orderBy(F.get("positions", 0).asc_nulls_last(), "draw").select(*columns)
 
     def mix(self, docs: DataFrame) -> DataFrame:
@@ -58,11 +61,12 @@ class Curriculum:
 
         It has the input's columns, and ``epoch`` (from 0) and ``position`` in place of any of those names.
         """
-        placed = self._placed(docs, F.struct(*columns_of(docs, but=["epoch", "position"])))
+        queued = self._queued(docs, F.struct(*columns_of(docs, but=["epoch", "position"])))
+        placed = self._placed(queued, settle(queued.drop("row")))
         taken = placed.select("row", "draw", F.posexplode("positions").alias("epoch", "position"))
         return taken.orderBy("position", "draw").select("row.*", "epoch", "position")
 
-    def _placed(self, docs: DataFrame, row: Column) -> DataFrame:
+    def _queued(self, docs: DataFrame, row: Column) -> DataFrame:
         size = F.col(self.size_column) if self.size_column else word_count(document_text())
         queued = docs.select(
             row.alias("row"),
@@ -73,19 +77,31 @@ class Curriculum:
         )
         # The leading bits of the draw cut a queue into consecutive slices, so that no task sees a whole source.
         slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-        queued = queued.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
+        return queued.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
-        slices = settle(queued.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size")))
+    def _placed(self, queued: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Add the ``positions`` of queued documents. The plan is made from ``sizes``, a settled copy without texts."""
+        slices = settle(sizes.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size")))
         targets = self._targets(slices.groupBy("origin").agg(F.sum("slice_size").alias("source_size")))
         slices = slices.withColumn("slice_start", _sum_before("slice_size", ["origin"], ["slice"]))
-        in_slices = queued.join(join_lookup(slices, targets, ["origin"]), ["origin", "slice"])
 
-        start = F.col("slice_start") + _sum_before("size", ["origin", "slice"], ["draw", "size"])
-        centred = in_slices.withColumn("middle", start + F.col("size") / 2)
-        epochs = F.sequence(F.lit(0), F.lit(self.max_epochs - 1))
-        middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("middle"))
-        due = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-        return centred.withColumn("positions", F.transform(due, lambda middle: _moment(middle / F.col("target"))))
+        def lined_up(rows: DataFrame, sources: DataFrame) -> DataFrame:
+            start = F.col("slice_start") + _sum_before("size", ["origin", "slice"], ["draw", "size"])
+            return rows.join(join_lookup(slices, sources, ["origin"]), ["origin", "slice"]).withColumn("start", start)
+
+        start, size, source_size = F.col("start"), F.col("size"), F.col("source_size")
+        whole_epochs = F.floor(F.col("target") / F.greatest(source_size, F.lit(1)))
+        rest = F.col("target") - whole_epochs * source_size
+        fillers = _fillers(lined_up(sizes, targets.select("origin", rest.alias("rest"))))
+        planned = lined_up(queued, settle(targets.join(fillers, "origin", "left")))
+
+        def middle_in(epoch: Column) -> Column:
+            in_turn = (epoch < whole_epochs) | (start + size <= rest)
+            middle = F.when(in_turn, start + size / 2).otherwise(F.col("fillers")[start])
+            return F.when((size > 0) & (epoch <= whole_epochs), epoch * source_size + middle)
+
+        due = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(self.max_epochs - 1)), middle_in))
+        return planned.withColumn("positions", F.transform(due, lambda middle: _moment(middle / F.col("target"))))
 
     def _targets(self, sizes: DataFrame) -> DataFrame:
         """Add each source's ``target``: its mean weight times a common level, or its cap if that is less."""
@@ -122,6 +138,34 @@ class Curriculum:
         return integrated.withColumn("mean_weight", F.element_at("demand", -1) / (F.size(weights) - 1))
 
 
+def _fillers(queued: DataFrame) -> DataFrame:
+    """Per source, the documents that end its last epoch of ``rest`` tokens, as a map from ``start`` to middle token.
+
+    Of the documents that do not fit in their turn, the first of each band of sizes is a candidate, which makes a few
+    hundred at most. They are taken while they fit, longest first, unless the very next document alone comes nearer.
+    """
+    start, size, rest = F.col("start"), F.col("size"), F.col("rest")
+    spare = queued.where((size > 0) & (start + size > rest))
+    bands = spare.groupBy("origin", "rest", F.floor(_BANDS_PER_DOUBLING * F.log2(size)))
+    candidates = bands.agg(F.min(start).alias("start"), F.min_by(size, start).alias("size"))
+    sources = candidates.groupBy("origin", "rest").agg(
+        F.sort_array(F.collect_list(F.struct(size, start)), asc=False).alias("candidates"),
+        F.min(F.struct(start, size)).alias("next"),
+    )
+
+    def taking(taken: Column, doc: Column) -> Column:
+        middles = F.map_concat(taken["middles"], F.create_map(doc["start"], taken["end"] + doc["size"] / 2))
+        return F.struct((taken["end"] + doc["size"]).alias("end"), middles.alias("middles"))
+
+    def if_it_fits(taken: Column, doc: Column) -> Column:
+        return F.when(taken["end"] + doc["size"] <= rest, taking(taken, doc)).otherwise(taken)
+
+    none = F.struct(F.col("next.start").alias("end"), F.create_map().cast("map<long, double>").alias("middles"))
+    under, over = F.aggregate("candidates", none, if_it_fits), taking(none, F.col("next"))
+    nearer = F.when(over["end"] - rest < rest - under["end"], over).otherwise(under)
+    return sources.select("origin", nearer["middles"].alias("fillers"))
+
+
 def _sum_before(value: str, group: list[str], order: list[str]) -> Column:
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum(value).over(earlier))
