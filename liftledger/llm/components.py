@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = settle(edges)
     shards = max(shuffle_partitions(edges.sparkSession), math.ceil(2 * edges.count() / EDGES_PER_SHARD))
     edges = edges.select("node", "other").union(edges.select("other", "node"))
+    home = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
     while True:
-        at_home = edges.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "other")
+        at_home = edges.select(home.alias("shard"), "node", "other").repartitionById(shards, "shard")
         edges = settle(at_home.groupBy("shard").applyInArrow(_flatten, "node long, other long, root long"))
 
         # Both ends of an edge have one root in the shard that saw it, so roots are final once all shards agree.
