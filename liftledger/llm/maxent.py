@@ -12,39 +12,44 @@ the tokens of one symbol when they are context.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from liftledger.llm.batches import members_of
+from liftledger.llm.batches import bounds_of, flat_bytes, members_of
 
 # Each feature is the tokens at these distances back: a bigram, a trigram, and bigrams that skip one and two tokens.
 # It is taken of their codes, and again of their symbols in the square, which carry over to rare and unseen tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 N_CODES = 2**32
+CODE_TYPE = np.dtype("<u4")
+REACH = max(map(max, FEATURES))
 
 _N_FEATURES = 2 * len(FEATURES)
-_REACH = max(map(max, FEATURES))
 
 # Features are hashed a batch at a time. Softmaxes are computed in smaller blocks, which fit a processor's cache.
 _SYMBOLS_PER_BATCH = 2**13
 _SYMBOLS_PER_BLOCK = 2**10
+_ROW_ALIGNMENT_BYTES = 128
 
 # Each softmax adds this many evenly spaced draws to the expected counts, in place of one share per outcome.
 _DRAWS = 2
+_SEED_BITS = 24
 
 # An odd multiplier with well-mixed bits.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Softmax(NamedTuple):
-    """One step of the prediction for a batch: each feature's rows, each outcome's probabilities, the true ones."""
+    """One step of the prediction for a batch: each feature's rows, the rows of the shares, the true outcomes."""
 
     places: slice | np.ndarray
     rows: list[np.ndarray]
-    probabilities: np.ndarray
+    share_rows: np.ndarray
     outcomes: np.ndarray
 
 
@@ -70,96 +75,143 @@ class MaxEnt:
 
     def log10_probabilities(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log probability of each symbol after those before it, in consecutive texts of these lengths."""
-        result = np.zeros(len(codes))
-        for step in self._softmaxes(codes, lengths):
-            chosen = step.probabilities[step.outcomes, np.arange(len(step.outcomes))]
-            result[step.places] += np.log10(chosen, dtype=np.float64)
-        return result
+        return self.log10_after(histories_of(codes, lengths))
+
+    def log10_after(self, histories: np.ndarray) -> np.ndarray:
+        """The same for any tokens in any order, each given as a column of ``histories_of``."""
+        result = np.ones(histories.shape[1])
+        for step in self._softmaxes(histories):
+            chosen = np.empty(len(step.outcomes))
+            for block, scores, totals in self._scores(step):
+                chosen[block] = scores.take(np.arange(0, scores.size, self.width) + step.outcomes[block]) / totals
+            result[step.places] *= chosen
+        return np.log10(result)
 
     def add_counts(self, codes: np.ndarray, lengths: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's outcome came with its feature, and how often the model draws it there.
 
-        Their difference is an unbiased and sparse estimate of the gradient of the log-likelihood. Draws are seeded by
-        each text's own codes, so the counts are the same however texts are batched.
+        Their difference is an unbiased and sparse estimate of the gradient of the log-likelihood.
         """
-        text, place = members_of(lengths)
-        seeds = hashed(np.bincount(text, codes).astype(np.uint64)[text], place.astype(np.uint64), _MIX, _MIX)
-        offsets = (seeds >> np.uint64(40)).astype(np.float32) / 2**24
-        for step in self._softmaxes(codes, lengths):
-            drawn = _drawn(step.probabilities, offsets[step.places])
+        self.add_counts_after(histories_of(codes, lengths), seeds_of(codes, lengths), observed, expected)
+
+    def add_counts_after(
+        self, histories: np.ndarray, seeds: np.ndarray, observed: np.ndarray, expected: np.ndarray
+    ) -> None:
+        """The same for any tokens in any order, each given as a column of ``histories_of`` and one of ``seeds_of``."""
+        offsets = seeds.astype(np.float32) / 2**_SEED_BITS
+        for step in self._softmaxes(histories):
+            drawn = self._drawn(step, offsets[step.places])
             for rows in step.rows:
-                np.add.at(observed.reshape(-1), rows * self.width + step.outcomes, 1.0)
-                np.add.at(expected.reshape(-1), (rows * self.width + drawn).ravel(), 1 / _DRAWS)
+                firsts = rows * self.width
+                np.add.at(observed.reshape(-1), firsts + step.outcomes, 1.0)
+                np.add.at(expected.reshape(-1), (firsts + drawn).ravel(), 1 / _DRAWS)
 
     def updated(self, observed: np.ndarray, expected: np.ndarray, penalty: float) -> "MaxEnt":
-        """Take one step up the gradient of the log-likelihood, less ``penalty`` times half the squared weights.
+        """The model with its weights ``stepped``."""
+        return replace(self, weights=stepped(self.weights, observed, expected, penalty))
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The exponentials of the weights, so that a softmax only multiplies. Rows start where cache lines do."""
+        space = np.empty(self.weights.nbytes + _ROW_ALIGNMENT_BYTES, np.uint8)
+        aligned = space[-space.ctypes.data % _ROW_ALIGNMENT_BYTES :][: self.weights.nbytes]
+        return np.exp(self.weights, out=aligned.view(self.weights.dtype).reshape(self.weights.shape))
+
+    @cached_property
+    def _shares(self) -> np.ndarray:
+        """Each row of the masses as shares of them all, and then one row for the classes."""
+        classes = self.masses[: self.width].sum(axis=1)
+        return (np.vstack([self.masses, classes]) / classes.sum()).astype(np.float32)
+
+    @cached_property
+    def _tops(self) -> np.ndarray:
+        """The symbol of the square that each symbol is, or is a part of."""
+        tops = np.arange(self.masses.size)
+        while (below := tops >= self.width**2).any():
+            tops[below] = self.parents[tops[below] // self.width - self.width]
+        return tops
 
-        Each weight's step is scaled by its own curvature, times the number of features, since all of them move at
-        once. No step can then move a logit by more than 2, and there is no learning rate to tune.
-        """
-        gradient = observed - expected - penalty * self.weights
-        curvature = _N_FEATURES * (observed + expected) / 2 + penalty
-        return replace(self, weights=(self.weights + gradient / curvature).astype(np.float32))
-
-    def _softmaxes(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[_Softmax]:
-        class_masses = self.masses[: self.width].sum(axis=1)
-        class_shares = (class_masses / class_masses.sum()).astype(np.float32)
-        member_shares = (self.masses / class_masses.sum()).astype(np.float32)
-        symbols = codes.astype(np.int64) % self.masses.size
-        tops = self._in_square(symbols)
-
-        # Each text is preceded by a code of its own kind, so that no context reaches into another text.
-        spaced_places = np.arange(len(codes)) + _REACH * (members_of(lengths)[0] + 1)
-        spaced = np.full((2, len(codes) + _REACH * len(lengths)), N_CODES, np.uint64)
-        spaced[:, spaced_places] = tops, codes
-
-        for first in range(0, len(codes), _SYMBOLS_PER_BATCH):
+    def _softmaxes(self, histories: np.ndarray) -> Iterator[_Softmax]:
+        for first in range(0, histories.shape[1], _SYMBOLS_PER_BATCH):
             places = slice(first, first + _SYMBOLS_PER_BATCH)
-            classes = tops[places] // self.width
+            codes = histories[:, places]
+            symbols = codes - codes // self.masses.size * self.masses.size
+            tops = np.where(codes == N_CODES, N_CODES, self._tops.take(symbols))
             contexts = [
-                hashed(np.uint64(2 * feature), *[kind[spaced_places[places] - distance] for distance in distances])
-                for feature, (kind, distances) in enumerate(product(spaced, FEATURES), 1)
+                hashed(np.uint64(2 * feature), *[kind[distance].view(np.uint64) for distance in distances])
+                for feature, (kind, distances) in enumerate(product((tops, codes), FEATURES), 1)
             ]
-            yield _Softmax(places, *self._softmax(contexts, class_shares[None], np.zeros_like(classes)), classes)
+            classes = tops[0] // self.width
+            yield _Softmax(places, self._rows_of(contexts), np.full_like(classes, len(self.masses)), classes)
 
-            left, reached = np.arange(len(classes)), symbols[places]
+            left, reached = np.arange(first, first + len(classes)), symbols[0]
             while len(left):
-                rows, members = np.divmod(reached, self.width)
-                in_row = [hashed(context[left], rows.view(np.uint64)) for context in contexts]
-                yield _Softmax(first + left, *self._softmax(in_row, member_shares, rows), members)
-                below = rows >= self.width
+                rows = reached // self.width
+                in_row = [hashed(context, rows.view(np.uint64)) for context in contexts]
+                yield _Softmax(left, self._rows_of(in_row), rows, reached - rows * self.width)
+                below = np.flatnonzero(rows >= self.width)
                 left, reached = left[below], self.parents[rows[below] - self.width]
+                contexts = [context[below] for context in contexts]
 
-    def _in_square(self, symbols: np.ndarray) -> np.ndarray:
-        """The symbol of the square that each of these symbols is, or is a part of."""
-        tops = np.arange(self.masses.size)
-        while (below := tops >= self.width**2).any():
-            tops[below] = self.parents[tops[below] // self.width - self.width]
-        return tops[symbols]
+    def _rows_of(self, hashes: list[np.ndarray]) -> list[np.ndarray]:
+        return [(one >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64) for one in hashes]
 
-    def _softmax(self, hashes: list[np.ndarray], shares: np.ndarray, share_rows: np.ndarray) -> tuple[list, np.ndarray]:
-        """The rows of these features, and the probabilities that their weights make of the given rows of ``shares``."""
-        rows = [(one >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64) for one in hashes]
-        probabilities = np.empty((self.width, len(share_rows)), np.float32)
-        for first in range(0, len(share_rows), _SYMBOLS_PER_BLOCK):
+    def _scores(self, step: _Softmax) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each block of a step: its places, every outcome's score, and the totals that make those probabilities."""
+        for first in range(0, len(step.outcomes), _SYMBOLS_PER_BLOCK):
             block = slice(first, first + _SYMBOLS_PER_BLOCK)
-            scores = self.weights.take(rows[0][block], axis=0)
-            for more in rows[1:]:
-                scores += self.weights.take(more[block], axis=0)
-            np.exp(scores, out=scores)
-            scores *= shares.take(share_rows[block], axis=0)
-            np.divide(scores.T, np.einsum("ij->i", scores), out=probabilities[:, block])
-        return rows, probabilities
-
-
-def _drawn(probabilities: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each column of probabilities, the outcomes at ``_DRAWS`` evenly spaced quantiles."""
-    remaining = (np.arange(_DRAWS, dtype=np.float32)[:, None] + offsets) / _DRAWS
-    outcomes = np.zeros(remaining.shape, np.uint8)
-    for probability in probabilities[:-1]:
-        remaining -= probability
-        outcomes += remaining >= 0
-    return outcomes
+            scores = self._shares.take(step.share_rows[block], axis=0)
+            for rows in step.rows:
+                scores *= self._factors.take(rows[block], axis=0)
+            yield block, scores, np.einsum("ij->i", scores)
+
+    def _drawn(self, step: _Softmax, offsets: np.ndarray) -> np.ndarray:
+        """For each softmax of a step, the outcomes at ``_DRAWS`` evenly spaced quantiles."""
+        remaining = (np.arange(_DRAWS, dtype=np.float32)[:, None] + offsets) / _DRAWS
+        # Rows whose distance is a power of two would all compete for the same few places in the cache.
+        by_outcome = np.empty((self.width, len(offsets) + 16), np.float32)[:, : len(offsets)]
+        for block, scores, totals in self._scores(step):
+            by_outcome[:, block] = scores.T
+            remaining[:, block] *= totals
+        outcomes = np.zeros(remaining.shape, np.uint8)
+        for scores in by_outcome[:-1]:
+            remaining -= scores
+            outcomes += (remaining >= 0).view(np.uint8)
+        return outcomes.astype(np.int64)
+
+
+def stepped(weights: np.ndarray, observed: np.ndarray, expected: np.ndarray, penalty: float) -> np.ndarray:
+    """Take one step up the gradient of the log-likelihood, less ``penalty`` times half the squared weights.
+
+    Each weight's step is scaled by its own curvature, times the number of features, since all of them move at once.
+    No step can then move a logit by more than 2, and there is no learning rate to tune.
+    """
+    gradient = observed - expected - penalty * weights
+    curvature = _N_FEATURES * (observed + expected) / 2 + penalty
+    return (weights + gradient / curvature).astype(np.float32)
+
+
+def unpacked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in a row of texts that are packed as bytes of ``CODE_TYPE``, and how many each text has."""
+    data, bounds = flat_bytes(texts)
+    return data.view(CODE_TYPE), np.diff(bounds) // CODE_TYPE.itemsize
+
+
+def histories_of(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A column per token of consecutive texts. Row d has the code d places back, or ``N_CODES`` before the text."""
+    histories, starts = np.empty((REACH + 1, len(codes)), np.int64), bounds_of(lengths)[:-1][lengths > 0]
+    histories[0] = codes
+    for distance in range(1, REACH + 1):
+        histories[distance, 1:] = histories[distance - 1, :-1]
+        histories[distance, starts] = N_CODES
+    return histories
+
+
+def seeds_of(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each token's seed, made of its place and its text's codes, so that draws agree however texts are batched."""
+    text, place = members_of(lengths)
+    seeds = hashed(np.bincount(text, codes).astype(np.uint64)[text], place.astype(np.uint64), _MIX, _MIX)
+    return (seeds >> np.uint64(64 - _SEED_BITS)).view(np.int64)
 
 
 def hashed(state: np.ndarray, *values: np.ndarray) -> np.ndarray:
