@@ -9,23 +9,16 @@ so the model does not depend on how the input is partitioned or on which tasks a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.llm.batches import (
-    bounds_of,
-    cut_bytes,
-    flat_bytes,
-    map_batches,
-    members_of,
-    slices,
-    sum_arrays,
-    text_bytes,
-)
-from liftledger.llm.maxent import MaxEnt
+from liftledger.llm.batches import bounds_of, cut_bytes, map_batches, members_of, slices, sum_arrays, text_bytes
+from liftledger.llm.maxent import CODE_TYPE, MaxEnt, unpacked
+from liftledger.llm.sharded_maxent import ShardedMaxEnt
 from liftledger.llm.tables import settle
 from liftledger.llm.vocabulary import FrequentTokens, count_tokens, tokenize
 from liftledger.operators.joins import join_skewed
@@ -38,7 +31,9 @@ _TOKENS_PER_SLICE = 2**17
 # Beyond this many training tokens, the number with their own symbol grows as the square root, like a vocabulary.
 _GROWTH_FROM_TOKENS = 2**16
 
-_CODE_TYPE = np.dtype("<u4")
+# The most weights that one task holds, and so the most that are ever broadcast.
+MAX_WEIGHTS_PER_TASK = 2**24
+MAX_SHARDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -48,6 +43,9 @@ class TrainingSettings:
     Each of the ``epochs`` reads every document once, in ``steps`` gradient updates. ``smoothing`` is added to every
     count, and ``penalty`` pulls weights to 0. At most ``max_broadcast_tokens`` tokens, each of at most 48 bytes, are
     fetched and sent to every task. The number of those with their own symbol grows with the corpus, up to all of them.
+
+    Without ``shards`` the weights are broadcast. With them, the model has that many times the rows of weights and keeps
+    them in a table (see ``sharded_maxent``), at the cost of shuffling every token once per epoch and once per scoring.
     """
 
     width: int = 32
@@ -57,10 +55,15 @@ class TrainingSettings:
     penalty: float = 8.0
     smoothing: float = 0.1
     max_broadcast_tokens: int = 200_000
+    shards: int | None = None
 
     def __post_init__(self) -> None:
         if not 2 <= self.width <= 256 or min(self.hash_bits, self.steps, self.penalty, self.smoothing) <= 0:
             raise ValueError("The width must be from 2 to 256, and the bits, steps, penalty and smoothing above 0")
+        if self.width * 2**self.hash_bits > MAX_WEIGHTS_PER_TASK:
+            raise ValueError(f"A task holds at most {MAX_WEIGHTS_PER_TASK:,} weights; use shards for a larger model")
+        if self.shards is not None and not 1 <= self.shards <= MAX_SHARDS:
+            raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS:,}")
 
 
 @dataclass(frozen=True)
@@ -76,27 +79,31 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     frequent: FrequentTokens
-    maxent: MaxEnt
+    maxent: MaxEnt | ShardedMaxEnt
     smoothing: float
 
     @classmethod
     def train(cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> "LanguageModel":
         """Count the tokens of all these documents, and then fit the weights on all of them."""
         step = F.pmod(F.xxhash64("doc_id", "text"), F.lit(settings.steps)).alias("step")
-        texts = docs.select(step, text_bytes())
+        spark, texts = docs.sparkSession, docs.select(step, text_bytes())
         counts = count_tokens(texts.select("text"))
         n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
         n_apart = int(settings.width**2 // 2 * max(1, math.sqrt(n_tokens / _GROWTH_FROM_TOKENS)))
         frequent = FrequentTokens.of(counts, settings.max_broadcast_tokens, settings.width, n_apart)
-        masses = frequent.symbol_masses(counts, settings.smoothing)
-        codes, maxent = _as_codes(texts, frequent), MaxEnt.untrained(masses, settings.hash_bits, frequent.parents)
+        masses, codes = frequent.symbol_masses(counts, settings.smoothing), _as_codes(texts, frequent)
+        blank = partial(MaxEnt.untrained, masses, settings.hash_bits, frequent.parents)
+        maxent = blank() if settings.shards is None else ShardedMaxEnt.untrained(spark, blank, settings.shards)
 
-        per_step, cores = n_tokens / settings.steps, docs.sparkSession.sparkContext.defaultParallelism
+        per_step, cores = n_tokens / settings.steps, spark.sparkContext.defaultParallelism
         tasks = math.ceil(max(1, min(cores, per_step / _MIN_TOKENS_PER_TASK), per_step / _MAX_TOKENS_PER_TASK))
         for update in range(settings.epochs * settings.steps):
-            share = codes.where(F.col("step") == update % settings.steps).coalesce(tasks)
-            maxent = maxent.updated(*_gradient_counts(share, maxent), settings.penalty)
+            share = codes.where(F.col("step") == update % settings.steps)
+            if settings.shards is None:
+                maxent = maxent.updated(*_gradient_counts(share.coalesce(tasks), maxent), settings.penalty)
+            else:
+                maxent = maxent.trained_on(share, settings.penalty)
         return cls(counts, n_tokens, n_distinct, frequent, maxent, settings.smoothing)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -111,6 +118,9 @@ class LanguageModel:
             F.sum("times").alias("n_rare_known"),
             F.sum(F.col("times") * F.log10(1 + F.col("count") / self.smoothing)).alias("rare_gain"),
         )
+        if isinstance(self.maxent, ShardedMaxEnt):
+            codes = scored.select("row", F.col("codes").alias("text"))
+            scored = scored.join(self.maxent.log10_probabilities(codes), "row")
         # So far, every rare token has been scored as an unseen one.
         log_counts = F.col("log_counts") + F.zeroifnull("rare_gain")
         log_total = math.log10(self.n_tokens + self.smoothing * (self.n_distinct + 1))
@@ -119,32 +129,45 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_frequent") + F.zeroifnull("n_rare_known")).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_per_mass")).alias("score"),
+            (log_counts + F.col("log_symbols") - F.col("log_masses")).alias("score"),
         )
 
     def _score_in_tasks(self, docs: DataFrame) -> DataFrame:
-        """All of each document's score that needs no join, and its ``rare`` tokens, each with how often it occurs."""
-        shared, smoothing = docs.sparkSession.sparkContext.broadcast((self.frequent, self.maxent)), self.smoothing
+        """All of each document's score that needs no join, and its ``rare`` tokens, each with how often it occurs.
+
+        Sharded weights are not at hand in these tasks, so the text's ``codes`` then stand in for its ``log_symbols``.
+        """
+        is_sharded, smoothing = isinstance(self.maxent, ShardedMaxEnt), self.smoothing
+        shared = docs.sparkSession.sparkContext.broadcast((self.frequent, None if is_sharded else self.maxent))
+        masses = (self.maxent.blank() if is_sharded else self.maxent).masses
 
         def score_batch(batch: pa.RecordBatch) -> Iterator[dict]:
             (frequent, maxent), tokens = shared.value, tokenize(batch["text"])
-            codes, counts = (found[tokens.places] for found in frequent.look_up(tokens.distinct))
-            masses = maxent.masses.take(codes % frequent.n_symbols)
-            per_mass = maxent.log10_probabilities(codes, tokens.per_text) - np.log10(masses)
-            text, starts = members_of(tokens.per_text)[0], bounds_of(tokens.per_text)[:-1]
+            distinct_codes, counts = frequent.look_up(tokens.distinct)
+            codes, bounds = distinct_codes.astype(CODE_TYPE)[tokens.places], bounds_of(tokens.per_text)
 
-            pairs, times = np.unique((text << 32 | tokens.places)[counts == 0], return_counts=True)
+            def per_text(of_distinct: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(of_distinct[tokens.places], bounds[:-1])
+
+            in_texts = members_of(tokens.per_text)[0] << 32 | tokens.places
+            pairs, times = np.unique(in_texts[(counts == 0)[tokens.places]], return_counts=True)
             rare = pa.StructArray.from_arrays([tokens.distinct.take(pairs & 2**32 - 1), times], ["token", "times"])
-            yield {
+            columns = {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.per_text,
-                "n_frequent": np.add.reduceat(counts > 0, starts),
-                "log_counts": np.add.reduceat(np.log10(counts + smoothing), starts),
-                "log_per_mass": np.add.reduceat(per_mass, starts),
+                "n_frequent": per_text(counts > 0),
+                "log_counts": per_text(np.log10(counts + smoothing)),
+                "log_masses": per_text(np.log10(masses.take(distinct_codes % frequent.n_symbols))),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(batch) + 1)), rare),
             }
-
-        sums = "n_tokens long, n_frequent long, log_counts double, log_per_mass double"
+            if is_sharded:
+                yield columns | {"codes": cut_bytes(codes, bounds)}
+            else:
+                log_symbols = maxent.log10_probabilities(codes, tokens.per_text)
+                yield columns | {"log_symbols": np.add.reduceat(log_symbols, bounds[:-1])}
+
+        sums = "n_tokens long, n_frequent long, log_counts double, log_masses double"
+        sums += ", codes binary" if is_sharded else ", log_symbols double"
         schema = f"{docs.select('doc_id').schema.toDDL()}, {sums}, rare array<struct<token: binary, times: long>>"
         return map_batches(docs.select("doc_id", text_bytes()), score_batch, schema)
 
@@ -155,7 +178,7 @@ def _as_codes(texts: DataFrame, frequent: FrequentTokens) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> Iterator[dict]:
         tokens = tokenize(batch["text"])
-        codes = shared.value.look_up(tokens.distinct)[0].astype(_CODE_TYPE)[tokens.places]
+        codes = shared.value.look_up(tokens.distinct)[0].astype(CODE_TYPE)[tokens.places]
         yield {"step": batch["step"], "text": cut_bytes(codes, bounds_of(tokens.per_text))}
 
     return settle(map_batches(texts, encode, "step long, text binary"))
@@ -166,9 +189,8 @@ def _gradient_counts(codes: DataFrame, maxent: MaxEnt) -> np.ndarray:
     shared = codes.sparkSession.sparkContext.broadcast(maxent)
 
     def add_batch(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for part in slices(batch["text"], _TOKENS_PER_SLICE * _CODE_TYPE.itemsize):
-            data, bounds = flat_bytes(batch["text"][part])
-            shared.value.add_counts(data.view(_CODE_TYPE), np.diff(bounds) // _CODE_TYPE.itemsize, *counts)
+        for part in slices(batch["text"], _TOKENS_PER_SLICE * CODE_TYPE.itemsize):
+            shared.value.add_counts(*unpacked(batch["text"][part]), *counts)
 
     try:
         return sum_arrays(codes, add_batch, (2, *maxent.weights.shape))

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from liftledger.llm import sharded_maxent
 from liftledger.llm.language_model import LanguageModel, TrainingSettings
-from liftledger.llm.maxent import MaxEnt
+from liftledger.llm.maxent import MaxEnt, histories_of, seeds_of
 from liftledger.llm.vocabulary import tokenize
 from tests.llm.brute_force import by_counting, tokens_of
 from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
@@ -133,3 +134,53 @@ def test_empty_tables_and_a_bad_setting(spark):
     assert model.score(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="width"):
         TrainingSettings(width=1_000)
+    with pytest.raises(ValueError, match="use shards"):
+        TrainingSettings(hash_bits=30)
+
+
+def fetched_shards(model: LanguageModel) -> list[MaxEnt]:
+    shards = [model.maxent.blank() for _ in range(model.maxent.shards)]
+    for shard, first, data in model.maxent.weights.collect():
+        rows = np.frombuffer(data, np.float32).reshape(-1, SMALL.width)
+        shards[shard].weights[first : first + len(rows)] = rows
+    return shards
+
+
+def test_one_shard_in_many_pieces_learns_and_scores_as_broadcast_weights_do(spark, monkeypatch):
+    docs = documents(spark, odd_rows() + [(100 + seed, patterned(seed), "a") for seed in range(100)])
+    whole = LanguageModel.train(docs, replace(SMALL, steps=2))
+    monkeypatch.setattr(sharded_maxent, "TOKENS_PER_PIECE", whole.n_tokens // 5)
+    sharded = LanguageModel.train(docs.repartition(5), replace(SMALL, steps=2, shards=1))
+    assert whole.maxent.weights.any() and np.array_equal(fetched_shards(sharded)[0].weights, whole.maxent.weights)
+    expected = [pytest.approx(row) for row in in_any_order(whole.score(docs))]
+    assert in_any_order(sharded.score(docs)) == expected
+    assert sharded.score(documents(spark, [])).isEmpty()
+
+
+def test_shards_learn_what_one_tasks_weights_cannot_hold_and_dense_models_reproduce_them(spark):
+    texts, cramped = [patterned(seed) for seed in range(300)], replace(SMALL, hash_bits=3, steps=2)
+    model = LanguageModel.train(numbered(spark, texts), replace(cramped, shards=7))
+    held_out = numbered(spark, [patterned(999)])
+    (row,) = model.score(held_out).collect()
+    (unsharded,) = LanguageModel.train(numbered(spark, texts), cramped).score(held_out).collect()
+    assert row.score > unsharded.score > row.base_score
+
+    counts, tokens = Counter(token for text in texts for token in tokens_of(text)), tokens_of(patterned(999))
+    shards, codes, expected = fetched_shards(model), model.frequent.look_up(pa.array(tokens))[0], 0
+    homes = sharded_maxent.shard_of(histories_of(codes, np.array([len(codes)])), len(shards))
+    for place, (token, code, home) in enumerate(zip(tokens, codes.tolist(), homes, strict=True)):
+        share = (counts[token] + 0.1) / shards[home].masses.flat[code % shards[home].masses.size]
+        expected += math.log10(share * plain_probability(shards[home], codes[:place].tolist(), code))
+    assert len(set(homes)) > 3 and row.score == pytest.approx(expected, rel=1e-5)
+
+    dense = [model.maxent.blank() for _ in shards]
+    for step in range(cramped.steps):
+        sums = np.zeros((len(dense), 2, *dense[0].weights.shape))
+        for doc in numbered(spark, texts).where(f"pmod(xxhash64(doc_id, text), {cramped.steps}) = {step}").collect():
+            codes = model.frequent.look_up(pa.array(tokens_of(doc.text)))[0]
+            histories, seeds = (of(codes, np.array([len(codes)])) for of in (histories_of, seeds_of))
+            for home, one in enumerate(dense):
+                own = sharded_maxent.shard_of(histories, len(dense)) == home
+                one.add_counts_after(histories[:, own], seeds[own], *sums[home])
+        dense = [one.updated(*own_sums, cramped.penalty) for one, own_sums in zip(dense, sums, strict=True)]
+    assert all(np.array_equal(one.weights, shard.weights) for one, shard in zip(dense, shards, strict=True))
