@@ -25,6 +25,7 @@ from liftledger.learners.space import Features
 from liftledger.learners.sparse import Key, Products, keyed_products, sum_products
 from liftledger.learners.sums import doubles, split_by
 from liftledger.learners.trees import TreeModel
+from liftledger.learners.wide import WideModel
 from liftledger.operators.analysis import Arms
 from liftledger.session import concurrently
 from liftledger.sources.files import Location
@@ -71,8 +72,8 @@ class UpliftModel:
 
     @classmethod
     def fit(cls, customers: DataFrame, space: Features, learner: Learner) -> "UpliftModel":
-        """Run all stages. With ``Ridge`` they take a single pass over the customers."""
-        if isinstance(learner, Ridge):
+        """Run all stages. With ``Ridge`` they take a single pass over the customers, unless the features are wide."""
+        if isinstance(learner, Ridge) and not space.is_wide:
             fitted = RidgeXLearner({0: space.listed}, learner).fit(customers.withColumn("campaign_id", F.lit(0)))
             if not fitted:
                 Arms.count(customers).require_both("to learn uplift from")
@@ -108,7 +109,8 @@ class UpliftModel:
         if not published.exists:
             raise FileNotFoundError(f"No models have been saved in {folder}")
         current = f"{folder}/{published.version.notes['models']}"
-        kind = TreeModel if Location(spark, f"{current}/tau_0/trees.json").exists() else LinearModel
+        kinds = {"trees.json": TreeModel, "linear.json": LinearModel, "stages": WideModel}
+        (kind,) = (kind for name, kind in kinds.items() if Location(spark, f"{current}/tau_0/{name}").exists())
         return cls(kind.load(spark, f"{current}/tau_0"), kind.load(spark, f"{current}/tau_1"))
 
 

@@ -1,10 +1,16 @@
 """What the estimators need from a learner."""
 
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftledger.learners.space import Features
+from liftledger.session import concurrently
+
+NO_ROWS = "A model cannot be fitted on no rows"
 
 
 class Scorer(Protocol):
@@ -30,3 +36,20 @@ class Learner(Protocol):
 
     def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> Scorer:
         """Fit one model per value of ``fold``, on the other folds only, and score each row with its fold's model."""
+
+
+@dataclass(frozen=True)
+class FoldModels:
+    """One model per fold, each scoring the fold that it was not fitted on."""
+
+    models: list[Model]
+
+    @classmethod
+    def fit(cls, learner: Learner, rows: DataFrame, space: Features, label: Column, folds: int) -> "FoldModels":
+        """Fit the folds' models side by side, for a learner that cannot share its passes among them."""
+        fits = [partial(learner.fit, rows.where(F.col("fold") != fold), space, label) for fold in range(folds)]
+        return cls(concurrently(rows.sparkSession, *fits))
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame:
+        scored = [model.score(rows.where(F.col("fold") == fold), into) for fold, model in enumerate(self.models)]
+        return reduce(DataFrame.unionByName, scored)

@@ -6,7 +6,7 @@ The values stay in a table that is joined to the rows. They are neither fetched
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from liftledger.sources.workspace import materialize
 MAX_INLINE_VALUES = 4_096
 MAX_INLINE_VALUE_BYTES = 2_048
 
+# A linear model is solved from fetched sums up to this many values, and pairs of values that could share a row.
+MAX_SUMMED_VALUES = 2**16
+MAX_SUMMED_PAIRS = 2**23
+
 _FEATURES = "position int, feature string, source_column string"
 
 
@@ -83,6 +87,11 @@ class FeatureDictionary(Features):
     def size(self) -> int:
         return len(self.numeric) + sum(self.counts.values())
 
+    @property
+    def is_wide(self) -> bool:
+        pairs = sum(one * other for one, other in combinations(self.counts.values(), 2))
+        return sum(self.counts.values()) > MAX_SUMMED_VALUES or pairs > MAX_SUMMED_PAIRS
+
     @cached_property
     def listed(self) -> FeatureSpace:
         levels = {column: [] for column in self.counts}

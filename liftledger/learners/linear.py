@@ -2,6 +2,7 @@
 
 Ridge needs one pass over the rows and logistic regression, by Newton's method, about six. All folds of a
 cross-fit and all campaigns share those passes. Only the sparse cross-products of the features leave the executors.
+Features with too many values for that are fitted in more passes instead (see ``wide``).
 """
 
 from abc import ABC, abstractmethod
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant, per_campaign
+from liftledger.learners.base import NO_ROWS, FoldModels
 from liftledger.learners.space import Features, FeatureSpace
 from liftledger.learners.sparse import Key, Products, Symmetric, keyed_products, sum_products
 from liftledger.learners.sums import doubles, split_by
+from liftledger.learners.wide import WideModel
 from liftledger.sources.files import Location
 
 MAX_NEWTON_PASSES = 100
@@ -28,8 +31,6 @@ MAX_NEWTON_PASSES = 100
 # The fit stops once a step promises less gain in log-likelihood than this. That last step is still taken.
 NEWTON_TOLERANCE = 1e-6
 
-NO_ROWS = "A model cannot be fitted on no rows"
-
 # Each campaign's features. All have the same columns.
 Spaces = Mapping[int, FeatureSpace]
 
@@ -98,10 +99,16 @@ class _Penalised(ABC):
         if self.penalty <= 0:
             raise ValueError("The penalty must be positive, or the fit may have no unique solution")
 
-    def fit(self, rows: DataFrame, space: Features, label: Column, weight: Column | None = None) -> LinearModel:
+    def fit(
+        self, rows: DataFrame, space: Features, label: Column, weight: Column | None = None
+    ) -> LinearModel | WideModel:
+        if space.is_wide:
+            return self._fit_wide(rows, space, label, F.lit(1.0) if weight is None else weight)
         return self._fit_one(rows, space.listed, label, weight, 1)
 
-    def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> LinearModel:
+    def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> LinearModel | FoldModels:
+        if space.is_wide:
+            return FoldModels.fit(self, rows, space, label, folds)
         return self._fit_one(rows, space.listed, label, None, folds)
 
     def fit_each(
@@ -123,10 +130,18 @@ class _Penalised(ABC):
             raise DataCheckError(NO_ROWS)
         return fitted[0]
 
+    def _fit_wide(self, rows: DataFrame, space: Features, label: Column, weight: Column) -> WideModel:
+        def slope_penalties(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+            return self.penalties(space, Spread(mean, variance))[1:]
+
+        inputs = label.cast("double").alias("_label"), weight.cast("double").alias("_weight")
+        training = rows.select(*space.columns, *inputs).dropna(subset=["_label", "_weight"])
+        return WideModel.fit(training, space, slope_penalties, isinstance(self, Logistic))
+
     @abstractmethod
     def _fit(self, training: DataFrame, spaces: Spaces, folds: int) -> dict[int, LinearModel]: ...
 
-    def penalties(self, space: FeatureSpace, spread: "Spread") -> np.ndarray:
+    def penalties(self, space: Features, spread: "Spread") -> np.ndarray:
         """The penalty on the intercept and on each slope, in the features' own units."""
         scaled = {"none": 0, "numeric": len(space.numeric), "all": len(spread.variance)}[self.standardise]
         # A constant feature adds nothing to the intercept, so any positive penalty gives it slope 0.

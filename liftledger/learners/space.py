@@ -19,7 +19,7 @@ from liftledger.learners.sparse import Design
 from liftledger.sources.files import Location
 from liftledger.sources.small import collect_small, local_table
 
-# The most category values that are ever fetched. Linear models need them, since they hold a coefficient for each.
+# The most category values that are ever fetched, as they are for a table with a column per feature.
 MAX_LISTED_VALUES = 2_000_000
 
 # Spark searches a literal map from its start, so a category's values are hashed into maps of about this size.
@@ -80,6 +80,11 @@ class Features(ABC):
         """The table columns that the features come from."""
         return [*self.numeric, *self.categorical]
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether a linear model must leave the values, and the sums for their pairs, on the executors."""
+        return False
+
     def require_any(self) -> Self:
         """Raise ``DataCheckError`` if there is no feature."""
         if not self.size:

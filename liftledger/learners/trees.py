@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant
 from liftledger.functions.draws import DEFAULT_SEED
+from liftledger.learners.base import NO_ROWS, FoldModels
 from liftledger.learners.dictionary import load_features
 from liftledger.learners.space import Features, FeatureSpace
-from liftledger.session import concurrently
 from liftledger.sources.files import Location
 from liftledger.sources.workspace import fresh_folder, materialize
 
@@ -83,17 +82,6 @@ class TreeModel:
         return cls(space, kind.load(f"{folder}/ensemble"), description.get("indicators"))
 
 
-@dataclass(frozen=True)
-class FoldModels:
-    """One model per fold, each scoring the fold that it was not fitted on."""
-
-    models: list[TreeModel]
-
-    def score(self, rows: DataFrame, into: str) -> DataFrame:
-        scored = [model.score(rows.where(F.col("fold") == fold), into) for fold, model in enumerate(self.models)]
-        return reduce(DataFrame.unionByName, scored)
-
-
 @dataclass(frozen=True)
 class _Boosted:
     """``min_leaf`` counts customers whatever their weight; ``feature_share`` of the features is tried at each node."""
@@ -129,8 +117,7 @@ class _Boosted:
         return TreeModel(space, booster.fit(_in_fixed_layout(encoded, labelled.count())), indicators)
 
     def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> FoldModels:
-        fits = [partial(self.fit, rows.where(F.col("fold") != fold), space, label) for fold in range(folds)]
-        return FoldModels(concurrently(rows.sparkSession, *fits))
+        return FoldModels.fit(self, rows, space, label, folds)
 
 
 @dataclass(frozen=True)
@@ -153,6 +140,6 @@ def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
     MLlib samples split candidates by position, so this is what makes reruns agree, on any cluster.
     """
     if not count:
-        raise DataCheckError("A model cannot be fitted on no rows")
+        raise DataCheckError(NO_ROWS)
     tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, "customer_rk").sortWithinPartitions("customer_rk"))
