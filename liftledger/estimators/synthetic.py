@@ -1,6 +1,6 @@
-"""Choosing controls for a regional campaign: similar cities, and synthetic control (Abadie and Gardeazabal 2003).
+"""Synthetic control (Abadie and Gardeazabal 2003): a blend of control cities that stands in for the treated ones.
 
-Both need the products of cities' revenues summed over the pre period. Each date is one row holding its cities,
+It needs the products of cities' revenues summed over the pre period. Each date is one row holding its cities,
 tasks multiply their dates as matrices, and Spark adds the results; no row is ever made for a pair of cities.
 """
 
@@ -10,55 +10,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftledger.campaigns import Mechanic, campaigns_of
-from liftledger.functions.columns import flag
 from liftledger.learners.sums import in_passes, keyed_vectors, split_by, sum_vectors
-from liftledger.operators.joins import join_date_ranges
 from liftledger.sources.small import collect_small, local_table
-from liftledger.sources.workspace import materialize
 
 # The squared weights are penalised by 1 plus this share of the target's summed squares.
 WEIGHT_PENALTY_SHARE = 0.001
 
-_RANKING = {
-    "campaign_id": "bigint",
-    "treated_city": "string",
-    "candidate_rank": "int",
-    "candidate_city": "string",
-    "shared_days": "bigint",
-    "correlation": "double",
-}
-
-
-def similar_cities(panel: DataFrame, campaigns: DataFrame, top: int = 5, min_shared_days: int = 14) -> DataFrame:
-    """For each treated city, the ``top`` untreated cities whose revenue correlated best with it in the pre period.
-
-    A correlation covers the days on which both cities have revenue, and needs both to vary on those days.
-    """
-    regional = campaigns_of(campaigns, Mechanic.GEO)
-    periods = regional.select("campaign_id", "pre_period_start", "pre_period_end", "treated_cities")
-    days = join_date_ranges(panel.dropna(), periods, F.col("pre_period_start"), F.col("pre_period_end"))
-    # Centring changes no correlation and keeps the sums of squares precise.
-    centred = F.col("revenue") - F.avg("revenue").over(Window.partitionBy("campaign_id", "city"))
-    is_treated = flag(F.array_contains("treated_cities", F.col("city"))).alias("is_treated")
-    days = materialize(days.select("campaign_id", "date", "city", centred.alias("revenue"), is_treated))
-
-    rosters, ranking = _Roster.of_each_campaign(days), []
-    for campaign_id, sums in _sum_over_dates(days, rosters, _shared_day_sums):
-        roster = rosters[campaign_id]
-        shared_days, correlation = _correlations(sums.reshape(6, len(roster.treated), -1))
-        for i, treated_city in enumerate(roster.treated):
-            usable = np.flatnonzero((shared_days[i] >= min_shared_days) & ~np.isnan(correlation[i]))
-            best = usable[np.argsort(-correlation[i, usable].round(9), kind="stable")[:top]]
-            ranking += [
-                (campaign_id, treated_city, rank, roster.others[j], round(shared_days[i, j]), correlation[i, j])
-                for rank, j in enumerate(best, 1)
-            ]
-    return local_table(panel.sparkSession, ranking, _RANKING)
-
 
 def control_weights(design: DataFrame) -> DataFrame:
     """The ``weight`` of each control city in the blend that best tracks the treated cities' mean before the campaign.
@@ -169,18 +129,3 @@ def _gap_sums(treated: np.ndarray, controls: np.ndarray) -> np.ndarray:
     target = np.nan_to_num(treated).mean(axis=1)
     gaps = np.nan_to_num(controls) - target[:, None]
     return np.append(target @ target, gaps.T @ gaps)
-
-
-def _shared_day_sums(treated: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Over two cities' shared days: their number, each city's sum and sum of squares, and the sum of products."""
-    (has_x, x), (has_y, y) = ((np.isfinite(side).astype(float), np.nan_to_num(side)) for side in (treated.T, others))
-    return np.ravel([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
-
-
-def _correlations(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shared days and the correlations from ``_shared_day_sums``; NaN where a side is constant."""
-    shared_days, x, y, xx, yy, xy = sums
-    count = np.maximum(shared_days, 1)
-    spread_x, spread_y = xx - x * x / count, yy - y * y / count
-    varies = (spread_x > 1e-13 * xx) & (spread_y > 1e-13 * yy)
-    return shared_days, (xy - x * y / count) / np.sqrt(np.where(varies, spread_x * spread_y, np.nan))

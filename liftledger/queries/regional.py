@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from liftledger.estimators.regional import placebo_cities, pre_trend_gaps, store_level_effects
-from liftledger.estimators.synthetic import control_weights, similar_cities, synthetic_effects
+from liftledger.estimators.similar_cities import similar_cities
+from liftledger.estimators.synthetic import control_weights, synthetic_effects
 from liftledger.operators.revenue import revenue_series, with_city_arms
 from liftledger.plans.inputs import load_regional_design, load_regional_panel, located_orders
 from liftledger.plans.report import evaluate_regional
