@@ -36,6 +36,10 @@ _SYMBOLS_PER_BATCH = 2**13
 _SYMBOLS_PER_BLOCK = 2**10
 _ROW_ALIGNMENT_BYTES = 128
 
+# Counts are added in the order of their rows. Sorting costs far less than waiting for memory at every count.
+_SYMBOLS_PER_SORT = 2**17 + 2**16
+_EVENTS_PER_BLOCK = 2**14
+
 # Each softmax adds this many evenly spaced draws to the expected counts, in place of one share per outcome.
 _DRAWS = 2
 _SEED_BITS = 24
@@ -98,13 +102,16 @@ class MaxEnt:
         self, histories: np.ndarray, seeds: np.ndarray, observed: np.ndarray, expected: np.ndarray
     ) -> None:
         """The same for any tokens in any order, each given as a column of ``histories_of`` and one of ``seeds_of``."""
-        offsets = seeds.astype(np.float32) / 2**_SEED_BITS
-        for step in self._softmaxes(histories):
-            drawn = self._drawn(step, offsets[step.places])
-            for rows in step.rows:
-                firsts = rows * self.width
-                np.add.at(observed.reshape(-1), firsts + step.outcomes, 1.0)
-                np.add.at(expected.reshape(-1), (firsts + drawn).ravel(), 1 / _DRAWS)
+        offsets, bits = seeds.astype(np.float32) / 2**_SEED_BITS, (self.width - 1).bit_length()
+        tallies = [(expected.reshape(-1), 1 / _DRAWS)] * _DRAWS + [(observed.reshape(-1), 1.0)]
+        for first in range(0, len(offsets), _SYMBOLS_PER_SORT):
+            part = slice(first, first + _SYMBOLS_PER_SORT)
+            events = np.concatenate(list(self._events(histories[:, part], offsets[part], bits)))
+            events.sort()
+            for some in np.array_split(events, len(events) // _EVENTS_PER_BLOCK + 1):
+                firsts = (some >> bits * len(tallies)) * self.width
+                for place, (counts, share) in enumerate(tallies):
+                    np.add.at(counts, (firsts + (some >> bits * place & 2**bits - 1)).astype(np.intp), share)
 
     def updated(self, observed: np.ndarray, expected: np.ndarray, penalty: float) -> "MaxEnt":
         """The model with its weights ``stepped``."""
@@ -153,6 +160,16 @@ class MaxEnt:
                 left, reached = left[below], self.parents[rows[below] - self.width]
                 contexts = [context[below] for context in contexts]
 
+    def _events(self, histories: np.ndarray, offsets: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+        """One number per feature of each softmax: its row, and then the true and the drawn outcomes in ``bits`` each."""
+        outcome_bits = bits * (1 + _DRAWS)
+        kind = np.uint32 if len(self.weights) << outcome_bits <= 2**32 else np.uint64
+        for step in self._softmaxes(histories):
+            outcomes = step.outcomes.astype(kind)
+            for drawn in self._drawn(step, offsets[step.places]):
+                outcomes = outcomes << bits | drawn
+            yield from (rows.astype(kind) << outcome_bits | outcomes for rows in step.rows)
+
     def _rows_of(self, hashes: list[np.ndarray]) -> list[np.ndarray]:
         return [(one >> np.uint64(65 - len(self.weights).bit_length())).view(np.int64) for one in hashes]
 
@@ -177,7 +194,7 @@ class MaxEnt:
         for scores in by_outcome[:-1]:
             remaining -= scores
             outcomes += (remaining >= 0).view(np.uint8)
-        return outcomes.astype(np.int64)
+        return outcomes
 
 
 def stepped(weights: np.ndarray, observed: np.ndarray, expected: np.ndarray, penalty: float) -> np.ndarray:
