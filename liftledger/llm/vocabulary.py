@@ -8,6 +8,7 @@ Frequent tokens are looked up inside tasks; all others stay in a table.
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ ENDING_BYTES = 3
 MAX_FREQUENT_TOKEN_BYTES = 48
 
 _BANDS_PER_DOUBLING = 8
+_SLOTS_PER_TOKEN = 8
 
 
 class Tokens(NamedTuple):
@@ -105,11 +107,12 @@ class FrequentTokens:
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's code, made of its symbol and a hash of all its bytes, and its count if it is frequent, or 0."""
-        ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
+        hashes = _token_hashes(tokens)
+        ranks = self._ranks(tokens, hashes)
         symbols = self.shared_symbols[_ending_hashes(tokens) % len(self.shared_symbols)]
         is_own = ranks < len(self.own_symbols)
         symbols[is_own] = self.own_symbols[ranks[is_own]]
-        codes = symbols + self.n_symbols * (_token_hashes(tokens) % (N_CODES // self.n_symbols))
+        codes = symbols + self.n_symbols * (hashes % (N_CODES // self.n_symbols))
         return codes, np.append(self.counts, 0)[ranks]
 
     def symbol_masses(self, counts: DataFrame, smoothing: float) -> np.ndarray:
@@ -131,6 +134,25 @@ class FrequentTokens:
             masses[parent] = row.sum()
         return rows
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash table of ranks, built once per worker, and the ranks of the few tokens whose slot another has."""
+        ranks = np.arange(len(self.tokens), dtype=np.int32)
+        slots = np.full(2 ** (_SLOTS_PER_TOKEN * len(ranks)).bit_length(), len(ranks), np.int32)
+        places = _token_hashes(self.tokens) & len(slots) - 1
+        slots[places] = ranks
+        return slots, ranks[slots[places] != ranks]
+
+    def _ranks(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each token's place among the frequent ones, by a comparison of all its bytes; their number if it has none."""
+        (slots, displaced), absent = self._index, len(self.tokens)
+        ranks = slots[hashes & len(slots) - 1]
+        held = np.flatnonzero(ranks < absent)
+        unequal = held[pc.not_equal(tokens.take(held), self.tokens.take(ranks[held])).to_numpy(zero_copy_only=False)]
+        places = pc.index_in(tokens.take(unequal), self.tokens.take(displaced)).fill_null(len(displaced))
+        ranks[unequal] = np.append(displaced, absent)[places.to_numpy()]
+        return ranks
+
 
 def _token_hashes(tokens: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(tokens)

@@ -10,7 +10,7 @@ import pytest
 from liftledger.llm import sharded_maxent
 from liftledger.llm.language_model import LanguageModel, TrainingSettings
 from liftledger.llm.maxent import MaxEnt, histories_of, seeds_of
-from liftledger.llm.vocabulary import tokenize
+from liftledger.llm.vocabulary import FrequentTokens, tokenize
 from tests.llm.brute_force import by_counting, tokens_of
 from tests.llm.support import documents, in_any_order, numbered, odd_rows, prose
 
@@ -184,3 +184,32 @@ def test_shards_learn_what_one_tasks_weights_cannot_hold_and_dense_models_reprod
                 one.add_counts_after(histories[:, own], seeds[own], *sums[home])
         dense = [one.updated(*own_sums, cramped.penalty) for one, own_sums in zip(dense, sums, strict=True)]
     assert all(np.array_equal(one.weights, shard.weights) for one, shard in zip(dense, shards, strict=True))
+
+
+@pytest.mark.parametrize("n_frequent", [0, 1, 3_000])
+def test_tokens_that_share_a_slot_keep_their_own_counts(n_frequent):
+    words = [b"", *(b"w%d" % number for number in range(9_000))]
+    counts = np.arange(n_frequent, 0, -1)
+    frequent = FrequentTokens.arranged(pa.array(words[:n_frequent], pa.binary()), counts, 4, 20)
+    found = frequent.look_up(pa.array(words[::-1], pa.binary()))[1]
+    assert found[::-1].tolist() == [*counts, *[0] * (len(words) - n_frequent)]
+
+
+@pytest.mark.parametrize("width", [3, 32, 256])
+def test_sorted_counts_equal_counts_added_one_by_one(width, monkeypatch):
+    monkeypatch.setattr("liftledger.llm.maxent._SYMBOLS_PER_SORT", 70)
+    rng = np.random.default_rng(width)
+    model = MaxEnt(rng.random((width, width)), rng.normal(0, 0.3, (2**10, width)).astype(np.float32))
+    codes, lengths = rng.integers(0, 2**32, 200), np.array([1, 150, 49])
+    found, expected = np.zeros((2, 2, *model.weights.shape))
+    model.add_counts(codes, lengths, *found)
+
+    offsets = seeds_of(codes, lengths).astype(np.float32) / 2**24
+    for step in model._softmaxes(histories_of(codes, lengths)):
+        draws = model._drawn(step, offsets[step.places])
+        for rows in step.rows:
+            for row, outcome, *drawn in zip(rows, step.outcomes, *draws, strict=True):
+                expected[0, row, outcome] += 1
+                for one in drawn:
+                    expected[1, row, one] += 1 / len(drawn)
+    assert np.array_equal(found, expected)
