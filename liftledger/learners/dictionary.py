@@ -43,6 +43,12 @@ def learn_features(rows: DataFrame, numeric: Sequence[str], categorical: Sequenc
     return FeatureSpace(list(numeric), levels).require_any()
 
 
+def too_many_to_sum(counts: Sequence[int]) -> bool:
+    """Whether categories with these numbers of values are too wide for a linear model to be solved from sums."""
+    pairs = sum(one * other for one, other in combinations(counts, 2))
+    return sum(counts) > MAX_SUMMED_VALUES or pairs > MAX_SUMMED_PAIRS
+
+
 def load_features(spark: SparkSession, folder: str) -> Features:
     """The features that ``Features.save`` stored in a folder."""
     stored = Location(spark, f"{folder}/features.json").read_json()
@@ -89,8 +95,7 @@ class FeatureDictionary(Features):
 
     @property
     def is_wide(self) -> bool:
-        pairs = sum(one * other for one, other in combinations(self.counts.values(), 2))
-        return sum(self.counts.values()) > MAX_SUMMED_VALUES or pairs > MAX_SUMMED_PAIRS
+        return too_many_to_sum(list(self.counts.values()))
 
     @cached_property
     def listed(self) -> FeatureSpace:

@@ -138,12 +138,17 @@ class FeatureSpace(Features):
 
     @classmethod
     def learn_each(
-        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], drop_first: bool = True
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        drop_first: bool = True,
+        max_values: int | None = None,
     ) -> dict[int, "FeatureSpace"]:
         """``learn`` in one pass for each ``campaign_id`` that has rows. Each value is fetched once, as its feature."""
         as_text = F.array(*[F.col(name).cast("string") for name in categorical])
         distinct = rows.select("campaign_id", F.posexplode_outer(as_text)).distinct()
-        found = collect_small(distinct, "category values", MAX_LISTED_VALUES)
+        found = collect_small(distinct, "category values", max_values or MAX_LISTED_VALUES)
         levels = {campaign_id: {column: [] for column in categorical} for campaign_id in {row[0] for row in found}}
         for campaign_id, place, value in sorted(row for row in found if row[2] is not None):
             levels[campaign_id][categorical[place]].append(value)

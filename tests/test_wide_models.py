@@ -1,9 +1,11 @@
 """Linear models whose category values are never fetched, against those solved from sums."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
-from liftledger import DataCheckError, SizeLimitError
+from liftledger import DataCheckError, SizeLimitError, TargetedCampaign, Warehouse, campaign_table, evaluate_campaigns
 from liftledger.estimators.bootstrap import bootstrap_extra_revenue
 from liftledger.estimators.xlearner import UpliftModel
 from liftledger.learners import dictionary, wide
@@ -11,6 +13,7 @@ from liftledger.learners.dictionary import FeatureDictionary, learn_features
 from liftledger.learners.linear import Logistic, Ridge
 from liftledger.learners.space import FeatureSpace
 from liftledger.learners.wide import WideModel
+from liftledger.plans.study import StudySettings
 from tests.support import to_pandas
 
 NUMERIC, CATEGORICAL = ["spend", "level"], ["postcode"]
@@ -102,3 +105,18 @@ def test_a_hundred_thousand_values_are_fitted_without_being_fetched(spark, monke
     # Three rows against a penalty of 1 keep three quarters of a device's distance from the mean.
     error = F.abs(F.col("fitted") - 0.75 * F.col("y"))
     assert model.score(rows, "fitted").where("device > 0").agg(F.max(error)).first()[0] < 1e-3
+
+
+def test_the_report_studies_campaigns_with_wide_features_one_by_one(spark, tiny_dir, monkeypatch, caplog):
+    campaigns = campaign_table(spark, {1: TargetedCampaign("THAW26", "2026-02-26", "2026-03-26")})
+
+    def report():
+        return evaluate_campaigns(Warehouse.in_folder(spark, tiny_dir), campaigns, settings=StudySettings()).first()
+
+    jointly = report()
+    for limit in ("MAX_INLINE_VALUES", "MAX_SUMMED_VALUES", "MAX_LISTED_VALUES"):
+        monkeypatch.setattr(dictionary, limit, 10)
+    with caplog.at_level(logging.INFO, "liftledger"):
+        alone = report()
+    assert "one by one" in caplog.text and jointly.error is None
+    assert alone.extra_revenue == pytest.approx(jointly.extra_revenue, rel=1e-3)
