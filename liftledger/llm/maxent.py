@@ -36,6 +36,9 @@ _SYMBOLS_PER_BATCH = 2**13
 _SYMBOLS_PER_BLOCK = 2**10
 _ROW_ALIGNMENT_BYTES = 128
 
+# Trained weights are multiples of this. A softmax mostly waits for memory, and in 16 bits it has half as much to fetch.
+_WEIGHT_UNIT = 2.0**-11
+
 # Counts are added in the order of their rows. Sorting costs far less than waiting for memory at every count.
 _SYMBOLS_PER_SORT = 2**17 + 2**16
 _EVENTS_PER_BLOCK = 2**14
@@ -118,11 +121,15 @@ class MaxEnt:
         return replace(self, weights=stepped(self.weights, observed, expected, penalty))
 
     @cached_property
-    def _factors(self) -> np.ndarray:
-        """The exponentials of the weights, so that a softmax only multiplies. Rows start where cache lines do."""
-        space = np.empty(self.weights.nbytes + _ROW_ALIGNMENT_BYTES, np.uint8)
-        aligned = space[-space.ctypes.data % _ROW_ALIGNMENT_BYTES :][: self.weights.nbytes]
-        return np.exp(self.weights, out=aligned.view(self.weights.dtype).reshape(self.weights.shape))
+    def _in_units(self) -> np.ndarray:
+        """The weights in ``_WEIGHT_UNIT``, as 16-bit integers if that loses nothing. Rows start where cache lines do."""
+        units = self.weights / _WEIGHT_UNIT
+        if _N_FEATURES * np.abs(units).max() < 2**15 and np.array_equal(units, narrow := units.astype(np.int16)):
+            units = narrow
+        space = np.empty(units.nbytes + _ROW_ALIGNMENT_BYTES, np.uint8)
+        aligned = space[-space.ctypes.data % _ROW_ALIGNMENT_BYTES :][: units.nbytes].view(units.dtype)
+        aligned[:] = units.ravel()
+        return aligned.reshape(units.shape)
 
     @cached_property
     def _shares(self) -> np.ndarray:
@@ -177,9 +184,13 @@ class MaxEnt:
         """For each block of a step: its places, every outcome's score, and the totals that make those probabilities."""
         for first in range(0, len(step.outcomes), _SYMBOLS_PER_BLOCK):
             block = slice(first, first + _SYMBOLS_PER_BLOCK)
-            scores = self._shares.take(step.share_rows[block], axis=0)
-            for rows in step.rows:
-                scores *= self._factors.take(rows[block], axis=0)
+            logits = self._in_units.take(step.rows[0][block], axis=0)
+            for rows in step.rows[1:]:
+                logits += self._in_units.take(rows[block], axis=0)
+            scores = logits.astype(np.float32)
+            scores *= _WEIGHT_UNIT
+            np.exp(scores, out=scores)
+            scores *= self._shares.take(step.share_rows[block], axis=0)
             yield block, scores, np.einsum("ij->i", scores)
 
     def _drawn(self, step: _Softmax, offsets: np.ndarray) -> np.ndarray:
@@ -205,7 +216,7 @@ def stepped(weights: np.ndarray, observed: np.ndarray, expected: np.ndarray, pen
     """
     gradient = observed - expected - penalty * weights
     curvature = _N_FEATURES * (observed + expected) / 2 + penalty
-    return (weights + gradient / curvature).astype(np.float32)
+    return (np.rint((weights + gradient / curvature) / _WEIGHT_UNIT) * _WEIGHT_UNIT).astype(np.float32)
 
 
 def unpacked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

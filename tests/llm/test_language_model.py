@@ -213,3 +213,14 @@ def test_sorted_counts_equal_counts_added_one_by_one(width, monkeypatch):
                 for one in drawn:
                     expected[1, row, one] += 1 / len(drawn)
     assert np.array_equal(found, expected)
+
+
+@pytest.mark.parametrize("largest", [1, 6])
+def test_weights_score_alike_whether_or_not_they_fit_in_16_bits(largest):
+    rng = np.random.default_rng(0)
+    on_grid = MaxEnt(rng.random((4, 4)), (largest - rng.integers(0, 2**11, (64, 4)) / 2**11).astype(np.float32))
+    # Adding one number to all weights changes no softmax.
+    shifted = replace(on_grid, weights=on_grid.weights - np.float32(largest + 1e-4))
+    text = rng.integers(0, 2**32, 50), np.array([50])
+    assert (on_grid._in_units.itemsize, shifted._in_units.itemsize) == (2 if largest == 1 else 4, 4)
+    assert on_grid.log10_probabilities(*text) == pytest.approx(shifted.log10_probabilities(*text), abs=1e-5)
