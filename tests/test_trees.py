@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from liftledger import Learners, StudySettings, TargetedStudy
 from liftledger.diagnostics.uplift import BASELINE_FEATURE, explain_uplift
 from liftledger.estimators.xlearner import UpliftModel
+from liftledger.learners import trees
 from liftledger.learners.shapley import TreeExplainer
 from liftledger.learners.space import FeatureSpace
 from liftledger.learners.trees import BoostedRegressor
@@ -145,3 +146,20 @@ def test_double_machine_learning_on_full_size_trees_agrees_with_the_yardstick(sp
     assert found == pytest.approx([ate, error, ate - 1.96 * error, ate + 1.96 * error])
     assert abs(ate - yardstick.effect) <= 0.15 * yardstick.effect + 3 * yardstick.se
     assert yardstick.se / 2 < error < 2 * yardstick.se
+
+
+def test_fits_too_large_to_share_the_cache_take_turns(customers, monkeypatch):
+    folded = customers.withColumn("fold", F.pmod(F.hash("customer_rk"), 3))
+    cross_fit = partial(BoostedRegressor(trees=2, depth=2).cross_fit, folded, SPACE, F.col("y"), 3)
+    side_by_side, fit, events = cross_fit(), BoostedRegressor.estimator.fit, []
+
+    def watched(booster, rows):
+        events.append("began")
+        fitted = fit(booster, rows)
+        events.append("ended")
+        return fitted
+
+    monkeypatch.setattr(BoostedRegressor.estimator, "fit", watched)
+    monkeypatch.setattr(trees, "CACHE_BYTES_PER_CORE", 1)
+    assert_same_rows(cross_fit().score(folded, "fitted"), side_by_side.score(folded, "fitted"))
+    assert events == ["began", "ended"] * 3
