@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -124,3 +125,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffled_records(spark, job) -> int:
+    """Run a job, and count the records that it writes to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(number) for number in scala.statusTracker().getJobIdsForTag(tag)]
+    stages = {stage for found in jobs for stage in found.stageIds if tracker.getStageInfo(stage)}
+    assert stages
+    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
