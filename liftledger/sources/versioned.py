@@ -94,13 +94,16 @@ class VersionedTable:
         """The partitions that these rows fall into."""
         return [name for (name,) in collect_small(rows.select(self._partition.cast("string")).distinct(), "partitions")]
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Any] = (), **notes: Any) -> None:
-        """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does."""
+    def replace(self, rows: DataFrame, partitions: Iterable[Any] = (), *, rebalance: bool = True, **notes: Any) -> None:
+        """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does.
+
+        Without ``rebalance``, each task writes the rows that it has, which spares them a shuffle.
+        """
         emptied = set(map(str, partitions))
         kept = {name: folder for name, folder in self.version.folders.items() if name not in emptied}
         if kept:
             rows = self._in_stored_types(rows)
-        folders = kept | self._write_partitions(rows)
+        folders = kept | self._write_partitions(rows, rebalance)
         version = Version(self.version.number + 1, folders, rows.schema.jsonValue(), self.version.notes | notes)
         self._version_file(version.number).create_json(asdict(version))
         self.version = version
@@ -117,13 +120,14 @@ class VersionedTable:
             raise SchemaError(f"{self.root.path} has the columns {stored.names}, not {rows.columns}")
         return rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in stored])
 
-    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+    def _write_partitions(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         folder = f"v{self.version.number + 1:06d}-{uuid4().hex[:8]}"
         if self._partition is None:
             rows.write.parquet((self.root / folder).path)
             return {"all": folder}
+        placed = rows.withColumn("part", self._partition)
         # Rebalancing gives few files to small partitions and several tasks to large ones.
-        balanced = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        balanced = placed.hint("rebalance", "part") if rebalance else placed
         balanced.write.parquet((self.root / folder).path, partitionBy="part")
         written = [name for name in (self.root / folder).names() if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}

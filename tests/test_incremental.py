@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger import Period
-from liftledger.plans import multi_campaign
+from liftledger.plans import incremental, multi_campaign
 from liftledger.plans.incremental import ORDER_IDS_PER_RUN, CurrentOrders, DailyRevenue
 from liftledger.plans.multi_campaign import store_analysis_tables, update_campaign_effects
 from liftledger.queries.portfolio_sql import MULTI_CAMPAIGN_EFFECTS
 from liftledger.sources.exports import read_export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from tests.support import assert_same_rows, duckdb_over, table, tuples
+from tests.support import assert_same_rows, duckdb_over, shuffled_records, table, tuples
 
 
 def orders_of(spark, *rows):
@@ -107,3 +107,19 @@ def test_a_stopped_run_resumes_with_the_missing_campaigns(odd_warehouse, odd_dir
     expected = duckdb_over(odd_dir).sql(MULTI_CAMPAIGN_EFFECTS).to_arrow_table()
     assert_same_rows(update_campaign_effects(*arguments), expected)
     assert evaluated == [[1, 2], [3, 4], [1, 3, 4, 5]]
+
+
+def test_stored_orders_that_a_load_does_not_resend_stay_out_of_its_shuffles(spark, tmp_path, monkeypatch):
+    stored, split = CurrentOrders(spark, str(tmp_path)), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stored.apply(orders_of(spark, *[(key, None, 1, "2026-02-01") for key in range(2_000)]), "first")
+    load = orders_of(spark, (7, None, 2, "2026-03-01"), (8, None, 3, "2026-01-01"), (2_000, None, 4, "2026-03-01"))
+    # At most the stored ids travel, and those once.
+    assert shuffled_records(spark, lambda: stored.apply(load, "second")) < 2_100
+    merged = stored.read()
+    assert merged.count() == 2_001 and spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+    changed = merged.select("order_id", "paid_wo_bonuses_amt").where("paid_wo_bonuses_amt > 1")
+    assert tuples(changed) == [(7, 2), (2_000, 4)]
+
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_IDS", 1)
+    stored.apply(load, "second")
+    assert_same_rows(stored.read(), merged)
