@@ -25,7 +25,8 @@ from liftledger.sources.small import collect_small
 
 log = logging.getLogger(__name__)
 
-ORDERS_PER_BUCKET = 50_000_000
+# One task totals a whole bucket, so this bounds its memory.
+ORDERS_PER_BUCKET = 4_000_000
 MIN_BUCKETS = 4
 MAX_BUCKETS = 100_000
 
@@ -158,10 +159,19 @@ def _is_on(days: list | set) -> Column:
 
 
 def _totals(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_rk").agg(
+    """Days are marked as bits, 64 to a number, since a distinct count would hold an entry per customer and day."""
+    day = F.unix_date(ORDER_DAY)
+    spans = orders.groupBy("customer_rk", F.shiftright(day, 6)).agg(
         F.count("*").alias("order_rows"),
-        F.count_distinct(ORDER_DAY).alias("order_days"),
-        money(F.sum(REVENUE)).alias("revenue"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))).alias("days"),
+        F.sum(REVENUE).alias("revenue"),
         F.min("created_dttm").alias("first_order"),
         F.max("created_dttm").alias("last_order"),
     )
+    return spans.groupBy("customer_rk").agg(
+        F.sum("order_rows").alias("order_rows"),
+        F.zeroifnull(F.sum(F.bit_count("days"))).alias("order_days"),
+        money(F.sum("revenue")).alias("revenue"),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftledger import DataCheckError, Period, TargetedCampaign
 from liftledger.functions.ids import with_clean_ids
 from liftledger.operators.analysis import active_customers
-from liftledger.plans.order_history import OrderHistory
+from liftledger.plans.order_history import Layout, OrderHistory, _totals
 from liftledger.sources.schemas import ORDERS
 from tests.support import assert_same_rows, plan_of, table, tuples
 
@@ -72,3 +72,15 @@ def test_running_again_adds_only_what_is_missing(spark, orders, tmp_path):
     assert files() == complete
     with pytest.raises(ValueError, match="is taken"):
         OrderHistory.store(orders, history.name, str(tmp_path / "elsewhere"))
+
+
+def test_a_large_history_gets_buckets_that_a_task_can_total(orders, monkeypatch):
+    monkeypatch.setattr(type(orders), "count", lambda _: 300_000_000)
+    assert 300_000_000 / Layout.suited_to(orders).buckets <= 4_000_000
+
+
+def test_days_are_counted_once_over_any_span(spark):
+    day = F.date_from_unix_date(F.when(F.col("id") < 600, F.col("id") % 300 - 100).cast("int"))
+    columns = {"created_date": day, "created_dttm": day.cast("timestamp_ntz"), "paid_wo_bonuses_amt": F.lit(1)}
+    rows = spark.range(602).withColumns({"customer_rk": F.when(F.col("id") < 601, "a").otherwise("b"), **columns})
+    assert [row[:4] for row in tuples(_totals(rows))] == [("a", 601, 300, 601.0), ("b", 1, 0, 1.0)]
