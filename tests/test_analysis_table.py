@@ -143,3 +143,14 @@ def test_only_the_needed_days_of_a_partitioned_table_are_read(spark, odd_dir, od
 
     partitioned = load_analysis_table(Warehouse(spark, open_table), CAMPAIGN, STUDY_PERIOD)
     assert_same_rows(partitioned, load_analysis_table(odd_warehouse, CAMPAIGN, STUDY_PERIOD))
+
+
+def test_tasks_are_sized_by_orders_times_campaigns(spark, odd_warehouse, monkeypatch):
+    orders, campaigns = located_orders(odd_warehouse), odd_warehouse.campaigns
+    plain = analysis_tables(orders, campaigns)
+    tasks, targeted = spark.sparkContext.defaultParallelism + 9, campaigns.where("mechanic_type = 'CRM'").count()
+    with monkeypatch.context() as larger:
+        larger.setattr(type(orders), "count", lambda _: tasks * 1_000_000 // targeted)
+        divided = analysis_tables(orders, campaigns)
+    assert divided.rdd.getNumPartitions() >= tasks
+    assert_same_rows(divided, plain)
