@@ -94,11 +94,12 @@ def ranking_quality(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     ordered, _ = with_preceding_total(ties, [*map(F.col, by), F.col("level")], size, "before")
     totals = ordered.groupBy(*by).agg(
-        F.min("before").alias("before_group"),
         F.sum(size).alias("n_test"),
         (F.sum("predicted") / F.sum(size)).alias("predicted_effect"),
         (F.sum(size * mean) / F.sum(size)).alias("observed_effect"),
     )
+    # The groups' offsets follow from their sizes, so the running count over all predictions is needed only once.
+    totals, _ = with_preceding_total(totals, list(map(F.col, by)), F.col("n_test"), "before_group")
     count, gap = F.col("n_test"), mean - F.col("observed_effect")
     rank = (F.col("before") - F.col("before_group") + size / 2) / count - 0.5
     qini = F.sum(size * rank * gap) / count

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from liftledger import FULL, UNTRIMMED, TargetedStudy
 from liftledger.diagnostics.balance import BALANCE_FEATURES
-from liftledger.estimators.validation import validate_out_of_time
+from liftledger.estimators import validation
+from liftledger.estimators.validation import ranking_quality, validate_out_of_time
 from liftledger.plans.joint_study import JointStudy
 from liftledger.plans.report import evaluate_targeted
 from liftledger.queries import portfolio, portfolio_sql, regional, uplift
@@ -144,3 +145,17 @@ def test_validation_needs_a_finished_campaign(spark, odd_dir, tiny_dir):
     none, some = (uplift.uplift_temporal_validation(spark, folder) for folder in (odd_dir, tiny_dir))
     assert none.isEmpty() and none.dtypes == some.dtypes
     assert to_pandas(some).dropna().groupby("learner").size().nunique() == 1
+
+
+def test_the_running_count_of_predictions_is_computed_once(spark, monkeypatch):
+    counted, number = spark.sparkContext.accumulator(0), validation.with_preceding_total
+    watch = F.udf(lambda before: counted.add(1) or before, "long")
+
+    def watched(rows, order, count, into):
+        numbered, total = number(rows, order, count, into)
+        return numbered.withColumn(into, watch(into)) if "level" in rows.columns else numbered, total
+
+    monkeypatch.setattr(validation, "with_preceding_total", watched)
+    rows = spark.range(8).selectExpr("id div 4 AS trial", "double(id) AS prediction", "double(id) AS term")
+    assert [row.qini for row in ranking_quality(rows, ["trial"]).collect()] == [0.3125, 0.3125]
+    assert counted.value == 8
