@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,6 +222,15 @@ class FeatureSpace(Features):
         """The features as an MLlib vector that stores no zeros."""
         return sparse_vector(self.size, self.numbers(), self.positions())
 
+    def dense_vector(self) -> Column:
+        """The features as an MLlib vector with all its zeros, which for few features is quicker to build and read."""
+        parts, start = [F.array(*self.numbers()).cast("array<double>")], len(self.numeric)
+        for position, count in zip(self.positions(), map(len, self.levels.values()), strict=True):
+            one_among_zeros = constant([0.0] * count + [1.0] + [0.0] * count, "array<double>")
+            parts.append(F.slice(one_among_zeros, F.coalesce(start + count + 1 - position, F.lit(1)), count))
+            start += count
+        return array_to_vector(F.concat(*parts))
+
     def design(self, batch: pa.RecordBatch, leading: Sequence[np.ndarray | float] = ()) -> Design:
         """The features of a batch of rows, after the ``leading`` columns, without the zeros of their indicators."""
         columns = [*leading, *(batch[name].cast(pa.float64(), False).fill_null(0).to_numpy() for name in self.numeric)]

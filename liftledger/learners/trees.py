@@ -1,4 +1,4 @@
-"""Gradient-boosted trees, fitted by MLlib."""
+"""MLlib's gradient-boosted trees. On large tables they are fitted from sums per bin (see ``binned``)."""
 
 import math
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from liftledger.errors import DataCheckError
 from liftledger.functions.columns import constant
 from liftledger.functions.draws import DEFAULT_SEED
 from liftledger.learners.base import NO_ROWS, FoldModels
+from liftledger.learners.binned import fit_from_bins
 from liftledger.learners.dictionary import load_features
 from liftledger.learners.space import Features, FeatureSpace
 from liftledger.sources.files import Location
@@ -31,6 +32,12 @@ MAX_ROWS_PER_TASK = 500_000
 CACHED_BYTES_PER_ROW = 256
 CACHE_BYTES_PER_CORE = 384 * 2**20
 
+# Passes in Python take longer to start than MLlib's, and make up for it from about this many rows.
+MIN_ROWS_TO_BIN = 750_000
+
+# Up to this many features, rows are scored as dense vectors, which are never stored.
+MAX_DENSE_FEATURES = 256
+
 _MLLIB_INPUTS = ("_features", "_label", "_weight")
 
 _cache_freed = Condition()
@@ -50,7 +57,11 @@ class TreeModel:
         return isinstance(self.ensemble, GBTClassificationModel)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
-        scored = self.ensemble.transform(self.space.with_vector(rows, "_features", self.indicators))
+        if self.indicators is None and 0 < self.space.size <= MAX_DENSE_FEATURES:
+            encoded = rows.withColumn("_features", self.space.listed.dense_vector())
+        else:
+            encoded = self.space.with_vector(rows, "_features", self.indicators)
+        scored = self.ensemble.transform(encoded)
         value = vector_to_array(F.col("probability"))[1] if self.is_classifier else F.col("_prediction")
         return scored.select(*rows.drop(into).columns, value.alias(into))
 
@@ -123,10 +134,15 @@ class _Boosted:
         )
         # MLlib bins every feature of every row, although no split can use an indicator too rare to fill a leaf.
         indicators = space.common_indicators(training, self.min_leaf)
-        encoded = space.with_vector(training, "_features", indicators).select("customer_rk", *_MLLIB_INPUTS)
+        encoded = space.with_vector(labelled, "_features", indicators).select("customer_rk", *_MLLIB_INPUTS)
         count, width = labelled.count(), space.size if indicators is None else len(space.numeric) + len(indicators)
+        # A label or weight may be another model's prediction, which an earlier filter would compute again.
+        laid_out = _in_fixed_layout(encoded, count).dropna(subset=["_label", "_weight"])
+        if count >= MIN_ROWS_TO_BIN:
+            ensemble = fit_from_bins(booster, laid_out, len(space.numeric), len(space.categorical))
+            return TreeModel(space, ensemble, indicators)
         with _room_in_cache(rows.sparkSession, count * (4 * width + CACHED_BYTES_PER_ROW)):
-            return TreeModel(space, booster.fit(_in_fixed_layout(encoded, count)), indicators)
+            return TreeModel(space, booster.fit(laid_out), indicators)
 
     def cross_fit(self, rows: DataFrame, space: Features, label: Column, folds: int) -> FoldModels:
         return FoldModels.fit(self, rows, space, label, folds)
