@@ -8,6 +8,7 @@ tabulated once and explaining a batch of customers is a table lookup (Yang 2021)
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Row, SparkSession
@@ -42,17 +43,25 @@ class TreeExplainer:
                 baseline += weight * value * shares.prod()
                 if conditions:
                     table = weight * value * _shapley_table(shares)
-                    leaves.append(_Leaf(np.array(list(conditions)), lower[:, None], upper[:, None], table))
+                    leaves.append(_Leaf(np.array(list(conditions)), lower, upper, table))
         return cls(baseline, leaves)
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """For a matrix of customers by features, each feature's part of each prediction."""
         values = np.ascontiguousarray(matrix.T)
         parts = np.zeros_like(values)
+
+        @cache
+        def meets(feature: int, lower: float, upper: float) -> np.ndarray:
+            return ((values[feature] > lower) & (values[feature] <= upper)).view(np.uint8)
+
         for leaf in self.leaves:
-            tested = values[leaf.features]
-            met = (tested > leaf.lower) & (tested <= leaf.upper)
-            parts[leaf.features] += leaf.table.take((1 << np.arange(len(met))) @ met, axis=1)
+            met = np.zeros(len(matrix), np.min_scalar_type(leaf.table.shape[1] - 1))
+            for condition in zip(leaf.features[::-1], leaf.lower[::-1], leaf.upper[::-1], strict=True):
+                met += met + meets(*condition)
+            patterns = met.astype(np.intp)
+            for feature, by_pattern in zip(leaf.features, leaf.table, strict=True):
+                parts[feature] += by_pattern.take(patterns)
         return parts.T
 
 

@@ -17,7 +17,7 @@ from liftledger.queries import effects, effects_sql, propensity, propensity_sql,
 from liftledger.session import concurrently
 from tests import dense
 from tests.invented import confounded_customers
-from tests.support import assert_same_rows, duckdb_over, from_pandas, to_pandas
+from tests.support import assert_same_rows, duckdb_over, from_pandas, plan_of, to_pandas
 
 SPACE = FeatureSpace(["revenue_pre", "orders_cnt"], {"customer_segment": ["b", "c"]})
 SMALL = {"trees": 6, "learning_rate": 0.5, "depth": 3, "min_leaf": 40}
@@ -163,3 +163,26 @@ def test_fits_too_large_to_share_the_cache_take_turns(customers, monkeypatch):
     monkeypatch.setattr(trees, "CACHE_BYTES_PER_CORE", 1)
     assert_same_rows(cross_fit().score(folded, "fitted"), side_by_side.score(folded, "fitted"))
     assert events == ["began", "ended"] * 3
+
+
+def test_few_features_are_scored_without_json_and_to_the_same_digits(spark, model, monkeypatch):
+    segment = F.get(F.lit(["a", "b", "c", "unseen"]), (F.col("id") % 5).cast("int")).alias("customer_segment")
+    revenue = F.when(F.col("id") % 7 > 0, F.col("id") * 1.5).alias("revenue_pre")
+    rows = spark.range(300).select(segment, revenue, (F.col("id") % 9).alias("orders_cnt"))
+    direct = model.tau_1.score(rows, "fitted")
+    assert "json" not in plan_of(direct).lower()
+    monkeypatch.setattr(trees, "MAX_DENSE_FEATURES", 0)
+    assert direct.collect() == model.tau_1.score(rows, "fitted").collect()
+
+
+def test_a_condition_that_many_leaves_share_is_tested_once(spark, customers, model):
+    class Counted(float):
+        def __gt__(self, other):
+            comparisons.append(other)
+            return float(self) > other
+
+    points, comparisons = SPACE.matrix(customers.limit(3).toArrow().combine_chunks().to_batches()[0]), []
+    points, once = np.frompyfunc(Counted, 1, 1)(points), TreeExplainer.of(spark, model.tau_0)
+    expected, needed = 5 * once.contributions(points).astype(float), len(comparisons)
+    assert TreeExplainer(0.0, once.leaves * 5).contributions(points).astype(float) == pytest.approx(expected)
+    assert len(comparisons) == 2 * needed > 0
