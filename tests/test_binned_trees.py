@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from liftledger.estimators.propensity import fit_propensity
 from liftledger.learners import binned, trees
 from liftledger.learners.space import FeatureSpace
 from liftledger.learners.trees import BoostedClassifier, BoostedRegressor, TreeModel
@@ -64,3 +65,12 @@ def test_a_label_is_computed_once_per_customer(spark, customers):
     label = F.udf(lambda value: calls.add(1) or value, "double")("y")
     BoostedRegressor(trees=1, depth=1).fit(customers, SPACE, label)
     assert calls.value == customers.count()
+
+
+def test_the_first_of_two_equivalent_features_gets_their_importance(spark, customers, monkeypatch):
+    rows = customers.withColumn("mirrored", -F.col("visits"))
+    learner = BoostedClassifier(trees=2, depth=3, min_leaf=100)
+    spend, visits, *indicators = fit_propensity(rows, SPACE, learner).importances(spark)
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_BIN", 10_000)
+    found = fit_propensity(rows, FeatureSpace([*SPACE.numeric, "mirrored"], SPACE.levels), learner)
+    assert visits > 0 and found.importances(spark) == [spend, visits, 0, *indicators]
