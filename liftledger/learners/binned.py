@@ -3,254 +3,393 @@
 For every tree level, MLlib visits every feature of every row, although nearly all of them are indicators that are 0.
 Here tasks visit only the numbers and the indicators that are 1, and only in the smaller of two sibling nodes: the
 other's sums are what is left of the parent's. Spark adds up those sums, whose size depends on the features alone.
+Models on several samples of one table, such as folds or resamples, share the binned rows and every pass over them.
 
 Thresholds, tried features, losses and gains are MLlib's, and so are the trees, except where rounding errors decide
 there: of equally good splits the first is taken, and a node of equal residuals has its turn at the tried features.
 All terms are multiples of a power of two at which doubles add exactly, so no result depends on the order of the sums.
 """
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 from itertools import islice
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftledger.functions.columns import named
-from liftledger.learners.ensembles import Booster, Ensemble, as_ensemble, candidate_thresholds, tried_features
-from liftledger.learners.sums import MERGE_LANES, doubles
+from liftledger.learners.ensembles import Booster, Ensemble, candidate_thresholds, tried_features
+from liftledger.learners.forests import Forest, Tree
+from liftledger.learners.sums import MAX_SUMS_PER_PASS, MERGE_LANES, doubles
 from liftledger.sources.workspace import ship_package
 
 # A pass has a task per core, as long as that gives each a number of rows between these bounds.
 MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Each shard of the rows sends sums for every model. So tasks divide the models rather than make shards much smaller.
+ROWS_PER_SHARD = 100_000
+MAX_MODELS_PER_TASK = 32
+
 # A task holds the rows of this many Arrow batches at a time.
 BATCHES_PER_BLOCK = 16
 
+_Split = tuple[int, int, int]
+_Sums = dict[int, np.ndarray]
+# For some models, the splits of the growing tree and the leaves whose sums are needed.
+_Wanted = dict[int, tuple[list[_Split], list[int]]]
+
 
-def fit_from_bins(booster: Booster, rows: DataFrame, numbers: int, categories: int) -> Ensemble:
+def fit_from_bins(booster: Booster, rows: DataFrame, count: int, numbers: int, categories: int) -> Ensemble:
     """``booster.fit(rows)`` for sparse vectors of some ``numbers`` and then indicators, at most one per category."""
-    spark, logistic = rows.sparkSession, isinstance(booster, GBTClassifier)
-    thresholds = candidate_thresholds(booster, rows)
-    label, weight = F.col(booster.getLabelCol()).cast("double"), F.col(booster.getWeightCol()).cast("double")
-    label = 2 * label - 1 if logistic else label
-    count, total, squares = rows.agg(F.count("*"), F.sum(weight), F.sum(weight * label * label)).first()
-    bins = _Bins(thresholds, numbers, categories, booster.getMaxBins())
-    loss = _Loss(logistic, math.ulp(2 * total), math.ulp(8 * math.sqrt(total * squares)))
+    bins = Bins([candidate_thresholds(booster, rows)], numbers, categories)
+    (forest,) = grow_forests(booster, rows, count, bins, F.array(booster.getLabelCol()), F.array(F.lit(1)))
+    return forest.as_ensemble(rows.sparkSession, booster)
+
+
+def grow_forests(
+    booster: Booster, rows: DataFrame, count: int, bins: "Bins", labels: Column, copies: Column
+) -> list[Forest]:
+    """The trees of each model that has ``bins``, from about ``count`` rows.
 
+    The array ``copies`` says how often a row counts for each model. ``labels`` has one label for each, or one for all.
+    """
+    spark, logistic, models = rows.sparkSession, isinstance(booster, GBTClassifier), range(bins.models)
     ship_package(spark)
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
-    tasks = max(tasks, math.ceil(count / MAX_ROWS_PER_TASK))
-    vector = F.unwrap_udt(booster.getFeaturesCol())
-    inputs = {"indices": vector["indices"], "values": vector["values"], "label": label, "weight": weight}
-    batches = rows.select(*named(inputs)).mapInArrow(bins.encode, "arrays binary").repartition(tasks)
-    unfitted = blocks = batches.rdd.mapPartitions(_in_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def summed(tree: _Tree, nodes: list[int]) -> np.ndarray:
-        sums = blocks.map(partial(_Block.sums, tree=tree, nodes=nodes, bins=bins, loss=loss))
-        return sums.treeReduce(add) if tasks > MERGE_LANES else sums.reduce(add)
-
-    trees, cached = [], []
+    groups, shards = _division(count, bins.models, spark.sparkContext.defaultParallelism)
+    vector, weight = F.unwrap_udt(booster.getFeaturesCol()), F.col(booster.getWeightCol()).cast("double")
+    inputs = {"indices": vector["indices"], "values": vector["values"], "weight": weight}
+    inputs |= {"labels": labels.cast("array<double>"), "copies": copies.cast("array<smallint>")}
+    encode = partial(_encoded, bins=bins, groups=groups, shards=shards)
+    batches = rows.select(*named(inputs)).mapInArrow(encode, "task int, arrays binary")
+    in_blocks = partial(_in_blocks, bins=bins, groups=groups, logistic=logistic)
+    blocks = batches.repartitionById(groups * shards, "task").rdd.mapPartitions(in_blocks)
+    unfitted, shape = blocks.persist(StorageLevel.MEMORY_AND_DISK), (bins.per_number, bins.size)
+
+    def added_up(per_task: Callable[[Iterator], Iterator[_Sums]], nodes: int = 0) -> _Sums:
+        sums = blocks.mapPartitions(lambda items: [reduce(_merged, per_task(items), {})])
+        in_steps = shards > MERGE_LANES or shards * nodes * 3 * bins.size > MAX_SUMS_PER_PASS
+        return sums.treeReduce(_merged) if in_steps else sums.reduce(_merged)
+
+    def summed(wanted: _Wanted) -> np.ndarray:
+        nodes = sum(len(leaves) for _, leaves in wanted.values())
+        sums = added_up(partial(_leaf_sums, wanted=wanted, losses=losses, first=not grown, shape=shape), nodes)
+        return np.concatenate([sums[model] for model in wanted])
+
+    grown, shipped, cached, roots = [], [], [], np.zeros((bins.models, 3, bins.size))
     try:
+        losses = {model: _Loss.of(*totals.tolist()) for model, totals in added_up(_magnitudes).items()}
         for number in range(booster.getMaxIter()):
-            if trees:
+            if grown:
+                shipped.append(spark.sparkContext.broadcast(grown[-1]))
                 # Starting again from the unfitted rows keeps the lineage short without writing a checkpoint.
-                start, added = (blocks, trees[-1:]) if number % 20 else (unfitted, list(trees))
-                blocks = start.map(partial(_Block.boosted, trees=added)).persist(StorageLevel.MEMORY_AND_DISK)
+                start, added = (blocks, shipped[-1:]) if number % 20 else (unfitted, list(shipped))
+                blocks = start.mapPartitions(partial(_boosted, added=added)).persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(blocks)
-            tree = _Tree(booster.getStepSize() if trees else 1.0)
-            _grow(tree, booster, bins, partial(summed, tree), tried_features(spark, booster, len(thresholds), number))
-            trees.append(tree)
+            # The rows and weights of a root's bins are the same in every tree.
+            renewed = np.s_[:, 2:] if grown else np.s_[:]
+            roots[renewed] = summed({model: ([], [0]) for model in models})[renewed]
+            tried = tried_features(spark, booster, bins.width, number)
+            grown.append(_grow(roots, booster.getStepSize() if grown else 1.0, booster, bins, summed, tried))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
         for held in (unfitted, *cached):
             held.unpersist()
-    nodes, weights = [tree.saved_nodes(thresholds) for tree in trees], [tree.weight for tree in trees]
-    return as_ensemble(spark, booster, len(thresholds), nodes, weights)
+        for trees in shipped:
+            trees.destroy()
+    return [Forest([trees[model] for trees in grown], bins.thresholds) for model in models]
 
 
-@dataclass
-class _Tree:
-    """The root is node 1, and the children of node n are 2n and 2n + 1.
+class Bins:
+    """``per_number`` bins for each number, one for each indicator with the rows where it is 1, and one for all rows.
 
-    ``totals`` has each node's rows, weight and weighted residuals; ``splits`` its feature and last bin that goes left.
+    Each model has its own thresholds. Rows are binned by those of all models together, and cuts are places among these.
     """
 
-    weight: float
-    totals: dict[int, list[float]] = field(default_factory=dict)
-    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
-
-    def value(self, node: int) -> float:
-        _, weight, residuals = self.totals[node]
-        return residuals / weight if weight else 0.0
-
-    def saved_nodes(self, thresholds: list[list[float]]) -> list[dict]:
-        """The nodes as MLlib saves them. Their impurity is not known, since no split or prediction needs it."""
-        ids, saved = {node: place for place, node in enumerate(sorted(self.totals, key=bin))}, []
-        for node, place in ids.items():
-            (rows, weight, residuals), (feature, cut) = self.totals[node], self.splits.get(node, (-1, 0))
-            children = [child for child in (2 * node, 2 * node + 1) if child in ids]
-            gain = sum(self.totals[one][1] * (self.value(one) - self.value(node)) ** 2 / weight for one in children)
-            at = [thresholds[feature][cut]] if children else []
-            saved.append(
-                {
-                    "id": place,
-                    "prediction": self.value(node),
-                    "impurity": math.nan,
-                    "impurityStats": [weight, residuals, math.nan],
-                    "rawCount": int(rows),
-                    "gain": gain if children else -1.0,
-                    "leftChild": ids.get(2 * node, -1),
-                    "rightChild": ids.get(2 * node + 1, -1),
-                    "split": {"featureIndex": feature, "leftCategoriesOrThreshold": at, "numCategories": -1},
-                }
-            )
-        return saved
-
-
-class _Bins:
-    """``per_number`` bins for each number, and then one for each indicator, which holds the rows where it is 1."""
-
-    def __init__(self, thresholds: list[list[float]], numbers: int, categories: int, per_number: int):
-        self.thresholds, self.width = thresholds[:numbers], len(thresholds)
-        self.numbers, self.categories, self.per_number = numbers, categories, per_number
-        self.indicators = self.width - numbers
-        self.features = np.append(np.arange(numbers).repeat(per_number), np.arange(numbers, self.width))
-        self.cuts = np.append(np.tile(np.arange(per_number), numbers), np.zeros(self.indicators, int))
-        self.has_threshold = self.cuts < np.array([len(one) for one in thresholds])[self.features]
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per batch, with the arrays of a ``_Block``."""
-        for batch in batches:
-            features, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-            lengths = batch["indices"].value_lengths().to_numpy()
-            row, is_number = np.arange(len(batch)).repeat(lengths), features < self.numbers
-            numbers = np.zeros((self.numbers, len(batch)))
-            numbers[features[is_number], row[is_number]] = values[is_number]
-            bins = np.empty(numbers.shape, np.min_scalar_type(self.per_number))
-            for feature, thresholds in enumerate(self.thresholds):
-                bins[feature] = np.searchsorted(thresholds, numbers[feature])
-            ones = np.full((self.categories, len(batch)), self.indicators, np.min_scalar_type(self.indicators))
-            from_end = lengths.cumsum()[row] - 1 - np.arange(len(row))
-            ones[from_end[~is_number], row[~is_number]] = features[~is_number] - self.numbers
-            arrays = bins, ones, doubles(batch, "label"), doubles(batch, "weight")
-            yield pa.record_batch({"arrays": [pickle.dumps(arrays)]})
-
-    def best_split(
-        self, sums: np.ndarray, tried: np.ndarray, min_leaf: int
-    ) -> tuple[tuple[int, int], list[float], list[float]] | None:
-        """The split of a node that lowers the squared residuals most, if any does, and its children's totals."""
-        total, first_indicator = sums[:, -1:], self.numbers * self.per_number
-        below = sums[:, :first_indicator].reshape(3, self.numbers, self.per_number).cumsum(axis=2)
-        left = np.hstack([below.reshape(3, first_indicator), total - sums[:, first_indicator:-1]])
-        right, turn = total - left, np.full(self.width, -1)
+    def __init__(self, by_model: list[list[list[float]]], numbers: int, categories: int):
+        self.thresholds = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*by_model, strict=True)]
+        self.models, self.width = len(by_model), len(self.thresholds)
+        self.numbers, self.categories = numbers, max(categories, 1 - numbers)
+        # MLlib makes more bins than it is asked for when its sample of the rows weighs more than expected.
+        self.per_number = 1 + max(len(own) for thresholds in by_model for own in thresholds)
+        self.features = np.append(np.arange(numbers).repeat(self.per_number), np.arange(numbers, self.width))
+        self.size, self.cuts = len(self.features) + 1, np.full((self.models, len(self.features)), -1, np.int32)
+        starts = self.features.searchsorted(np.arange(self.width))
+        for cuts, thresholds in zip(self.cuts, by_model, strict=True):
+            for start, own, of_all in zip(starts, thresholds, self.thresholds, strict=True):
+                cuts[start : start + len(own)] = of_all.searchsorted(own)
+
+    def encode(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The ``bins`` and ``ones`` of a ``_Block``."""
+        features, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+        lengths, indicators = batch["indices"].value_lengths().to_numpy(), self.width - self.numbers
+        row, is_number = np.arange(len(batch)).repeat(lengths), features < self.numbers
+        numbers = np.zeros((self.numbers, len(batch)))
+        numbers[features[is_number], row[is_number]] = values[is_number]
+        bins = np.empty(numbers.shape, np.min_scalar_type(max(map(len, self.thresholds))))
+        for feature in range(self.numbers):
+            bins[feature] = self.thresholds[feature].searchsorted(numbers[feature])
+        ones = np.full((self.categories, len(batch)), indicators, np.min_scalar_type(indicators))
+        from_end = lengths.cumsum()[row] - 1 - np.arange(len(row))
+        ones[from_end[~is_number], row[~is_number]] = features[~is_number] - self.numbers
+        return bins, ones
+
+    def of_model(self, model: int) -> list[np.ndarray]:
+        """For each number, the model's own bin for every common one. A single model needs no such lookup."""
+        found, kind = [], np.min_scalar_type(self.per_number)
+        for feature in range(self.numbers if self.models > 1 else 0):
+            cuts = self.cuts[model, self.features == feature]
+            found.append(cuts[cuts >= 0].searchsorted(np.arange(len(self.thresholds[feature]) + 1)).astype(kind))
+        return found
+
+    def turns(self, tried: np.ndarray) -> np.ndarray:
+        """For each bin, the place of its feature among the tried ones, or else the number of features."""
+        turn = np.full(self.width, self.width, np.int32)
         turn[tried] = np.arange(len(tried))
-        fits = (np.minimum(left[0], right[0]) >= min_leaf) & (np.minimum(left[1], right[1]) > 0)
-        valid = np.flatnonzero(fits & self.has_threshold & (turn[self.features] >= 0))
-        valid = valid[np.argsort(turn[self.features[valid]], kind="stable")]
-        left, right = left[:, valid], right[:, valid]
-        gains = left[1] * right[1] * (left[2] / left[1] - right[2] / right[1]) ** 2
-        if not gains.any():
-            return None
-        best = gains.argmax()
-        split = int(self.features[valid[best]]), int(self.cuts[valid[best]])
-        return split, left[:, best].tolist(), right[:, best].tolist()
+        return turn[self.features]
+
+    def best_splits(
+        self, sums: np.ndarray, models: np.ndarray, turns: np.ndarray, min_leaf: int
+    ) -> Iterator[tuple[int, int, int, list[float], list[float]]]:
+        """For each node whose squared residuals can fall: its place, the best feature and cut, and both new totals."""
+        total, first_indicator = sums[..., -1:], self.numbers * self.per_number
+        below = sums[..., :first_indicator].reshape(len(sums), 3, self.numbers, self.per_number).cumsum(axis=3)
+        left = np.dstack([below.reshape(len(sums), 3, first_indicator), total - sums[..., first_indicator:-1]])
+        right = total - left
+        fits = (np.minimum(left[:, 0], right[:, 0]) >= min_leaf) & (np.minimum(left[:, 1], right[:, 1]) > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = left[:, 1] * right[:, 1] * (left[:, 2] / left[:, 1] - right[:, 2] / right[:, 1]) ** 2
+        gains = np.where(fits & (self.cuts >= 0)[models] & (turns < self.width), gains, 0)
+        most = gains.max(axis=1, keepdims=True)
+        places = np.flatnonzero(most)
+        best = np.where(gains == most, turns, self.width).argmin(axis=1)[places]
+        cuts = self.cuts[models[places], best]
+        found = places, self.features[best], cuts, left[places, :, best], right[places, :, best]
+        return zip(*(part.tolist() for part in found), strict=True)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some rows: the bin of each number, the indicators that are 1, and the weights unless all are 1.
+
+    Where a row has fewer such indicators than there are categories, ``ones`` holds the number of indicators.
+    """
+
+    bins: np.ndarray
+    ones: np.ndarray
+    weight: np.ndarray | None
+
+    def leaves(self, splits: list[_Split]) -> np.ndarray:
+        """The leaf that each row reaches."""
+        kind, (numbers, rows) = np.min_scalar_type(2 * len(splits)).type, self.bins.shape
+        reached = np.zeros(rows, kind)
+        for place, (node, feature, cut) in enumerate(splits):
+            above = self.bins[feature] > cut if feature < numbers else (self.ones == feature - numbers).any(axis=0)
+            reached += (reached == node).view(np.uint8) * (above.view(np.uint8) + kind(2 * place + 1 - node))
+        return reached
 
 
 @dataclass(frozen=True)
 class _Loss:
-    """Squared loss, or logistic loss on labels of -1 and 1, with the steps at which weights and terms add exactly."""
+    """The steps at which one model's weights and terms add exactly."""
 
-    logistic: bool
     weight_step: float
     term_step: float
 
-    def terms(self, block: "_Block", rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights and weighted residuals of some rows. The first tree is fitted to the labels themselves."""
-        residual, weight = block.label[rows], block.weight[rows]
-        if block.fitted is not None:
-            label, fitted = residual, block.fitted[rows]
-            residual = 4 * label / (1 + np.exp(2 * label * fitted)) if self.logistic else 2 * (label - fitted)
-        rounded = np.rint(weight / self.weight_step) * self.weight_step
-        return rounded, np.rint(weight * residual / self.term_step) * self.term_step
+    @classmethod
+    def of(cls, weight: float, weighted_squares: float) -> "_Loss":
+        return cls(math.ulp(2 * weight), math.ulp(8 * math.sqrt(weight * weighted_squares)))
 
 
 @dataclass(frozen=True)
-class _Block:
-    """Some rows: the bin of each number, the indicators that are 1, and the sum of the trees so far as ``fitted``.
+class _Sample:
+    """One model's part of the ``_Block`` before it: how often each row counts, unless all count once.
 
-    Where a row has fewer such indicators than there are categories, ``ones`` holds the number of indicators.
+    ``fitted`` is the sum of the trees so far, for the rows that count. With logistic loss their ``label`` is -1 or 1.
+    With squared loss there is none, since it is taken off ``fitted`` at the start.
     """
 
-    bins: np.ndarray
-    ones: np.ndarray
-    label: np.ndarray
-    weight: np.ndarray
-    fitted: np.ndarray | None = None
-
-    def leaves(self, tree: _Tree) -> dict[int, np.ndarray]:
-        """For each leaf, whether each row reaches it."""
-        reached, numbers = {1: np.ones(len(self.label), bool)}, len(self.bins)
-        for node, (feature, cut) in tree.splits.items():
-            above = self.bins[feature] > cut if feature < numbers else (self.ones == feature - numbers).any(axis=0)
-            reached[2 * node + 1] = reached[node] & above
-            reached[2 * node] = reached.pop(node) ^ reached[2 * node + 1]
-        return reached
+    model: int
+    own_bins: list[np.ndarray]
+    copies: np.ndarray | None
+    label: np.ndarray | None
+    fitted: np.ndarray
 
-    def boosted(self, trees: list[_Tree]) -> "_Block":
-        fitted = np.zeros(len(self.label)) if self.fitted is None else self.fitted.copy()
+    @property
+    def members(self) -> np.ndarray | None:
+        return None if self.copies is None else np.flatnonzero(self.copies > 0)
+
+    def boosted(self, block: _Block, trees: list[Tree]) -> "_Sample":
+        fitted, members = self.fitted.copy(), self.members
         for tree in trees:
-            for leaf, reached in self.leaves(tree).items():
-                fitted[np.flatnonzero(reached)] += tree.weight * tree.value(leaf)
+            fitted += (tree.weight * tree.values).take(_at(block.leaves(tree.splits.tolist()), members))
         return replace(self, fitted=fitted)
 
-    def sums(self, tree: _Tree, nodes: list[int], bins: _Bins, loss: _Loss) -> np.ndarray:
-        """For each of some leaves, the rows, weight and weighted residuals of every bin, and then of the whole leaf."""
-        leaves, sums = self.leaves(tree), np.zeros((len(nodes), 3, len(bins.features) + 1))
-        starts = [*range(bins.numbers), *[bins.numbers] * bins.categories]
-        for of_node, node in zip(sums, nodes, strict=True):
-            rows = np.flatnonzero(leaves[node])
-            weights, residuals = loss.terms(self, rows)
-            for start, column in zip(starts, [*self.bins, *self.ones], strict=True):
-                found = column.take(rows).astype(np.intp)
-                for into, terms in zip(of_node[:, start * bins.per_number :], (None, weights, residuals), strict=True):
-                    by_bin = np.bincount(found, terms)
-                    into[: len(by_bin)] += by_bin
-            of_node[:, -1] = len(rows), weights.sum(), residuals.sum()
-        return sums
-
-
-def _in_blocks(batches: Iterator[Row]) -> Iterator[_Block]:
-    while some := [pickle.loads(batch.arrays) for batch in islice(batches, BATCHES_PER_BLOCK)]:
-        yield _Block(*(np.concatenate(parts, axis=-1) for parts in zip(*some, strict=True)))
+    def residuals(self, own: np.ndarray | None, first: bool) -> np.ndarray:
+        """What the next tree is fitted to, for some members. For the first tree that is the label itself."""
+        fitted = _at(self.fitted, own)
+        if self.label is None:
+            return -fitted if first else -2 * fitted
+        label = _at(self.label, own)
+        return label.astype(float) if first else 4 * label / (1 + np.exp(2 * label * fitted))
+
+    def sums(
+        self, block: _Block, splits: list[_Split], nodes: list[int], loss: _Loss, first: bool, shape: tuple[int, int]
+    ) -> np.ndarray:
+        """For each of some leaves, the rows, weight and weighted residuals of every bin; of a later root, the last."""
+        (per_number, size), rows, own, offsets = shape, self.members, None, np.zeros(1, np.intp)
+        if splits:
+            slots = np.zeros(2 * len(splits) + 1, np.min_scalar_type(len(nodes)))
+            slots[nodes] = np.arange(1, len(nodes) + 1)
+            slot = slots.take(_at(block.leaves(splits), rows))
+            own = np.flatnonzero(slot > 0)
+            rows, offsets = own if rows is None else rows.take(own), (slot.take(own) - 1).astype(np.intp) * size
+
+        weight = 1.0 if block.weight is None else _at(block.weight, rows)
+        terms, copies = {2: _rounded(weight * self.residuals(own, first), loss.term_step)}, None
+        if (first or splits) and block.weight is not None:
+            terms[1] = _rounded(weight, loss.weight_step)
+        if self.copies is not None:
+            copies = _at(self.copies, rows).astype(float)
+            terms = {kind: copies * values for kind, values in terms.items()}
+        if first or splits:
+            terms[0] = copies
+
+        sums, totals = np.zeros((3, len(nodes), size)), None
+        for place, column in enumerate([*block.bins, *block.ones]):
+            found, start = _at(column, rows), min(place, len(block.bins)) * per_number
+            found = (self.own_bins[place].take(found) if place < len(self.own_bins) else found) + offsets
+            for kind, values in terms.items():
+                by_bin = np.bincount(found, values)
+                sums[kind].ravel()[start : start + len(by_bin)] += by_bin
+            totals = sums.sum(axis=2) if totals is None else totals
+        sums[:, :, -1] = totals
+        if block.weight is None:
+            sums[1] = sums[0]
+        return sums.swapaxes(0, 1)
+
+
+def _at(values: np.ndarray, places: np.ndarray | None) -> np.ndarray:
+    return values if places is None else values.take(places)
+
+
+def _rounded(values: np.ndarray, step: float) -> np.ndarray:
+    return np.rint(values / step) * step
+
+
+def _merged(sums: _Sums, more: _Sums) -> _Sums:
+    return sums | {model: sums[model] + own if model in sums else own for model, own in more.items()}
+
+
+def _division(count: int, models: int, cores: int) -> tuple[int, int]:
+    """The number of groups of models and of shards of rows. A task has one of each."""
+    tasks = min(cores, math.ceil(count * models / MIN_ROWS_PER_TASK))
+    groups = min(models, math.ceil(tasks / math.ceil(count / ROWS_PER_SHARD)))
+    groups = max(groups, math.ceil(models / MAX_MODELS_PER_TASK))
+    return groups, max(tasks // groups, math.ceil(count / MAX_ROWS_PER_TASK))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], bins: Bins, groups: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """A row per batch and group of models. The batches are dealt to the shards in turn."""
+    for number, batch in enumerate(batches, TaskContext.get().partitionId()):
+        shared = *bins.encode(batch), doubles(batch, "weight")
+        labels, copies = (batch[name].flatten().to_numpy().reshape(len(batch), -1).T for name in ("labels", "copies"))
+        for group in range(groups):
+            arrays = *shared, labels[group % len(labels) :: groups], copies[group::groups]
+            task = pa.array([number % shards * groups + group], pa.int32())
+            yield pa.record_batch({"task": task, "arrays": [pickle.dumps(arrays)]})
+
+
+def _in_blocks(batches: Iterator[Row], bins: Bins, groups: int, logistic: bool) -> Iterator[_Block | _Sample]:
+    """Each block of a task's rows, followed by its samples, so that a pass holds one of these at a time."""
+    while some := list(islice(batches, BATCHES_PER_BLOCK)):
+        parts = zip(*(pickle.loads(batch.arrays) for batch in some), strict=True)
+        binned, ones, weight, labels, copies = (np.concatenate(part, axis=-1) for part in parts)
+        yield _Block(binned, ones, None if (weight == 1).all() else weight)
+        models = range(some[0].task % groups, bins.models, groups)
+        for model, label, times in zip(models, np.broadcast_to(labels, copies.shape), copies, strict=True):
+            label = label[times > 0]
+            start = ((2 * label - 1).astype(np.int8), np.zeros(len(label))) if logistic else (None, -label)
+            times = None if (times == 1).all() else times.astype(np.min_scalar_type(times.max()))
+            yield _Sample(model, bins.of_model(model), times, *start)
+
+
+@cache
+def _freeze_imports() -> None:
+    """Spark collects a worker's garbage after every task, and going through the imported modules outlasts a pass."""
+    gc.freeze()
+
+
+def _samples(items: Iterable[_Block | _Sample]) -> Iterator[tuple[_Block, _Sample]]:
+    _freeze_imports()
+    for item in items:
+        if isinstance(item, _Block):
+            block = item
+        else:
+            yield block, item
+
+
+def _magnitudes(items: Iterable[_Block | _Sample]) -> Iterator[_Sums]:
+    for block, sample in _samples(items):
+        weight = np.ones(block.bins.shape[1]) if block.weight is None else block.weight
+        weight = weight if sample.copies is None else _at(weight * sample.copies, sample.members)
+        yield {sample.model: np.array([weight.sum(), (weight * sample.residuals(None, True) ** 2).sum()])}
+
+
+def _leaf_sums(
+    items: Iterable[_Block | _Sample], wanted: _Wanted, losses: dict[int, _Loss], first: bool, shape: tuple[int, int]
+) -> Iterator[_Sums]:
+    for block, sample in _samples(items):
+        if sample.model in wanted:
+            yield {sample.model: sample.sums(block, *wanted[sample.model], losses[sample.model], first, shape)}
+
+
+def _boosted(items: Iterable[_Block | _Sample], added: list[Broadcast]) -> Iterator[_Block | _Sample]:
+    _freeze_imports()
+    for item in items:
+        if isinstance(item, _Block):
+            yield (block := item)
+        else:
+            yield item.boosted(block, [trees.value[item.model] for trees in added])
 
 
 def _grow(
-    tree: _Tree, booster: Booster, bins: _Bins, summed: Callable[[list[int]], np.ndarray], tried: Iterator[np.ndarray]
-) -> None:
-    """Split an empty tree level by level. ``summed`` makes a pass over the rows for the sums of some leaves."""
-    level, min_leaf, sums = [1], booster.getMinInstancesPerNode(), {1: summed([1])[0]}
-    tree.totals[1] = sums[1][:, -1].tolist()
+    sums: np.ndarray,
+    weight: float,
+    booster: Booster,
+    bins: Bins,
+    summed: Callable[[_Wanted], np.ndarray],
+    tried: Iterator[np.ndarray],
+) -> list[Tree]:
+    """A tree per model, level by level from the sums of the roots. ``summed`` makes a pass over the rows."""
+    splits, totals = [[] for _ in sums], [[root] for root in sums[:, :, -1].tolist()]
+    level, turns, min_leaf = [(model, 0, 0) for model in range(len(sums))], [], booster.getMinInstancesPerNode()
     for levels_left in reversed(range(booster.getMaxDepth())):
-        pairs = []
-        for node in level:
-            if best := bins.best_split(sums[node], next(tried), min_leaf):
-                tree.splits[node], tree.totals[2 * node], tree.totals[2 * node + 1] = best
-                pairs.append((2 * node, 2 * node + 1))
-        if not (pairs and levels_left):
-            return
-        smaller = [min(pair, key=tree.totals.get) for pair in pairs]
-        for node, own in zip(smaller, summed(smaller), strict=True):
-            sums[node], sums[node ^ 1] = own, sums.pop(node // 2) - own
+        models, _, draws = np.array(level).T
+        turns += [bins.turns(next(tried)) for _ in range(len(turns), draws.max() + 1)]
+        best = bins.best_splits(sums, models, np.array(turns)[draws], min_leaf)
+        drawn, parents, wanted = [len(of_tree) for of_tree in totals], [], {}
+        for place, feature, cut, left, right in sorted(best, key=lambda split: level[split[0]][::2]):
+            model, node, _ = level[place]
+            wanted.setdefault(model, (splits[model], []))[1].append(len(totals[model]) + (right < left))
+            splits[model].append((node, feature, cut))
+            totals[model] += left, right
+            parents.append(place)
+        if not (wanted and levels_left):
+            break
+        smaller, own = [(model, node) for model, (_, nodes) in wanted.items() for node in nodes], summed(wanted)
+        larger = [(model, node + 1 if node % 2 else node - 1) for model, node in smaller]
         # MLlib draws features for the newest node first.
-        level = [node for pair in pairs for node in pair][::-1]
+        level = [(model, node, drawn[model] + len(totals[model]) - 1 - node) for model, node in smaller + larger]
+        sums = np.concatenate([own, sums[parents] - own])
+    finished = zip(splits, totals, strict=True)
+    return [Tree(weight, np.array(made, np.int32).reshape(-1, 3), np.array(of_nodes)) for made, of_nodes in finished]

@@ -139,7 +139,7 @@ class _Boosted:
         # A label or weight may be another model's prediction, which an earlier filter would compute again.
         laid_out = _in_fixed_layout(encoded, count).dropna(subset=["_label", "_weight"])
         if count >= MIN_ROWS_TO_BIN:
-            ensemble = fit_from_bins(booster, laid_out, len(space.numeric), len(space.categorical))
+            ensemble = fit_from_bins(booster, laid_out, count, len(space.numeric), len(space.categorical))
             return TreeModel(space, ensemble, indicators)
         with _room_in_cache(rows.sparkSession, count * (4 * width + CACHED_BYTES_PER_ROW)):
             return TreeModel(space, booster.fit(laid_out), indicators)

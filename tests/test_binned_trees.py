@@ -1,8 +1,11 @@
 """Large fits, made from sums per bin, give the trees that MLlib gives."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from liftledger.estimators.propensity import fit_propensity
@@ -74,3 +77,26 @@ def test_the_first_of_two_equivalent_features_gets_their_importance(spark, custo
     monkeypatch.setattr(trees, "MIN_ROWS_TO_BIN", 10_000)
     found = fit_propensity(rows, FeatureSpace([*SPACE.numeric, "mirrored"], SPACE.levels), learner)
     assert visits > 0 and found.importances(spark) == [spend, visits, 0, *indicators]
+
+
+def test_a_large_fit_caches_few_bytes_per_customer(spark, customers, monkeypatch):
+    sizes, persist = [], RDD.persist
+
+    def measured(blocks, level):
+        sizes.append(blocks.map(lambda item: len(pickle.dumps(item))).sum())
+        return persist(blocks, level)
+
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_BIN", 10_000)
+    monkeypatch.setattr(RDD, "persist", measured)
+    fit_propensity(customers, SPACE, BoostedClassifier(trees=2, depth=1))
+    # A byte for each of the four columns and for the label, and a double each for the weight and the prediction.
+    assert len(sizes) == 2 and max(sizes) < 22 * customers.count()
+
+
+def test_a_number_with_extra_thresholds_leaves_the_sums_of_the_next_alone(spark, customers, monkeypatch):
+    thresholds = [np.linspace(-1, 1, 32).tolist(), [0.5, 1.5, 2.5]]
+    monkeypatch.setattr(binned, "candidate_thresholds", lambda *_: thresholds)
+    monkeypatch.setattr(trees, "MIN_ROWS_TO_BIN", 10_000)
+    model = BoostedRegressor(trees=1, depth=1).fit(customers, FeatureSpace(SPACE.numeric, {}), F.col("visits"))
+    root, left, _ = model.nodes(spark).orderBy("node").collect()
+    assert root.feature == 1 and left.customers == customers.where(F.col("visits") <= root.threshold).count()
