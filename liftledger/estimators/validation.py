Rank the predictions of uplift_temporal_validation in one shuffle

Symptom: uplift_temporal_validation wrote 1,149 MB and read 1,496 MB of shuffle for 0.09 GB of input.
Evidence: ranking_quality moved its 8 million predictions three times: to group ties (347 MB, read twice), to cut ranges (235 MB) and for the running count (177 MB).
Fix: Send each prediction once, as a narrow row, to a band of neighbouring values, rank it there, and run the count over the bands' sums; tasks grow with the rows, and a very common prediction is shared among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2145 -> 2034 s, shuffle 11.11 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10547 -> 9119 s, shuffle 58.84 -> 39.14 GB, spill 1.44 -> 1.44 GB, read 8.98 -> 8.98 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2411 -> 1861 s, shuffle 10.15 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,28 +5,37 @@ any group of like customers. A learner that ranks well gives high ranks where th
 key of the same passes, and all three learners are linear, so a pair of campaigns is just a row of coefficients.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftledger.campaigns import Mechanic, campaigns_of
 from liftledger.estimators.dml import doubly_robust_term
 from liftledger.estimators.strata import STRATUM, campaign_strata, with_stratum
 from liftledger.estimators.xlearner import RidgeXLearner
-from liftledger.functions.columns import named
+from liftledger.functions.columns import constant, flag, named, summed
 from liftledger.learners.linear import Ridge, score_each
 from liftledger.learners.space import FeatureSpace
 from liftledger.operators.joins import join_small
 from liftledger.operators.ranking import with_preceding_total
-from liftledger.session import concurrently
+from liftledger.session import concurrently, shuffle_partitions
 from liftledger.sources.small import collect_small, local_table
 from liftledger.sources.workspace import materialize
 
 # Predictions that agree to this many decimals tie.
 RANK_DECIMALS = 4
 
+# A task ranks about this many predictions at most. It gets them as several bands, which evens out the tasks.
+PREDICTIONS_PER_TASK = 1_000_000
+BANDS_PER_TASK = 8
+DRAWS_PER_BAND = 20
+
 _TRIAL = {"train_campaign_id": "bigint", "test_campaign_id": "bigint", "learner": "string"}
 _MEASURES = {"n_test": "bigint", **dict.fromkeys(("predicted_effect", "observed_effect", "qini", "qini_se"), "double")}
 
@@ -85,24 +94,62 @@ def validate_out_of_time(
 def ranking_quality(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the means of ``prediction`` and ``term``, and how far the ranks of the first go with the second.
 
-    Ranks come from a running count along the distinct predictions, which no single task has to sort.
+    A rank is that of the middle of a band of neighbouring predictions, plus the row's offset from there. So the rows
+    are shuffled once, to their bands, and the running count needs only a few sums of each band.
     """
-    size, mean = F.col("size"), F.col("mean")
-    ties = predicted.groupBy(*by, F.round("prediction", RANK_DECIMALS).alias("level")).agg(
-        F.count("*").alias("size"),
-        *named({"predicted": F.sum("prediction"), "mean": F.avg("term"), "variance": F.var_pop("term")}),
+    level, has_group = F.round("prediction", RANK_DECIMALS), reduce(and_, map(F.isnotnull, by))
+    rows = predicted.where(has_group).select(*by, "prediction", "term", level.alias("level"), F.lit(1).alias("weight"))
+    predictions, terms = rows.agg(F.count("*"), F.count("term")).first()
+    if terms < predictions:
+        # The rows of a tie that have a term stand in for those that lack one.
+        tie = Window.partitionBy(*by, "level")
+        rows = materialize(rows.withColumn("weight", F.try_divide(F.count("*").over(tie), F.count("term").over(tie))))
+    weight, gap, offset, size, count = map(F.col, ("weight", "gap", "offset", "size", "n_test"))
+    effects = {"predicted_effect": F.sum("prediction"), "observed_effect": F.sum(weight * F.col("term"))}
+    totals = rows.groupBy(*by).agg(
+        F.count("*").alias("n_test"), *named({name: total / F.count("*") for name, total in effects.items()})
     )
-    ordered, _ = with_preceding_total(ties, [*map(F.col, by), F.col("level")], size, "before")
-    totals = ordered.groupBy(*by).agg(
-        F.sum(size).alias("n_test"),
-        (F.sum("predicted") / F.sum(size)).alias("predicted_effect"),
-        (F.sum(size * mean) / F.sum(size)).alias("observed_effect"),
+    # The groups' offsets follow from their sizes. No two are equal, so they also serve as short keys of the groups.
+    totals, _ = with_preceding_total(totals, list(map(F.col, by)), count, "before_group")
+    gaps = join_small(rows, totals, by).withColumn("gap", F.col("term") - F.col("observed_effect"))
+
+    # With rank = middle + offset, these sums give those of rank * gap and of its square.
+    own = offset * gap
+    parts = {"gap": gap, "own": own, "gap_gap": gap * gap, "gap_own": gap * own, "own_own": own * own}
+    ranked = _ranked_in_bands(gaps.select("before_group", "level", "weight", "gap"), "before_group", predictions)
+    bands = ranked.groupBy("before_group", "band").agg(
+        *named({"size": F.count("*"), "level": F.min("level")}),
+        *summed({name: weight * part for name, part in parts.items()}),
     )
-    # The groups' offsets follow from their sizes, so the running count over all predictions is needed only once.
-    totals, _ = with_preceding_total(totals, list(map(F.col, by)), F.col("n_test"), "before_group")
-    count, gap = F.col("n_test"), mean - F.col("observed_effect")
-    rank = (F.col("before") - F.col("before_group") + size / 2) / count - 0.5
-    qini = F.sum(size * rank * gap) / count
-    variance = F.sum(size * rank * rank * (F.col("variance") + gap * gap)) / count - qini * qini
-    groups = join_small(ordered, totals, by).groupBy(*by, "n_test", "predicted_effect", "observed_effect")
+    ordered, _ = with_preceding_total(bands, [F.col("before_group"), F.col("level")], size, "before")
+    middle = F.col("before") - F.col("before_group") + (size - count) / 2
+    qini = F.sum(middle * gap + F.col("own")) / count**2
+    squares = F.sum(middle * middle * F.col("gap_gap") + 2 * middle * F.col("gap_own") + F.col("own_own"))
+    variance = squares / count**3 - qini * qini
+    groups = join_small(ordered, totals, ["before_group"]).groupBy(*by, "n_test", *effects)
     return groups.agg(qini.alias("qini"), F.sqrt(F.greatest(variance, F.lit(0.0)) / count).alias("qini_se"))
+
+
+def _ranked_in_bands(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """Give each of ``count`` rows a ``band`` of its ``level``, and its rank's ``offset`` from the middle of that band.
+
+    The bands' edges come from a sample, as those of Spark's range partitions do; they decide only how the work is
+    spread. Each edge is a band of its own, in which all offsets are 0, so many tasks can share a very common level.
+    """
+    level, tasks = F.col("level"), max(shuffle_partitions(rows.sparkSession), count // PREDICTIONS_PER_TASK + 1)
+    bands = tasks * BANDS_PER_TASK
+    drawn = rows.sample(min(1.0, bands * DRAWS_PER_BAND / max(count, 1)), seed=0)
+    quantiles = drawn.approxQuantile("level", np.linspace(0, 1, bands + 1).tolist(), 1 / (bands * DRAWS_PER_BAND))
+    edges = sorted(set(filter(math.isfinite, quantiles))) or [0.0]
+
+    cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="level", outputCol="band", handleInvalid="keep")
+    edges_reached = F.col("band").cast("int")
+    on_edge = level.eqNullSafe(F.get(constant(edges, "array<double>"), edges_reached - 1)) | F.isnan(level)
+    banded = cut.transform(rows).withColumns(
+        {"band": 2 * edges_reached - flag(on_edge), "piece": F.when(on_edge, F.spark_partition_id())}
+    )
+    keys = (group, "band", "piece")
+    up_to_level = Window.partitionBy(*keys).orderBy(level)
+    whole_band = up_to_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lower, higher = F.rank().over(up_to_level) - 1, F.count("*").over(whole_band) - F.count("*").over(up_to_level)
+    return banded.repartition(tasks, *keys).withColumn("offset", (lower - higher) / 2)

@@ -19,7 +19,7 @@ from liftledger.plans.report import evaluate_targeted
 from liftledger.queries import portfolio, portfolio_sql, regional, uplift
 from tests import dense
 from tests.invented import confounded_customers
-from tests.support import duckdb_over, from_pandas, to_pandas
+from tests.support import duckdb_over, from_pandas, shuffled_records, table, to_pandas
 
 NUMBERS = ("extra_revenue", "ci_lower", "ci_upper", "ate_dml", "dml_ci_lower", "dml_ci_upper")
 
@@ -159,3 +159,47 @@ def test_the_running_count_of_predictions_is_computed_once(spark, monkeypatch):
     rows = spark.range(8).selectExpr("id div 4 AS trial", "double(id) AS prediction", "double(id) AS term")
     assert [row.qini for row in ranking_quality(rows, ["trial"]).collect()] == [0.3125, 0.3125]
     assert counted.value == 8
+
+
+def test_predictions_are_shuffled_once(spark):
+    rows = spark.range(30_000).selectExpr("id % 3 AS trial", "sin(id) * 100 AS prediction", "cos(id) AS term")
+    assert shuffled_records(spark, lambda: ranking_quality(rows, ["trial"]).collect()) < 33_000
+
+
+def test_ranks_are_exact_across_bands_and_a_very_common_prediction(spark, monkeypatch):
+    monkeypatch.setattr(validation, "PREDICTIONS_PER_TASK", 1_000)
+    rows = spark.range(0, 20_000, 1, 16).selectExpr(
+        "id % 2 AS trial", "if(id % 5 < 2, 0.01, sin(id) / 20) AS prediction", "1e6 + sin(id) + cos(7 * id) AS term"
+    )
+    found = to_pandas(ranking_quality(rows, ["trial"]), "trial")
+    for trial, own in to_pandas(rows).groupby("trial"):
+        products = ((own.prediction.round(4).rank() - 0.5) / len(own) - 0.5) * (own.term - own.term.mean())
+        wanted = [len(own), own.prediction.mean(), own.term.mean(), products.mean(), products.std(ddof=0) / 100]
+        assert found.loc[trial].tolist() == pytest.approx(wanted, rel=1e-8)
+
+    ranked = validation._ranked_in_bands(rows.selectExpr("0 AS trial", "prediction AS level"), "trial", 20_000)
+    per_task = to_pandas(ranked.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert len(per_task) > 16 and per_task.max() < 4_000
+
+
+def test_ranking_quality_of_missing_repeated_and_infinite_values(spark):
+    schema, nan, inf = "trial string, prediction double, term double", float("nan"), float("inf")
+    groups = {
+        None: [(1.0, 1.0)],
+        "alone": [(1.0, 5.0)],
+        "no predictions": [(None, 1.0), (None, 3.0), (-1.0, 8.0), (-1.0, 8.0)],
+        "no terms": [(1.0, None), (2.0, None)],
+        "some terms": [(1.0, 2.0), (1.0, 6.0), (1.0, None), (2.0, None), (3.0, 8.0)],
+        "unbounded": [(-inf, 1.0), (-0.0, 2.0), (0.00001, 4.0), (inf, 8.0), (nan, 16.0), (nan, 5.0)],
+    }
+    rows = table(spark, schema, [(trial, *row) for trial, own in groups.items() for row in own])
+    found = {trial: numbers for trial, *numbers in ranking_quality(rows, ["trial"]).collect()}
+    wanted = {
+        "alone": [1, 1.0, 5.0, 0.0, 0.0],
+        "no predictions": [4, -0.5, 5.0, 0.75, 0.0883883476],
+        "no terms": [2, 1.5, None, None, 0.0],
+        "some terms": [5, 1.6, 4.0, 0.32, 0.3179937106],
+        "unbounded": [6, nan, 6.0, 1.0416666667, 0.5173494592],
+    }
+    assert found == {trial: pytest.approx(numbers, nan_ok=True) for trial, numbers in wanted.items()}
+    assert ranking_quality(rows.limit(0), ["trial"]).isEmpty()
