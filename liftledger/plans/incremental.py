Let each load of orders_upsert skip the rows that cannot matter

Symptom: orders_upsert read 50.0 million rows to merge 5.1 million orders.
Evidence: Every load read its stored buckets three times (ids, resent orders, the rest) and its own rows four times, once only to find the few without an id.
Fix: Note the highest id and latest load day with each version, so that a newer load with few older ids reads the buckets once, while other loads still get the full comparison; rows without an id are split into files of their own.
Effect: at 1 GB of input CPU 1515 -> 1490 s, shuffle 2.68 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 7.95 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7082 -> 6948 s, shuffle 16.12 -> 16.08 GB, spill 3.42 -> 3.42 GB, read 77.13 -> 48.39 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1682 -> 1704 s, shuffle 2.69 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 7.91 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,12 +1,15 @@
 """Stored tables that are brought up to date from new loads instead of being rebuilt."""
 
+import math
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from liftledger.functions.columns import named
 from liftledger.functions.times import Moment, Period, as_datetime
 from liftledger.operators.orders import latest_copies
 from liftledger.operators.revenue import dated_tallies, sum_by_day
@@ -22,17 +25,56 @@ from liftledger.sources.workspace import fresh_folder, materialize
 ORDER_IDS_PER_RUN = 2**24
 MAX_BROADCAST_IDS = 2**21
 
+# Ids that may be stored already are not looked up if they are at most this many, or this share of their load.
+FEW_IDS = 2**15
+FEW_IDS_SHARE = 0.05
+
+_UNBOUNDED = 2**63 - 1
+
 # Orders take about eight times their Parquet size in a sort. Small splits are sorted without spilling, and a task that
 # keeps several files open need not sort in order to write.
 _WITHOUT_SPILLS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
+@dataclass(frozen=True)
+class _HighWater:
+    """No order in this ``version`` of a table has a higher id, or was loaded on a later day."""
+
+    version: int
+    order_id: int
+    day: int
+
+    @classmethod
+    def of(cls, table: VersionedTable) -> "_HighWater":
+        """The marks noted with the table's current version. One that was written without them may hold anything."""
+        number, noted = table.version.number, table.version.notes.get("high_water")
+        if noted and noted["version"] == number:
+            return cls(**noted)
+        bound = _UNBOUNDED if table.exists else -_UNBOUNDED
+        return cls(number, bound, bound)
+
+    def may_be_stored(self) -> Column:
+        return F.col("order_id") <= self.order_id if self.order_id < _UNBOUNDED else F.lit(True)
+
+    def totals(self) -> list[Column]:
+        """Aggregates that compare a load with the marks. A missing time of loading counts as the earliest."""
+        day = F.coalesce(F.unix_date(F.col("loaded_dttm").cast("date")), F.lit(-_UNBOUNDED))
+        compared = {"candidates": F.count_if(self.may_be_stored()), "is_newer": F.min(day) > self.day}
+        return named({"order_id": F.max("order_id"), "day": F.max(day), **compared})
+
+    def after(self, totals: list[Row]) -> "_HighWater":
+        """The marks of the next version, given the ``totals`` of its load."""
+        order_id, day = (max(getattr(one, name) for one in (self, *totals)) for name in ("order_id", "day"))
+        return _HighWater(self.version + 1, math.ceil(order_id), day)
+
+
 class CurrentOrders:
     """A table in ``<folder>/orders`` with one row per order: its copy from the latest load.
 
     The winning copy does not depend on the order of loads, so a load may be repeated, or run again after a stop.
     Runs of neighbouring ids share a bucket. Ids rise with time, so a load rewrites few buckets of a large table.
-    The orders there that it does not resend are copied without a shuffle.
+    The orders there that it does not resend are copied without a shuffle. A load that is newer than the whole table,
+    and mostly has higher ids, reads those buckets just once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS, run: int = ORDER_IDS_PER_RUN):
@@ -61,9 +103,10 @@ class CurrentOrders:
         """Apply a backlog as one load per calendar month of ``loaded_dttm``, after splitting it in a single scan."""
         spark = orders.sparkSession
         backlog = Location(spark, fresh_folder(spark, "monthly-loads"))
-        by_month = orders.withColumn("month", F.trunc("loaded_dttm", "month"))
+        # Rows without an id get files of their own, so that the quarantine can skip all the others.
+        by_month = orders.withColumns({"month": F.trunc("loaded_dttm", "month"), "_has_id": F.isnotnull("order_id")})
         with tuned(spark, _WITHOUT_SPILLS):
-            by_month.write.parquet(backlog.path, partitionBy="month")
+            by_month.write.parquet(backlog.path, partitionBy=["month", "_has_id"])
         months = [name for name in backlog.names() if name.startswith("month=")]
         for month in months:
             self.apply(spark.read.schema(orders.schema).parquet((backlog / month).path), month.removeprefix("month="))
@@ -74,21 +117,32 @@ class CurrentOrders:
         return self.table.read()
 
     def _upsert(self, copies: DataFrame, **notes: str) -> None:
+        marks = _HighWater.of(self.table)
         with tuned(copies.sparkSession, _WITHOUT_SPILLS):
+            buckets = self.table.partitions_of(copies, *marks.totals())
+            totals = list(buckets.values())
             if self.table.exists:
-                current = _merged(self.table.read(self.table.partitions_of(copies)), copies)
+                current = _merged(self.table.read(buckets), copies, marks, totals)
             else:
                 current = latest_copies(copies)
-            self.table.replace(current, rebalance=False, **notes)
+            self.table.replace(current, rebalance=False, high_water=asdict(marks.after(totals)), **notes)
 
 
-def _merged(stored: DataFrame, load: DataFrame) -> DataFrame:
+def _merged(stored: DataFrame, load: DataFrame, marks: _HighWater, totals: list[Row]) -> DataFrame:
     """The ``latest_copies`` of both tables, of which ``stored`` has one row per order already."""
-    resent = materialize(stored.select("order_id").join(load.select("order_id").distinct(), "order_id", "left_semi"))
-    if resent.count() > MAX_BROADCAST_IDS:
-        return latest_copies(stored.unionByName(load))
+    candidates = load.where(marks.may_be_stored()).select("order_id").distinct()
+    few = max(FEW_IDS, FEW_IDS_SHARE * sum(bucket.rows for bucket in totals))
+    if sum(bucket.candidates for bucket in totals) <= min(few, MAX_BROADCAST_IDS):
+        # An id that is merely late matches no stored order, so it does no harm among the resent.
+        resent = materialize(candidates)
+    else:
+        resent = materialize(stored.select("order_id").join(candidates, "order_id", "left_semi"))
+        if resent.count() > MAX_BROADCAST_IDS:
+            return latest_copies(stored.unionByName(load))
     contested, untouched = (stored.join(F.broadcast(resent), "order_id", how) for how in ("left_semi", "left_anti"))
-    return latest_copies(contested.unionByName(load)).unionByName(untouched)
+    # No stored copy can win against a newer load. Times with a zone prove nothing: their day depends on the session.
+    load_wins = all(bucket.is_newer for bucket in totals) and dict(stored.dtypes)["loaded_dttm"] == "timestamp_ntz"
+    return latest_copies(load if load_wins else contested.unionByName(load)).unionByName(untouched)
 
 
 class DailyRevenue:

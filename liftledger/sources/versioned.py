@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,9 +90,10 @@ class VersionedTable:
         schema, paths = StructType.fromJson(self.version.schema), self.paths(partitions)
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows fall into."""
-        return [name for (name,) in collect_small(rows.select(self._partition.cast("string")).distinct(), "partitions")]
+    def partitions_of(self, rows: DataFrame, *totals: Column) -> dict[str, Row]:
+        """The partitions that these rows fall into, each with the number of its ``rows`` and any further ``totals``."""
+        found = rows.groupBy(self._partition).agg(F.count("*").alias("rows"), *totals)
+        return {str(row[0]): row for row in collect_small(found, "partitions")}
 
     def replace(self, rows: DataFrame, partitions: Iterable[Any] = (), *, rebalance: bool = True, **notes: Any) -> None:
         """Replace the partitions that ``rows`` fall into. Those named in ``partitions`` go even if no row does.

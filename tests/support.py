@@ -129,6 +129,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def shuffled_records(spark, job) -> int:
     """Run a job, and count the records that it writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def read_records(spark, job) -> int:
+    """Run a job, and count the records that it reads from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -140,4 +149,4 @@ def shuffled_records(spark, job) -> int:
     jobs = [tracker.getJobInfo(number) for number in scala.statusTracker().getJobIdsForTag(tag)]
     stages = {stage for found in jobs for stage in found.stageIds if tracker.getStageInfo(stage)}
     assert stages
-    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [scala.statusStore().lastStageAttempt(stage) for stage in stages]

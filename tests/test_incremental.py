@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftledger import Period
+from liftledger.operators.orders import latest_copies
 from liftledger.plans import incremental, multi_campaign
 from liftledger.plans.incremental import ORDER_IDS_PER_RUN, CurrentOrders, DailyRevenue
 from liftledger.plans.multi_campaign import store_analysis_tables, update_campaign_effects
@@ -12,7 +13,7 @@ from liftledger.queries.portfolio_sql import MULTI_CAMPAIGN_EFFECTS
 from liftledger.sources.exports import read_export
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import LOADED_ORDERS
-from tests.support import assert_same_rows, duckdb_over, shuffled_records, table, tuples
+from tests.support import assert_same_rows, duckdb_over, read_records, shuffled_records, table, tuples
 
 
 def orders_of(spark, *rows):
@@ -123,3 +124,41 @@ def test_stored_orders_that_a_load_does_not_resend_stay_out_of_its_shuffles(spar
     monkeypatch.setattr(incremental, "MAX_BROADCAST_IDS", 1)
     stored.apply(load, "second")
     assert_same_rows(stored.read(), merged)
+
+
+def test_a_backlog_reads_the_stored_orders_once_and_no_others_for_the_quarantine(spark, tmp_path):
+    january = [(key, None, 1, "2026-01-05") for key in (None, *range(0, 4_000, 2))]
+    february = [(key, None, 2, "2026-02-05") for key in (None, None, 8, 8, 9, 4_000)]
+    orders_of(spark, *january, *february).coalesce(1).write.parquet(f"{tmp_path}/source")
+    orders, stored = spark.read.parquet(f"{tmp_path}/source"), CurrentOrders(spark, f"{tmp_path}/current")
+    # January is split off, summed up and merged, and then copied once by February's load.
+    assert read_records(spark, lambda: stored.apply_by_month(orders)) < 4.1 * len(january)
+    assert_same_rows(stored.read(), latest_copies(orders.dropna(subset="order_id")))
+    assert [read_export(spark, f"{stored.folder}/quarantine/2026-0{month}-01").count() for month in (1, 2)] == [1, 2]
+
+
+@pytest.mark.parametrize("few_ids", [0, 100])
+def test_every_load_leaves_the_latest_copies_whatever_its_ids_and_times(spark, tmp_path, monkeypatch, few_ids):
+    monkeypatch.setattr(incremental, "FEW_IDS", few_ids)
+    loads = {
+        "empty": [],
+        "untimed": [(1, None, 5, None), (-3, None, 5, None), (None, None, 5, None)],
+        "newer": [(1, None, 9, "2026-01-02 12:00"), (7, None, 9, "2026-01-02 12:00"), (7, None, 9, "2026-01-02 12:00")],
+        "same-day": [(1, None, 1, "2026-01-02 11:00"), (7, None, 10, "2026-01-02 12:00"), (4, None, 1, "2026-01-02")],
+        "partly-newer": [(7, None, None, "2026-02-01"), (1, None, 0, None), (2**63 - 1, None, 1, "2026-02-01")],
+        "older": [(7, None, 2, "2026-01-15"), (-3, None, 2, "2026-01-15"), (2**63 - 1, None, 0, "2026-01-15")],
+    }
+    applied = []
+    for name, rows in loads.items():
+        stored = CurrentOrders(spark, str(tmp_path))
+        stored.apply(orders_of(spark, *rows), name)
+        applied += rows
+        assert_same_rows(stored.read(), latest_copies(orders_of(spark, *applied).dropna(subset="order_id")))
+
+
+def test_orders_put_into_the_table_by_hand_are_merged_too(spark, tmp_path):
+    stored = CurrentOrders(spark, str(tmp_path))
+    stored.apply(orders_of(spark, (1, None, 1, "2026-01-01")), "first")
+    stored.table.replace(orders_of(spark, (1, None, 1, "2026-01-01"), (5, None, 2, "2026-03-01")))
+    stored.apply(orders_of(spark, (5, None, 3, "2026-02-01")), "second")
+    assert tuples(stored.read().select("order_id", "paid_wo_bonuses_amt")) == [(1, 1), (5, 2)]
