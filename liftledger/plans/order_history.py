@@ -21,7 +21,7 @@ from liftledger.operators.orders import ORDER_DAY, REVENUE, select_orders
 from liftledger.session import concurrently
 from liftledger.sources.files import Location
 from liftledger.sources.schemas import table_name
-from liftledger.sources.small import collect_small
+from liftledger.sources.small import MAX_COLLECTED_ROWS, collect_small
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,10 @@ ORDERS_PER_BUCKET = 4_000_000
 MIN_BUCKETS = 4
 MAX_BUCKETS = 100_000
 
+# Orders are counted for this many groups of customers. A group that fits in a bucket cannot hold a hot customer.
+CUSTOMER_GROUPS = 8_192
+
+_NO_CUSTOMER = -1
 _IS_HOT = "is_hot"
 
 
@@ -42,19 +46,30 @@ class Layout:
     hot_customers: list[str]
 
     @classmethod
-    def suited_to(cls, orders: DataFrame, orders_per_bucket: int = ORDERS_PER_BUCKET) -> "Layout":
-        """A layout for orders with clean ids. There are fewer hot customers than buckets."""
-        total = orders.count()
+    def suited_to(
+        cls, orders: DataFrame, orders_per_bucket: int = ORDERS_PER_BUCKET, group_sizes: dict[int, int] | None = None
+    ) -> "Layout":
+        """A layout for orders with clean ids. There are fewer hot customers than buckets.
+
+        If the ``group_sizes`` of the customers are known, the orders are read only if a group may hold a hot one.
+        """
+        total = orders.count() if group_sizes is None else sum(group_sizes.values())
         buckets = min(max(total // orders_per_bucket + 1, MIN_BUCKETS), MAX_BUCKETS)
-        sizes = orders.dropna(subset="customer_rk").groupBy("customer_rk").count()
-        hot = sizes.where(F.col("count") > max(orders_per_bucket, total // buckets)).collect()
+        most, candidates = max(orders_per_bucket, total // buckets), orders.dropna(subset="customer_rk")
+        if group_sizes is not None:
+            large = [group for group, size in group_sizes.items() if size > most and group != _NO_CUSTOMER]
+            candidates = candidates.where(_customer_group().isin(large))
+        hot = candidates.groupBy("customer_rk").count().where(F.col("count") > most).collect()
         return cls(orders.schema.toNullable().toDDL(), buckets, sorted(row.customer_rk for row in hot))
 
+    def is_hot(self) -> Column:
+        """Whether an order is kept with the hot customers'. Those without a customer are: they can be many too."""
+        return F.isnull("customer_rk") | F.col("customer_rk").isin(self.hot_customers)
+
     def with_partitions(self, orders: DataFrame) -> DataFrame:
-        """The orders as the table holds them. Those without a customer can be many too, and are kept with the hot."""
-        is_hot = F.isnull("customer_rk") | F.col("customer_rk").isin(self.hot_customers)
+        """The orders as the table holds them."""
         typed = orders.select(StructType.fromDDL(self.columns).names).to(StructType.fromDDL(self.columns))
-        return typed.withColumns({_IS_HOT: is_hot, ORDER_DAY: F.col("created_dttm").cast("date")})
+        return _with_partitions(typed, self.is_hot())
 
 
 class OrderHistory:
@@ -80,10 +95,12 @@ class OrderHistory:
         up for. Raises ``DataCheckError`` if the table has rows that ``orders`` lacks, since none is ever removed.
         """
         spark, cleaned = orders.sparkSession, with_clean_ids(orders.drop(ORDER_DAY, _IS_HOT), "customer_rk")
+        checksums = None
         if not _layout_file(spark, folder).exists():
-            _layout_file(spark, folder).create_json(asdict(Layout.suited_to(cleaned, orders_per_bucket)))
+            checksums, group_sizes = _checksums_and_group_sizes(cleaned)
+            _layout_file(spark, folder).create_json(asdict(Layout.suited_to(cleaned, orders_per_bucket, group_sizes)))
         history = cls(spark, name, folder)
-        history._catch_up(history.layout.with_partitions(cleaned))
+        history._catch_up(history.layout.with_partitions(cleaned), checksums)
         return history
 
     @property
@@ -99,8 +116,10 @@ class OrderHistory:
             parts.append(self._unbucketed().where(F.col(_IS_HOT) & F.isnotnull("customer_rk")))
         return reduce(DataFrame.union, [_totals(select_orders(part, period)) for part in parts])
 
-    def _catch_up(self, source: DataFrame) -> None:
-        wanted, stored = concurrently(self.spark, lambda: _daily_checksums(source), self._stored_checksums)
+    def _catch_up(self, source: DataFrame, checksums: dict | None = None) -> None:
+        wanted, stored = concurrently(
+            self.spark, lambda: checksums or _daily_checksums(source, self.layout), self._stored_checksums
+        )
         changed = [day for day in stored if stored[day] != wanted.get(day)]
         missing = source.where(_is_on(wanted.keys() - stored.keys()))
         if changed:
@@ -141,18 +160,42 @@ class OrderHistory:
             return {}
         # A run may have stopped between writing a day's files and entering them in the catalog.
         self.spark.catalog.recoverPartitions(self.name)
-        return _daily_checksums(self.spark.table(self.name))
+        return _daily_checksums(self.spark.table(self.name), self.layout)
 
 
 def _layout_file(spark: SparkSession, folder: str) -> Location:
     return Location(spark, f"{folder}/layout.json")
 
 
-def _daily_checksums(orders: DataFrame) -> dict:
-    days = orders.groupBy(ORDER_DAY).agg(F.count("*"), checksum(F.struct("*")))
+def _with_partitions(orders: DataFrame, is_hot: Column) -> DataFrame:
+    return orders.withColumns({_IS_HOT: is_hot, ORDER_DAY: F.col("created_dttm").cast("date")})
+
+
+def _customer_group() -> Column:
+    return F.when(F.isnull("customer_rk"), _NO_CUSTOMER).otherwise(F.pmod(F.hash("customer_rk"), CUSTOMER_GROUPS))
+
+
+def _daily_checksums(orders: DataFrame, layout: Layout) -> dict:
+    """These cover whether each row's flag is right, not the flag itself, and so are the same for any layout."""
+    checked = orders.withColumn(_IS_HOT, F.col(_IS_HOT) == layout.is_hot())
+    days = checked.groupBy(ORDER_DAY).agg(F.count("*"), checksum(F.struct("*")))
     return {day: (rows, total) for day, rows, total in collect_small(days, "days")}
 
 
+def _checksums_and_group_sizes(orders: DataFrame) -> tuple[dict, dict[int, int]]:
+    """In one scan, the ``_daily_checksums`` that the orders must have once stored, and their number in each group."""
+    checked = _with_partitions(orders, F.lit(True))
+    keyed = checked.select(ORDER_DAY, _customer_group().alias("group"), F.struct("*").alias("row"))
+    totals = keyed.groupingSets([[ORDER_DAY], ["group"]], ORDER_DAY, "group").agg(
+        F.count("*"), checksum(F.when(F.grouping(ORDER_DAY) == 0, F.col("row")))
+    )
+    found = collect_small(totals, "days and groups of customers", MAX_COLLECTED_ROWS + CUSTOMER_GROUPS + 1)
+    return (
+        {day: (rows, total) for day, group, rows, total in found if group is None},
+        {group: rows for _, group, rows, _ in found if group is not None},
+    )
+
+
 def _is_on(days: list | set) -> Column:
     dated = F.col(ORDER_DAY).isin([day for day in days if day is not None])
     return dated | F.isnull(ORDER_DAY) if None in days else dated

@@ -12,7 +12,7 @@ from liftledger.functions.ids import with_clean_ids
 from liftledger.operators.analysis import active_customers
 from liftledger.plans.order_history import Layout, OrderHistory, _totals
 from liftledger.sources.schemas import ORDERS
-from tests.support import assert_same_rows, plan_of, table, tuples
+from tests.support import assert_same_rows, plan_of, read_records, table, tuples
 
 PERIOD = Period("2026-03-07", "2026-03-09")
 
@@ -84,3 +84,31 @@ def test_days_are_counted_once_over_any_span(spark):
     columns = {"created_date": day, "created_dttm": day.cast("timestamp_ntz"), "paid_wo_bonuses_amt": F.lit(1)}
     rows = spark.range(602).withColumns({"customer_rk": F.when(F.col("id") < 601, "a").otherwise("b"), **columns})
     assert [row[:4] for row in tuples(_totals(rows))] == [("a", 601, 300, 601.0), ("b", 1, 0, 1.0)]
+
+
+@pytest.mark.parametrize(("common", "hot", "scans"), [("id", [], 3), ("NULL", [], 3), ("7", ["7"], 4)])
+def test_one_scan_prepares_a_new_history_unless_a_customer_is_hot(spark, tmp_path, common, hot, scans):
+    columns = (f"string(if(id < 400, {common}, id)) AS customer_rk", "timestamp_ntz'2026-03-07' AS created_dttm")
+    spark.range(1_000).selectExpr(*columns).write.parquet(f"{tmp_path}/source")
+    source, folder = spark.read.parquet(f"{tmp_path}/source"), tmp_path / "history"
+    # Two of the scans write the table and check it.
+    assert read_records(spark, lambda: store(source, folder, orders_per_bucket=200)) == scans * 1_000
+    layout = store(source, folder).layout
+    assert (layout.buckets, layout.hot_customers) == (6, hot)
+
+
+@pytest.mark.parametrize(("orders_per_bucket", "hot"), [(11, ["1", "hot"]), (12, ["hot"]), (36, [])])
+def test_customers_that_share_a_group_are_told_apart(orders, tmp_path, monkeypatch, orders_per_bucket, hot):
+    monkeypatch.setattr("liftledger.plans.order_history.CUSTOMER_GROUPS", 1)
+    history = store(orders, tmp_path, orders_per_bucket=orders_per_bucket)
+    cleaned = with_clean_ids(orders, "customer_rk")
+    assert history.layout == Layout.suited_to(cleaned, orders_per_bucket) and history.layout.hot_customers == hot
+    assert_same_rows(history.orders.drop("created_date"), cleaned)
+
+
+def test_orders_stored_among_the_wrong_customers_are_noticed(orders, tmp_path):
+    history = store(orders.limit(0), tmp_path)
+    misplaced = history.layout.with_partitions(with_clean_ids(orders, "customer_rk")).withColumn("is_hot", F.lit(True))
+    misplaced.write.insertInto(history.name)
+    with pytest.raises(DataCheckError, match="its source lacks"):
+        store(orders, tmp_path)
